@@ -10,7 +10,7 @@ Nothing here forces a broadcast. Spark chooses one when it has measured the righ
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,11 +39,32 @@ def absent_from(rows: DataFrame, known: DataFrame, on: Keys, *, null_is_key: boo
     return _join(rows, known.select(*_names(on)).distinct(), on, "left_anti", null_is_key)
 
 
+def match_many(rows: DataFrame, others: DataFrame, key: str, tile_size: int = 500) -> DataFrame:
+    """An inner join for a key that repeats on both sides.
+
+    A few input rows can then yield a great many, which adaptive execution cannot foresee. A key's
+    ``others`` are therefore dealt into tiles of about ``tile_size``, and each tile is joined apart.
+    """
+    tile_counts = others.groupBy(key).agg(F.ceil(F.count("*") / tile_size).alias("_tiles")).where("_tiles > 1")
+    tiles = F.coalesce("_tiles", F.lit(1))
+    dealt = lookup(others, tile_counts, key).withColumn("_tile", F.pmod(F.xxhash64(*others.columns), tiles))
+    copied = lookup(rows, tile_counts, key).withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    # A stated number of partitions keeps Spark from merging them because their input is small.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.drop("_tiles").repartition(tasks, key, "_tile") for side in (copied, dealt))
+    return left.join(right.hint("merge"), [key, "_tile"]).drop("_tile")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, lined up by column name, with nulls for columns that a table lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def stack_named(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``stack``, with a first column ``label`` that names the table each row came from."""
+    return stack(*[table.select(F.lit(name).alias(label), "*") for name, table in tables.items()])
+
+
 def _names(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

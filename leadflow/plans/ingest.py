@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.rules import DEFAULT_PLATFORM
 from leadflow.operators.dedupe import first_per_key
-from leadflow.operators.joins import absent_from, present_in, stack
+from leadflow.operators.joins import absent_from, present_in, stack, stack_named
 from leadflow.plans.normalize import build_tables, with_stored_columns
 from leadflow.scratch import materialize
 from leadflow.sinks.warehouse import LOAD_KEYS, Warehouse
@@ -92,16 +92,13 @@ def replay_daily_loads(
 
 
 def new_rows(
-    tables: Mapping[str, DataFrame], sheet: DataFrame, warehouse: Warehouse, platform: str = DEFAULT_PLATFORM
+    tables: Mapping[str, DataFrame], warehouse: Warehouse, keys: Mapping[str, str] = LOAD_KEYS
 ) -> DataFrame:
     """The built rows whose key the warehouse lacks, stacked under ``table_name``. Nothing is written."""
-    unseen = [
-        absent_from(tables[name], warehouse[name].read(), key, null_is_key=True).withColumn(
-            "table_name", F.lit(name)
-        )
-        for name, key in LOAD_KEYS.items()
-    ]
-    return with_stored_columns(stack(*unseen), sheet, platform)
+    unseen = {
+        name: absent_from(tables[name], warehouse[name].read(), key, null_is_key=True) for name, key in keys.items()
+    }
+    return stack_named("table_name", unseen)
 
 
 def load_tables(
@@ -110,11 +107,12 @@ def load_tables(
     warehouse: Warehouse,
     platform: str = DEFAULT_PLATFORM,
     progress: Progress = log_progress,
+    keys: Mapping[str, str] = LOAD_KEYS,
 ) -> Load:
     """Work out the new rows of all three tables, then append them one table after the other."""
-    rows = materialize(new_rows(tables, sheet, warehouse, platform))
+    rows = materialize(with_stored_columns(new_rows(tables, warehouse, keys), sheet, platform))
     counts = {}
-    for name in LOAD_KEYS:
+    for name in keys:
         counts[name] = warehouse[name].append(rows.where(F.col("table_name") == name))
         progress(name, counts[name])
     return Load(rows, counts)

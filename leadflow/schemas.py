@@ -11,6 +11,7 @@ LONG = T.LongType()
 FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampType()
+BYTES = T.BinaryType()
 
 
 def struct(**fields: T.DataType) -> T.StructType:

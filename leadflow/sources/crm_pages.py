@@ -47,6 +47,23 @@ def read_entries(
     from name to value. ``list_id`` and ``properties`` narrow the scan; by default nothing is left
     out. Raises ``IncompleteFetch`` unless every fetch is complete or ``allow_partial`` is set.
     """
+    return entries_on(usable_pages(pages, list_id, properties, allow_partial=allow_partial))
+
+
+def entries_on(usable: DataFrame) -> DataFrame:
+    """The entries of ``usable_pages``, as ``read_entries`` returns them."""
+    entries = usable.select("*", F.posexplode("contacts").alias("position", "entry"))
+    return entries.select(*ENTRY_KEY, "list_id", "fetched_at", "entry.vid", "entry.properties")
+
+
+def usable_pages(
+    pages: DataFrame,
+    list_id: str | None = None,
+    properties: Sequence[str] | None = None,
+    *,
+    allow_partial: bool = False,
+) -> DataFrame:
+    """The usable pages, each parsed once, with an array of ``contacts``. See ``read_entries``."""
     parsed = materialize(_parse(pages if list_id is None else _fetches_of(pages, list_id), properties))
     broken, found = materialize_measured(
         _judge_fetches(parsed).where(F.col("verdict") != "complete"),
@@ -60,8 +77,7 @@ def read_entries(
         log.warning(message)
     if list_id is not None:
         parsed = parsed.where(F.col("list_id") == str(list_id))
-    entries = _usable(parsed, broken).select("*", F.posexplode("contacts").alias("position", "entry"))
-    return entries.select(*ENTRY_KEY, "list_id", "fetched_at", "entry.vid", "entry.properties")
+    return _usable(parsed, broken).select("fetch_id", "page_no", "list_id", "fetched_at", "contacts")
 
 
 def audit_fetches(pages: DataFrame) -> DataFrame:
