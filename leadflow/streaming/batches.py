@@ -1,0 +1,79 @@
+"""Building blocks that let a stream aggregate, deduplicate and keep tables using only file sinks.
+
+A file sink is exactly-once but append-only, and an aggregate is appended only when a watermark has
+closed it. A watermark on event time would drop late rows. The one used here runs on the time of the
+micro-batch itself, so each batch's aggregates close as soon as it ends and no row is ever late. The
+stream appends them to a journal, which ``fold`` merges into a table of current values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leadflow.operators.dedupe import aggregate_by, first_per_key
+from leadflow.session import apply_defaults
+from leadflow.sinks.table import Table
+
+# The column with the start time of the micro-batch that brought a row. A retried batch keeps its time.
+BATCH = "batch_at"
+
+
+def stamped(stream: DataFrame) -> DataFrame:
+    """The stream with ``BATCH`` as its event time."""
+    if BATCH in stream.columns:
+        return stream
+    return stream.withColumn(BATCH, F.current_timestamp()).withWatermark(BATCH, "0 seconds")
+
+
+def aggregate_per_batch(stream: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """One row per key and micro-batch. Rows are combined before the shuffle, which defuses hot keys."""
+    return aggregate_by(stamped(stream), [*keys, BATCH], **aggregates)
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each key once, ever: its row of least ``order`` in the first micro-batch that has the key."""
+    return first_per_key(stamped(stream), [*keys, BATCH], order).dropDuplicates(list(keys))
+
+
+def drain(stream: DataFrame, folder: str, output: str | None = None) -> DataFrame:
+    """Append everything that has arrived to ``output``, and return all that was ever appended.
+
+    The checkpoint lies in the job's ``folder``, as does the default output, the journal.
+    """
+    spark = apply_defaults(stream.sparkSession)
+    output = output or f"{folder}/journal"
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+    query = writer.trigger(availableNow=True).start(output)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if any(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators):
+        raise RuntimeError(f"the clock went back and rows were skipped; start over in another folder than {folder}")
+    return spark.read.schema(stream.schema).parquet(output)
+
+
+def newer_than(journal: DataFrame, table: DataFrame) -> DataFrame:
+    """The journal's rows of later batches than any that ``table`` reflects."""
+    newest = table.select(F.unix_micros(F.max(BATCH))).first()[0]
+    return journal if newest is None else journal.where(F.col(BATCH) > F.timestamp_micros(F.lit(newest)))
+
+
+def fold(journal: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring the table at ``path`` up to date with a journal of the same columns, and return it.
+
+    ``merge`` reduces the table's and the journal's new rows to one per key, with their greatest
+    ``BATCH``. The table thereby records its own progress, in the same write as its values.
+    """
+    table = Table(journal.sparkSession, path, journal.schema)
+    current = table.read()
+    return table.replace(merge(current.unionByName(newer_than(journal, current))))
+
+
+def fold_sums(journal: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """``fold`` for a journal whose other columns are all counts."""
+    sums = [F.sum(name).alias(name) for name in journal.columns if name not in (*keys, BATCH)]
+    return fold(journal, path, lambda rows: rows.groupBy(*keys).agg(*sums, F.max(BATCH).alias(BATCH))).drop(BATCH)
