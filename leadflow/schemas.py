@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
+REAL = T.DoubleType()
 FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampType()

@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning aggregates over all rows that are taken during the write."""
     observation = Observation()
     table = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
