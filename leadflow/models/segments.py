@@ -36,8 +36,10 @@ def segment_occupations(contacts: DataFrame, folder: str, segments: int = 12, se
     vectors, counted = materialize_measured(
         Normalizer(inputCol="flags", outputCol="features").transform(flags).drop("flags"), rows=F.count("*")
     )
-    if counted["rows"]:
-        assigned = KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01).fit(vectors).transform(vectors)
+    # Spark's k-means fails if asked for more clusters than there are different vectors.
+    clusters = vectors.select("features").distinct().limit(segments).count()
+    if clusters > 1:
+        assigned = KMeans(k=clusters, seed=seed, predictionCol="segment", tol=0.01).fit(vectors).transform(vectors)
     else:
         assigned = vectors.withColumn("segment", F.lit(0))
     summary, spread_left = _describe(assigned, counted["rows"])

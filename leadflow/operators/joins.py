@@ -10,10 +10,10 @@ Nothing here forces a broadcast. Spark chooses one when it has measured the righ
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
@@ -71,12 +71,14 @@ def _names(on: Keys) -> list[str]:
 
 def _join(left: DataFrame, right: DataFrame, on: Keys, how: str, null_is_key: bool) -> DataFrame:
     twins = {key: f"_right_{key}" for key in _names(on)}
-    conditions = [F.xxhash64(*twins) == F.xxhash64(*twins.values())]
+    right = right.withColumnsRenamed(twins)
+    conditions = [_hash(left, twins) == _hash(right, twins.values())]
     for key, twin in twins.items():
         conditions.append(F.col(key).eqNullSafe(F.col(twin)) if null_is_key else F.col(key) == F.col(twin))
-    # Equal numbers hash alike only if they have the same type.
-    right = right.select(
-        *[F.col(key).cast(left.schema[key].dataType).alias(twin) for key, twin in twins.items()],
-        *[name for name in right.columns if name not in twins],
-    )
     return left.join(right, conditions, how).drop(*twins.values())
+
+
+def _hash(rows: DataFrame, keys: Iterable[str]) -> Column:
+    """Equal integers hash alike only at the same width, so they are widened first."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*[F.col(key).cast("bigint") if types[key].endswith("int") else key for key in keys])

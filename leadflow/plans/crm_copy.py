@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow import schemas
+from leadflow.functions.documents import payload_properties
+from leadflow.functions.rules import UPDATE
+from leadflow.operators.joins import lookup
 from leadflow.plans.enrich import PATCH_PROPERTIES
 from leadflow.sinks.outbox import Outbox, update_request
 from leadflow.sinks.table import Table
@@ -49,6 +53,25 @@ def apply_changes(crm_copy: Table, changes: DataFrame) -> DataFrame:
     return crm_copy.replace(crm_copy.read().join(edits, "vid", "full").withColumns(merged), notes=["action"])
 
 
+def apply_updates(crm_copy: Table, requests: DataFrame) -> DataFrame:
+    """Do to the copy what update requests do to the CRM, and return the new snapshot.
+
+    ``requests`` has at most one update per contact, as ``Outbox.pending`` does. A property that a
+    request leaves out keeps its value, and one that it sets to null is cleared.
+    """
+    patches = requests.where(F.col("op") == UPDATE).select(
+        F.col("key").cast("bigint").alias("vid"), payload_properties("payload").alias("patch")
+    )
+    patched = {
+        field.name: F.when(F.map_contains_key("patch", field.name), F.col("patch")[field.name]).otherwise(
+            F.col(field.name)
+        )
+        for field in crm_copy.schema
+        if field.dataType == schemas.TEXT
+    }
+    return crm_copy.replace(lookup(crm_copy.read(), patches, "vid").withColumns(patched))
+
+
 def repair_placeholders(crm_contacts: DataFrame, outbox: Outbox) -> DataFrame:
     """Queue one update per contact that clears ``PLACEHOLDERS`` and turns ``125000.0`` into ``125000``.
 

@@ -6,13 +6,13 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.documents import property_map, without_nulls
 from leadflow.functions.rules import LEAD_LIST
 from leadflow.functions.text import amount_text, blank_to_null, email_domain
-from leadflow.operators.dedupe import last_per_key, top_per_key
+from leadflow.operators.dedupe import last_per_key
 from leadflow.operators.joins import lookup, match
 from leadflow.scratch import materialize
 from leadflow.sinks.outbox import Outbox, update_request
@@ -78,7 +78,9 @@ def listed_contacts(pages: DataFrame, list_id: str = LEAD_LIST, *, allow_partial
 
 def within_quota(contacts: DataFrame, quota: int) -> DataFrame:
     """The first ``quota`` listed contacts that have an email, in fetch order, numbered in ``place``."""
-    return top_per_key(contacts.where(F.isnotnull("email")), [], ENTRY_KEY, quota)
+    first = contacts.where(F.isnotnull("email")).orderBy(*ENTRY_KEY).limit(quota)
+    # The window sees only the rows that the limit has left.
+    return first.withColumn("place", F.row_number().over(Window.orderBy(*ENTRY_KEY)))
 
 
 def with_organization(contacts: DataFrame, responses: DataFrame) -> DataFrame:

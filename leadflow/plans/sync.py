@@ -45,12 +45,10 @@ LEADS_QUERY = f"""
 
 @dataclass(frozen=True)
 class Sync:
-    """The new ``leads``, and how many contacts were read, leads found and requests newly queued."""
+    """The new ``leads``, and the counts ``contacts_retrieved``, ``leads_to_push`` and ``requests_queued``."""
 
     leads: DataFrame
-    contacts_retrieved: int
-    leads_to_push: int
-    requests_queued: int
+    counts: dict[str, int]
 
 
 def sync(
@@ -152,7 +150,7 @@ def with_create_request(leads: DataFrame) -> DataFrame:
 
 
 def _queue(leads: DataFrame, known: DataFrame, outbox: Outbox) -> Sync:
-    leads, counted = materialize_measured(leads, leads=F.count("*"))
-    result = Sync(leads, known.count(), counted["leads"], outbox.enqueue(with_create_request(leads)))
-    log.info("retrieved %d contacts; %d leads to push", result.contacts_retrieved, result.leads_to_push)
-    return result
+    leads, found = materialize_measured(leads, leads_to_push=F.count("*"))
+    counts = {"contacts_retrieved": known.count(), **found}
+    log.info("retrieved %(contacts_retrieved)d contacts; %(leads_to_push)d leads to push", counts)
+    return Sync(leads, {**counts, "requests_queued": outbox.enqueue(with_create_request(leads))})

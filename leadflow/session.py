@@ -27,6 +27,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def active_or_new_session() -> SparkSession:
+    """The session that is already running, with its settings left as they are, or else a new one."""
+    return SparkSession.getActiveSession() or build_session()
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Leave ``master`` out under ``spark-submit``."""
     builder = (

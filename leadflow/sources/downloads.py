@@ -1,9 +1,7 @@
 """The scraper's raw CSV downloads.
 
-Spark's CSV reader applies one header to all files, and tells neither a record's number nor how many
-cells it had. Downloads differ in their headers, and their order decides which reaction is first, so
-they are split here with regular expressions. Files are parsed in parallel, in the JVM, and nothing
-is shuffled.
+Each file has its own header, and the order of files and records decides which reaction is first.
+Files are parsed in parallel and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow import schemas
-from leadflow.functions import computed_once
+from leadflow.functions import computed_once, csv
 from leadflow.functions.rules import DEFAULT_PLATFORM
 from leadflow.functions.text import or_blank
 from leadflow.scratch import materialize
@@ -28,13 +26,6 @@ NULL_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# All repetition is possessive, so matching takes linear time and no stack however long a cell is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_SOUND_CELL = rf'(?:{_QUOTED}|(?!")[^,]*+)'
-_SOUND_RECORD = rf"\A{_SOUND_CELL}(?:,{_SOUND_CELL})*+\z"
-
 
 def read_download_folder(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM) -> DataFrame:
     """One row per landed UTF-8 file: ``file_id``, ``platform`` and ``content``.
@@ -87,11 +78,11 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
             }
         )
         .select("file_id", "platform", "file_fault", "width", "places", F.posexplode(pieces).alias("at", "text"))
-        .withColumn("cells", computed_once(F.when(sound_file, _cells(F.col("text")))))
+        .withColumn("cells", computed_once(F.when(sound_file, csv.cells("text"))))
         .withColumn(
             "reason",
             F.when(~sound_file, F.col("file_fault"))
-            .when(F.col("text").contains('"') & ~F.col("text").rlike(_SOUND_RECORD), "broken_quoting")
+            .when(csv.has_broken_quoting("text"), "broken_quoting")
             .when(F.size("cells") > F.col("width"), "too_many_cells"),
         )
     )
@@ -127,7 +118,7 @@ def scan_downloads(downloads: DataFrame, quarantine: Table) -> DataFrame:
 
 def audit_downloads(downloads: DataFrame) -> DataFrame:
     """Per download: how its header drifts from the ten fields, its ragged records and a verdict."""
-    surplus = F.transform(_after_header(), lambda record: F.size(_raw_cells(record)) - F.size("header"))
+    surplus = F.transform(_after_header(), lambda record: csv.cell_count(record) - F.size("header"))
     measured = _split_files(downloads).select("file_id", "header", computed_once(surplus).alias("surplus"))
     counted = measured.select(
         "file_id",
@@ -150,10 +141,8 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
 
 def _split_files(downloads: DataFrame) -> DataFrame:
     """Add ``records``, the raw text of each record with the header first, and the ``header`` cells."""
-    content = F.col("content")
-    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(or_blank(content))
-    split = downloads.withColumn("records", computed_once(F.regexp_extract_all(text, F.lit(_RECORD), 0)))
-    return split.withColumn("header", computed_once(F.coalesce(_cells(F.get("records", 0)), F.array())))
+    split = downloads.withColumn("records", computed_once(csv.records("content")))
+    return split.withColumn("header", computed_once(F.coalesce(csv.cells(F.get("records", 0)), F.array())))
 
 
 def _after_header() -> Column:
@@ -166,15 +155,3 @@ def _field_headers() -> Column:
 
 def _missing_fields() -> Column:
     return F.array_except(_field_headers(), "header")
-
-
-def _raw_cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-
-
-def _cells(record: Column) -> Column:
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inner).otherwise(cell)
-
-    return F.transform(_raw_cells(record), unquote)

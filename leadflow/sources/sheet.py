@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow import schemas
+from leadflow.functions import computed_once, csv
+from leadflow.functions.text import or_blank
 from leadflow.operators.dedupe import first_per_key
 
 _CELLS = ["link", "post", "id"]
@@ -25,10 +27,12 @@ def read_sheet_grid(spark: SparkSession, path: str) -> DataFrame:
 
     ``link_seq`` orders the rows by file name, then by their place in the file.
     """
-    grid = spark.read.csv(path, schema="link string, post string, id string", escape='"', multiLine=True)
-    # A multi-line file is read by one task, from top to bottom, so the ids rise within it.
-    order = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("row"))
-    return grid.select(order.alias("link_seq"), *_CELLS).na.fill("", _CELLS)
+    files = spark.read.format("binaryFile").load(path)
+    rows = files.select("path", F.posexplode(csv.records(F.col("content").cast("string"))).alias("row", "text"))
+    return rows.withColumn("cells", computed_once(csv.cells("text"))).select(
+        F.struct("path", "row").alias("link_seq"),
+        *[or_blank(F.get("cells", at)).alias(name) for at, name in enumerate(_CELLS)],
+    )
 
 
 def write_sheet_grid(sheet: DataFrame, path: str) -> None:

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from leadflow.session import build_session
+from leadflow.sources.dataset import Dataset
+from tests.awkward import Awkward, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,29 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return Awkward(1).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_tables) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def dataset(spark, tmp_path_factory):
+    """Builds a ``Dataset`` from lists of dicts, given by table name."""
+    return lambda **tables: Dataset(spark, write_dataset(tmp_path_factory.mktemp("dataset"), tables))

@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
+import json
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -82,3 +84,23 @@ def settings(spark, changes: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Recorder:
+    """Notes the arguments of every call that executors make to a function."""
+
+    def __init__(self, folder: Path):
+        folder.mkdir()
+        self.folder = folder
+
+    def around(self, function):
+        folder = self.folder
+
+        def recorded(*arguments):
+            (folder / uuid.uuid4().hex).write_text(json.dumps(arguments))
+            return function(*arguments)
+
+        return recorded
+
+    def calls(self) -> list[list]:
+        return [json.loads(file.read_text()) for file in self.folder.iterdir()]
