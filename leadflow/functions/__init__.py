@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column or field name that Spark takes literally, dots and spaces included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def computed_once(value: Column) -> Column:
     """An expensive value that Spark must not copy into each later filter and projection.
 

@@ -109,8 +109,8 @@ def _drawn(share: float, lot: str, column: str) -> Column:
 def _sightings(reactions: DataFrame, contacts: DataFrame) -> DataFrame:
     """People as scraped or stored, with hashed ``clues`` and a ``role``: open, known, train or test."""
     seen = stack(reactions, contacts).where(_is_no_company())
-    link = canonical_link("profile_link")
-    seen = seen.withColumns({**_traits(), "person": F.when(link.isNotNull(), F.unhex(F.md5(link)))})
+    seen = seen.withColumns({**_traits(), "link": canonical_link("profile_link")})
+    seen = seen.withColumn("person", F.when(F.isnotnull("link"), F.xxhash64("link")))
     stranger = _drawn(_STRANGERS, "stranger", "person")
     withheld = stranger | (F.isnotnull("seq") & _drawn(_WITHHELD, "withheld", "seq"))
     role = (

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.session import shuffle_partitions
+
 Keys = str | Sequence[str]
 
 
@@ -50,7 +52,7 @@ def match_many(rows: DataFrame, others: DataFrame, key: str, tile_size: int = 50
     dealt = lookup(others, tile_counts, key).withColumn("_tile", F.pmod(F.xxhash64(*others.columns), tiles))
     copied = lookup(rows, tile_counts, key).withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     # A stated number of partitions keeps Spark from merging them because their input is small.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     left, right = (side.drop("_tiles").repartition(tasks, key, "_tile") for side in (copied, dealt))
     return left.join(right.hint("merge"), [key, "_tile"]).drop("_tile")
 

@@ -1,98 +1,109 @@
-"""Ordered work within a key (previous row, runs, last known value) without one task per key.
+"""Ordered work within a key (previous row, runs, last known value) that no key can overload.
 
-A window over a key puts all its rows into one task. Here the table is first cut into ranges of
-about equal size along (key, order), so a hot key spans many ranges. Windows then run within a key
-and a range. What a range must know about its neighbours comes from one summary row per key and
-range.
+A window over a key puts all its rows into one task, which is fine for all but the hot keys: those
+with more than ``hot_rows`` rows. Their rows are cut into ranges of about equal size, and the windows
+run within a key and a range. What a range must know about the others comes from its seams, which
+are worked out from one summary row per key and range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadflow.operators.dedupe import last_filled
-from leadflow.operators.joins import lookup
+from leadflow.operators.joins import lookup, stack
 from leadflow.scratch import materialize
 
+HOT_ROWS = 1_000_000
+
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Add each row's ``position`` (from 1) among the ``total`` rows of its key, and its neighbours.
 
     ``previous`` and ``following`` are structs of the ``carry`` columns, null at the ends. ``order``
     must tell all rows of a key apart.
     """
-    return _with_neighbours(_cut_into_ranges(rows, keys, order), keys, order, carry).drop("_range")
+    return _apply(lambda part: _with_neighbours(part, carry), rows, keys, order, hot_rows)
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, carry: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    carry: Sequence[str],
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """The first row of each run of equal ``value``, null included, within a key.
 
     Adds ``run_no`` (from 1), ``run_length``, and the ``carry`` columns of the ``previous`` and the
     ``following`` run's first row.
     """
-    numbered = _with_neighbours(_cut_into_ranges(rows, keys, order), keys, order, [value])
-    starts_run = F.isnull("previous") | ~F.col(value).eqNullSafe(F.col("previous")[value])
-    starts = numbered.where(starts_run).select(
-        *rows.columns, "_range", F.col("position").alias("_start"), (F.col("total") + 1).alias("_end")
-    )
-    runs = _with_neighbours(materialize(starts), keys, ["_start"], [*carry, "_start"])
-    return runs.select(
-        *rows.columns,
-        F.col("position").alias("run_no"),
-        (F.coalesce("following._start", "_end") - F.col("_start")).alias("run_length"),
-        F.col("previous").dropFields("_start").alias("previous"),
-        F.col("following").dropFields("_start").alias("following"),
-    )
+    return _apply(lambda part: _collapse_runs(part, value, carry), rows, keys, order, hot_rows)
 
 
-def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+def fill_forward(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Replace each null in ``column`` by the key's last value before it, if there is one."""
-    ranged = _cut_into_ranges(rows, keys, order)
-    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        ranged.groupBy(*keys, "_range")
-        .agg(last_filled(column, F.struct(*order)).alias("_last"))
-        .select(*keys, "_range", F.last("_last", ignorenulls=True).over(earlier_ranges).alias("_inherited"))
-        .where(F.isnotnull("_inherited"))
-    )
-    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.coalesce(F.last(column, ignorenulls=True).over(so_far), F.col("_inherited"))
-    return _with_seams(ranged, inherited, keys).withColumn(column, filled).select(*rows.columns)
+    return _apply(lambda part: _fill_forward(part, column), rows, keys, order, hot_rows)
+
 
+@dataclass(frozen=True)
+class _Part:
+    """Rows with their key's ``_hash`` and their ``_range``. Unless ``is_cut``, each key lies in one range."""
 
-def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # The cuts come from a sample, so they are written down before anything depends on them.
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_cut: bool
 
+    def pieces(self) -> WindowSpec:
+        return Window.partitionBy("_hash", *self.keys, "_range")
 
-def _with_seams(ranged: DataFrame, seams: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Only the first and the last key of a range can reach beyond it, which bounds the broadcast
-    # by two rows per shuffle partition.
-    return lookup(ranged, F.broadcast(seams), [*keys, "_range"], null_is_key=True)
+    def with_seams(self, seams: DataFrame) -> DataFrame:
+        # Only the first and the last key of a range can reach beyond it, which bounds the broadcast
+        # by two rows per shuffle partition. Uncut keys have no seams, and Spark drops the join.
+        needed = F.broadcast(seams) if self.is_cut else seams.limit(0)
+        return lookup(self.rows, needed, [*self.keys, "_range"], null_is_key=True)
 
 
-def _with_neighbours(
-    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+def _apply(
+    operator: Callable[[_Part], DataFrame], rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int
 ) -> DataFrame:
-    carried, rank = F.struct(*carry), F.struct(*order)
-    whole_key = Window.partitionBy(*keys)
+    # Keys are told apart by hash here; a cold key that collides with a hot one is merely cut too.
+    rows = rows.withColumn("_hash", F.xxhash64(F.lit(0), *keys))
+    hot_keys = rows.groupBy("_hash").agg((F.count("*") > hot_rows).alias("_hot")).where("_hot")
+    parts = []
+    if not hot_keys.isEmpty():
+        marked = lookup(rows, materialize(hot_keys), "_hash")
+        rows = marked.where(F.isnull("_hot"))
+        # The cuts come from a sample, so they are written down before anything depends on them.
+        ranged = marked.where("_hot").repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+        parts.append(_Part(materialize(ranged), keys, order, is_cut=True))
+    parts.append(_Part(rows.withColumn("_range", F.lit(0)), keys, order, is_cut=False))
+    return stack(*map(operator, parts)).drop("_hash", "_hot", "_range")
+
+
+def _with_neighbours(part: _Part, carry: Sequence[str]) -> DataFrame:
+    carried, rank = F.struct(*carry), F.struct(*part.order)
+    whole_key = Window.partitionBy(*part.keys)
     across = whole_key.orderBy("_range")
     seams = (
-        ranged.groupBy(*keys, "_range")
+        part.rows.groupBy(*part.keys, "_range")
         .agg(
             F.count("*").alias("_rows"),
             F.min_by(carried, rank).alias("_first"),
             F.max_by(carried, rank).alias("_last"),
         )
         .select(
-            *keys,
+            *part.keys,
             "_range",
             "_rows",
             (F.sum("_rows").over(across) - F.col("_rows")).alias("_offset"),
@@ -102,12 +113,42 @@ def _with_neighbours(
         )
         .where(F.col("_total") > F.col("_rows"))
     )
-    piece = Window.partitionBy(*keys, "_range")
-    within = piece.orderBy(*order)
-    return _with_seams(ranged, seams, keys).select(
-        *ranged.columns,
-        (F.row_number().over(within) + F.coalesce("_offset", F.lit(0))).alias("position"),
-        F.coalesce("_total", F.count("*").over(piece)).alias("total"),
+    within = part.pieces().orderBy(*part.order)
+    whole_piece = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return part.with_seams(seams).select(
+        *part.rows.columns,
+        (F.row_number().over(within) + F.zeroifnull("_offset")).alias("position"),
+        F.coalesce("_total", F.count("*").over(whole_piece)).alias("total"),
         F.coalesce(F.lag(carried).over(within), "_before").alias("previous"),
         F.coalesce(F.lead(carried).over(within), "_after").alias("following"),
     )
+
+
+def _collapse_runs(part: _Part, value: str, carry: Sequence[str]) -> DataFrame:
+    starts_run = F.isnull("previous") | ~F.col(value).eqNullSafe(F.col("previous")[value])
+    starts = (
+        _with_neighbours(part, [value])
+        .where(starts_run)
+        .select(*part.rows.columns, F.col("position").alias("_start"), (F.col("total") + 1).alias("_end"))
+    )
+    runs = _with_neighbours(replace(part, rows=materialize(starts) if part.is_cut else starts), [*carry, "_start"])
+    return runs.select(
+        *part.rows.columns,
+        F.col("position").alias("run_no"),
+        (F.coalesce("following._start", "_end") - F.col("_start")).alias("run_length"),
+        F.col("previous").dropFields("_start").alias("previous"),
+        F.col("following").dropFields("_start").alias("following"),
+    )
+
+
+def _fill_forward(part: _Part, column: str) -> DataFrame:
+    earlier_ranges = Window.partitionBy(*part.keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    seams = (
+        part.rows.groupBy(*part.keys, "_range")
+        .agg(last_filled(column, F.struct(*part.order)).alias("_last"))
+        .select(*part.keys, "_range", F.last("_last", ignorenulls=True).over(earlier_ranges).alias("_inherited"))
+        .where(F.isnotnull("_inherited"))
+    )
+    so_far = part.pieces().orderBy(*part.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = F.coalesce(F.last(column, ignorenulls=True).over(so_far), "_inherited")
+    return part.with_seams(seams).withColumn(column, filled).select(*part.rows.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions import computed_once
 from leadflow.functions.rules import CREATE
 from leadflow.functions.text import canonical_link
 from leadflow.operators.joins import absent_from, present_in, stack
@@ -34,6 +35,6 @@ def erase_opted_out(crm_contacts: DataFrame, engagements: Table, contacts: Table
 
 def _erase(table: Table, link: Column, links: DataFrame) -> DataFrame:
     """Rewrite the table without the listed links, and return the link of each deleted row."""
-    rows = table.read().withColumn("canonical_link", canonical_link(link))
+    rows = table.read().withColumn("canonical_link", computed_once(canonical_link(link)))
     table.replace(absent_from(rows, links, "canonical_link"))
     return present_in(rows.select("canonical_link"), links, "canonical_link")

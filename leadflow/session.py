@@ -15,7 +15,8 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A landing folder may have a subfolder per file; one listing task for each would cost more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
@@ -27,6 +28,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session's owner has sized a step over all the data for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def active_or_new_session() -> SparkSession:
     """The session that is already running, with its settings left as they are, or else a new one."""
     return SparkSession.getActiveSession() or build_session()

@@ -30,13 +30,16 @@ class Table:
         self.schema = schema
         self._original = original
 
+    @property
+    def snapshot(self) -> int:
+        """The number of the newest committed snapshot, or 0 if the table was never rewritten."""
+        committed = (n for n in reversed(self._snapshots()) if files.exists(self.spark, f"{self._folder(n)}/_SUCCESS"))
+        return next(committed, 0)
+
     @property
     def location(self) -> str:
-        """The folder that holds the current rows: the newest committed snapshot, else ``path``."""
-        for name in reversed(self._snapshots()):
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                return f"{self.path}/{name}"
-        return self.path
+        """The folder that holds the current rows, for readers that do not use this class."""
+        return self._folder(self.snapshot)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
@@ -63,14 +66,17 @@ class Table:
         ``notes`` are further columns that say what the rewrite did to each row. They are stored in
         the snapshot and returned here, but ``read`` leaves them out.
         """
-        taken = [int(name.removeprefix(_SNAPSHOT)) for name in self._snapshots()]
-        folder = f"{self.path}/{_SNAPSHOT}{max(taken, default=0) + 1:08d}"
+        folder = self._folder(max(self._snapshots(), default=0) + 1)
         rows = self._conform(rows, notes)
         _write(rows, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _snapshots(self) -> list[str]:
-        return files.matching(self.spark, self.path, _SNAPSHOT + "[0-9]" * 8)
+    def _snapshots(self) -> list[int]:
+        names = files.matching(self.spark, self.path, _SNAPSHOT + "[0-9]" * 8)
+        return [int(name.removeprefix(_SNAPSHOT)) for name in names]
+
+    def _folder(self, snapshot: int) -> str:
+        return f"{self.path}/{_SNAPSHOT}{snapshot:08d}" if snapshot else self.path
 
     def _no_rows(self) -> DataFrame:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]

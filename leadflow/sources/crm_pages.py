@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.documents import json_is_true, parse_object
+from leadflow.functions import quoted
+from leadflow.functions.documents import json_is_true, parse_object, property_map
 from leadflow.functions.text import or_blank, strip
 from leadflow.operators.joins import lookup, present_in
 from leadflow.scratch import materialize, materialize_measured
@@ -23,12 +24,6 @@ log = logging.getLogger(__name__)
 # The columns that identify an entry and give the order in which entries were fetched.
 ENTRY_KEY = ["fetch_id", "page_no", "position"]
 
-_BODY = """
-    contacts: array<struct<vid: string, properties: map<string, struct<value: string>>>>,
-    `has-more`: variant,
-    `vid-offset`: string
-"""
-
 
 class IncompleteFetch(RuntimeError):
     """Some walk over a CRM list did not reach its end."""
@@ -86,7 +81,7 @@ def audit_fetches(pages: DataFrame) -> DataFrame:
     ``missing_page``, ``bad_status`` and ``bad_body`` say what hides later pages. If all pages are
     usable, the last one decides: ``complete``, or else ``no_cursor`` or ``unfinished``.
     """
-    parsed = materialize(_parse(pages).withColumn("contacts", F.array_size("contacts")))
+    parsed = materialize(_parse(pages, []).withColumn("contacts", F.array_size("contacts")))
     fetches = _judge_fetches(parsed)
     entries = _usable(parsed, fetches).groupBy("fetch_id").agg(F.sum("contacts").alias("entries"))
     audit = fetches.join(entries, "fetch_id", "left").na.fill(0, ["entries"])
@@ -111,11 +106,22 @@ def _fetches_of(pages: DataFrame, list_id: str) -> DataFrame:
 
 
 def _parse(pages: DataFrame, properties: Sequence[str] | None = None) -> DataFrame:
+    # Picking named properties out as a struct takes less than half the time of converting them all.
+    held = "struct<value: string>"
+    names = list(dict.fromkeys(properties or []))
+    named = f"struct<{', '.join(f'{quoted(name)}: {held}' for name in names)}>"
+    body = f"""
+        contacts: array<struct<vid: string, properties: {f"map<string, {held}>" if properties is None else named}>>,
+        `has-more`: variant,
+        `vid-offset`: string
+    """
+
     def plain(entry: Column) -> Column:
         bag = entry["properties"]
-        if properties is not None:
-            bag = F.map_filter(bag, lambda name, _: name.isin(list(properties)))
-        values = F.transform_values(bag, lambda _, held: held["value"])
+        if properties is None:
+            values = F.transform_values(bag, lambda _, found: found["value"])
+        else:
+            values = property_map({name: bag[name]["value"] for name in names}).cast("map<string, string>")
         return F.struct(entry["vid"].try_cast("bigint").alias("vid"), values.alias("properties"))
 
     page = F.col("page")
@@ -125,7 +131,7 @@ def _parse(pages: DataFrame, properties: Sequence[str] | None = None) -> DataFra
         .when(page["vid-offset"].isNull(), "no_cursor")
         .otherwise("unfinished")
     )
-    return pages.withColumn("page", parse_object("body", _BODY)).select(
+    return pages.withColumn("page", parse_object("body", body)).select(
         "fetch_id",
         "page_no",
         "list_id",

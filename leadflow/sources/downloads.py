@@ -16,6 +16,7 @@ from leadflow.functions import computed_once, csv
 from leadflow.functions.rules import DEFAULT_PLATFORM
 from leadflow.functions.text import or_blank
 from leadflow.scratch import materialize
+from leadflow.session import shuffle_partitions
 from leadflow.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,8 @@ def read_download_folder(spark: SparkSession, folder: str, platform: str = DEFAU
     the digits of its name, as in ``export-2025-01-06.csv``. A ``platform=<name>`` folder overrides
     ``platform``. Spark's listing skips files of zero bytes.
     """
-    landed = spark.read.format("binaryFile").load(folder)
+    # Spark would start a task for every few dozen files, however small they are.
+    landed = spark.read.format("binaryFile").load(folder).coalesce(shuffle_partitions(spark))
     name_digits = F.regexp_replace(F.substring_index("path", "/", -1), "[^0-9]", "")
     file_id = F.col("file_id") if "file_id" in landed.columns else name_digits
     source = or_blank(F.col("platform").cast("string")) if "platform" in landed.columns else F.lit(platform)
@@ -52,7 +54,7 @@ def read_download_folder(spark: SparkSession, folder: str, platform: str = DEFAU
 
 def restore_downloads(downloads: DataFrame, folder: str) -> None:
     """Unpack a table of archived downloads into a new landing folder, one file each."""
-    tasks = downloads.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(downloads.sparkSession)
     archived = downloads.select("platform", "file_id", "content").repartition(tasks, "file_id")
     archived.write.partitionBy("platform", "file_id").text(folder)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions import quoted
 from leadflow.sources.crm_pages import ENTRY_KEY, entry_property
 
 # The contact properties that the sales team's standard view shows.
@@ -61,7 +62,6 @@ def filled_cells(wide: DataFrame) -> DataFrame:
     cells = []
     for field in wide.schema:
         if "property" in field.metadata:
-            quoted = "`" + field.name.replace("`", "``") + "`"
-            cells += [F.lit(field.metadata["property"]), F.col(quoted).cast("string")]
+            cells += [F.lit(field.metadata["property"]), F.col(quoted(field.name)).cast("string")]
     stacked = F.stack(F.lit(len(cells) // 2), *cells).alias("column_name", "value")
     return wide.select(*ENTRY_KEY, stacked).where(F.isnotnull("value"))

@@ -9,44 +9,53 @@ from leadflow.functions.dates import utc_date
 from leadflow.functions.rules import THROTTLED, is_contact_request, is_late, is_stage_edit, succeeded
 from leadflow.operators.dedupe import last_per_key
 from leadflow.operators.joins import stack
-from leadflow.streaming.batches import BATCH, aggregate_per_batch, drain, first_arrivals, fold, fold_sums, stamped
+from leadflow.schemas import DATE, LONG, TEXT, TIME, struct
+from leadflow.sinks.table import Table
+from leadflow.streaming.dedupe import without_repeats
+from leadflow.streaming.journal import catch_up
+
+POST_DAYS = struct(post_url=TEXT, day=DATE, sightings=LONG, reactors=LONG, late_rows=LONG)
+LEAD_STAGES = struct(vid=LONG, stage=TEXT, changed_at=TIME, change_id=LONG)
+DELIVERY_PERIODS = struct(op=TEXT, period_start=TIME, attempts=LONG, failures=LONG, throttled=LONG)
 
 
 def post_daily_counts(reactions: DataFrame, folder: str) -> DataFrame:
     """Sightings, distinct reactors and late rows per post and day. Late exports correct past days."""
     keys = ["post_url", "day"]
-    seen = stamped(reactions.na.drop(subset=["post_url", "scraped_at"]).withColumn("day", utc_date("scraped_at")))
-    volumes = aggregate_per_batch(seen, keys, sightings=F.count("*"), late_rows=F.count_if(is_late()))
-    reactors = seen.where(F.isnotnull("profile_link")).select(*keys, "profile_link", "seq", BATCH)
-    newcomers = aggregate_per_batch(first_arrivals(reactors, [*keys, "profile_link"], "seq"), keys, reactors=F.count("*"))
-    journal = drain(stack(volumes, newcomers).na.fill(0), folder)
-    return fold_sums(journal, f"{folder}/current", keys).select(*keys, "sightings", "reactors", "late_rows")
+    seen = reactions.na.drop(subset=["post_url", "scraped_at"]).withColumn("day", utc_date("scraped_at"))
+    newcomers = without_repeats(seen.where(F.isnotnull("profile_link")).select(*keys, "profile_link"))
+    increments = stack(
+        seen.select(*keys, F.lit(1).alias("sightings"), is_late().cast("int").alias("late_rows")),
+        newcomers.select(*keys, F.lit(1).alias("reactors")),
+    )
+    table = Table(reactions.sparkSession, f"{folder}/current", POST_DAYS)
+    return _add(table, catch_up(increments, folder, table).new, keys)
 
 
 def stage_counts(changes: DataFrame, folder: str) -> DataFrame:
     """The leads in each sales stage, from a table of each lead's deciding edit. Arrival order is irrelevant."""
-    order = F.struct("changed_at", "change_id")
-    edits = changes.where(is_stage_edit()).select("vid", F.col("new_value").alias("stage"), "changed_at", "change_id")
-    journal = drain(last_per_key(stamped(edits), ["vid", BATCH], order), folder)
-
-    def deciding(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, ["vid"], order, newest=F.max(BATCH)).withColumn(BATCH, F.col("newest"))
-
-    stages = fold(journal, f"{folder}/current", deciding)
+    edits = changes.where(is_stage_edit()).withColumnRenamed("new_value", "stage").select(*LEAD_STAGES.names)
+    table = Table(changes.sparkSession, f"{folder}/current", LEAD_STAGES)
+    candidates = stack(catch_up(edits, folder, table).new, table.read())
+    stages = table.replace(last_per_key(candidates, ["vid"], F.struct("changed_at", "change_id")))
     return stages.groupBy("stage").agg(F.count("*").alias("leads"), F.max("changed_at").alias("last_changed_at"))
 
 
-def delivery_health(delivery_log: DataFrame, folder: str, period: str = "24 hours", slide: str = "6 hours") -> DataFrame:
+def delivery_health(log: DataFrame, folder: str, period: str = "24 hours", slide: str = "6 hours") -> DataFrame:
     """Attempts, failures and throttled requests per op over sliding periods, the open ones included."""
-    logged = delivery_log.where(is_contact_request()).select("attempt_id", "op", "sent_at", "status")
-    attempts = first_arrivals(logged, ["attempt_id"], "sent_at")
-    keys = ["op", "period_start"]
-    counts = aggregate_per_batch(
-        attempts.withColumn("period_start", F.window("sent_at", period, slide)["start"]),
-        keys,
-        attempts=F.count("*"),
-        failures=F.count_if(~succeeded()),
-        throttled=F.count_if(F.col("status") == THROTTLED),
+    attempts = without_repeats(log.where(is_contact_request()).select("attempt_id", "op", "sent_at", "status"))
+    increments = attempts.select(
+        "op",
+        F.window("sent_at", period, slide)["start"].alias("period_start"),
+        F.lit(1).alias("attempts"),
+        (~succeeded()).cast("int").alias("failures"),
+        (F.col("status") == THROTTLED).cast("int").alias("throttled"),
     )
-    periods = fold_sums(drain(counts, folder), f"{folder}/current", keys)
+    table = Table(log.sparkSession, f"{folder}/current", DELIVERY_PERIODS)
+    periods = _add(table, catch_up(increments, folder, table).new, ["op", "period_start"])
     return periods.withColumn("failure_share", F.col("failures") / F.col("attempts"))
+
+
+def _add(table: Table, increments: DataFrame, keys: list[str]) -> DataFrame:
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in table.schema.names if name not in keys]
+    return table.replace(stack(table.read(), increments).groupBy(*keys).agg(*sums))

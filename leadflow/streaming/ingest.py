@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow import schemas
-from leadflow.functions.rules import DEFAULT_PLATFORM, is_complete_company
+from leadflow.functions.rules import COMPANY_FIELDS, DEFAULT_PLATFORM, is_complete_company
 from leadflow.functions.text import company_key
-from leadflow.operators.joins import absent_from
+from leadflow.operators.joins import absent_from, stack_named
 from leadflow.plans.ingest import Load, load_tables, row_url
-from leadflow.sinks.table import Table
+from leadflow.plans.normalize import CONTACT_FIELDS
 from leadflow.sinks.warehouse import Warehouse
-from leadflow.streaming.batches import BATCH, drain, first_arrivals, newer_than
+from leadflow.streaming.dedupe import first_arrivals
+from leadflow.streaming.journal import Bookmark, catch_up
 
 # A batch load skips a company whose id is stored. Here that would make the result depend on where
 # the stream is cut, so companies go by URL.
@@ -28,18 +28,21 @@ def ingest_stream(
     so batch loads can share the warehouse. If reactions arrive in ``seq`` order, the tables do not
     depend on the batches.
     """
-    feeds = F.array(F.lit("contacts"), F.lit("posts"), F.when(is_complete_company(), "companies"))
-    claims = reactions.select("seq", *schemas.SCRAPED_FIELDS, F.explode(F.array_compact(feeds)).alias("table_name"))
-    journal = drain(first_arrivals(claims.select("*", row_url()), ["table_name", "url"], "seq"), folder)
+    claims = {
+        "contacts": reactions.select("seq", *CONTACT_FIELDS),
+        "companies": reactions.where(is_complete_company()).select("seq", *COMPANY_FIELDS),
+        "posts": reactions.select("seq", "post_url"),
+    }
+    firsts = first_arrivals(stack_named("table_name", claims).select("*", row_url()), ["table_name", "url"], "seq")
+    bookmark = Bookmark(warehouse.spark, folder)
+    new = catch_up(firsts.drop("url"), folder, bookmark).new
 
-    loaded = Table(warehouse.spark, f"{folder}/loaded", journal.select(BATCH).schema)
-    fresh = newer_than(journal, loaded.read())
-    contacts, companies, posts = (fresh.where(F.col("table_name") == name).drop("table_name") for name in _KEYS)
+    contacts, companies, posts = (new.where(F.col("table_name") == name).drop("table_name") for name in _KEYS)
     tables = {
         "contacts": absent_from(contacts, companies, "seq"),
         "companies": companies.withColumn("company_id", company_key("company_name")),
         "posts": posts,
     }
     load = load_tables(tables, sheet, warehouse, platform, keys=_KEYS)
-    loaded.append(fresh.select(F.max(BATCH).alias(BATCH)))
+    bookmark.advance()
     return load

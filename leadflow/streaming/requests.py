@@ -17,7 +17,8 @@ from leadflow.plans.normalize import CONTACT_FIELDS, with_stored_columns
 from leadflow.plans.sync import known_links, with_create_request
 from leadflow.scratch import materialize
 from leadflow.sinks.outbox import Outbox, request_version, update_request
-from leadflow.streaming.batches import drain, first_arrivals
+from leadflow.streaming.dedupe import first_arrivals, without_repeats
+from leadflow.streaming.journal import drain
 
 
 def queue_new_leads(
@@ -46,6 +47,6 @@ def queue_email_enrichments(changes: DataFrame, responses: DataFrame, outbox: Ou
     emails = changes.where(F.col("property_name") == "email").select(
         "change_id", "vid", "changed_at", email_domain("new_value").alias("domain")
     )
-    patched = first_arrivals(with_patch(emails, materialize(domain_patches(responses))), ["change_id"], "changed_at")
+    patched = with_patch(without_repeats(emails), materialize(domain_patches(responses)))
     request = update_request("vid", patch_properties(), request_version("changed_at", "change_id"))
     return drain(patched.select("*", *request), folder, outbox.requests.path)

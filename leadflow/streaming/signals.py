@@ -1,87 +1,92 @@
-"""Signs of interest that are worth a call."""
+"""Signs of interest that are worth a call. Each job keeps its table under ``current`` in its folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow import schemas
 from leadflow.functions.dates import MICROS_PER_HOUR, micros_between, time_slot
 from leadflow.functions.rules import is_creation, is_person_on_post
-from leadflow.operators.joins import absent_from, lookup, present_in
+from leadflow.operators.joins import absent_from, lookup, match, present_in, stack
+from leadflow.schemas import LONG, TEXT, TIME, struct
 from leadflow.sinks.table import Table
-from leadflow.streaming.batches import BATCH, aggregate_per_batch, drain, first_arrivals, newer_than
+from leadflow.streaming.dedupe import without_repeats
+from leadflow.streaming.journal import Bookmark, catch_up
 
-_BURSTS = schemas.struct(
-    profile_link=schemas.TEXT, started_at=schemas.TIME, ended_at=schemas.TIME, posts=schemas.LONG
-).add(BATCH, schemas.TIME)
+BURSTS = struct(profile_link=TEXT, started_at=TIME, ended_at=TIME, posts=LONG)
+ALERTS = struct(attempt_id=LONG, seq=LONG, profile_link=TEXT, post_url=TEXT, sent_at=TIME, scraped_at=TIME)
 
 
 def engager_bursts(reactions: DataFrame, folder: str, gap_hours: int = 72, min_posts: int = 3) -> DataFrame:
     """Runs of one person's reactions, each under ``gap_hours`` after the last, on ``min_posts`` or more posts.
 
-    A late reaction can extend a burst or join two. So the stream journals what each person did in
-    each slot of ``gap_hours``, and the bursts of the people with news are worked out again.
+    A late reaction can extend a burst or join two, so the bursts of everyone with a new reaction
+    are worked out again from the journal.
     """
     sightings = reactions.where(is_person_on_post() & F.isnotnull("scraped_at"))
-    spans = aggregate_per_batch(
-        sightings.withColumn("slot", time_slot("scraped_at", gap_hours)),
-        ["profile_link", "slot", "post_url"],
-        first_at=F.min("scraped_at"),
-        last_at=F.max("scraped_at"),
-    )
-    journal = drain(spans, folder)
-    table = Table(reactions.sparkSession, f"{folder}/current", _BURSTS)
-    known = table.read()
-    news = newer_than(journal, known)
-    redone = _bursts(present_in(journal, news, "profile_link"), gap_hours).where(F.col("posts") >= min_posts)
-    return table.replace(absent_from(known, news, "profile_link").unionByName(redone)).drop(BATCH)
+    table = Table(reactions.sparkSession, f"{folder}/current", BURSTS)
+    arrivals = catch_up(sightings.select("profile_link", "post_url", "scraped_at"), folder, table)
+    affected = stack(arrivals.new, present_in(arrivals.earlier, arrivals.new, "profile_link"))
+    redone = _bursts(affected, gap_hours).where(F.col("posts") >= min_posts)
+    return table.replace(stack(absent_from(table.read(), arrivals.new, "profile_link"), redone))
 
 
-def _bursts(spans: DataFrame, gap_hours: int) -> DataFrame:
-    # No gap fits inside a slot, so only slots need ordering, and the calendar bounds their number.
+def _bursts(sightings: DataFrame, gap_hours: int) -> DataFrame:
+    # No gap fits inside a slot of its length. So only slots need ordering, and the calendar bounds
+    # their number however active a person is.
+    spans = sightings.groupBy("profile_link", time_slot("scraped_at", gap_hours).alias("slot"), "post_url").agg(
+        F.min("scraped_at").alias("first_at"), F.max("scraped_at").alias("last_at")
+    )
     in_order = Window.partitionBy("profile_link").orderBy("slot")
     gap = micros_between(F.lag("last_at").over(in_order), "first_at")
-    starts = (
+    numbered_slots = (
         spans.groupBy("profile_link", "slot")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opens_at", F.when(gap.isNull() | (gap >= gap_hours * MICROS_PER_HOUR), F.col("first_at")))
-        .select("profile_link", "slot", F.max("opens_at").over(in_order).alias("started_at"))
+        .withColumn("after_gap", gap >= gap_hours * MICROS_PER_HOUR)
+        .select("profile_link", "slot", F.count_if("after_gap").over(in_order).alias("burst_no"))
     )
     return (
-        lookup(spans, starts, ["profile_link", "slot"])
-        .groupBy("profile_link", "started_at")
-        .agg(F.max("last_at").alias("ended_at"), F.count_distinct("post_url").alias("posts"), F.max(BATCH).alias(BATCH))
+        lookup(spans, numbered_slots, ["profile_link", "slot"])
+        .groupBy("profile_link", "burst_no")
+        .agg(
+            F.min("first_at").alias("started_at"),
+            F.max("last_at").alias("ended_at"),
+            F.count_distinct("post_url").alias("posts"),
+        )
     )
 
 
-def reactions_after_create(
-    delivery_log: DataFrame, reactions: DataFrame, folder: str, within_hours: int = 168, salts: int = 4
-) -> DataFrame:
-    """Pair each creation in the CRM with its lead's reactions of the next ``within_hours``.
+def reactions_after_create(log: DataFrame, reactions: DataFrame, folder: str, within_days: int = 7) -> DataFrame:
+    """Pair each creation in the CRM with its lead's reactions of the next ``within_days`` of 24 hours.
 
-    Either side may arrive first, however late. The join state of one link is spread by time slot
-    and over ``salts``; keep both arguments fixed for the life of a folder.
+    Either side may arrive first, however late. A join of the two streams would have to keep every
+    reaction in the state store for good, so both go to the journal and only new pairs are formed.
     """
-    created = delivery_log.where(is_creation()).select("attempt_id", F.col("record_key").alias("profile_link"), "sent_at")
-    slot = time_slot("sent_at", within_hours)
-    creations = (
-        first_arrivals(created, ["attempt_id"], "sent_at")
-        .drop(BATCH)
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    created = log.where(is_creation()).select("attempt_id", F.col("record_key").alias("profile_link"), "sent_at")
+    seen = reactions.na.drop(subset=["profile_link", "scraped_at"]).select(
+        "seq", "profile_link", "post_url", "scraped_at", time_slot("scraped_at", 24).alias("day")
     )
-    sightings = reactions.na.drop(subset=["profile_link", "scraped_at"]).select(
-        "seq",
-        "profile_link",
-        "post_url",
-        "scraped_at",
-        time_slot("scraped_at", within_hours).alias("slot"),
-        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
+    bookmark = Bookmark(log.sparkSession, folder)
+    arrivals = catch_up(stack(without_repeats(created), seen), folder, bookmark)
+
+    # Reactions from before the earliest new creation are skipped by their files' statistics.
+    earliest = arrivals.new.select(F.min(time_slot("sent_at", 24))).first()[0]
+    pairs = stack(
+        _pairs(arrivals.new, stack(arrivals.new, arrivals.earlier), within_days),
+        _pairs(arrivals.earlier.where(F.col("day") >= F.lit(earliest)), arrivals.new, within_days),
     )
-    pairs = (
-        sightings.join(creations, ["profile_link", "slot", "salt"])
-        .where(micros_between("sent_at", "scraped_at").between(1, within_hours * MICROS_PER_HOUR))
-        .select("attempt_id", "seq", "profile_link", "post_url", "sent_at", "scraped_at")
+    alerts = Table(log.sparkSession, f"{folder}/current", ALERTS)
+    alerts.append_new(pairs, ["attempt_id", "seq"])
+    bookmark.advance()
+    return alerts.read()
+
+
+def _pairs(with_reactions: DataFrame, with_creations: DataFrame, within_days: int) -> DataFrame:
+    """Join two parts of the journal by link and day, which splits a busy link's history."""
+    first_day = time_slot("sent_at", 24)
+    creations = with_creations.where(F.isnotnull("attempt_id")).select(
+        "attempt_id", "profile_link", "sent_at", F.explode(F.sequence(first_day, first_day + within_days)).alias("day")
     )
-    return drain(pairs, folder)
+    sightings = with_reactions.drop("attempt_id", "sent_at")
+    in_time = micros_between("sent_at", "scraped_at").between(1, within_days * 24 * MICROS_PER_HOUR)
+    return match(sightings, creations, ["profile_link", "day"]).where(in_time)

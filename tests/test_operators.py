@@ -58,9 +58,14 @@ def test_tiles_neither_lose_nor_repeat_pairs(spark):
     assert rows(joined) == sorted((key, a, b) for (key, a), (other, b) in product(left, right) if key and key == other)
 
 
+@pytest.fixture(params=[0, 62, 1000], ids=["all keys hot", "two keys hot", "no key hot"])
+def hot_rows(request):
+    return request.param
+
+
 @pytest.fixture
 def timeline(spark):
-    """Rows by key, and a table of them that will be cut into many ranges, most of them within one key."""
+    """Rows by key, and a table of them whose hot keys will be cut into many ranges."""
     draw = random.Random(3)
     by_key = {"hot": [draw.choice(["a", "a", "b", None]) for _ in range(150)], None: ["a", None], "one": [None]}
     by_key |= {"steady": ["a"] * 60, "sparse": [None] * 5 + ["z"] + [None] * 60}
@@ -70,9 +75,9 @@ def timeline(spark):
         yield by_key, table(spark, records, key=TEXT, at=INT, value=TEXT)
 
 
-def test_neighbours_reach_across_ranges(timeline):
+def test_neighbours_reach_across_ranges(timeline, hot_rows):
     by_key, events = timeline
-    result = with_neighbours(events, ["key"], ["at"], ["at"])
+    result = with_neighbours(events, ["key"], ["at"], ["at"], hot_rows)
     assert set(rows(result, "key", "position", "total", "previous.at", "following.at")) == {
         (key, at + 1, len(series), at - 1 if at else None, at + 1 if at + 1 < len(series) else None)
         for key, series in by_key.items()
@@ -80,20 +85,20 @@ def test_neighbours_reach_across_ranges(timeline):
     }
 
 
-def test_runs_reach_across_ranges(timeline):
+def test_runs_reach_across_ranges(timeline, hot_rows):
     by_key, events = timeline
     expected = Counter()
     for key, series in by_key.items():
         runs = [(value, len(list(run))) for value, run in groupby(series)]
         around = [None, *[value for value, _ in runs], None]
         expected.update((key, at + 1, *run, around[at], around[at + 2]) for at, run in enumerate(runs))
-    result = collapse_runs(events, ["key"], ["at"], "value", ["value"])
+    result = collapse_runs(events, ["key"], ["at"], "value", ["value"], hot_rows)
     assert Counter(rows(result, "key", "run_no", "value", "run_length", "previous.value", "following.value")) == expected
 
 
-def test_filling_reaches_across_ranges_without_values(timeline):
+def test_filling_reaches_across_ranges_without_values(timeline, hot_rows):
     by_key, events = timeline
-    assert set(rows(fill_forward(events, ["key"], ["at"], "value"))) == {
+    assert set(rows(fill_forward(events, ["key"], ["at"], "value", hot_rows))) == {
         (key, at, next(filter(None, reversed(series[: at + 1])), None))
         for key, series in by_key.items()
         for at in range(len(series))
