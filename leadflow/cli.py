@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from leadflow import schemas
 from leadflow.catalog import named_queries
 from leadflow.functions.rules import DEFAULT_PLATFORM, LEAD_LIST
-from leadflow.plans import enrich, ingest, lookups, sync
+from leadflow.plans import daily, enrich, ingest, lookups, sync
 from leadflow.session import active_or_new_session
 from leadflow.sinks.outbox import Outbox
 from leadflow.sinks.table import Table
@@ -84,6 +84,7 @@ def _parser() -> ArgumentParser:
     command("sync", _sync, "--warehouse --pages --outbox --list-id --allow-partial --delivery-log")
     command("lookup", _lookup, "--crm-contacts --responses --queue --lookup --tasks")
     command("enrich", _enrich, "--pages --responses --outbox --list-id --allow-partial --quota --fallbacks")
+    command("daily", _daily, "--data --warehouse --outbox --list-id --allow-partial")
     command("deliver", _deliver, "--outbox --transport --tasks")
     command("sql", _sql, "text --warehouse --output")
     command("query", _query, "name --data --output")
@@ -150,7 +151,13 @@ def _enrich(options: Namespace) -> dict:
         quota=options.quota,
         fallbacks=enrich.FALLBACK_TEXTS if options.fallbacks else None,
     )
-    return {"requests_queued": done.requests_queued}
+    return done.counts
+
+
+def _daily(options: Namespace) -> dict:
+    """Load, sync and enrich from the landed tables of a dataset folder."""
+    job = (active_or_new_session(), options.data, options.warehouse, options.outbox, options.list_id)
+    return daily.run_daily(*job, allow_partial=options.allow_partial)
 
 
 def _deliver(options: Namespace) -> dict:

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import canonical_link, email_key, name_key, or_blank, strip
+from leadflow.functions.text import blank_to_null, canonical_link, email_key, name_key, or_blank, strip
 from leadflow.operators.components import clusters
-from leadflow.operators.joins import lookup, match, match_many
+from leadflow.operators.dedupe import last_filled
+from leadflow.operators.joins import match, match_many
 from leadflow.operators.similarity import within_one_edit
 from leadflow.scratch import materialize
 
+# Sales stages from weakest to strongest claim on a merged contact. An opt-out must never be lost.
+STAGE_PRECEDENCE = ["New", "Contacted", "Replied", "Unqualified", "Qualified", "Won", "Opted out"]
+
+_MERGED_PROPERTIES = ["email", "hs_linkedin_url", "jobtitle"]
+
 
 def duplicate_contacts(crm_contacts: DataFrame, max_holders: int = 20) -> DataFrame:
     """Each contact's cluster of duplicates, tied directly or through others by email or profile link.
@@ -23,6 +29,26 @@ def duplicate_contacts(crm_contacts: DataFrame, max_holders: int = 20) -> DataFr
     return clustered.select("vid", F.col("cluster").alias("cluster_vid"), "cluster_size")
 
 
+def merge_plan(crm_contacts: DataFrame) -> DataFrame:
+    """What to keep when each cluster of duplicates is merged into its least vid.
+
+    A property takes its most recently modified value that is not blank. The stage is the strongest
+    by ``STAGE_PRECEDENCE``, and the post is the one that brought the person first.
+    """
+    duplicates = duplicate_contacts(crm_contacts).where("cluster_size > 1")
+    members = crm_contacts.join(duplicates, "vid").withColumns(
+        {name: blank_to_null(strip(name)) for name in [*_MERGED_PROPERTIES, "post_id"]}
+    )
+    newest = F.struct("modified_at", "vid")
+    strongest = F.struct(F.array_position(F.lit(STAGE_PRECEDENCE), F.col("social_stage")), newest)
+    return members.groupBy(F.col("cluster_vid").alias("kept_vid")).agg(
+        F.count("*").alias("contacts"),
+        *[last_filled(name, newest).alias(name) for name in _MERGED_PROPERTIES],
+        last_filled("social_stage", strongest).alias("social_stage"),
+        F.min_by("post_id", F.when(F.isnotnull("post_id"), F.struct("created_at", "vid"))).alias("post_id"),
+    )
+
+
 def profiles_for_unlinked(crm_contacts: DataFrame, contacts: DataFrame, min_letters: int = 6) -> DataFrame:
     """Suggest warehouse profiles for CRM contacts without a link, by names at most one typo apart."""
     unlinked = crm_contacts.where(or_blank(strip("hs_linkedin_url")) == "")

@@ -16,6 +16,11 @@ def crm_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.duplicate_contacts(Dataset(spark, data_dir)["crm_contacts"])
 
 
+def crm_merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each group of duplicate CRM contacts which one to keep, and with which values."""
+    return people.merge_plan(Dataset(spark, data_dir)["crm_contacts"])
+
+
 def match_unlinked_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest warehouse profiles for hand-entered CRM contacts, allowing one typo in the name."""
     data = Dataset(spark, data_dir)

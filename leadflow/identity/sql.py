@@ -1,6 +1,7 @@
 """What each exact identity job returns, as DuckDB SQL that compares all pairs. The tests compare the two."""
 
 from leadflow.functions.sql import CRM_LINK, canonical_link, company_key, strip
+from leadflow.identity.people import STAGE_PRECEDENCE
 
 
 def _name_key(name: str) -> str:
@@ -27,6 +28,18 @@ held AS (SELECT vid AS member, CASE WHEN count(*) OVER (PARTITION BY key) <= 20
 SELECT member AS vid, cluster AS cluster_vid, size AS cluster_size FROM clusters
 """
 
+CRM_MERGE_PLAN = f"""
+SELECT cluster_vid AS kept_vid, count(*) AS contacts,
+    any_value(nullif({strip("email")}, '') ORDER BY modified_at DESC, vid DESC) AS email,
+    any_value(nullif({CRM_LINK}, '') ORDER BY modified_at DESC, vid DESC) AS hs_linkedin_url,
+    any_value(nullif({strip("jobtitle")}, '') ORDER BY modified_at DESC, vid DESC) AS jobtitle,
+    any_value(
+        social_stage ORDER BY list_position({STAGE_PRECEDENCE}, social_stage) DESC, modified_at DESC, vid DESC
+    ) AS social_stage,
+    any_value(nullif({strip("post_id")}, '') ORDER BY created_at, vid) AS post_id
+FROM crm_contacts JOIN ({CRM_IDENTITY_CLUSTERS}) USING (vid) GROUP BY cluster_vid HAVING contacts > 1
+"""
+
 MATCH_UNLINKED_CONTACTS = f"""
 WITH typed AS (
     SELECT vid, {_name_key("concat(firstname, lastname)")} AS a FROM crm_contacts WHERE coalesce({CRM_LINK}, '') = ''

@@ -129,7 +129,8 @@ def _sightings(reactions: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def _candidates(sightings: DataFrame) -> DataFrame:
     """Per reaction to be matched and ``candidate``: a flag for each clue, and the ``label`` if it is known."""
-    clues = sightings.select("seq", "person", "role", F.posexplode("clues").alias("kind", "clue")).na.drop(subset="clue")
+    clues = sightings.select("seq", "person", "role", F.posexplode("clues").alias("kind", "clue"))
+    clues = clues.where(F.isnotnull("clue"))
 
     def only(person: Column) -> Column:
         return F.when(F.min(person) == F.max(person), F.min(person))

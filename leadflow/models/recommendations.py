@@ -100,7 +100,7 @@ def _hits(numbered: DataFrame, best: DataFrame, count: int) -> dict[str, int]:
     """A hidden post is among the most popular ones if fewer than ``count`` eligible posts outrank it."""
     targets = numbered.where("hidden").select("person", F.col("post").alias("target"))
     is_known = F.isnull("place")
-    judged = (
+    outcomes = (
         match(stack(numbered.where("NOT hidden").select("person", "post"), best), targets, "person")
         .groupBy("person", "target")
         .agg(
@@ -109,4 +109,5 @@ def _hits(numbered: DataFrame, best: DataFrame, count: int) -> dict[str, int]:
         )
     )
     popular_hit = F.col("target") - F.col("skipped") <= count
-    return judged.select(F.count_if("hit").alias("hits"), F.count_if(popular_hit).alias("popularity_hits")).first().asDict()
+    hits, popularity_hits = outcomes.select(F.count_if("hit"), F.count_if(popular_hit)).first()
+    return {"hits": hits, "popularity_hits": popularity_hits}

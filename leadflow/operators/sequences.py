@@ -1,4 +1,4 @@
-"""Ordered work within a key (previous row, runs, last known value) that no key can overload.
+"""Ordered work within a key (neighbours, runs, running values) that no key can overload.
 
 A window over a key puts all its rows into one task, which is fine for all but the hot keys: those
 with more than ``hot_rows`` rows. Their rows are cut into ranges of about equal size, and the windows
@@ -55,6 +55,13 @@ def fill_forward(
     return _apply(lambda part: _fill_forward(part, column), rows, keys, order, hot_rows)
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """Add ``running_total``: the sum of a never-null ``column`` over the key's rows up to this one."""
+    return _apply(lambda part: _with_running_total(part, column), rows, keys, order, hot_rows)
+
+
 @dataclass(frozen=True)
 class _Part:
     """Rows with their key's ``_hash`` and their ``_range``. Unless ``is_cut``, each key lies in one range."""
@@ -64,8 +71,11 @@ class _Part:
     order: Sequence[str]
     is_cut: bool
 
-    def pieces(self) -> WindowSpec:
-        return Window.partitionBy("_hash", *self.keys, "_range")
+    def in_order(self) -> WindowSpec:
+        return Window.partitionBy("_hash", *self.keys, "_range").orderBy(*self.order)
+
+    def so_far(self) -> WindowSpec:
+        return self.in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def with_seams(self, seams: DataFrame) -> DataFrame:
         # Only the first and the last key of a range can reach beyond it, which bounds the broadcast
@@ -113,7 +123,7 @@ def _with_neighbours(part: _Part, carry: Sequence[str]) -> DataFrame:
         )
         .where(F.col("_total") > F.col("_rows"))
     )
-    within = part.pieces().orderBy(*part.order)
+    within = part.in_order()
     whole_piece = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return part.with_seams(seams).select(
         *part.rows.columns,
@@ -142,13 +152,23 @@ def _collapse_runs(part: _Part, value: str, carry: Sequence[str]) -> DataFrame:
 
 
 def _fill_forward(part: _Part, column: str) -> DataFrame:
+    rows = _inherit(part, last_filled(column, F.struct(*part.order)), F.last("_summary", ignorenulls=True))
+    filled = F.coalesce(F.last(column, ignorenulls=True).over(part.so_far()), "_inherited")
+    return rows.withColumn(column, filled).drop("_inherited")
+
+
+def _with_running_total(part: _Part, column: str) -> DataFrame:
+    rows = _inherit(part, F.sum(column), F.sum("_summary"))
+    total = F.sum(column).over(part.so_far()) + F.zeroifnull("_inherited")
+    return rows.withColumn("running_total", total).drop("_inherited")
+
+
+def _inherit(part: _Part, summary: Column, combined: Column) -> DataFrame:
+    """Add ``_inherited``: the ``_summary`` of each of the key's earlier ranges, ``combined``."""
     earlier_ranges = Window.partitionBy(*part.keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     seams = (
         part.rows.groupBy(*part.keys, "_range")
-        .agg(last_filled(column, F.struct(*part.order)).alias("_last"))
-        .select(*part.keys, "_range", F.last("_last", ignorenulls=True).over(earlier_ranges).alias("_inherited"))
-        .where(F.isnotnull("_inherited"))
+        .agg(summary.alias("_summary"))
+        .select(*part.keys, "_range", combined.over(earlier_ranges).alias("_inherited"))
     )
-    so_far = part.pieces().orderBy(*part.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = F.coalesce(F.last(column, ignorenulls=True).over(so_far), "_inherited")
-    return part.with_seams(seams).withColumn(column, filled).select(*part.rows.columns)
+    return part.with_seams(seams.where(F.isnotnull("_inherited")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.dates import whole_quotient
 from leadflow.operators.dedupe import top_per_key
 from leadflow.operators.graph import BipartiteGraph
-from leadflow.operators.joins import lookup, match, match_many
+from leadflow.operators.joins import lookup, match_many
 from leadflow.scratch import materialize
 
 

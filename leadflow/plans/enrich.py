@@ -36,10 +36,10 @@ FALLBACK_TEXTS = {
 
 @dataclass(frozen=True)
 class Enrichment:
-    """The ``patches`` by ``vid`` and ``domain``, and how many requests were newly queued."""
+    """The ``patches`` by ``vid`` and ``domain``, and the count ``updates_queued``."""
 
     patches: DataFrame
-    requests_queued: int
+    counts: dict[str, int]
 
 
 def enrich(
@@ -67,7 +67,7 @@ def enrich(
     patches = materialize(with_patch(current, domain_patches(spark.read.parquet(responses), fallbacks)))
     queued = outbox.enqueue(patches.select(*update_request("vid", patch_properties())))
     log.info("queued %d updates", queued)
-    return Enrichment(patches, queued)
+    return Enrichment(patches, {"updates_queued": queued})
 
 
 def listed_contacts(pages: DataFrame, list_id: str = LEAD_LIST, *, allow_partial: bool = False) -> DataFrame:

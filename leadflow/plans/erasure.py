@@ -20,7 +20,8 @@ def erase_opted_out(crm_contacts: DataFrame, engagements: Table, contacts: Table
     rows; the erasure is final once their owner has expired them.
     """
     opted_out = crm_contacts.where(F.col("social_stage") == "Opted out")
-    links = materialize(opted_out.select(canonical_link("hs_linkedin_url").alias("canonical_link")).na.drop().distinct())
+    links = opted_out.select(canonical_link("hs_linkedin_url").alias("canonical_link"))
+    links = materialize(links.na.drop().distinct())
     deleted = {
         "engagements_deleted": _erase(engagements, F.col("profile_link"), links),
         "contacts_deleted": _erase(contacts, F.col("profile_link"), links),

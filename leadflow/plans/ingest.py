@@ -19,7 +19,8 @@ from leadflow.operators.joins import absent_from, present_in, stack, stack_named
 from leadflow.plans.normalize import build_tables, with_stored_columns
 from leadflow.scratch import materialize
 from leadflow.sinks.warehouse import LOAD_KEYS, Warehouse
-from leadflow.sources.downloads import read_download_folder, scan_downloads
+from leadflow.sources.downloads import scan_downloads
+from leadflow.sources.landing import read_download_folder
 from leadflow.sources.sheet import read_sheet
 
 log = logging.getLogger(__name__)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from leadflow import schemas
 from leadflow.functions.rules import DEFAULT_PLATFORM
 from leadflow.operators.joins import stack
-from leadflow.plans import crm_copy, delivery, enrich, erasure, ingest, lookups, maintenance, normalize, sync
+from leadflow.plans import crm_copy, daily, delivery, enrich, erasure, ingest, lookups, maintenance, normalize, sync
 from leadflow.scratch import materialize, new_folder
 from leadflow.sinks.outbox import Outbox
 from leadflow.sinks.table import Table
 from leadflow.sinks.warehouse import LOAD_KEYS
 from leadflow.sources import downloads
 from leadflow.sources.dataset import Dataset
+from leadflow.sources.landing import restore_downloads
 from leadflow.sources.organizations import FUNDING_DETAILS
 from leadflow.sources.sheet import write_sheet_grid
 
@@ -27,6 +28,14 @@ def attach_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.attach_posts(data["engagements"], data["post_links"])
 
 
+def incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a load: list the contacts, companies and posts that it would append, writing nothing."""
+    data = Dataset(spark, data_dir)
+    unseen = ingest.new_rows(normalize.build_tables(data["engagements"]), data.working_warehouse())
+    rows = normalize.with_stored_columns(unseen, data["post_links"])
+    return rows.select("table_name", ingest.row_url(), ingest.row_label(), ingest.row_ref_id())
+
+
 def ingest_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export into the stored warehouse, and list the rows that were appended."""
     data = Dataset(spark, data_dir)
@@ -39,7 +48,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new warehouse from the raw CSV downloads and the sheet's text grid, and list its rows."""
     data = Dataset(spark, data_dir)
     landing, grid = new_folder(spark, "landing"), new_folder(spark, "sheet") + ".csv"
-    downloads.restore_downloads(data["export_files"].where(F.col("platform") == DEFAULT_PLATFORM), landing)
+    restore_downloads(data["export_files"].where(F.col("platform") == DEFAULT_PLATFORM), landing)
     write_sheet_grid(data["post_links"], grid)
     load = ingest.ingest_downloads(spark, landing, grid, data.empty_warehouse())
     return load.rows.select("table_name", ingest.row_url(), ingest.row_label(), ingest.row_ref_id(), "seq.file_id")
@@ -113,6 +122,14 @@ def sync_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def create_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sync, and list the create requests exactly as they would be sent."""
+    data = Dataset(spark, data_dir)
+    outbox = Outbox(spark, new_folder(spark, "outbox"))
+    sync.sync(spark, data.working_warehouse(), data.path("crm_pages"), outbox, allow_partial=True)
+    return outbox.pending().drop("version")
+
+
 def sync_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the sync after a stop, queueing only the creates that have not yet succeeded."""
     data = Dataset(spark, data_dir)
@@ -136,6 +153,13 @@ def reactions_to_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("profile_link", "firstname", "lastname", "post_id", "post_name")
 
 
+def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do a whole scheduled run of load, sync and enrich, and report what each step read and wrote."""
+    warehouse = Dataset(spark, data_dir).working_warehouse()
+    counts = daily.run_daily(spark, data_dir, warehouse, new_folder(spark, "outbox"), allow_partial=True)
+    return spark.createDataFrame(counts.items(), "metric string, n bigint")
+
+
 def delivery_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CRM requests that are still failing, and whether another try is worthwhile."""
     return delivery.retry_queue(Dataset(spark, data_dir)["delivery_log"])
@@ -148,6 +172,20 @@ def enrich_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich(spark, *inputs, new_folder(spark, "outbox"), allow_partial=True).patches
 
 
+def update_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the enrichment, and list the update requests exactly as they would be sent."""
+    data = Dataset(spark, data_dir)
+    outbox = Outbox(spark, new_folder(spark, "outbox"))
+    enrich.enrich(spark, data.path("crm_pages"), data.path("org_responses"), outbox, allow_partial=True)
+    return outbox.pending().drop("version")
+
+
+def update_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the enrichment's update requests to the table copy of the CRM, to see what they would do."""
+    copy = Dataset(spark, data_dir).working_copy("crm_contacts")
+    return crm_copy.apply_updates(copy, update_payload(spark, data_dir))
+
+
 def enrich_first_contacts(spark: SparkSession, data_dir: str, quota: int = 20) -> DataFrame:
     """Enrich under a quota: organization details for the first listed contacts that have an email."""
     data = Dataset(spark, data_dir)

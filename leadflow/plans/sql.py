@@ -13,6 +13,7 @@ from leadflow.functions.sql import (
     last_name,
     strip,
 )
+from leadflow.plans.enrich import PATCH_PROPERTIES
 from leadflow.sources.sql import WITH_ENTRIES, WITH_LISTED_POSTS, WITH_ORGANIZATIONS, WITH_RECORDS, entry_property
 
 _CONTACT_COLUMNS = (
@@ -75,6 +76,13 @@ SELECT seq, link_seq, e.* EXCLUDE (seq, export_date, scraped_at),
 FROM engagements e LEFT JOIN post_links ON link = post_url
 """
 
+INCREMENTAL_DELTA = f"""
+WITH {_WITH_APPENDED}
+SELECT table_name, CASE table_name WHEN 'companies' THEN company_url ELSE row_key END AS url, label,
+    CASE table_name WHEN 'companies' THEN row_key ELSE post_id END AS ref_id
+FROM appended JOIN engagements USING (seq)
+"""
+
 INGEST_ENGAGEMENTS = f"WITH {_WITH_APPENDED} SELECT * FROM appended"
 
 INGEST_EXPORT_FILES = f"""
@@ -133,6 +141,17 @@ SELECT profile_link AS hs_linkedin_url, {first_name("name")} AS firstname, {last
 FROM new_leads
 """
 
+CREATE_PAYLOAD = f"""
+SELECT 'create' AS op, hs_linkedin_url AS key, '/crm/v3/objects/contacts' AS path,
+    json_object('properties', json_object(
+        'post_id', post_id, 'reaction_type', reaction_type, 'platform', platform, 'company_id', company_id,
+        'post_name', post_name, 'firstname', firstname, 'lastname', lastname, 'jobtitle', jobtitle,
+        'linkedin_profile_url', hs_linkedin_url, 'hs_linkedin_url', hs_linkedin_url,
+        'pb_linkedin_profile_url', hs_linkedin_url, 'phantombuster_source_user_id', source_user_id
+    ))::VARCHAR AS payload
+FROM ({SYNC_NEW_LEADS})
+"""
+
 SYNC_RESUME = f"""
 WITH {_WITH_NEW_LEADS}
 SELECT profile_link, count(attempt_id) AS earlier_attempts,
@@ -171,6 +190,34 @@ SELECT * FROM (
 ) JOIN patches USING (domain)
 """
 
+UPDATE_PAYLOAD = f"""
+SELECT 'update' AS op, vid::VARCHAR AS key, '/crm/v3/objects/contacts/' || vid AS path,
+    json_object('properties', map_from_entries(list((name, value) ORDER BY name)))::VARCHAR AS payload
+FROM (UNPIVOT ({ENRICH_CONTACTS}) ON COLUMNS(* EXCLUDE (vid, domain)) INTO NAME name VALUE value)
+GROUP BY vid
+"""
+
+UPDATE_CONTACTS = f"""
+SELECT c.* REPLACE ({", ".join(f"coalesce(p.{name}, c.{name}) AS {name}" for name in PATCH_PROPERTIES)})
+FROM crm_contacts c LEFT JOIN ({ENRICH_CONTACTS}) p USING (vid)
+"""
+
+RUN_COUNTS = f"""
+WITH {_WITH_APPENDED}, {_WITH_NEW_LEADS},
+to_push AS (
+    SELECT * FROM (
+        SELECT profile_link FROM stored_contacts UNION SELECT row_key FROM appended WHERE table_name = 'contacts'
+    ) ANTI JOIN known USING (profile_link)
+)
+SELECT 'contacts_loaded' AS metric, count(*) AS n FROM appended WHERE table_name = 'contacts'
+UNION ALL SELECT 'companies_loaded', count(*) FROM appended WHERE table_name = 'companies'
+UNION ALL SELECT 'posts_loaded', count(*) FROM appended WHERE table_name = 'posts'
+UNION ALL SELECT 'contacts_retrieved', count(*) FROM known
+UNION ALL SELECT 'leads_to_push', count(*) FROM to_push
+UNION ALL SELECT 'creates_queued', count(*) FROM to_push
+UNION ALL SELECT 'updates_queued', count(*) FROM ({ENRICH_CONTACTS})
+"""
+
 ENRICH_FIRST_CONTACTS = f"""
 WITH {WITH_ENTRIES}, {WITH_ORGANIZATIONS},
 first_listed AS (

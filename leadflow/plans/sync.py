@@ -45,7 +45,7 @@ LEADS_QUERY = f"""
 
 @dataclass(frozen=True)
 class Sync:
-    """The new ``leads``, and the counts ``contacts_retrieved``, ``leads_to_push`` and ``requests_queued``."""
+    """The new ``leads``, and the counts ``contacts_retrieved``, ``leads_to_push`` and ``creates_queued``."""
 
     leads: DataFrame
     counts: dict[str, int]
@@ -153,4 +153,4 @@ def _queue(leads: DataFrame, known: DataFrame, outbox: Outbox) -> Sync:
     leads, found = materialize_measured(leads, leads_to_push=F.count("*"))
     counts = {"contacts_retrieved": known.count(), **found}
     log.info("retrieved %(contacts_retrieved)d contacts; %(leads_to_push)d leads to push", counts)
-    return Sync(leads, {**counts, "requests_queued": outbox.enqueue(with_create_request(leads))})
+    return Sync(leads, {**counts, "creates_queued": outbox.enqueue(with_create_request(leads))})

@@ -37,6 +37,12 @@ def crm_list_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.list_changes(Dataset(spark, data_dir)["crm_pages"])
 
 
+def crm_create_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the leads that were created in the CRM twice, or were created but never reached the lead list."""
+    data = Dataset(spark, data_dir)
+    return stores.creation_faults(data["delivery_log"], data["crm_pages"])
+
+
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per sales stage how many CRM contacts can be enriched, and what the others lack."""
     data = Dataset(spark, data_dir)

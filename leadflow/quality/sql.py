@@ -1,8 +1,8 @@
 """What each check returns, as DuckDB SQL over the dataset's tables. The tests compare the two."""
 
-from leadflow.functions.sql import CRM_LINK, canonical_link, email_domain, utc_date
+from leadflow.functions.sql import CRM_LINK, canonical_link, email_domain, strip, utc_date
 from leadflow.schemas import SCRAPED_FIELDS
-from leadflow.sources.sql import WITH_ORGANIZATIONS, WITH_PROPERTIES
+from leadflow.sources.sql import WITH_ENTRIES, WITH_ORGANIZATIONS, WITH_PROPERTIES, entry_property
 
 EXPORT_QUALITY_BY_DAY = f"""
 SELECT export_date, count(*) AS rows_read,
@@ -87,6 +87,21 @@ FROM sides LEFT JOIN differences USING (list_id, snapshot_date, vid)
 GROUP BY list_id, snapshot_date, vid HAVING change IS NOT NULL
 """
 
+CRM_CREATE_AUDIT = f"""
+WITH {WITH_ENTRIES},
+created AS (
+    SELECT record_key AS profile_link, count(DISTINCT attempt_id) AS creations, min(sent_at) AS first_created_at
+    FROM delivery_log WHERE op = 'create' AND status = 201 AND record_key IS NOT NULL GROUP BY 1
+),
+listed AS (
+    SELECT coalesce({strip(entry_property("hs_linkedin_url"))}, '') AS profile_link FROM entries WHERE list_id = '246'
+)
+SELECT 'created_twice' AS issue, * FROM created WHERE creations > 1
+UNION ALL
+SELECT 'not_listed', * FROM created ANTI JOIN listed USING (profile_link)
+WHERE first_created_at < (SELECT max(fetched_at) FROM usable_pages WHERE list_id = '246')
+"""
+
 ENRICHMENT_COVERAGE = f"""
 WITH {WITH_ORGANIZATIONS}
 SELECT social_stage, outcome, count(*) AS contacts, count(DISTINCT domain) AS domains

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.dates import utc_date
-from leadflow.functions.rules import crm_profile_link
+from leadflow.functions.rules import LEAD_LIST, crm_profile_link, is_creation
 from leadflow.functions.text import blank_to_null, canonical_link, email_domain
 from leadflow.operators.joins import absent_from, lookup, stack, stack_named
-from leadflow.sources.crm_pages import ENTRY_KEY, entries_on, usable_pages
+from leadflow.scratch import materialize
+from leadflow.sources.crm_pages import ENTRY_KEY, entries_on, entry_link, usable_pages
 from leadflow.sources.organizations import parse_replies
 
 
@@ -69,7 +70,7 @@ def list_changes(pages: DataFrame) -> DataFrame:
     day = utc_date("fetched_at").alias("day")
     # This window sees one row per day of a list.
     by_day = Window.partitionBy("list_id").orderBy("day")
-    comparisons = (
+    comparisons = materialize(
         usable.select("list_id", day)
         .distinct()
         .select(
@@ -99,6 +100,23 @@ def list_changes(pages: DataFrame) -> DataFrame:
     ).where(F.isnotnull("change"))
 
 
+def creation_faults(delivery_log: DataFrame, pages: DataFrame, list_id: str = LEAD_LIST) -> DataFrame:
+    """The profile links that were ``created_twice``, or were created but are ``not_listed``.
+
+    A create request names no list, yet the sync looks only at one. A contact that the CRM has not
+    put on that list by its latest fetch would be created again by a sync without a history.
+    """
+    created = (
+        delivery_log.where(is_creation())
+        .groupBy(F.col("record_key").alias("profile_link"))
+        .agg(F.count_distinct("attempt_id").alias("creations"), F.min("sent_at").alias("first_created_at"))
+    )
+    usable = usable_pages(pages, list_id, ["hs_linkedin_url"], allow_partial=True)
+    due = created.where(F.col("first_created_at") < usable.select(F.max("fetched_at")).scalar())
+    unlisted = absent_from(due, entries_on(usable).select(entry_link().alias("profile_link")), "profile_link")
+    return stack_named("issue", {"created_twice": created.where("creations > 1"), "not_listed": unlisted})
+
+
 def enrichment_coverage(crm_contacts: DataFrame, responses: DataFrame) -> DataFrame:
     """Per sales stage, how many contacts and domains can be enriched, and why the others cannot."""
     asked = (

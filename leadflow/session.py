@@ -22,12 +22,21 @@ SQL_DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply ``SQL_DEFAULTS`` to a session, leaving alone whatever its owner has set."""
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        # Streams do not merge small partitions, and 200 state stores are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session's owner has sized a step over all the data for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -61,7 +61,7 @@ def usable_pages(
     """The usable pages, each parsed once, with an array of ``contacts``. See ``read_entries``."""
     parsed = materialize(_parse(pages if list_id is None else _fetches_of(pages, list_id), properties))
     broken, found = materialize_measured(
-        _judge_fetches(parsed).where(F.col("verdict") != "complete"),
+        _fetch_verdicts(parsed).where(F.col("verdict") != "complete"),
         fetches=F.count("*"),
         example=F.min(F.concat_ws(": ", "fetch_id", "verdict")),
     )
@@ -82,7 +82,7 @@ def audit_fetches(pages: DataFrame) -> DataFrame:
     usable, the last one decides: ``complete``, or else ``no_cursor`` or ``unfinished``.
     """
     parsed = materialize(_parse(pages, []).withColumn("contacts", F.array_size("contacts")))
-    fetches = _judge_fetches(parsed)
+    fetches = _fetch_verdicts(parsed)
     entries = _usable(parsed, fetches).groupBy("fetch_id").agg(F.sum("contacts").alias("entries"))
     audit = fetches.join(entries, "fetch_id", "left").na.fill(0, ["entries"])
     return audit.select("fetch_id", "list_id", "landed_pages", "usable_pages", "entries", "verdict")
@@ -142,7 +142,7 @@ def _parse(pages: DataFrame, properties: Sequence[str] | None = None) -> DataFra
     )
 
 
-def _judge_fetches(parsed: DataFrame) -> DataFrame:
+def _fetch_verdicts(parsed: DataFrame) -> DataFrame:
     """Find where each fetch's usable run ends, by aggregation alone, so no fetch is sorted whole.
 
     Every page reports to its own page number, to the next one and to number 0. The run ends at the

@@ -8,15 +8,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow import schemas
 from leadflow.functions import computed_once, csv
-from leadflow.functions.rules import DEFAULT_PLATFORM
-from leadflow.functions.text import or_blank
 from leadflow.scratch import materialize
-from leadflow.session import shuffle_partitions
 from leadflow.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -28,74 +25,27 @@ NULL_TOKENS = [
 ]
 
 
-def read_download_folder(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM) -> DataFrame:
-    """One row per landed UTF-8 file: ``file_id``, ``platform`` and ``content``.
-
-    Ids give the order of arrival. A file's id is the number in its ``file_id=<n>`` folder, or else
-    the digits of its name, as in ``export-2025-01-06.csv``. A ``platform=<name>`` folder overrides
-    ``platform``. Spark's listing skips files of zero bytes.
-    """
-    # Spark would start a task for every few dozen files, however small they are.
-    landed = spark.read.format("binaryFile").load(folder).coalesce(shuffle_partitions(spark))
-    name_digits = F.regexp_replace(F.substring_index("path", "/", -1), "[^0-9]", "")
-    file_id = F.col("file_id") if "file_id" in landed.columns else name_digits
-    source = or_blank(F.col("platform").cast("string")) if "platform" in landed.columns else F.lit(platform)
-    landed = landed.withColumns({"file_id": file_id.try_cast("bigint"), "platform": source})
-    unordered = (
-        landed.groupBy("file_id")
-        .agg(F.count("*").alias("files"), F.min("path").alias("path"))
-        .where(F.isnull("file_id") | (F.col("files") > 1))
-        .first()
-    )
-    if unordered:
-        raise ValueError(f"{unordered.path} has no number of its own to order it by")
-    return landed.select("file_id", "platform", F.col("content").cast("string"))
-
-
-def restore_downloads(downloads: DataFrame, folder: str) -> None:
-    """Unpack a table of archived downloads into a new landing folder, one file each."""
-    tasks = shuffle_partitions(downloads.sparkSession)
-    archived = downloads.select("platform", "file_id", "content").repartition(tasks, "file_id")
-    archived.write.partitionBy("platform", "file_id").text(folder)
-
-
 def parse_downloads(downloads: DataFrame) -> DataFrame:
     """One row per record, and one without ``record_no`` per rejected file.
 
-    Accepted records have the ten scraped fields. Rejected input has a ``reason`` and its raw
-    ``text``: ``empty_file``, ``missing_fields``, ``broken_quoting`` or ``too_many_cells``.
+    ``downloads`` holds whole files, or the pieces that ``read_download_folder`` cuts. Accepted
+    records have the ten scraped fields. Rejected input has its raw ``text`` and a ``reason``:
+    ``empty_file``, ``missing_fields``, ``broken_quoting`` or ``too_many_cells``.
     """
-    file_fault = F.when(F.size("records") == 0, "empty_file").when(
-        F.size(_missing_fields()) > 0, "missing_fields"
-    )
-    sound_file = F.isnull("file_fault")
-    pieces = F.when(sound_file, _after_header()).otherwise(F.array("content"))
-    records = (
-        _split_files(downloads)
-        .withColumns(
-            {
-                "file_fault": file_fault,
-                "width": F.size("header"),
-                "places": F.transform(_field_headers(), lambda name: F.array_position("header", name) - 1),
-            }
-        )
-        .select("file_id", "platform", "file_fault", "width", "places", F.posexplode(pieces).alias("at", "text"))
-        .withColumn("cells", computed_once(F.when(sound_file, csv.cells("text"))))
-        .withColumn(
-            "reason",
-            F.when(~sound_file, F.col("file_fault"))
-            .when(csv.has_broken_quoting("text"), "broken_quoting")
-            .when(F.size("cells") > F.col("width"), "too_many_cells"),
-        )
+    reason = (
+        F.when(F.isnotnull("file_fault"), F.col("file_fault"))
+        .when(csv.has_broken_quoting("text"), "broken_quoting")
+        .when(F.size("cells") > F.col("width"), "too_many_cells")
     )
+    records = _records(downloads).withColumn("cells", computed_once(csv.cells("text"))).withColumn("reason", reason)
     fields = {}
     for index, name in enumerate(schemas.SCRAPED_FIELDS):
-        cell = F.get("cells", F.col("places")[index].cast("int"))
+        cell = F.get("cells", F.col("places")[index])
         fields[name] = F.when(F.isnull("reason") & ~cell.isin(NULL_TOKENS), cell)
     fields["source_user_id"] = fields["source_user_id"].try_cast("bigint")
     return records.select(
         "file_id",
-        F.when(sound_file, F.col("at") + 1).cast("bigint").alias("record_no"),
+        "record_no",
         "platform",
         *[value.alias(name) for name, value in fields.items()],
         "reason",
@@ -141,6 +91,29 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
     return counted.select("file_id", verdict.alias("verdict"), *counted.columns[2:])
 
 
+def _records(downloads: DataFrame) -> DataFrame:
+    """Each record's ``text``, with its header's ``width`` and the ``places`` of the ten fields in it.
+
+    A file that has a ``file_fault`` gives its header as its only row.
+    """
+    before = F.col("records_before") if "records_before" in downloads.columns else F.lit(0)
+    fault = F.when(F.size("records") == 0, "empty_file").when(F.size(_missing_fields()) > 0, "missing_fields")
+    files = _split_files(downloads).withColumns(
+        {
+            "file_fault": fault,
+            "width": F.size("header"),
+            "places": F.transform(_field_headers(), lambda name: F.array_position("header", name).cast("int") - 1),
+        }
+    )
+    is_sound = F.isnull("file_fault")
+    texts = F.when(is_sound, _after_header()).otherwise(F.array(F.get("records", 0)))
+    return (
+        files.where(is_sound | (before == 0))
+        .select("*", F.posexplode(texts).alias("at", "text"))
+        .withColumn("record_no", F.when(is_sound, before + F.col("at") + 1).cast("bigint"))
+    )
+
+
 def _split_files(downloads: DataFrame) -> DataFrame:
     """Add ``records``, the raw text of each record with the header first, and the ``header`` cells."""
     split = downloads.withColumn("records", computed_once(csv.records("content")))

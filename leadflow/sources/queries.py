@@ -8,16 +8,16 @@ from leadflow import schemas
 from leadflow.functions.rules import LEAD_LIST
 from leadflow.scratch import new_folder
 from leadflow.sinks.table import Table
-from leadflow.sources import crm_pages, downloads, flatten, organizations
+from leadflow.sources import crm_pages, downloads, flatten, landing, organizations, sheet
 from leadflow.sources.dataset import Dataset
 
 
 def scan_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the scraper's CSV files into typed rows in file order, setting bad input aside."""
-    landing = new_folder(spark, "landing")
-    downloads.restore_downloads(Dataset(spark, data_dir)["export_files"], landing)
+    folder = new_folder(spark, "landing")
+    landing.restore_downloads(Dataset(spark, data_dir)["export_files"], folder)
     quarantine = Table(spark, new_folder(spark, "quarantine"), schemas.QUARANTINE)
-    return downloads.scan_downloads(downloads.read_download_folder(spark, landing), quarantine).drop("seq")
+    return downloads.scan_downloads(landing.read_download_folder(spark, folder), quarantine).drop("seq")
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,13 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.audit_downloads(Dataset(spark, data_dir)["export_files"])
 
 
+def scan_post_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the post sheet from its text grid, and give each link the id and name of its first row."""
+    grid = new_folder(spark, "sheet")
+    sheet.write_sheet_grid(Dataset(spark, data_dir)["post_links"], grid)
+    return sheet.listed_posts(sheet.read_sheet_grid(spark, grid))
+
+
 def scan_crm_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the contacts on the lead list's pages, with profile link and email."""
     pages = Dataset(spark, data_dir)["crm_pages"]

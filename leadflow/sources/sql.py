@@ -150,6 +150,8 @@ SELECT file_id,
 FROM compared
 """
 
+SCAN_POST_LINKS = f"WITH {WITH_LISTED_POSTS} SELECT * FROM listed_posts"
+
 SCAN_CRM_PAGES = f"""
 WITH {WITH_ENTRIES}
 SELECT fetch_id, page_no, position, vid,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leadflow import schemas
 from leadflow.session import apply_defaults
 from leadflow.sinks.table import Table
+from leadflow.streaming.feeds import read_feed
 
 
 def drain(stream: DataFrame, folder: str, output: str, partition_by: str | None = None) -> DataFrame:
@@ -30,6 +31,15 @@ def drain(stream: DataFrame, folder: str, output: str, partition_by: str | None
     return spark.read.schema(stream.schema).parquet(output)
 
 
+def relay(stream: DataFrame, folder: str) -> DataFrame:
+    """Drain a stateful stream, and go on from its output with a stateless one.
+
+    Spark runs only stateless streams adaptively, so a join on a hot key belongs after this step.
+    """
+    drain(stream, f"{folder}/relay", f"{folder}/relay/journal")
+    return read_feed(stream.sparkSession, f"{folder}/relay/journal", stream.schema)
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """A stream's rows: the ``new`` ones that a table does not reflect yet, and the ``earlier`` ones."""

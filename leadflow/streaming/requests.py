@@ -15,10 +15,9 @@ from leadflow.operators.joins import absent_from
 from leadflow.plans.enrich import domain_patches, patch_properties, with_patch
 from leadflow.plans.normalize import CONTACT_FIELDS, with_stored_columns
 from leadflow.plans.sync import known_links, with_create_request
-from leadflow.scratch import materialize
 from leadflow.sinks.outbox import Outbox, request_version, update_request
 from leadflow.streaming.dedupe import first_arrivals, without_repeats
-from leadflow.streaming.journal import drain
+from leadflow.streaming.journal import drain, relay
 
 
 def queue_new_leads(
@@ -34,8 +33,8 @@ def queue_new_leads(
     Returns all requests so far, each with the columns of its lead.
     """
     firsts = first_arrivals(reactions.where(is_person()).select("seq", *CONTACT_FIELDS), ["profile_link"], "seq")
-    leads = with_stored_columns(absent_from(firsts, known_links(crm_contacts), "profile_link"), sheet, platform)
-    return drain(with_create_request(leads), folder, outbox.requests.path)
+    unknown = absent_from(relay(firsts, folder), known_links(crm_contacts), "profile_link")
+    return drain(with_create_request(with_stored_columns(unknown, sheet, platform)), folder, outbox.requests.path)
 
 
 def queue_email_enrichments(changes: DataFrame, responses: DataFrame, outbox: Outbox, folder: str) -> DataFrame:
@@ -47,6 +46,6 @@ def queue_email_enrichments(changes: DataFrame, responses: DataFrame, outbox: Ou
     emails = changes.where(F.col("property_name") == "email").select(
         "change_id", "vid", "changed_at", email_domain("new_value").alias("domain")
     )
-    patched = with_patch(without_repeats(emails), materialize(domain_patches(responses)))
+    patched = with_patch(relay(without_repeats(emails), folder), domain_patches(responses))
     request = update_request("vid", patch_properties(), request_version("changed_at", "change_id"))
     return drain(patched.select("*", *request), folder, outbox.requests.path)

@@ -23,7 +23,8 @@ LINKS = [None, "", " ", "/", "in/A", "in/a", "in/a/", " in/a\n", "in/a?x=1", "in
 LINKS += [f"in/{n}" for n in range(60)]
 POSTS = [None, "", "link", "p/1/", "P/1", "p/\U0001f600", "p/ａ", *[f"p/{n}" for n in range(14)]]
 POST_IDS = [None, "", "1", "2", "10", "id"]
-NAMES = [None, "", " Ed Moss", "Di  Vale", "Cy", "Ada Quill", "Ada Quil", "Ada Qüill, MBA", "Aad Quill", "NA", "Adam Quill"]
+NAMES = [None, "", " Ed Moss", "Di  Vale", "Cy", "Ada Quill", "Ada Quil", "Ada Qüill, MBA", "Aad Quill", "NA"]
+NAMES += ["Adam Quill"]
 HEADLINES = [None, "", "\u3000", "Analyst", " analyst\t", 'Head of "Data", EU\r\nand US', "Chef", "1234", "x" * 9000]
 COMPANY_NAMES = [None, "...", "aaa", "A.aaa", " Acme, Inc. ", "ACME Inc", "Acme Inc s", "Beta\xa0Co", "Éta", "ab"]
 COMPANY_URLS = [None, "", *[f"co/{n}" for n in range(25)]]
@@ -36,7 +37,7 @@ STAGES = [None, "", "New", "New", "Contacted", "Qualified", "Won", "Unqualified"
 LEFTOVERS = [None, "", "None", "nan", " None", "NaN", "125000.0", "125000.0\n", "1.50", ".0", "Acme"]
 AMOUNTS = [ABSENT, None, 0, 25000000, 1200000.5, 1.005, -3, "undisclosed", "12", True, [1]]
 STATUSES = [None, 200, 201, 201, 302, 400, 409, 429, 500]
-BROKEN_BODIES = [None, "", "<html>oops</html>", "null", "[{}]", '"text"', '{"contacts":[{"vid":1', "{} trailing", "{'a':1}"]
+BROKEN_BODIES = [None, "", "<html>oops</html>", "null", "[{}]", '"text"', '{"contacts":[{"vid":1', "{} x", "{'a':1}"]
 
 
 def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -116,7 +117,8 @@ class Awkward(random.Random):
             row = self.scraped() | self.pick(source_user_id=["7", "-7", "unknown", "1.0", "N/A", str(2**63)])
             cells = [row.get(field) for field in fields]
             writer.writerow(self.choice([cells] * 8 + [cells[:1], cells[:6], [*cells, ""]]))
-        content = self.choice([text.getvalue()] * 5 + [text.getvalue().rstrip("\r\n"), "\n" + text.getvalue(), "", "\n"])
+        whole = text.getvalue()
+        content = self.choice([whole] * 5 + [whole.rstrip("\r\n"), "\n" + whole, "", "\n"])
         return {
             "file_id": file_id,
             "platform": self.choice(["LinkedIn", "LinkedIn", "Other / net", "007"]),
@@ -132,11 +134,15 @@ class Awkward(random.Random):
 
     def stored_company(self):
         return self.pick(
-            company_id=["", "acmeinc", "acmeincs"], company_name=["Acme"], company_url=COMPANY_URLS[1:], followers_count=[""]
+            company_id=["", "acmeinc", "acmeincs"],
+            company_name=["Acme"],
+            company_url=COMPANY_URLS[1:],
+            followers_count=[""],
         )
 
     def stored_post(self):
-        return self.pick(post_url=POSTS, platform=["LinkedIn"], post_id=[None, *POST_IDS], post_name=[None, "", "A", "b"])
+        names = [None, "", "A", "b"]
+        return self.pick(post_url=POSTS, platform=["LinkedIn"], post_id=[None, *POST_IDS], post_name=names)
 
     def fetch(self, fetch_id):
         list_id, fetched_at = self.choice(["246", "246", "57"]), utc("2025-03-01") + timedelta(hours=self.randrange(90))
@@ -162,7 +168,9 @@ class Awkward(random.Random):
         return self.pick(vid=[ABSENT, None, *range(15)], properties=[ABSENT, None, {}] + [properties] * 9)
 
     def body(self, document, damaged):
-        return self.choice(BROKEN_BODIES) if self.random() < damaged else json.dumps(document, indent=self.choice([None, 1]))
+        if self.random() < damaged:
+            return self.choice(BROKEN_BODIES)
+        return json.dumps(document, indent=self.choice([None, 1]))
 
     def crm_contact(self, vid):
         leftovers = ["company", "crunchbase_url", "total_funding", "latest_funding_stage", "annualrevenue", "state"]
@@ -191,8 +199,9 @@ class Awkward(random.Random):
     def org_response(self, response_id):
         texts = ["name", "crunchbase_url", "latest_funding_stage", "latest_funding_round_date", "state", "industry"]
         numbers = ["total_funding", "annual_revenue", "estimated_num_employees"]
-        found = self.pick(**dict.fromkeys(texts, [ABSENT, None, "", "Seed", 'é "x"']), **dict.fromkeys(numbers, AMOUNTS))
-        reply = self.pick(organization=[ABSENT, None, "none", [], {}] + [found] * 8, error=[ABSENT] * 3 + [None, "no", {}])
+        fields = dict.fromkeys(texts, [ABSENT, None, "", "Seed", 'é "x"']) | dict.fromkeys(numbers, AMOUNTS)
+        organizations = [ABSENT, None, "none", [], {}] + [self.pick(**fields)] * 8
+        reply = self.pick(organization=organizations, error=[ABSENT] * 3 + [None, "no", {}])
         body = self.body(reply, damaged=0.2)
         return {"response_id": response_id, "domain": self.hot(DOMAINS), "fetched_at": self.instant(), "body": body}
 

@@ -45,6 +45,11 @@ def _sort_key(row):
     return [(value is not None, value) for value in row if not isinstance(value, float)]
 
 
+def plan_of(result) -> str:
+    """The physical plan as text; after ``collect``, with the choices that adaptive execution made."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, folder) -> pa.Table:
     """Run SQL in DuckDB over a dataset folder."""
     with duckdb.connect() as connection:

@@ -51,7 +51,12 @@ def response(response_id, domain, reply, fetched_at="2025-03-01") -> dict:
 
 
 CRM_PAGES = [
-    page(0, entry(1, hs_linkedin_url=" in/ada\t", email="ada@acme.example"), entry(2, email="z@none.example"), more=True),
+    page(
+        0,
+        entry(1, hs_linkedin_url=" in/ada\t", email="ada@acme.example"),
+        entry(2, email="zed@none.example"),
+        more=True,
+    ),
     page(1, entry(3, hs_linkedin_url="in/BO"), entry(4, hs_linkedin_url="in/ed", email="ed@beta.example@x")),
 ]
 

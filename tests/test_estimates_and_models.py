@@ -42,7 +42,8 @@ def test_rolling_reach_is_close_to_the_exact_count(spark, any_dir):
         JOIN seen s ON s.source_user_id IS NOT DISTINCT FROM d.source_user_id AND d.day - s.day BETWEEN 0 AND 27
         GROUP BY ALL ORDER BY 1 NULLS FIRST, 2
     """
-    for estimated, true in zip(rows(approx_rolling_reach(spark, any_dir)), tuples(run_sql(exact, any_dir)), strict=True):
+    estimates = rows(approx_rolling_reach(spark, any_dir))
+    for estimated, true in zip(estimates, tuples(run_sql(exact, any_dir)), strict=True):
         assert estimated[:2] == true[:2]
         assert estimated[2:] == pytest.approx(true[2:], rel=0.03, abs=1)
 
@@ -198,7 +199,8 @@ def test_links_that_are_blanked_out_are_found_again(sample, tmp_path):
 
 def test_namesakes_are_told_apart_by_headline_or_not_at_all(sample, dataset, tmp_path):
     # Made-up people, added to the sample so that the model has something to learn from.
-    added = [("in/chef", "Chef"), ("in/pilot", "Pilot"), (None, "pilot "), (None, None), (None, "Baker"), (None, "Baker")]
+    added = [("in/chef", "Chef"), ("in/pilot", "Pilot")]
+    added += [(None, headline) for headline in ("pilot ", None, "Baker", "Baker")]
     namesakes = [
         {"seq": -seq, "name": "Sam Twin", "profile_link": link, "occupation": headline}
         for seq, (link, headline) in enumerate(added, 1)

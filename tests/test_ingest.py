@@ -108,7 +108,8 @@ def test_a_replay_equals_loading_day_by_day(spark, dataset, awkward_tables):
 
 def test_csv_downloads_load_like_the_parsed_export(spark, dataset, tmp_path):
     fields = list(schemas.SCRAPED_FIELDS)
-    for number, order, reactions in ((9, fields, scenario.ENGAGEMENTS[:2]), (10, fields[::-1], scenario.ENGAGEMENTS[2:])):
+    files = {9: (fields, scenario.ENGAGEMENTS[:2]), 10: (fields[::-1], scenario.ENGAGEMENTS[2:])}
+    for number, (order, reactions) in files.items():
         with open(tmp_path / f"export-{number}.csv", "w", newline="") as file:
             titles = [schemas.SCRAPED_FIELDS[field] for field in order]
             csv.writer(file).writerows([titles, *[[row[field] for field in order] for row in reactions]])

@@ -13,7 +13,7 @@ from leadflow.operators.components import connected_components
 from leadflow.operators.dedupe import first_per_key, last_per_key, nulls_last, top_per_key
 from leadflow.operators.graph import BipartiteGraph, personalized_rank, propagate_labels
 from leadflow.operators.joins import absent_from, lookup, match_many, present_in
-from leadflow.operators.sequences import collapse_runs, fill_forward, with_neighbours
+from leadflow.operators.sequences import collapse_runs, fill_forward, with_neighbours, with_running_total
 from leadflow.operators.similarity import shared_neighbours, similar_sets, within_one_edit
 from leadflow.schemas import INT, LONG, TEXT, struct
 from tests.helpers import frame, rows, settings, values
@@ -71,7 +71,8 @@ def timeline(spark):
     by_key |= {"steady": ["a"] * 60, "sparse": [None] * 5 + ["z"] + [None] * 60}
     records = [(key, at, value) for key, series in by_key.items() for at, value in enumerate(series)]
     draw.shuffle(records)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}):
+    many_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    with settings(spark, many_partitions):
         yield by_key, table(spark, records, key=TEXT, at=INT, value=TEXT)
 
 
@@ -93,7 +94,8 @@ def test_runs_reach_across_ranges(timeline, hot_rows):
         around = [None, *[value for value, _ in runs], None]
         expected.update((key, at + 1, *run, around[at], around[at + 2]) for at, run in enumerate(runs))
     result = collapse_runs(events, ["key"], ["at"], "value", ["value"], hot_rows)
-    assert Counter(rows(result, "key", "run_no", "value", "run_length", "previous.value", "following.value")) == expected
+    found = rows(result, "key", "run_no", "value", "run_length", "previous.value", "following.value")
+    assert Counter(found) == expected
 
 
 def test_filling_reaches_across_ranges_without_values(timeline, hot_rows):
@@ -105,12 +107,18 @@ def test_filling_reaches_across_ranges_without_values(timeline, hot_rows):
     }
 
 
+def test_totals_run_across_ranges(timeline, hot_rows):
+    by_key, events = timeline
+    totals = rows(with_running_total(events, ["key"], ["at"], "at", hot_rows), "at", "running_total")
+    assert totals == sorted((at, sum(range(at + 1))) for series in by_key.values() for at in range(len(series)))
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     nodes = random.Random(5).sample(range(1000), 400)
     chain, star, cycle = nodes[:300], nodes[300:390], nodes[390:]
     edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star[1:]], *zip(cycle, cycle[1:] + cycle[:1])]
     found = connected_components(table(spark, [(max(edge), min(edge)) for edge in edges * 2], high=INT, low=INT))
-    assert rows(found) == sorted((node, min(part)) for part in (chain, star, cycle) for node in part if node > min(part))
+    assert rows(found) == sorted((node, min(part)) for part in (chain, star, cycle) for node in sorted(part)[1:])
 
 
 @pytest.fixture(scope="module")

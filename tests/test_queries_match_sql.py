@@ -1,12 +1,14 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadflow.catalog import named_queries
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 QUERIES = named_queries()
 
@@ -31,10 +33,15 @@ SENSITIVE_TO_NO_ROWS = [
 ]
 
 
+def assert_scalable(step):
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(step))
+
+
 def check(spark, name, folder):
-    result = QUERIES[name](spark, folder).toArrow()
-    assert_same_rows(result, run_sql(sql_of(name), folder))
-    return result
+    result, expected = QUERIES[name](spark, folder), run_sql(sql_of(name), folder)
+    assert_scalable(result)
+    assert_same_rows(result.toArrow(), expected)
+    return expected
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -43,7 +50,9 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables(spark, awkward_dir, name):
+def test_on_awkward_tables(spark, awkward_dir, name, monkeypatch):
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: write(self, path) or assert_scalable(self._df))
     assert len(check(spark, name, awkward_dir)) > 0
 
 

@@ -6,9 +6,9 @@ import pytest
 
 from leadflow import schemas
 from leadflow.sinks.table import Table
-from leadflow.sources import crm_pages, downloads, flatten, organizations, sheet
+from leadflow.sources import crm_pages, downloads, flatten, landing, organizations, sheet
 from tests import scenario
-from tests.helpers import frame, rows, values
+from tests.helpers import frame, rows, settings, values
 from tests.scenario import entry, page, response
 
 HEADER = ",".join(schemas.SCRAPED_FIELDS.values())
@@ -47,8 +47,8 @@ def test_bad_input_is_quarantined_once_with_its_reason(spark, tmp_path):
     for _ in range(2):
         assert rows(downloads.scan_downloads(files, quarantine), "record_no", "name") == [(3, "Bo")]
     assert rows(quarantine.read()) == [
-        (0, None, "empty_file", "\n"),
-        (1, None, "missing_fields", "name\nAda"),
+        (0, None, "empty_file", None),
+        (1, None, "missing_fields", "name"),
         (2, 1, "too_many_cells", "," * 10),
         (2, 2, "broken_quoting", '1,"Ada"x'),
         (2, 4, "broken_quoting", '3,"Cy'),
@@ -58,8 +58,20 @@ def test_bad_input_is_quarantined_once_with_its_reason(spark, tmp_path):
 def test_files_in_a_flat_folder_are_ordered_by_the_number_in_their_name(spark, tmp_path):
     (tmp_path / "export-10.csv").write_text("later")
     (tmp_path / "export-9.csv").write_text("earlier é", encoding="utf-8")
-    found = downloads.read_download_folder(spark, str(tmp_path), platform="Other")
-    assert rows(found) == [(9, "Other", "earlier é"), (10, "Other", "later")]
+    found = landing.read_download_folder(spark, str(tmp_path), platform="Other")
+    assert rows(found.drop("records_before")) == [(9, "Other", "earlier é"), (10, "Other", "later")]
+
+
+def test_files_cut_into_pieces_give_the_same_records_as_whole_ones(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "RECORDS_PER_PIECE", 5)
+    for number, file in enumerate(awkward_tables["export_files"]):
+        if file["content"].strip("\ufeff\n"):
+            (tmp_path / f"export {number}.csv").write_bytes(file["content"].encode())
+    whole = landing.read_download_folder(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
+        cut = landing.read_download_folder(spark, str(tmp_path), whole_file_bytes=0).checkpoint()
+    assert cut.count() > whole.count()
+    assert rows(downloads.parse_downloads(cut)) == rows(downloads.parse_downloads(whole))
 
 
 @pytest.mark.parametrize("names", [["export.csv"], ["a-1.csv", "b-01.csv"]])
@@ -67,22 +79,29 @@ def test_files_that_cannot_be_ordered_are_refused(spark, tmp_path, names):
     for name in names:
         (tmp_path / name).write_text(HEADER)
     with pytest.raises(ValueError, match="no number of its own"):
-        downloads.read_download_folder(spark, str(tmp_path))
+        landing.read_download_folder(spark, str(tmp_path))
 
 
 def test_the_sheet_grid_keeps_header_blanks_and_order(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text('link,post,id\np/1,"Q""A,\nlive", 7\np/1,Again,8\np/2\n,,\n')
     grid = sheet.read_sheet(spark, f"{tmp_path}/sheet.csv")
-    assert rows(sheet.listed_posts(grid)) == [("", "", ""), ("link", "id", "post"), ("p/1", " 7", 'Q"A,\nlive'), ("p/2", "", "")]
+    assert rows(sheet.listed_posts(grid)) == [
+        ("", "", ""),
+        ("link", "id", "post"),
+        ("p/1", " 7", 'Q"A,\nlive'),
+        ("p/2", "", ""),
+    ]
 
 
 def test_the_sheet_survives_export_and_import(spark, tmp_path):
     cells = ["", " ", "#1", "NA", 'a "b"', '"', "c\\", "d,e", "f\ng", "h\r\ni", "j\rk", "\U0001f600"]
-    records = [{"link_seq": -at, "link": cell, "post": cells[at - 1], "id": cells[at - 2]} for at, cell in enumerate(cells)]
+    grid = zip(cells, cells[1:] + cells[:1], cells[2:] + cells[:2])
+    records = [dict(zip(schemas.POST_LINKS.names, (-at, *row))) for at, row in enumerate(grid)]
     original = frame(spark, schemas.POST_LINKS, records)
     sheet.write_sheet_grid(original, f"{tmp_path}/sheet.csv")
     copy = sheet.read_sheet(spark, f"{tmp_path}/sheet.csv")
-    assert copy.orderBy("link_seq").drop("link_seq").collect() == original.orderBy("link_seq").drop("link_seq").collect()
+    read, written = (table.orderBy("link_seq").drop("link_seq").collect() for table in (copy, original))
+    assert read == written
 
 
 def test_entries_are_narrowed_to_a_list_and_its_wanted_properties(spark):
@@ -135,4 +154,5 @@ def test_the_newest_reply_with_an_organization_wins(spark):
     responses = frame(spark, schemas.ORG_RESPONSES, replies)
     outcomes = dict(rows(organizations.parse_replies(responses), "response_id", "outcome"))
     assert outcomes == {1: "found", 2: "found", 3: "error", 4: "empty", 5: "unreadable"}
-    assert rows(organizations.latest_organizations(responses)) == [("a", "New", None, Decimal("1.01"), None, None, None, None)]
+    latest = organizations.latest_organizations(responses)
+    assert rows(latest) == [("a", "New", None, Decimal("1.01"), None, None, None, None)]

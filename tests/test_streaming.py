@@ -136,7 +136,8 @@ def test_a_lead_leaves_its_stage_but_not_for_an_older_edit(feed, folder):
         return rows(counters.stage_counts(feed(schemas.CRM_CHANGES, batch), folder), "stage", "leads")
 
     assert run(edit(1, "social_stage", "New", at=1), edit(2, "social_stage", "New", at=1, vid=2)) == [("New", 2)]
-    assert run(edit(3, "social_stage", "Won", at=9), edit(4, "social_stage", None, at=1, vid=2)) == [(None, 1), ("Won", 1)]
+    moves = edit(3, "social_stage", "Won", at=9), edit(4, "social_stage", None, at=1, vid=2)
+    assert run(*moves) == [(None, 1), ("Won", 1)]
     assert run(edit(5, "social_stage", "Replied", at=5)) == [(None, 1), ("Won", 1)]
 
 

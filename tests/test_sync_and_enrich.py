@@ -30,8 +30,8 @@ def queued_properties(outbox) -> dict:
 def test_sync_queues_each_missing_lead_once_with_twelve_properties(spark, dataset, outbox):
     data = dataset(**scenario.TABLES)
     job = (spark, loaded(data), data.path("crm_pages"), outbox)
-    assert sync.sync(*job).counts == {"contacts_retrieved": 4, "leads_to_push": 4, "requests_queued": 4}
-    assert sync.sync(*job).counts["requests_queued"] == 0
+    assert sync.sync(*job).counts == {"contacts_retrieved": 4, "leads_to_push": 4, "creates_queued": 4}
+    assert sync.sync(*job).counts["creates_queued"] == 0
 
     queued = queued_properties(outbox)
     assert {key: properties["post_name"] for key, properties in queued.items()} == {
@@ -61,7 +61,8 @@ def test_a_missing_column_gives_a_blank_property_and_a_null_stays_null(spark):
     leads = frame(spark, schemas.struct(profile_link=schemas.TEXT, occupation=schemas.TEXT), [{"profile_link": "in/a"}])
     [payload] = values(sync.with_create_request(leads), "payload")
     properties = json.loads(payload)["properties"]
-    assert (len(properties), properties["jobtitle"], properties["post_id"], properties["firstname"]) == (12, None, "", "")
+    assert len(properties) == 12
+    assert (properties["jobtitle"], properties["post_id"], properties["firstname"]) == (None, "", "")
 
 
 def test_a_partial_list_stops_sync_and_enrich_before_they_queue(spark, dataset, outbox):
@@ -76,7 +77,8 @@ def test_a_partial_list_stops_sync_and_enrich_before_they_queue(spark, dataset,
 def test_nothing_to_do_leaves_an_empty_outbox(spark, dataset, outbox):
     data = dataset(crm_pages=scenario.CRM_PAGES, stored_contacts=[{"profile_link": "in/ada"}])
     assert sync.sync(spark, data.working_warehouse(), data.path("crm_pages"), outbox).counts["leads_to_push"] == 0
-    assert enrich.enrich(spark, data.path("crm_pages"), data.path("org_responses"), outbox).requests_queued == 0
+    enriched = enrich.enrich(spark, data.path("crm_pages"), data.path("org_responses"), outbox)
+    assert enriched.counts == {"updates_queued": 0}
     written = spark.read.parquet(outbox.requests.path)
     assert written.columns == schemas.REQUESTS.names and written.isEmpty()
 
@@ -92,14 +94,15 @@ def test_a_resumed_sync_skips_what_was_created(spark, dataset, outbox):
     job = (spark, data.working_warehouse(), data.path("crm_pages"), outbox)
     for _ in range(2):
         leads = sync.sync(*job, delivery_log=data.path("delivery_log")).leads
-    assert rows(leads, "profile_link", "earlier_attempts", "last_status") == [("in/failed", 1, 500), ("in/new", 0, None)]
+    history = rows(leads, "profile_link", "earlier_attempts", "last_status")
+    assert history == [("in/failed", 1, 500), ("in/new", 0, None)]
     assert values(outbox.requests.read(), "key") == ["in/failed", "in/new"]
 
 
 def test_enrich_sends_only_what_is_known(spark, dataset, outbox):
     data = dataset(**scenario.TABLES)
     job = (spark, data.path("crm_pages"), data.path("org_responses"), outbox)
-    assert [enrich.enrich(*job).requests_queued for _ in range(2)] == [2, 0]
+    assert [enrich.enrich(*job).counts["updates_queued"] for _ in range(2)] == [2, 0]
     assert queued_properties(outbox) == {
         "1": {
             "company": "Acme",
