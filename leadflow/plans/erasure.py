@@ -28,14 +28,15 @@ def erase_opted_out(crm_contacts: DataFrame, engagements: Table, contacts: Table
         "attempts_deleted": _erase(delivery_log, F.when(F.col("op") == CREATE, F.col("record_key")), links),
     }
     return (
-        stack(links, *[rows.withColumn(counter, F.lit(True)) for counter, rows in deleted.items()])
+        stack(links, *[counts.withColumnRenamed("count", name) for name, counts in deleted.items()])
         .groupBy("canonical_link")
-        .agg(*[F.count(counter).alias(counter) for counter in deleted])
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in deleted])
     )
 
 
 def _erase(table: Table, link: Column, links: DataFrame) -> DataFrame:
-    """Rewrite the table without the listed links, and return the link of each deleted row."""
-    rows = table.read().withColumn("canonical_link", computed_once(canonical_link(link)))
-    table.replace(absent_from(rows, links, "canonical_link"))
-    return present_in(rows.select("canonical_link"), links, "canonical_link")
+    """Rewrite the table without the listed links, and ``count`` the deleted rows of each spelling."""
+    rows = table.read().withColumn("spelling", link)
+    canonical = computed_once(canonical_link("spelling")).alias("canonical_link")
+    table.replace(absent_from(rows.select("*", canonical), links, "canonical_link"))
+    return present_in(rows.groupBy("spelling").count().select(canonical, "count"), links, "canonical_link")

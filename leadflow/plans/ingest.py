@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow import schemas
 from leadflow.functions.rules import DEFAULT_PLATFORM
 from leadflow.operators.dedupe import first_per_key
 from leadflow.operators.joins import absent_from, present_in, stack, stack_named
-from leadflow.plans.normalize import build_tables, with_stored_columns
+from leadflow.plans.normalize import build_companies, build_contacts, build_posts, with_stored_columns
 from leadflow.scratch import materialize
 from leadflow.sinks.warehouse import LOAD_KEYS, Warehouse
 from leadflow.sources.downloads import scan_downloads
@@ -51,8 +52,9 @@ def ingest(
     progress: Progress = log_progress,
 ) -> Load:
     """Load a Parquet export. Raises ``ValueError`` before any write if it lacks a scraped field."""
-    tables = build_tables(spark.read.parquet(export))
-    return load_tables(tables, read_sheet(spark, sheet), Warehouse.at(spark, warehouse), platform, progress)
+    warehouse = Warehouse.at(spark, warehouse)
+    new = delta(read_export(spark, export), warehouse)
+    return append_rows(new, read_sheet(spark, sheet), warehouse, platform, progress)
 
 
 def ingest_downloads(
@@ -62,7 +64,7 @@ def ingest_downloads(
     warehouse = Warehouse.at(spark, warehouse)
     downloads = read_download_folder(spark, folder, platform).where(F.col("platform") == platform)
     reactions = scan_downloads(downloads, warehouse["quarantine"])
-    return load_tables(build_tables(reactions), read_sheet(spark, sheet), warehouse, platform)
+    return append_rows(delta(reactions, warehouse), read_sheet(spark, sheet), warehouse, platform)
 
 
 def replay_daily_loads(
@@ -72,16 +74,17 @@ def replay_daily_loads(
 
     All days are built at once: a key is loaded on the first day that yields a row for it.
     """
-    reactions = spark.read.parquet(export)
-    daily = build_tables(reactions, within=["export_date"])
+    warehouse = Warehouse.at(spark, warehouse)
+    reactions, daily = read_export(spark, export, "export_date"), ["export_date"]
+    companies = build_companies(reactions, daily)
     # Several pages may bring the same company id on its first day, and then all of them are loaded.
-    first_days = daily["companies"].groupBy("company_id").agg(F.min("export_date").alias("export_date"))
+    first_days = companies.groupBy("company_id").agg(F.min("export_date").alias("export_date"))
     tables = {
-        "contacts": first_per_key(daily["contacts"], ["profile_link"], "export_date"),
-        "companies": present_in(daily["companies"], first_days, ["company_id", "export_date"]),
-        "posts": first_per_key(daily["posts"], ["post_url"], "export_date"),
+        "contacts": first_per_key(build_contacts(reactions, daily), ["profile_link"], "export_date"),
+        "companies": present_in(companies, first_days, ["company_id", "export_date"]),
+        "posts": first_per_key(build_posts(reactions, daily), ["post_url"], "export_date"),
     }
-    load = load_tables(tables, read_sheet(spark, sheet), Warehouse.at(spark, warehouse), platform)
+    load = append_rows(unseen(tables, warehouse), read_sheet(spark, sheet), warehouse, platform)
     return (
         stack(reactions.select("export_date"), load.rows.select("export_date", "table_name"))
         .groupBy("export_date")
@@ -92,28 +95,35 @@ def replay_daily_loads(
     )
 
 
-def new_rows(
-    tables: Mapping[str, DataFrame], warehouse: Warehouse, keys: Mapping[str, str] = LOAD_KEYS
-) -> DataFrame:
-    """The built rows whose key the warehouse lacks, stacked under ``table_name``. Nothing is written."""
-    unseen = {
-        name: absent_from(tables[name], warehouse[name].read(), key, null_is_key=True) for name, key in keys.items()
-    }
-    return stack_named("table_name", unseen)
+def read_export(spark: SparkSession, path: str, *also: str) -> DataFrame:
+    """A Parquet export. Raises ``ValueError`` unless it has ``seq``, the scraped fields and ``also``."""
+    reactions = spark.read.parquet(path)
+    schemas.require_columns(reactions, ["seq", *schemas.SCRAPED_FIELDS, *also], f"the export {path}")
+    return reactions
 
 
-def load_tables(
-    tables: Mapping[str, DataFrame],
-    sheet: DataFrame,
-    warehouse: Warehouse,
-    platform: str = DEFAULT_PLATFORM,
-    progress: Progress = log_progress,
-    keys: Mapping[str, str] = LOAD_KEYS,
+def delta(reactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows that a load would append, stacked under ``table_name``. Nothing is written."""
+    contacts = build_contacts(reactions, stored=warehouse["contacts"].read())
+    others = {"companies": build_companies(reactions), "posts": build_posts(reactions)}
+    return stack(contacts.withColumn("table_name", F.lit("contacts")), unseen(others, warehouse))
+
+
+def unseen(tables: Mapping[str, DataFrame], warehouse: Warehouse, keys: Mapping[str, str] = LOAD_KEYS) -> DataFrame:
+    """The rows of the named tables whose key the warehouse lacks, stacked under ``table_name``."""
+    return stack_named(
+        "table_name",
+        {name: absent_from(tables[name], warehouse[name].read(), keys[name], null_is_key=True) for name in tables},
+    )
+
+
+def append_rows(
+    new: DataFrame, sheet: DataFrame, warehouse: Warehouse, platform: str, progress: Progress = log_progress
 ) -> Load:
-    """Work out the new rows of all three tables, then append them one table after the other."""
-    rows = materialize(with_stored_columns(new_rows(tables, warehouse, keys), sheet, platform))
+    """Work out the new rows of all three tables first, then append them one table after the other."""
+    rows = materialize(with_stored_columns(new, sheet, platform))
     counts = {}
-    for name in keys:
+    for name in LOAD_KEYS:
         counts[name] = warehouse[name].append(rows.where(F.col("table_name") == name))
         progress(name, counts[name])
     return Load(rows, counts)

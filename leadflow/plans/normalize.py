@@ -17,7 +17,7 @@ from leadflow import schemas
 from leadflow.functions.rules import COMPANY_FIELDS, DEFAULT_PLATFORM, is_complete_company
 from leadflow.functions.text import company_key
 from leadflow.operators.dedupe import first_per_key
-from leadflow.operators.joins import absent_from, lookup
+from leadflow.operators.joins import lookup, stack
 from leadflow.sources.sheet import listed_posts
 
 CONTACT_FIELDS = [
@@ -42,19 +42,27 @@ def attach_posts(reactions: DataFrame, sheet: DataFrame, platform: str = DEFAULT
 
 def build_companies(reactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The first complete reaction of each company page. Pages of one name share a ``company_id``."""
-    complete = reactions.where(is_complete_company()).select(*within, "seq", *COMPANY_FIELDS)
+    complete = reactions.where(is_complete_company()).select(*within, "seq", "profile_link", *COMPANY_FIELDS)
     firsts = first_per_key(complete, [*within, "company_url"], "seq")
     return firsts.withColumn("company_id", company_key("company_name"))
 
 
-def build_contacts(reactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def build_contacts(reactions: DataFrame, within: Sequence[str] = (), stored: DataFrame | None = None) -> DataFrame:
     """The first reaction of each profile link, unless that very reaction became a company.
 
-    A company's repeated or incomplete reaction can therefore become a contact.
+    A company's repeated or incomplete reaction can therefore become a contact. Links that are in
+    ``stored`` are left out.
     """
-    firsts = first_per_key(reactions.select(*within, "seq", *CONTACT_FIELDS), [*within, "profile_link"], "seq")
-    companies = reactions.where(is_complete_company()).groupBy(*within, "company_url")
-    return absent_from(firsts, companies.agg(F.min("seq").alias("seq")), "seq")
+    keys = [*within, "profile_link"]
+    # Whatever rules a link out competes for first place too, which saves two joins. Nulls sort
+    # first, so a company row beats its own reaction, and a stored link beats everything.
+    contenders = [
+        reactions.select(*within, "seq", *CONTACT_FIELDS, F.lit(True).alias("eligible")),
+        build_companies(reactions, within).select(*keys, "seq"),
+    ]
+    if stored is not None:
+        contenders.append(stored.select(*keys))
+    return first_per_key(stack(*contenders), keys, F.struct("seq", "eligible")).where("eligible").drop("eligible")
 
 
 def build_posts(reactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -62,16 +70,6 @@ def build_posts(reactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return reactions.groupBy(*within, "post_url").agg(F.min("seq").alias("seq"))
 
 
-def build_tables(reactions: DataFrame, within: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """All three builders' rows, by table name."""
-    schemas.require_columns(reactions, ["seq", *within, *schemas.SCRAPED_FIELDS], "the export")
-    return {
-        "contacts": build_contacts(reactions, within),
-        "companies": build_companies(reactions, within),
-        "posts": build_posts(reactions, within),
-    }
-
-
 def with_stored_columns(rows: DataFrame, sheet: DataFrame, platform: str = DEFAULT_PLATFORM) -> DataFrame:
     """Add the sheet's post id and name, the platform, and a null ``company_id`` if there is none."""
     if "company_id" not in rows.columns:

@@ -31,8 +31,8 @@ def attach_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: list the contacts, companies and posts that it would append, writing nothing."""
     data = Dataset(spark, data_dir)
-    unseen = ingest.new_rows(normalize.build_tables(data["engagements"]), data.working_warehouse())
-    rows = normalize.with_stored_columns(unseen, data["post_links"])
+    new = ingest.delta(data["engagements"], data.working_warehouse())
+    rows = normalize.with_stored_columns(new, data["post_links"])
     return rows.select("table_name", ingest.row_url(), ingest.row_label(), ingest.row_ref_id())
 
 

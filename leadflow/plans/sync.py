@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 
 _TIE_BREAK = ["post_name", *schemas.CONTACTS.names]
 
-# ``warehouse_leads`` as a query for ``Warehouse.sql``, for those who work in SQL.
+# ``warehouse_leads`` as a query for ``Warehouse.sql``, for those who work in SQL. The null-safe
+# comparison gives both sides a shuffle of their own, so that Spark can split a hot post id.
 LEADS_QUERY = f"""
     SELECT lead.*
     FROM (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from leadflow.functions.rules import CREATE, UPDATE, succeeded
 from leadflow.functions.text import blank_to_null
 from leadflow.operators.dedupe import last_per_key
 from leadflow.operators.joins import lookup
+from leadflow.scratch import materialize_measured
 from leadflow.session import apply_defaults
 from leadflow.sinks.table import Table
 
@@ -27,6 +29,13 @@ CONTACTS_PATH = "/crm/v3/objects/contacts"
 # Sends one request: (op, key, path, payload) -> (HTTP status, reply text). It runs on the executors.
 Transport = Callable[[str, str | None, str, str], tuple[int, str | None]]
 
+# Every wave reads all pending requests, so a huge outbox gets larger waves rather than more of them.
+_MAX_WAVES = 100
+
+_REPLIES = schemas.struct(
+    op=schemas.TEXT, key=schemas.TEXT, version=schemas.REQUEST_VERSION, status=schemas.INT, reply=schemas.TEXT
+)
+
 
 def create_request(profile_link: ColumnOrName, properties: Column) -> list[Column]:
     """The outbox columns of a request that creates a contact from a map of properties."""
@@ -92,26 +101,25 @@ class Outbox:
         updates = _merge_updates(unsent.where(F.col("op") == UPDATE))
         return unsent.where(F.col("op") == CREATE).unionByName(updates)
 
-    def deliver(self, transport: Transport, senders: int | None = None) -> int:
+    def deliver(self, transport: Transport, senders: int | None = None, wave_size: int = 100_000) -> int:
         """Send the pending requests, store their outcomes, and return how many were sent.
 
         A refusal or an exception is an outcome like any other and stops nothing. ``senders`` is the
-        number of tasks that send, by default one per core. Delivery is at least once: if an executor
-        is lost, its requests are sent again, so the transport should treat a repeat as harmless.
+        number of tasks that send, by default one per core. Outcomes are stored after each wave of
+        about ``wave_size`` requests. If an executor is lost or the run stops, requests of the
+        current wave are sent again, so the transport should treat a repeat as harmless.
         """
-        replies = (
-            self.pending()
-            .repartition(senders or self.spark.sparkContext.defaultParallelism, "op", "key")
-            .mapInArrow(_sender(transport), _REPLIES)
-        )
+        pending, counted = materialize_measured(self.pending(), requests=F.count("*"))
+        waves = min(math.ceil(counted["requests"] / wave_size), _MAX_WAVES)
+        senders = senders or self.spark.sparkContext.defaultParallelism
         reason = F.coalesce(blank_to_null("reply"), F.concat(F.lit("status "), F.col("status")))
-        sent = self.results.append(
-            replies.withColumns(
-                {"ok": succeeded(), "error": F.when(~succeeded(), reason), "sent_at": F.current_timestamp()}
-            )
-        )
-        log.info("sent %d requests", sent)
-        return sent
+        outcome = {"ok": succeeded(), "error": F.when(~succeeded(), reason), "sent_at": F.current_timestamp()}
+        for wave in range(waves):
+            due = pending.where(F.pmod(F.xxhash64("op", "key"), F.lit(waves)) == wave)
+            replies = due.repartition(senders, "op", "key").mapInArrow(_sender(transport), _REPLIES)
+            sent = self.results.append(replies.withColumns(outcome))
+            log.info("sent %d requests in wave %d of %d", sent, wave + 1, waves)
+        return counted["requests"]
 
 
 def _merge_updates(updates: DataFrame) -> DataFrame:
@@ -127,11 +135,6 @@ def _merge_updates(updates: DataFrame) -> DataFrame:
     return merged.select(*update_request("key", F.col("properties"), F.col("version")))
 
 
-_REPLIES = schemas.struct(
-    op=schemas.TEXT, key=schemas.TEXT, version=schemas.REQUEST_VERSION, status=schemas.INT, reply=schemas.TEXT
-)
-
-
 def _sender(transport: Transport) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def attempt(*request: str | None) -> tuple[int | None, str | None]:
         try:

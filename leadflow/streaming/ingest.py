@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.rules import COMPANY_FIELDS, DEFAULT_PLATFORM, is_complete_company
 from leadflow.functions.text import company_key
 from leadflow.operators.joins import absent_from, stack_named
-from leadflow.plans.ingest import Load, load_tables, row_url
+from leadflow.plans.ingest import Load, append_rows, row_url, unseen
 from leadflow.plans.normalize import CONTACT_FIELDS
 from leadflow.sinks.warehouse import Warehouse
 from leadflow.streaming.dedupe import first_arrivals
@@ -43,6 +43,6 @@ def ingest_stream(
         "companies": companies.withColumn("company_id", company_key("company_name")),
         "posts": posts,
     }
-    load = load_tables(tables, sheet, warehouse, platform, keys=_KEYS)
+    load = append_rows(unseen(tables, warehouse, _KEYS), sheet, warehouse, platform)
     bookmark.advance()
     return load
