@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,6 +25,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(target) or [])
 
 
+def count_behind(rows: DataFrame) -> int:
+    """The number of files that ``rows`` reads, without fetching their names from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
     file_system, target = _resolve(spark, path)

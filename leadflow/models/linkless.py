@@ -19,6 +19,7 @@ from leadflow.models import Learned, reported
 from leadflow.models.features import with_both_labels
 from leadflow.operators.dedupe import last_per_key
 from leadflow.operators.joins import lookup, match, stack
+from leadflow.operators.partitioning import spread
 from leadflow.scratch import materialize, materialize_measured
 
 # Each clue and the traits that must all agree for it.
@@ -108,7 +109,7 @@ def _drawn(share: float, lot: str, column: str) -> Column:
 
 def _sightings(reactions: DataFrame, contacts: DataFrame) -> DataFrame:
     """People as scraped or stored, with hashed ``clues`` and a ``role``: open, known, train or test."""
-    seen = stack(reactions, contacts).where(_is_no_company())
+    seen = stack(spread(reactions, "seq"), contacts).where(_is_no_company())
     seen = seen.withColumns({**_traits(), "link": canonical_link("profile_link")})
     seen = seen.withColumn("person", F.when(F.isnotnull("link"), F.xxhash64("link")))
     stranger = _drawn(_STRANGERS, "stranger", "person")

@@ -17,6 +17,7 @@ from leadflow.functions import quoted
 from leadflow.functions.documents import json_is_true, parse_object, property_map
 from leadflow.functions.text import or_blank, strip
 from leadflow.operators.joins import lookup, present_in
+from leadflow.operators.partitioning import spread
 from leadflow.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ ENTRY_KEY = ["fetch_id", "page_no", "position"]
 
 
 class IncompleteFetch(RuntimeError):
-    """Some walk over a CRM list did not reach its end."""
+    """A CRM list has not landed, or some walk over it did not reach its end."""
 
 
 def read_entries(
@@ -59,17 +60,17 @@ def usable_pages(
     allow_partial: bool = False,
 ) -> DataFrame:
     """The usable pages, each parsed once, with an array of ``contacts``. See ``read_entries``."""
-    parsed = materialize(_parse(pages if list_id is None else _fetches_of(pages, list_id), properties))
+    wanted = pages if list_id is None else _fetches_of(pages, list_id)
+    parsed, landed = materialize_measured(_parse(wanted, properties), pages=F.count("*"))
     broken, found = materialize_measured(
         _fetch_verdicts(parsed).where(F.col("verdict") != "complete"),
         fetches=F.count("*"),
         example=F.min(F.concat_ws(": ", "fetch_id", "verdict")),
     )
+    if not landed["pages"]:
+        _report_partial("no page of the CRM list has landed", allow_partial)
     if found["fetches"]:
-        message = f"{found['fetches']} CRM fetches are incomplete, such as {found['example']}"
-        if not allow_partial:
-            raise IncompleteFetch(message)
-        log.warning(message)
+        _report_partial(f"{found['fetches']} CRM fetches are incomplete, such as {found['example']}", allow_partial)
     if list_id is not None:
         parsed = parsed.where(F.col("list_id") == str(list_id))
     return _usable(parsed, broken).select("fetch_id", "page_no", "list_id", "fetched_at", "contacts")
@@ -98,6 +99,12 @@ def entry_link() -> Column:
     return or_blank(strip(entry_property("hs_linkedin_url")))
 
 
+def _report_partial(problem: str, allowed: bool) -> None:
+    if not allowed:
+        raise IncompleteFetch(problem)
+    log.warning(problem)
+
+
 def _fetches_of(pages: DataFrame, list_id: str) -> DataFrame:
     """The list's pages, and any page that one of their fetches filed under another list."""
     on_list = F.col("list_id") == str(list_id)
@@ -105,25 +112,27 @@ def _fetches_of(pages: DataFrame, list_id: str) -> DataFrame:
     return listed.unionByName(present_in(pages.where(~on_list), listed, "fetch_id"))
 
 
-def _parse(pages: DataFrame, properties: Sequence[str] | None = None) -> DataFrame:
+def _body_fields(properties: Sequence[str] | None) -> str:
     # Picking named properties out as a struct takes less than half the time of converting them all.
-    held = "struct<value: string>"
-    names = list(dict.fromkeys(properties or []))
-    named = f"struct<{', '.join(f'{quoted(name)}: {held}' for name in names)}>"
-    body = f"""
-        contacts: array<struct<vid: string, properties: {f"map<string, {held}>" if properties is None else named}>>,
-        `has-more`: variant,
-        `vid-offset`: string
-    """
+    if properties is None:
+        bag = "map<string, struct<value: string>>"
+    else:
+        bag = "struct<" + ", ".join(f"{quoted(name)}: struct<value: string>" for name in properties) + ">"
+    return f"contacts: array<struct<vid: string, properties: {bag}>>, `has-more`: variant, `vid-offset`: string"
+
+
+def _parse(pages: DataFrame, properties: Sequence[str] | None) -> DataFrame:
+    """Each page's ``fault``, the ``ending`` that it gives its fetch as the last page, and its ``contacts``."""
 
     def plain(entry: Column) -> Column:
         bag = entry["properties"]
         if properties is None:
-            values = F.transform_values(bag, lambda _, found: found["value"])
+            values = F.transform_values(bag, lambda _, held: held["value"])
         else:
-            values = property_map({name: bag[name]["value"] for name in names}).cast("map<string, string>")
+            values = property_map({name: bag[name]["value"] for name in properties}).cast("map<string, string>")
         return F.struct(entry["vid"].try_cast("bigint").alias("vid"), values.alias("properties"))
 
+    documents = spread(pages, "fetch_id", "page_no").withColumn("page", parse_object("body", _body_fields(properties)))
     page = F.col("page")
     fault = F.when(F.col("status") != 200, "bad_status").when(page.isNull(), "bad_body")
     ending = (
@@ -131,7 +140,7 @@ def _parse(pages: DataFrame, properties: Sequence[str] | None = None) -> DataFra
         .when(page["vid-offset"].isNull(), "no_cursor")
         .otherwise("unfinished")
     )
-    return pages.withColumn("page", parse_object("body", body)).select(
+    return documents.select(
         "fetch_id",
         "page_no",
         "list_id",

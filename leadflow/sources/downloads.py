@@ -1,7 +1,6 @@
 """The scraper's raw CSV downloads.
 
 Each file has its own header, and the order of files and records decides which reaction is first.
-Files are parsed in parallel and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow import schemas
 from leadflow.functions import computed_once, csv
+from leadflow.operators.partitioning import spread
 from leadflow.scratch import materialize
 from leadflow.sinks.table import Table
 
@@ -116,7 +116,8 @@ def _records(downloads: DataFrame) -> DataFrame:
 
 def _split_files(downloads: DataFrame) -> DataFrame:
     """Add ``records``, the raw text of each record with the header first, and the ``header`` cells."""
-    split = downloads.withColumn("records", computed_once(csv.records("content")))
+    files = spread(downloads, *downloads.drop("content").columns)
+    split = files.withColumn("records", computed_once(csv.records("content")))
     return split.withColumn("header", computed_once(F.coalesce(csv.cells(F.get("records", 0)), F.array())))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.documents import json_number, json_text, parse_object
 from leadflow.operators.dedupe import last_per_key
+from leadflow.operators.partitioning import spread
 
 _AMOUNT = "decimal(38,2)"
 
@@ -60,7 +61,7 @@ def parse_replies(responses: DataFrame, details: Sequence[str] = FUNDING_DETAILS
         raw = F.col("reply.organization")[field]
         values.append((json_text(raw) if kind == "string" else json_number(raw, kind)).alias(name))
         absent.append(F.when(raw.isNull(), name))
-    return responses.withColumn("reply", parse_object("body", body)).select(
+    return spread(responses, "response_id").withColumn("reply", parse_object("body", body)).select(
         "response_id",
         "domain",
         "fetched_at",

@@ -132,6 +132,11 @@ def test_an_incomplete_fetch_is_refused_unless_allowed(spark, later_pages, verdi
     assert values(crm_pages.read_entries(pages, "246", allow_partial=True), "vid") == [1, 2]
 
 
+def test_a_list_that_has_not_landed_is_refused(spark):
+    with pytest.raises(crm_pages.IncompleteFetch, match="no page"):
+        crm_pages.read_entries(frame(spark, schemas.CRM_PAGES, scenario.CRM_PAGES), "2460")
+
+
 def test_property_names_that_clash_as_columns_keep_their_cells(spark, tmp_path):
     names = ["Email", "email", "email_", "position", "a.b `c`", "", "VID"]
     pages = frame(spark, schemas.CRM_PAGES, [page(0, {**entry(7, **{name: f"<{name}>" for name in names})})])
