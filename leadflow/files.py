@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_stream_output(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream's file sink owns the folder. Readers then see only the files that it wrote."""
+    return exists(spark, f"{folder}/_spark_metadata")
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern."""
     escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from leadflow.functions.dates import utc_date
 from leadflow.functions.text import strip
 
+# The platform that is scraped, and the CRM list that holds the leads, unless a job is told otherwise.
 DEFAULT_PLATFORM = "LinkedIn"
 LEAD_LIST = "246"
 
 COMPANY_FIELDS = ["company_name", "company_url", "followers_count"]
 QUALIFIED_STAGES = ["Qualified", "Won"]
 
+# The two kinds of CRM request, and the HTTP status for too many of them.
 CREATE = "create"
 UPDATE = "update"
 THROTTLED = 429

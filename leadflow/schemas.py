@@ -114,5 +114,5 @@ LOOKUP_QUEUE = struct(domain=TEXT, reason=TEXT, contacts=LONG, last_answer_at=TI
 
 REQUEST_VERSION = struct(at=TIME, serial=LONG)
 REQUESTS = struct(op=TEXT, key=TEXT, path=TEXT, payload=TEXT, version=REQUEST_VERSION)
-RESULTS = struct(op=TEXT, key=TEXT, version=REQUEST_VERSION, status=INT, ok=FLAG, error=TEXT, sent_at=TIME)
 DELIVERY_LOG = struct(attempt_id=LONG, op=TEXT, record_key=TEXT, sent_at=TIME, status=INT, error=TEXT)
+RESULTS = T.StructType([*DELIVERY_LOG, *struct(ok=FLAG, version=REQUEST_VERSION)])

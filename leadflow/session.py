@@ -19,6 +19,16 @@ SQL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+_NEW_SESSION = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Jobs are made of many short steps. These three cut the time spent on preparing each one.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply ``SQL_DEFAULTS`` to a session, leaving alone whatever its owner has set."""
@@ -49,14 +59,7 @@ def active_or_new_session() -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Leave ``master`` out under ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("leadflow")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("leadflow").config(map={**_NEW_SESSION, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -61,7 +61,7 @@ def _request(op: str, key: Column, path: Column, properties: Column, version: Co
 
 
 class Outbox:
-    """The tables ``requests`` and ``results`` under ``path``."""
+    """The tables ``requests`` and ``results`` under ``path``. The results can serve as a delivery log."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = apply_defaults(spark)
@@ -91,7 +91,7 @@ class Outbox:
         A contact's open updates are merged, the newest value of each property winning, so that an
         old update can never land after a newer one.
         """
-        sent = self.results.read().where("ok").select("op", "key", F.col("version").alias("sent"))
+        sent = self.results.read().where("ok").select("op", "record_key", "version").toDF("op", "key", "sent")
         newest_sent = last_per_key(sent, ["op", "key"], "sent")
         unsent = (
             lookup(self.requests.read(), newest_sent, ["op", "key"], null_is_key=True)
@@ -112,12 +112,10 @@ class Outbox:
         pending, counted = materialize_measured(self.pending(), requests=F.count("*"))
         waves = min(math.ceil(counted["requests"] / wave_size), _MAX_WAVES)
         senders = senders or self.spark.sparkContext.defaultParallelism
-        reason = F.coalesce(blank_to_null("reply"), F.concat(F.lit("status "), F.col("status")))
-        outcome = {"ok": succeeded(), "error": F.when(~succeeded(), reason), "sent_at": F.current_timestamp()}
         for wave in range(waves):
             due = pending.where(F.pmod(F.xxhash64("op", "key"), F.lit(waves)) == wave)
             replies = due.repartition(senders, "op", "key").mapInArrow(_sender(transport), _REPLIES)
-            sent = self.results.append(replies.withColumns(outcome))
+            sent = self.results.append(_outcomes(replies))
             log.info("sent %d requests in wave %d of %d", sent, wave + 1, waves)
         return counted["requests"]
 
@@ -135,6 +133,18 @@ def _merge_updates(updates: DataFrame) -> DataFrame:
     return merged.select(*update_request("key", F.col("properties"), F.col("version")))
 
 
+def _outcomes(replies: DataFrame) -> DataFrame:
+    reason = F.coalesce(blank_to_null("reply"), F.concat(F.lit("status "), F.col("status")))
+    return replies.withColumnRenamed("key", "record_key").withColumns(
+        {
+            "attempt_id": F.xxhash64("op", "record_key", F.current_timestamp()),
+            "sent_at": F.current_timestamp(),
+            "ok": succeeded(),
+            "error": F.when(~succeeded(), reason),
+        }
+    )
+
+
 def _sender(transport: Transport) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def attempt(*request: str | None) -> tuple[int | None, str | None]:
         try:

@@ -52,8 +52,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add the table's columns of ``rows``, and return how many rows that was."""
-        written = Observation()
-        _write(self._conform(rows).observe(written, F.count("*").alias("rows")), self.location)
+        location, written = self.location, Observation()
+        if files.is_stream_output(self.spark, location):
+            raise ValueError(f"{location} belongs to a stream, and would not show rows that are appended otherwise")
+        _write(self._conform(rows).observe(written, F.count("*").alias("rows")), location)
         return written.get["rows"]
 
     def append_new(self, rows: DataFrame, keys: Keys) -> int:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow import schemas
+from leadflow import files, schemas
 from leadflow.session import apply_defaults
 from leadflow.sinks.table import Table
 from leadflow.streaming.feeds import read_feed
@@ -20,6 +20,8 @@ from leadflow.streaming.feeds import read_feed
 def drain(stream: DataFrame, folder: str, output: str, partition_by: str | None = None) -> DataFrame:
     """Append what has arrived to ``output``, with the checkpoint in ``folder``; return all ever appended."""
     spark = apply_defaults(stream.sparkSession)
+    if not files.is_stream_output(spark, output) and files.matching(spark, output, "*.parquet"):
+        raise ValueError(f"{output} already holds rows, which a stream writing there would hide")
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
     query = writer.trigger(availableNow=True).start(output, partitionBy=partition_by)
     try:

@@ -13,6 +13,7 @@ from leadflow.sinks.warehouse import LOAD_KEYS
 from leadflow.streaming import counters, requests, signals
 from leadflow.streaming.feeds import read_feed
 from leadflow.streaming.ingest import ingest_stream
+from leadflow.streaming.journal import drain
 from tests import scenario
 from tests.helpers import frame, rows, settings, utc, values
 
@@ -92,6 +93,17 @@ def test_a_lead_is_queued_once_and_its_request_can_be_delivered(spark, dataset,
     assert values(outbox.pending(), "key") == ["b"]
 
 
+def test_a_stream_and_batch_appends_never_share_a_table(spark, feed, folder, tmp_path):
+    numbers = schemas.struct(id=schemas.LONG)
+    streamed, appended = (Table(spark, f"{tmp_path}/{name}", numbers) for name in ("streamed", "appended"))
+    drain(feed(numbers, [{"id": 1}]), folder, streamed.path)
+    appended.append(spark.range(1))
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        streamed.append(spark.range(1))
+    with pytest.raises(ValueError, match="already holds rows"):
+        drain(feed(numbers), f"{tmp_path}/other job", appended.path)
+
+
 def test_a_late_email_edit_does_not_outrank_a_newer_one(spark, dataset, feed, folder):
     responses, outbox = dataset(**scenario.TABLES)["org_responses"], Outbox(spark, f"{folder}/outbox")
     newer, older = edit(1, "email", "a@beta.example", at=5), edit(2, "email", "a@acme.example", at=1)
