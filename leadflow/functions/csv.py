@@ -36,7 +36,8 @@ def cells(record: ColumnOrName) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"'), inner).otherwise(cell)
 
-    return F.transform(_raw_cells(record), unquote)
+    has_quotes = as_column(record).contains('"')
+    return F.when(has_quotes, F.transform(_raw_cells(record), unquote)).otherwise(F.split(record, ","))
 
 
 def cell_count(record: ColumnOrName) -> Column:

@@ -96,7 +96,7 @@ def _records(downloads: DataFrame) -> DataFrame:
 
     A file that has a ``file_fault`` gives its header as its only row.
     """
-    before = F.col("records_before") if "records_before" in downloads.columns else F.lit(0)
+    before = F.col("records_before") if "records_before" in downloads.columns else F.lit(None).cast("bigint")
     fault = F.when(F.size("records") == 0, "empty_file").when(F.size(_missing_fields()) > 0, "missing_fields")
     files = _split_files(downloads).withColumns(
         {
@@ -108,9 +108,9 @@ def _records(downloads: DataFrame) -> DataFrame:
     is_sound = F.isnull("file_fault")
     texts = F.when(is_sound, _after_header()).otherwise(F.array(F.get("records", 0)))
     return (
-        files.where(is_sound | (before == 0))
+        files.where(is_sound | before.isNull())
         .select("*", F.posexplode(texts).alias("at", "text"))
-        .withColumn("record_no", F.when(is_sound, before + F.col("at") + 1).cast("bigint"))
+        .withColumn("record_no", F.when(is_sound, F.zeroifnull(before) + F.col("at") + 1).cast("bigint"))
     )
 
 

@@ -2,7 +2,8 @@
 
 A line break may lie inside a quoted cell, so a CSV file cannot be cut just anywhere. Small files are
 read whole. A large one is read as lines by many tasks and regrouped into pieces of whole records,
-each under a copy of the header, so that no file has to fit into one task.
+each under a copy of the header, so that no file has to fit into one task. That relies on quotes
+occurring only in quoted cells, as a CSV writer ensures.
 """
 
 from __future__ import annotations
@@ -10,27 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions import csv
 from leadflow.functions.dates import whole_quotient
 from leadflow.functions.rules import DEFAULT_PLATFORM
 from leadflow.functions.text import or_blank
 from leadflow.operators.joins import lookup, stack
-from leadflow.operators.sequences import with_running_total
+from leadflow.operators.sequences import fill_forward, with_running_total
 from leadflow.scratch import materialize
 from leadflow.session import shuffle_partitions
 
 WHOLE_FILE_BYTES = 32 << 20
-RECORDS_PER_PIECE = 1_000
+
+# A prime, so that chunks do not keep ending at the same line of equally long records.
+LINES_PER_CHUNK = 499
+
+_FILE = ["file_id", "platform"]
 
 
 def read_download_folder(
     spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The landed UTF-8 files as ``file_id``, ``platform``, ``content`` and ``records_before``.
+    """The landed UTF-8 files as ``file_id``, ``platform`` and ``content``.
 
-    A file over ``whole_file_bytes`` gives several rows, and ``records_before`` says where each
-    begins. Ids give the order of arrival. A file's id is the number in its ``file_id=<n>`` folder,
-    or else the digits of its name, as in ``export-2025-01-06.csv``. A ``platform=<name>`` folder
-    overrides ``platform``. Spark does not read files of zero bytes.
+    Ids give the order of arrival. A file's id is the number in its ``file_id=<n>`` folder, or else
+    the digits of its name, as in ``export-2025-01-06.csv``. A ``platform=<name>`` folder overrides
+    ``platform``. Spark does not read files of zero bytes. A file over ``whole_file_bytes`` gives
+    several rows; in all but its first, ``records_before`` says where the piece begins.
     """
     files = _identified(spark.read.format("binaryFile").load(folder), platform)
     # Spark would start a task for every few dozen files, however small they are.
@@ -42,9 +48,7 @@ def read_download_folder(
         raise ValueError(f"{unordered_path} has no number of its own to order it by")
 
     is_small = F.col("bytes") <= whole_file_bytes
-    whole = files.where(is_small).select(
-        "file_id", "platform", F.col("content").cast("string"), F.lit(0).alias("records_before")
-    )
+    whole = files.where(is_small).select(*_FILE, F.col("content").cast("string"))
     if largest is None or largest <= whole_file_bytes:
         return whole
     return stack(whole, _pieces(_identified(spark.read.text(folder, lineSep="\n"), platform).where(~is_small)))
@@ -70,26 +74,30 @@ def _identified(scan: DataFrame, platform: str) -> DataFrame:
 
 
 def _pieces(scan: DataFrame) -> DataFrame:
-    """Regroup lines. One goes on with the record before it if an odd number of quotes came before."""
-    file, order = ["file_id", "platform"], ["block", "line"]
+    """Lines regrouped into pieces of whole records, as rows of ``read_download_folder``."""
     # A task reads a block from top to bottom, so these ids rise within it.
-    lines = materialize(scan.select(*file, "block", F.monotonically_increasing_id().alias("line"), "value"))
-    quoted = with_running_total(lines.withColumn("quotes", F.regexp_count("value", F.lit('"'))), file, order, "quotes")
-    goes_on = (F.col("running_total") - F.col("quotes")) % 2 == 1
-    filled = quoted.where(goes_on | ~F.col("value").isin("", "\r"))
-    starts = materialize(filled.select(*lines.columns, (~goes_on).cast("int").alias("starts")))
-
-    def text_of(wanted: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.when(wanted, F.struct(*order, "value"))))["value"], "\n")
-
-    # The header is record 0. Division towards zero puts it into the first piece.
-    record_no = F.col("running_total") - 1
-    pieces = materialize(
-        with_running_total(starts, file, order, "starts")
-        .groupBy(*file, (whole_quotient(record_no - 1, RECORDS_PER_PIECE) * RECORDS_PER_PIECE).alias("records_before"))
-        .agg(text_of(record_no == 0).alias("header"), text_of(record_no > 0).alias("body"))
-    )
-    headers = pieces.where("records_before = 0").select("file_id", "header")
-    return lookup(pieces.drop("header"), headers, "file_id").select(
-        *file, F.concat_ws("\n", "header", "body").alias("content"), "records_before"
-    )
+    lines = scan.select(*_FILE, "block", F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"))
+    chunk = F.struct("block", whole_quotient(F.col("line"), LINES_PER_CHUNK).alias("number"))
+    chunks = _joined(lines.withColumn("chunk", chunk), "chunk", "line", quotes=F.regexp_count("text", F.lit('"')))
+
+    # After an odd number of quotes a chunk begins inside a cell, and so belongs to the piece before.
+    quoted = with_running_total(chunks.select("file_id", "chunk", "quotes"), ["file_id"], ["chunk"], "quotes")
+    opens_piece = (F.col("running_total") - F.col("quotes")) % 2 == 0
+    openers = quoted.select("file_id", "chunk", F.when(opens_piece, F.col("chunk")).alias("piece"))
+    assigned = lookup(chunks, fill_forward(openers, ["file_id"], ["chunk"], "piece"), ["file_id", "chunk"])
+    return _under_header(_joined(assigned, "piece", "chunk", records=F.size(csv.records("text"))).where("records > 0"))
+
+
+def _joined(parts: DataFrame, group: str, order: str, **counts: Column) -> DataFrame:
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n")
+    return materialize(parts.groupBy(*_FILE, group).agg(text.alias("text")).withColumns(counts))
+
+
+def _under_header(pieces: DataFrame) -> DataFrame:
+    counted = with_running_total(pieces.select("file_id", "piece", "records"), ["file_id"], ["piece"], "records")
+    earlier = F.col("running_total") - F.col("records")
+    starts = materialize(counted.select("file_id", "piece", F.when(earlier > 0, earlier - 1).alias("records_before")))
+    placed, is_first = lookup(pieces, starts, ["file_id", "piece"]), F.isnull("records_before")
+    headers = materialize(placed.where(is_first).select("file_id", F.get(csv.records("text"), 0).alias("header")))
+    content = F.concat_ws("\n", F.when(~is_first, F.col("header")), "text")
+    return lookup(placed, headers, "file_id").select(*_FILE, content.alias("content"), "records_before")

@@ -59,11 +59,11 @@ def test_files_in_a_flat_folder_are_ordered_by_the_number_in_their_name(spark, t
     (tmp_path / "export-10.csv").write_text("later")
     (tmp_path / "export-9.csv").write_text("earlier é", encoding="utf-8")
     found = landing.read_download_folder(spark, str(tmp_path), platform="Other")
-    assert rows(found.drop("records_before")) == [(9, "Other", "earlier é"), (10, "Other", "later")]
+    assert rows(found) == [(9, "Other", "earlier é"), (10, "Other", "later")]
 
 
 def test_files_cut_into_pieces_give_the_same_records_as_whole_ones(spark, awkward_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "RECORDS_PER_PIECE", 5)
+    monkeypatch.setattr(landing, "LINES_PER_CHUNK", 3)
     for number, file in enumerate(awkward_tables["export_files"]):
         if file["content"].strip("\ufeff\n"):
             (tmp_path / f"export {number}.csv").write_bytes(file["content"].encode())
