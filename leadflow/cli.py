@@ -38,7 +38,7 @@ _OPTIONS = {
     "--state": {"required": True, "help": "folder for the stream's checkpoint and journal"},
     "--data": {"required": True, "help": "folder that holds the tables as <name>.parquet"},
     "--transport": {"required": True, "type": resolve_name, "help": "module:function that sends one request"},
-    "--lookup": {"type": resolve_name, "help": "module:function that asks for one domain; without it, only queue"},
+    "--lookup": {"type": resolve_name, "help": "module:function that asks the enrichment service for one domain"},
     "--platform": {"default": DEFAULT_PLATFORM, "help": "social platform of the reactions (default: %(default)s)"},
     "--list-id": {"default": LEAD_LIST, "help": "CRM list (default: %(default)s)"},
     "--allow-partial": {"action": "store_true", "help": "go on although a CRM fetch is incomplete"},
@@ -83,7 +83,7 @@ def _parser() -> ArgumentParser:
     command("ingest-stream", _ingest_stream, "--export --sheet --warehouse --state --platform --files-per-batch")
     command("sync", _sync, "--warehouse --pages --outbox --list-id --allow-partial --delivery-log")
     command("lookup", _lookup, "--crm-contacts --responses --queue --lookup --tasks")
-    command("enrich", _enrich, "--pages --responses --outbox --list-id --allow-partial --quota --fallbacks")
+    command("enrich", _enrich, "--pages --responses --outbox --list-id --allow-partial --quota --lookup --fallbacks")
     command("daily", _daily, "--data --warehouse --outbox --list-id --allow-partial")
     command("deliver", _deliver, "--outbox --transport --tasks")
     command("sql", _sql, "text --warehouse --output")
@@ -149,6 +149,7 @@ def _enrich(options: Namespace) -> dict:
         options.list_id,
         allow_partial=options.allow_partial,
         quota=options.quota,
+        service=options.lookup,
         fallbacks=enrich.FALLBACK_TEXTS if options.fallbacks else None,
     )
     return done.counts

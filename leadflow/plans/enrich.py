@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadflow import schemas
 from leadflow.functions.documents import property_map, without_nulls
 from leadflow.functions.rules import LEAD_LIST
 from leadflow.functions.text import amount_text, blank_to_null, email_domain
 from leadflow.operators.dedupe import last_per_key
 from leadflow.operators.joins import lookup, match
+from leadflow.plans.lookups import Lookup, ask, due_lookups
 from leadflow.scratch import materialize
 from leadflow.sinks.outbox import Outbox, update_request
 from leadflow.sinks.table import Table
@@ -51,17 +53,22 @@ def enrich(
     *,
     allow_partial: bool = False,
     quota: int | None = None,
+    service: Lookup | None = None,
     fallbacks: Mapping[str, str] | None = None,
 ) -> Enrichment:
     """Queue a partial update for each contact on a CRM list whose organization is known.
 
     A contact that was fetched several times counts as last seen. ``quota`` restricts the run to
-    the first so many entries with an email. See ``domain_patches`` for ``fallbacks``.
+    the first so many entries with an email. With a ``service``, their domains that have no fresh
+    answer in ``responses`` are asked for first. See ``domain_patches`` for ``fallbacks``.
     """
     outbox = Outbox.at(spark, outbox)
     contacts = listed_contacts(spark.read.parquet(pages), list_id, allow_partial=allow_partial)
     if quota is not None:
         contacts = within_quota(contacts, quota)
+    if service is not None:
+        replies = Table(spark, responses, schemas.ORG_RESPONSES)
+        ask(service, due_lookups(contacts, replies.read()), replies)
     identified = contacts.where(F.isnotnull("vid")).select("vid", "domain", *ENTRY_KEY)
     current = last_per_key(identified, ["vid"], F.struct(*ENTRY_KEY)).select("vid", "domain")
     patches = materialize(with_patch(current, domain_patches(spark.read.parquet(responses), fallbacks)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -20,12 +21,12 @@ LOOKUP_PATH = "/api/v1/organizations/enrich?domain="
 Lookup = Callable[[str, str], str | None]
 
 
-def contacts_per_domain(crm_contacts: DataFrame) -> DataFrame:
+def contacts_per_domain(contacts: DataFrame) -> DataFrame:
     """The number of ``contacts`` under each email ``domain``."""
-    return crm_contacts.groupBy(email_domain("email").alias("domain")).agg(F.count("*").alias("contacts"))
+    return contacts.groupBy(email_domain("email").alias("domain")).agg(F.count("*").alias("contacts"))
 
 
-def due_lookups(crm_contacts: DataFrame, responses: DataFrame, max_age_days: int = 90) -> DataFrame:
+def due_lookups(contacts: DataFrame, responses: DataFrame, max_age_days: int = 90) -> DataFrame:
     """The contact domains that are ``never_asked``, ``failed`` or ``stale``, each with its request path.
 
     Any readable reply without an error is an answer, even if it knows no organization. Age is
@@ -44,7 +45,7 @@ def due_lookups(crm_contacts: DataFrame, responses: DataFrame, max_age_days: int
         .when(age > max_age_days * 24 * MICROS_PER_HOUR, "stale")
     )
     return (
-        contacts_per_domain(crm_contacts)
+        contacts_per_domain(contacts)
         .where(F.col("domain") != "")
         .join(asked, "domain", "left")
         .select("domain", reason.alias("reason"), "contacts", "last_answer_at")
@@ -54,38 +55,38 @@ def due_lookups(crm_contacts: DataFrame, responses: DataFrame, max_age_days: int
 
 
 def refresh_organizations(
-    crm_contacts: DataFrame, responses: Table, queue: Table, lookup: Lookup | None = None, callers: int | None = None
+    contacts: DataFrame, responses: Table, queue: Table, service: Lookup | None = None, callers: int | None = None
 ) -> DataFrame:
-    """Write the due lookups to ``queue`` and return it; with ``lookup``, also ask and store the replies.
+    """Write the due lookups to ``queue`` and return them; with a ``service``, also ``ask`` it."""
+    queued = queue.replace(due_lookups(contacts, responses.read()))
+    if service is not None:
+        ask(service, queued, responses, callers)
+    return queued
+
+
+def ask(service: Lookup, due: DataFrame, responses: Table, callers: int | None = None) -> int:
+    """Ask once for each of the ``due_lookups``, append the raw replies, and return their number.
 
     ``callers`` is the number of tasks that ask, by default one per core. A call that raises is
-    stored as a reply without a body, which puts its domain on the next queue.
+    stored as an error reply, which makes its domain due again.
     """
-    known = responses.read()
-    queued = queue.replace(due_lookups(crm_contacts, known))
-    if lookup is not None:
-        tasks = callers or queue.spark.sparkContext.defaultParallelism
-        replies = queued.select("domain", "path").repartition(tasks, "domain")
-        replies = replies.mapInArrow(_caller(lookup), "domain string, body string")
-        next_id = known.select(F.coalesce(F.max("response_id") + 1, F.lit(0))).scalar()
-        responses.append(
-            replies.withColumns(
-                {"response_id": next_id + F.monotonically_increasing_id(), "fetched_at": F.current_timestamp()}
-            )
-        )
-    return queued
+    tasks = callers or responses.spark.sparkContext.defaultParallelism
+    replies = due.repartition(tasks, "domain").mapInArrow(_caller(service), "domain string, body string")
+    next_id = responses.read().select(F.zeroifnull(F.max("response_id") + 1)).scalar()
+    numbered = replies.withColumn("response_id", next_id + F.monotonically_increasing_id())
+    return responses.append(numbered.withColumn("fetched_at", F.current_timestamp()))
 
 
-def _caller(lookup: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _caller(service: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def attempt(domain: str, path: str) -> str | None:
         try:
-            return lookup(domain, path)
-        except Exception:
-            return None
+            return service(domain, path)
+        except Exception as error:
+            return json.dumps({"error": f"{type(error).__name__}: {error}"})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = [attempt(row["domain"], row["path"]) for row in batch.to_pylist()]
+            bodies = list(map(attempt, batch["domain"].to_pylist(), batch["path"].to_pylist()))
             yield batch.select(["domain"]).append_column("body", pa.array(bodies, pa.string()))
 
     return ask

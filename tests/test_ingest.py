@@ -2,13 +2,16 @@ import csv
 from itertools import groupby
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from leadflow import schemas
+from leadflow.functions.rules import COMPANY_FIELDS
 from leadflow.plans import ingest, normalize
 from leadflow.sinks.warehouse import LOAD_KEYS
 from leadflow.sources.dataset import Dataset
 from tests import scenario
-from tests.helpers import rows, values
+from tests.helpers import frame, rows, values
 
 NOTHING = {"contacts": 0, "companies": 0, "posts": 0}
 
@@ -26,6 +29,33 @@ def test_a_link_listed_twice_doubles_its_reactions(dataset):
     assert values(normalize.attach_posts(data["engagements"], data["post_links"]), "seq") == sorted([*range(10), 1, 2])
 
 
+REACTION = st.fixed_dictionaries(
+    {
+        "profile_link": st.sampled_from([None, "", *"abcdefg"]),
+        "company_name": st.sampled_from(["Acme", "Beta", None]),
+        "company_url": st.sampled_from(["co/a", "co/b", "co/c", None]),
+        "followers_count": st.sampled_from(["1 follower", "Follow", None]),
+    }
+)
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(REACTION, min_size=8), st.sets(st.sampled_from([None, "", "a"])), st.integers(1, 5))
+def test_contacts_equal_reading_the_export_from_top_to_bottom(spark, reactions, stored_links, partitions):
+    seen_links, seen_pages, expected = set(stored_links), set(), []
+    for seq, reaction in enumerate(reactions):
+        link, *company = (reaction[name] for name in ["profile_link", *COMPANY_FIELDS])
+        if None not in company and reaction["company_url"] not in seen_pages:
+            seen_pages.add(reaction["company_url"])
+        elif link not in seen_links:
+            expected.append(seq)
+        seen_links.add(link)
+
+    export = frame(spark, schemas.ENGAGEMENTS, [{"seq": seq, **reaction} for seq, reaction in enumerate(reactions)])
+    stored = frame(spark, schemas.CONTACTS, [{"profile_link": link} for link in stored_links])
+    assert values(normalize.build_contacts(export.repartition(partitions), stored=stored), "seq") == expected
+
+
 def test_a_first_load_fills_the_three_tables_and_a_second_adds_nothing(dataset):
     data = dataset(**scenario.TABLES)
     warehouse = data.empty_warehouse()

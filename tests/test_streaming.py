@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow import schemas
 from leadflow.plans.ingest import ingest
@@ -11,6 +12,7 @@ from leadflow.sinks.outbox import Outbox
 from leadflow.sinks.table import Table
 from leadflow.sinks.warehouse import LOAD_KEYS
 from leadflow.streaming import counters, requests, signals
+from leadflow.streaming.dedupe import first_arrivals
 from leadflow.streaming.feeds import read_feed
 from leadflow.streaming.ingest import ingest_stream
 from leadflow.streaming.journal import drain
@@ -104,6 +106,14 @@ def test_a_stream_and_batch_appends_never_share_a_table(spark, feed, folder, tmp
         drain(feed(numbers), f"{tmp_path}/other job", appended.path)
 
 
+def test_rows_skipped_because_the_clock_went_back_are_not_lost_silently(feed, folder, monkeypatch):
+    # Each batch's time is taken from its one row, so that the test can turn the clock back.
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.col("scraped_at"))
+    stream = feed(schemas.ENGAGEMENTS, *[[reaction(seq, f"in/{seq}", at=at)] for seq, at in enumerate([5, 6, 1])])
+    with pytest.raises(RuntimeError, match="clock went back"):
+        drain(first_arrivals(stream, ["profile_link"], "seq"), folder, f"{folder}/output")
+
+
 def test_a_late_email_edit_does_not_outrank_a_newer_one(spark, dataset, feed, folder):
     responses, outbox = dataset(**scenario.TABLES)["org_responses"], Outbox(spark, f"{folder}/outbox")
     newer, older = edit(1, "email", "a@beta.example", at=5), edit(2, "email", "a@acme.example", at=1)

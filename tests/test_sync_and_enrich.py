@@ -135,6 +135,16 @@ def test_the_quota_counts_contacts_with_an_email(spark, dataset, outbox, quota,
     assert values(done.patches, "vid") == patched
 
 
+def test_enrich_asks_only_for_unanswered_domains_within_its_quota(spark, dataset, outbox, tmp_path):
+    recorder = Recorder(tmp_path / "calls")
+    service = recorder.around(lambda domain, path: json.dumps({"organization": {"name": domain.upper()}}))
+    job = (spark, dataset(**scenario.TABLES).path("crm_pages"), f"{tmp_path}/responses", outbox)
+    enrich.enrich(*job, quota=1, service=service)
+    assert queued_properties(outbox) == {"1": {"company": "ACME.EXAMPLE"}}
+    assert enrich.enrich(*job, service=service).counts == {"updates_queued": 2}
+    assert sorted(domain for domain, _ in recorder.calls()) == ["acme.example", "beta.example", "none.example"]
+
+
 def test_each_due_domain_is_asked_for_once_and_its_reply_kept(spark, dataset, tmp_path):
     emails = ["a@fresh", "a@stale", "b@stale", "a@failed", "a@new & odd", "a@down", "a@", "a", None]
     data = dataset(
@@ -148,7 +158,7 @@ def test_each_due_domain_is_asked_for_once_and_its_reply_kept(spark, dataset, tm
 
     def service(domain, path):
         if domain == "down":
-            raise TimeoutError
+            raise TimeoutError("no answer")
         return f"<{domain}>"
 
     responses, recorder = data.working_copy("org_responses"), Recorder(tmp_path / "calls")
@@ -158,6 +168,9 @@ def test_each_due_domain_is_asked_for_once_and_its_reply_kept(spark, dataset, tm
     due = [("down", "never_asked", 1), ("failed", "failed", 1), ("new & odd", "never_asked", 1), ("stale", "stale", 2)]
     assert rows(queue.read(), "domain", "reason", "contacts") == due
     added = responses.read().where("response_id > 3")
-    assert rows(added, "domain", "body") == [("down", None), *[(domain, f"<{domain}>") for domain, *_ in due[1:]]]
+    assert rows(added, "domain", "body") == [
+        ("down", '{"error": "TimeoutError: no answer"}'),
+        *[(domain, f"<{domain}>") for domain, *_ in due[1:]],
+    ]
     assert len(set(values(added, "response_id"))) == len(recorder.calls()) == 4
     assert ["new & odd", "/api/v1/organizations/enrich?domain=new+%26+odd"] in recorder.calls()
