@@ -26,12 +26,11 @@ def train_and_score(crm_contacts: DataFrame, reactions: DataFrame, train_before:
     """Give every contact a ``score`` from 0 to 1, with its ``split`` and ``label``.
 
     The model learns from the decided contacts created before ``train_before``, is saved as ``model``
-    in a new ``folder``, and is judged by its area under the ROC curve on those created later.
+    in a new ``folder``, and is measured by its area under the ROC curve on those created later.
     """
     label = F.when(is_qualified(), 1).when(F.col("social_stage") == "Unqualified", 0)
-    labelled = crm_contacts.withColumn("label", label).withColumn(
-        "split", split_by_time("label", "created_at", train_before)
-    )
+    split = split_by_time("label", "created_at", train_before)
+    labelled = crm_contacts.withColumn("label", label).withColumn("split", split)
     in_test = F.col("split") == "test"
     contacts, counted = materialize_measured(
         _with_tokens(labelled, reactions).select("vid", "split", "label", "tokens"),

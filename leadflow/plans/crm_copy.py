@@ -62,12 +62,10 @@ def apply_updates(crm_copy: Table, requests: DataFrame) -> DataFrame:
     patches = requests.where(F.col("op") == UPDATE).select(
         F.col("key").cast("bigint").alias("vid"), payload_properties("payload").alias("patch")
     )
+    properties = [field.name for field in crm_copy.schema if field.dataType == schemas.TEXT]
     patched = {
-        field.name: F.when(F.map_contains_key("patch", field.name), F.col("patch")[field.name]).otherwise(
-            F.col(field.name)
-        )
-        for field in crm_copy.schema
-        if field.dataType == schemas.TEXT
+        name: F.when(F.map_contains_key("patch", name), F.col("patch")[name]).otherwise(F.col(name))
+        for name in properties
     }
     return crm_copy.replace(lookup(crm_copy.read(), patches, "vid").withColumns(patched))
 

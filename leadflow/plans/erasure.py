@@ -1,11 +1,14 @@
-"""Erasing the scraped data of people who opted out."""
+"""Erasing the scraped data of people who opted out.
+
+Superseded snapshots still hold the erased rows; an erasure is final once their owner has expired them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions import computed_once
+from leadflow.functions import ColumnOrName, as_column, computed_once
 from leadflow.functions.rules import CREATE
 from leadflow.functions.text import canonical_link
 from leadflow.operators.joins import absent_from, present_in, stack
@@ -14,18 +17,12 @@ from leadflow.sinks.table import Table
 
 
 def erase_opted_out(crm_contacts: DataFrame, engagements: Table, contacts: Table, delivery_log: Table) -> DataFrame:
-    """Rewrite the three tables without the rows of opted-out people, however their link is spelled.
-
-    Returns, per erased link, the rows deleted from each table. Superseded snapshots still hold those
-    rows; the erasure is final once their owner has expired them.
-    """
-    opted_out = crm_contacts.where(F.col("social_stage") == "Opted out")
-    links = opted_out.select(canonical_link("hs_linkedin_url").alias("canonical_link"))
-    links = materialize(links.na.drop().distinct())
+    """Rewrite the three tables without opted-out people, and count per erased link what each one lost."""
+    links = opted_out_links(crm_contacts)
     deleted = {
-        "engagements_deleted": _erase(engagements, F.col("profile_link"), links),
-        "contacts_deleted": _erase(contacts, F.col("profile_link"), links),
-        "attempts_deleted": _erase(delivery_log, F.when(F.col("op") == CREATE, F.col("record_key")), links),
+        "engagements_deleted": erase(engagements, "profile_link", links),
+        "contacts_deleted": erase(contacts, "profile_link", links),
+        "attempts_deleted": erase(delivery_log, F.when(F.col("op") == CREATE, F.col("record_key")), links),
     }
     return (
         stack(links, *[counts.withColumnRenamed("count", name) for name, counts in deleted.items()])
@@ -34,9 +31,18 @@ def erase_opted_out(crm_contacts: DataFrame, engagements: Table, contacts: Table
     )
 
 
-def _erase(table: Table, link: Column, links: DataFrame) -> DataFrame:
-    """Rewrite the table without the listed links, and ``count`` the deleted rows of each spelling."""
-    rows = table.read().withColumn("spelling", link)
+def opted_out_links(crm_contacts: DataFrame) -> DataFrame:
+    """The distinct ``canonical_link`` of the CRM contacts who opted out."""
+    opted_out = crm_contacts.where(F.col("social_stage") == "Opted out")
+    return materialize(opted_out.select(canonical_link("hs_linkedin_url").alias("canonical_link")).na.drop().distinct())
+
+
+def erase(table: Table, link: ColumnOrName, links: DataFrame) -> DataFrame:
+    """Rewrite any table without the rows whose ``link`` is one of ``links``, however it is spelled.
+
+    Returns the ``canonical_link`` and the ``count`` of deleted rows for each spelling.
+    """
+    rows = table.read().withColumn("spelling", as_column(link))
     canonical = computed_once(canonical_link("spelling")).alias("canonical_link")
     table.replace(absent_from(rows.select("*", canonical), links, "canonical_link"))
     return present_in(rows.groupBy("spelling").count().select(canonical, "count"), links, "canonical_link")

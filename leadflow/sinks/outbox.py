@@ -43,13 +43,16 @@ def create_request(profile_link: ColumnOrName, properties: Column) -> list[Colum
 
 
 def update_request(vid: ColumnOrName, properties: Column, version: Column | None = None) -> list[Column]:
-    """The outbox columns of a request that sets the given properties and leaves the others alone."""
+    """The outbox columns of a request that sets the given properties and leaves the others alone.
+
+    Its ``request_version`` is the time of queueing, unless one is given.
+    """
     key = as_column(vid).cast("string")
     return _request(UPDATE, key, F.concat(F.lit(f"{CONTACTS_PATH}/"), key), properties, version)
 
 
 def request_version(at: ColumnOrName, serial: ColumnOrName) -> Column:
-    """Orders the updates of one contact: by time, then by serial number. The default is now."""
+    """Orders the updates of one contact: by time, then by serial number."""
     return F.struct(as_column(at).alias("at"), as_column(serial).cast("bigint").alias("serial"))
 
 

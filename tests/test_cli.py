@@ -2,10 +2,11 @@ import json
 
 import pytest
 
+from leadflow import schemas
 from leadflow.catalog import named_queries
 from leadflow.cli import main
 from tests import scenario
-from tests.helpers import rows
+from tests.helpers import frame, rows
 
 
 @pytest.fixture
@@ -37,6 +38,17 @@ def test_the_jobs_one_by_one(spark, run, tmp_path, monkeypatch):
     assert rows(spark.read.parquet(f"{tmp_path}/result")) == [(6,)]
 
 
+def test_csv_files_and_a_stream_load_into_one_warehouse(spark, run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/1.csv").write_text(",".join(schemas.SCRAPED_FIELDS.values()) + "\n1,Ada,,in/ada,,,,,p/1,like")
+    frame(spark, schemas.ENGAGEMENTS, scenario.ENGAGEMENTS).write.parquet(f"{tmp_path}/feed")
+    target = "--sheet {post_links} --warehouse {out}/w"
+    from_files = run("ingest-csv --downloads {out}/landing " + target)
+    from_stream = run("ingest-stream --export {out}/feed --state {out}/state " + target)
+    assert json.loads(from_files) == {"contacts": 1, "companies": 0, "posts": 1}
+    assert json.loads(from_stream) == {"contacts": 5, "companies": 2, "posts": 3}
+
+
 def test_named_queries_are_listed_and_shown(run):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(named_queries())
     assert "acmeinc" in run("query rebuild_companies --data {data}")
