@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,8 @@ SQL_DEFAULTS = {
     ),
     # A landing folder may have a subfolder per file; one listing task for each would cost more than it saves.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Rows can be long, and a Python worker holds several copies of the batch that it works on.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _NEW_SESSION = {
@@ -36,6 +39,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # Streams do not merge small partitions, and 200 state stores are far too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Python workers on this machine find the library where this process did, even if it is not installed.
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
