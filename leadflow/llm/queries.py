@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.bpe import Tokenizer
 from leadflow.llm.exact_dedup import find_exact_copies
+from leadflow.llm.html_extraction import extract_articles
 from leadflow.llm.language import learn_languages
+from leadflow.llm.licenses import scan_licenses
 from leadflow.llm.mixing import Recipe, plan_mix
+from leadflow.llm.quality_classifier import train_classifier
+from leadflow.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
 from leadflow.llm.simhash import find_near_copies
 from leadflow.operators.partitioning import spread
 from leadflow.session import apply_defaults
@@ -18,6 +22,7 @@ from leadflow.session import apply_defaults
 MIX = Recipe(weights=(5, 2, 1), total_share=1.5, max_epochs=2)
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+QUALITY_THRESHOLD = 0.3
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -31,6 +36,18 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(read_table(spark, data_dir, "documents"), digest_all=True)
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document against the quality rules, and judge it by the base and the current policy."""
+    judged = apply_policy(build_ledger(_documents(spark, data_dir))).withColumn("base_failed", ~BASE_POLICY.keeps())
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *judged.drop(*first).columns)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the licences that each document states, and what the strictest of them allows."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document a mix of one and a half times the corpus takes."""
     return plan_mix(_documents(spark, data_dir), MIX)
@@ -42,6 +59,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of four fifths of the documents, and score every document."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
+    model = train_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict every document's."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
@@ -55,6 +80,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return tokenized(_documents(spark, data_dir), ["doc_id"], tokenizer_dir).drop("token_ids")
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each host's wrapper from its pages, and extract every page's article with it."""
+    return extract_articles(spread(read_table(spark, data_dir, "pages"), "page_id"))
+
+
 def tokenized(docs: DataFrame, columns: list[str], tokenizer_dir: str | None = None) -> DataFrame:
     """``columns``, then each text's ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids``.
 
