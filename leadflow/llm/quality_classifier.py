@@ -182,7 +182,7 @@ def _descend(model: QualityClassifier, examples: list[tuple], training: Training
         buckets, shares, label = examples[index]
         vectors = model.embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
-        logits = model.output @ hidden + model.bias
+        logits = model.output @ hidden
         odds = np.exp(logits - logits.max())
         error = -odds / odds.sum()
         error[label] += 1

@@ -97,8 +97,7 @@ def page_wrapper(html: str) -> Term:
     root = path[0]
     root.body = _folded(root.body)
     terms = root.walk()
-    # Copies of one article share their longest block, and so count once.
-    article = text_hash(max((block.text for term in terms for _, block in term.texts), key=len, default=""))
+    article = _article_hash(terms)
     for term in terms:
         term.pages = 1
         if texts := [block.text for _, block in term.texts]:
@@ -160,6 +159,13 @@ def loads(text: str) -> Term:
     return build(json.loads(text))
 
 
+def _article_hash(terms: list[Term]) -> int:
+    """Tells articles apart by their main headings and longest block, so that copies of one count once."""
+    headings = [inner for term in terms if term.label.partition(".")[0] in ("h1", "h2") for inner in term.walk()]
+    longest = max((block.text for term in terms for _, block in term.texts), key=len, default="")
+    return text_hash("\n".join([longest, *[block.text for term in headings for _, block in term.texts]]))
+
+
 def _merge(ours: Term, theirs: Term) -> Term:
     ours.optional |= theirs.optional
     ours.repeated |= theirs.repeated
