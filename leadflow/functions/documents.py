@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from leadflow.functions import ColumnOrName, computed_once
 
+# A key that no outside service can foresee.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 def parse_object(body: ColumnOrName, fields: str) -> Column:
     """The body as a struct of ``fields`` (DDL), or null unless it is one complete JSON object.
@@ -16,9 +20,12 @@ def parse_object(body: ColumnOrName, fields: str) -> Column:
     A value of the wrong type is null and spoils nothing around it. A field declared as ``variant``
     is null only where it is absent. The result is ``computed_once``.
     """
-    # The parser stops after the first value, so only nesting the body exposes text that follows it.
-    nested = F.concat(F.lit('[{"body":'), body, F.lit("}]"))
-    return computed_once(F.try_variant_get(F.try_parse_json(nested), "$[0].body", f"struct<{fields}>"))
+    # The parser ignores whatever follows the first value. So the body goes into an array, where only
+    # a body that is exactly one value leaves the mark in second place.
+    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":true}}]')))
+    values = F.try_variant_get(marked, "$", f"array<struct<{fields}, {_END_MARK}: boolean>>")
+    checked = F.transform(F.array(values), lambda pair: F.when(F.get(pair, 1)[_END_MARK], pair[0].dropFields(_END_MARK)))
+    return computed_once(checked[0])
 
 
 def json_text(value: ColumnOrName) -> Column:

@@ -66,6 +66,8 @@ def test_dates_are_utc_in_any_session_zone(spark):
 def test_only_a_complete_object_is_parsed(spark):
     # The damaged bodies are made up.
     refused = [None, "", "[{}]", "null", '{"a":1', '{"a":1} x', '{"a":1}{}', '{"a":1}}', "{'a':1}", '{"a":NaN}']
+    refused += ['{"organization":{"name":"X"}},"k":1', '{"organization":{"name":"X"}}}]junk', '{"a":1},{}', '{"a":1}]']
+    refused += ['{"contacts":[{"vid":1}]},"has-more":true,"vid-offset":1', '{"a":1},{}]x', '{"a":[1']
     accepted = {' {"a":1}\n': {"a": 1}, "{}": {"a": None}, '{"a":[]}': {"a": None}, '{"a":1,"a":2}': {"a": 2}}
     parsed = apply(spark, lambda body: documents.parse_object(body, "a: int"), [*refused, *accepted])
     assert parsed == [None] * len(refused) + list(accepted.values())
