@@ -74,6 +74,7 @@ CONTACTS = struct(
 )
 COMPANIES = struct(company_id=TEXT, company_name=TEXT, company_url=TEXT, followers_count=TEXT)
 POSTS = struct(post_url=TEXT, platform=TEXT, post_id=TEXT, post_name=TEXT)
+ERASED = struct(canonical_link=TEXT)
 PEOPLE = struct(profile_link=TEXT, name=TEXT, occupation=TEXT, degree=TEXT)
 REACTIONS = struct(
     profile_link=TEXT,

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,15 +13,17 @@ from leadflow.session import is_local
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then uses the folder that the environment variable
+    ``LEADFLOW_SCRATCH_DIR`` names, or else one under ``spark.sql.warehouse.dir``.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadflow-"))
-    return context.getCheckpointDir()
+    return os.environ.get("LEADFLOW_SCRATCH_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/leadflow-scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,6 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_parts(rows: DataFrame, column: str, count: int) -> Iterator[DataFrame]:
+    """Store ``rows`` once, split by ``column``, and yield the part for each of its values from 0 to ``count - 1``.
+
+    Every value must occur. Reading a part touches no other.
+    """
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folder = new_folder(spark, "parts")
+    files.make_temporary_folder(spark, folder)
+    rows.write.mode("append").partitionBy(column).parquet(folder)
+    return (spark.read.schema(schema).parquet(f"{folder}/{column}={number}") for number in range(count))
+
+
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning aggregates over all rows that are taken during the write."""
     observation = Observation()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadflow import files
+from leadflow.functions import quoted
 from leadflow.operators.joins import Keys, absent_from
 
 _SNAPSHOT = "snapshot-"
@@ -20,16 +21,44 @@ class Table:
     A rewrite goes to a new ``snapshot-<n>`` subfolder, which becomes the table once its write has
     committed. Nothing is overwritten or deleted. Use one writer at a time.
 
+    Without a ``schema``, the table takes the column names, order and types of the first rows that
+    are appended, even if there are none. Later rows must have the same columns, in any order.
+
     With ``original``, the table is a working copy: it starts with those rows without copying them,
-    and never writes to where they came from.
+    and never writes to where they came from. A function is called only when the rows are needed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, original: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        original: DataFrame | Callable[[], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
+        self._declared = schema
         self._original = original
 
+    @property
+    def schema(self) -> StructType:
+        """The declared schema, or else that of the stored rows."""
+        if self._declared is not None:
+            return self._declared
+        if not self.is_written:
+            raise ValueError(f"there is no table at {self.path}")
+        return self.spark.read.parquet(self.location).schema
+
+    @property
+    def is_written(self) -> bool:
+        """Whether a write to the table has committed."""
+        return files.exists(self.spark, f"{self.location}/_SUCCESS")
+
+    @property
+    def is_working_copy(self) -> bool:
+        """Whether some of the rows lie elsewhere than in ``location``."""
+        return self._original is not None and not self.snapshot
+
     @property
     def snapshot(self) -> int:
         """The number of the newest committed snapshot, or 0 if the table was never rewritten."""
@@ -45,8 +74,9 @@ class Table:
         """The rows as they are now. Later writes do not change the returned frame."""
         location = self.location
         original = self._original if location == self.path else None
+        original = original() if callable(original) else original
         if not files.exists(self.spark, location):
-            return self._no_rows() if original is None else original
+            return no_rows(self.spark, self.schema) if original is None else original
         written = self.spark.read.schema(self.schema).parquet(location)
         return written if original is None else original.unionByName(written)
 
@@ -80,12 +110,27 @@ class Table:
     def _folder(self, snapshot: int) -> str:
         return f"{self.path}/{_SNAPSHOT}{snapshot:08d}" if snapshot else self.path
 
-    def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*columns).limit(0)
-
     def _conform(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], *notes)
+        if self._declared is None and not self.is_written:
+            return rows
+        schema = self.schema
+        if self._declared is None:
+            stored = {(field.name, field.dataType.simpleString()) for field in schema}
+            if differing := sorted({name for name, _ in stored ^ set(rows.dtypes)}):
+                raise ValueError(f"the columns {', '.join(differing)} do not match those of {self.path}")
+        return rows.select(*[F.col(quoted(field.name)).cast(field.dataType) for field in schema], *notes)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The Parquet input at ``path``, which must exist. If a job has rewritten it, these are the new rows."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(Table(spark, path).location)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*columns).limit(0)
 
 
 def _write(rows: DataFrame, folder: str) -> None:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow import schemas
+from leadflow import files, schemas
+from leadflow.functions import ColumnOrName, computed_once
+from leadflow.functions.text import canonical_link
+from leadflow.operators.joins import absent_from
 from leadflow.session import apply_defaults
 from leadflow.sinks.table import Table
+from leadflow.sinks.views import run_sql
 
 # The tables that a load appends to, in that order, and the key that tells whether a row is new.
 LOAD_KEYS = {"contacts": "profile_link", "companies": "company_id", "posts": "post_url"}
@@ -20,33 +25,64 @@ _SCHEMAS = {
     "people": schemas.PEOPLE,
     "reactions": schemas.REACTIONS,
     "quarantine": schemas.QUARANTINE,
+    "erased": schemas.ERASED,
 }
+_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
-class Warehouse:
-    """The tables under ``path``, by name: ``warehouse["contacts"].read()``.
+class TableFolder:
+    """Any tables under ``path``, by name: ``folder["visits"].read()``. Each takes its schema from its first append."""
 
-    ``originals`` makes the named tables working copies of the given rows.
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = apply_defaults(spark)
+        self.path = path.rstrip("/")
+        self._declared: dict[str, Table] = {}
+
+    def __getitem__(self, name: str) -> Table:
+        if not _NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not a table name: use letters, digits and underscores")
+        return self._declared.get(name) or Table(self.spark, f"{self.path}/{name}")
+
+    def tables(self) -> dict[str, Table]:
+        """All tables that are declared or have been written, by name."""
+        found = {name: self[name] for name in files.matching(self.spark, self.path, "*") if _NAME.fullmatch(name)}
+        return {name: table for name, table in found.items() if table.is_written} | self._declared
+
+    def append(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Append rows to each named table, creating those that are missing, and return how many each got."""
+        targets = {name: self[name] for name in tables}
+        return {name: targets[name].append(rows) for name, rows in tables.items()}
+
+    def sql(self, text: str, dataset: str | None = None) -> DataFrame:
+        """Run any Spark SQL text on the tables, which it names plainly or as ``<dataset>.<name>``. See ``run_sql``."""
+        tables = self.tables()
+        return run_sql(self.spark, text, tables, {dataset: tables} if dataset else {})
+
+
+class Warehouse(TableFolder):
+    """A ``TableFolder`` in which the tables of the lead jobs are declared, and so read as empty until written.
+
+    ``originals`` makes the named tables working copies of the rows that the functions give.
     """
 
-    def __init__(self, spark: SparkSession, path: str, originals: Mapping[str, DataFrame] | None = None):
-        self.spark = apply_defaults(spark)
-        self._tables = {
-            name: Table(spark, f"{path}/{name}", schema, (originals or {}).get(name))
-            for name, schema in _SCHEMAS.items()
-        }
+    def __init__(self, spark: SparkSession, path: str, originals: Mapping[str, Callable[[], DataFrame]] | None = None):
+        super().__init__(spark, path)
+        for name, schema in _SCHEMAS.items():
+            self._declared[name] = Table(spark, f"{self.path}/{name}", schema, (originals or {}).get(name))
 
     @classmethod
     def at(cls, spark: SparkSession, location: Warehouse | str) -> Warehouse:
         """The warehouse at a path, or the given warehouse itself."""
         return location if isinstance(location, cls) else cls(spark, location)
 
-    def __getitem__(self, name: str) -> Table:
-        return self._tables[name]
-
-    def sql(self, query: str) -> DataFrame:
-        """Run a Spark SQL query that names the tables. The session's own views are left alone."""
-        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self._tables)
-        body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-        tables = {name: table.read() for name, table in self._tables.items()}
-        return self.spark.sql(f"WITH {names} (\n{body}\n)", **tables)
+    def without_erased(self, rows: DataFrame, link: ColumnOrName = "profile_link") -> DataFrame:
+        """``rows`` without those of people who were erased, whom every new scrape may bring again."""
+        if not self["erased"].is_written:
+            return rows
+        keyed = rows.select("*", computed_once(canonical_link(link)).alias("canonical_link"))
+        return absent_from(keyed, self["erased"].read(), "canonical_link").drop("canonical_link")
+
+
+def query_datasets(spark: SparkSession, text: str, datasets: Mapping[str, TableFolder]) -> DataFrame:
+    """Run any Spark SQL text that names tables as ``<dataset>.<name>``."""
+    return run_sql(spark, text, {}, {name: folder.tables() for name, folder in datasets.items()})

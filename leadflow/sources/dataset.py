@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow import schemas
 from leadflow.scratch import new_folder
 from leadflow.session import apply_defaults
-from leadflow.sinks.table import Table
+from leadflow.sinks.table import Table, read_current
 from leadflow.sinks.warehouse import LOAD_KEYS, Warehouse
 
 TABLES = {
@@ -37,15 +39,15 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return read_current(self.spark, self.path(name), TABLES[name])
 
     def working_copy(self, name: str) -> Table:
         """A writable table in the shared folder that starts with the named table's rows."""
         return Table(self.spark, new_folder(self.spark, name), TABLES[name], original=self[name])
 
     def working_warehouse(self) -> Warehouse:
-        """A writable warehouse in the shared folder that starts with the three stored tables."""
-        originals = {name: self[f"stored_{name}"] for name in LOAD_KEYS}
+        """A writable warehouse in the shared folder that starts with the three stored tables, opened on demand."""
+        originals = {name: partial(self.__getitem__, f"stored_{name}") for name in LOAD_KEYS}
         return Warehouse(self.spark, new_folder(self.spark, "warehouse"), originals)
 
     def empty_warehouse(self) -> Warehouse:
