@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions import ColumnOrName, as_column
+from leadflow.session import shuffle_partitions
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, **totals: Column) -> DataFrame:
@@ -56,11 +57,15 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     """The first ``limit`` rows of each key, numbered from 1 in ``place``.
 
     Spark applies the limit in each task before the shuffle, so a hot key moves ``limit`` rows per
-    task. It does so only up to ``spark.sql.optimizer.windowGroupLimitThreshold``; a greater limit
-    is refused rather than run with a whole key in one task.
+    task. It does so only up to ``spark.sql.optimizer.windowGroupLimitThreshold``. A greater limit is
+    first applied to as many random slices of each key as there are tasks, which has the same effect.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if limit > int(rows.sparkSession.conf.get(setting)):
-        raise ValueError(f"raise {setting} to at least {limit}")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+    def firsts(candidates: DataFrame, *group: ColumnOrName) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= limit)
+
+    spark = rows.sparkSession
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = firsts(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
+    return firsts(rows, *keys)

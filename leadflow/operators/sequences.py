@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from leadflow.functions import ColumnOrName
 from leadflow.operators.dedupe import last_filled
 from leadflow.operators.joins import lookup, stack
 from leadflow.scratch import materialize
@@ -62,6 +63,15 @@ def with_running_total(
     return _apply(lambda part: _with_running_total(part, column), rows, keys, order, hot_rows)
 
 
+def numbered(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """``rows`` with their ``place`` in the given order, from 1. Only one count per partition meets in a single task."""
+    marks = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ordered = materialize(rows.orderBy(*order).withColumns(marks))
+    parts = ordered.groupBy("_part").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
+    shifts = parts.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_last")).alias("_shift"))
+    return ordered.join(F.broadcast(shifts), "_part").select(*rows.columns, F.expr("_row + _shift").alias("place"))
+
+
 @dataclass(frozen=True)
 class _Part:
     """Rows with their key's ``_hash`` and their ``_range``. Unless ``is_cut``, each key lies in one range."""

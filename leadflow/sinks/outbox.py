@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from leadflow import schemas
 from leadflow.functions import ColumnOrName, as_column
+from leadflow.functions.dates import whole_quotient
 from leadflow.functions.documents import payload, payload_properties
 from leadflow.functions.rules import CREATE, UPDATE, succeeded
 from leadflow.functions.text import blank_to_null
 from leadflow.operators.dedupe import last_per_key
 from leadflow.operators.joins import lookup
-from leadflow.scratch import materialize_measured
+from leadflow.operators.sequences import numbered
+from leadflow.scratch import materialize_measured, materialize_parts
 from leadflow.session import apply_defaults
 from leadflow.sinks.table import Table
 
@@ -29,9 +31,6 @@ CONTACTS_PATH = "/crm/v3/objects/contacts"
 # Sends one request: (op, key, path, payload) -> (HTTP status, reply text). It runs on the executors.
 Transport = Callable[[str, str | None, str, str], tuple[int, str | None]]
 
-# Every wave reads all pending requests, so a huge outbox gets larger waves rather than more of them.
-_MAX_WAVES = 100
-
 _REPLIES = schemas.struct(
     op=schemas.TEXT, key=schemas.TEXT, version=schemas.REQUEST_VERSION, status=schemas.INT, reply=schemas.TEXT
 )
@@ -109,17 +108,20 @@ class Outbox:
 
         A refusal or an exception is an outcome like any other and stops nothing. ``senders`` is the
         number of tasks that send, by default one per core. Outcomes are stored after each wave of
-        about ``wave_size`` requests. If an executor is lost or the run stops, requests of the
+        at most ``wave_size`` requests. If an executor is lost or the run stops, requests of the
         current wave are sent again, so the transport should treat a repeat as harmless.
         """
         pending, counted = materialize_measured(self.pending(), requests=F.count("*"))
-        waves = min(math.ceil(counted["requests"] / wave_size), _MAX_WAVES)
+        n_waves = math.ceil(counted["requests"] / wave_size)
+        waves = [pending] * n_waves
+        if n_waves > 1:
+            wave_of = whole_quotient(F.col("place") - 1, wave_size)
+            waves = materialize_parts(numbered(pending, "op", "key").withColumn("wave", wave_of), "wave", n_waves)
         senders = senders or self.spark.sparkContext.defaultParallelism
-        for wave in range(waves):
-            due = pending.where(F.pmod(F.xxhash64("op", "key"), F.lit(waves)) == wave)
+        for wave, due in enumerate(waves, 1):
             replies = due.repartition(senders, "op", "key").mapInArrow(_sender(transport), _REPLIES)
             sent = self.results.append(_outcomes(replies))
-            log.info("sent %d requests in wave %d of %d", sent, wave + 1, waves)
+            log.info("sent %d requests in wave %d of %d", sent, wave, n_waves)
         return counted["requests"]
 
 

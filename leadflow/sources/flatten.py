@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions import quoted
+from leadflow.functions.dates import whole_quotient
+from leadflow.operators.joins import stack
+from leadflow.operators.sequences import numbered
+from leadflow.scratch import materialize_measured, materialize_parts
 from leadflow.sources.crm_pages import ENTRY_KEY, entry_property
 
 # The contact properties that the sales team's standard view shows.
@@ -27,15 +31,33 @@ STANDARD_PROPERTIES = [
     "post",
 ]
 
-MAX_COLUMNS = 10_000
+COLUMNS_PER_GROUP = 1000
 
 
-def property_names(entries: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
-    """The sorted names of all properties seen. Raises ``ValueError`` if no table could be that wide."""
-    names = entries.select(F.explode(F.map_keys("properties"))).distinct().take(max_columns + 1)
-    if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} property names; keep the properties as a map")
-    return sorted(name for (name,) in names)
+def write_wide(entries: DataFrame, folder: str, columns_per_group: int = COLUMNS_PER_GROUP) -> list[DataFrame]:
+    """Write the ``flatten`` table of all properties seen to a new folder, and return it as read back.
+
+    Properties are an open set, and no single table can be arbitrarily wide. So the columns are
+    stored in groups, ``columns-0`` and so on, in the order of their names. Every group has a row
+    for each entry, and the first has the ``vid``.
+    """
+    written = []
+    for number, names in enumerate(name_groups(entries, columns_per_group)):
+        wide = flatten(entries, names)
+        (wide.drop("vid") if number else wide).write.parquet(f"{folder}/columns-{number}")
+        written.append(entries.sparkSession.read.parquet(f"{folder}/columns-{number}"))
+    return written
+
+
+def name_groups(entries: DataFrame, size: int) -> Iterator[list[str]]:
+    """The sorted names of all properties, fetched one group at a time. There is always a first group."""
+    seen = entries.select(F.explode(F.map_keys("properties")).alias("name")).where("name != 'vid'").distinct()
+    names, counted = materialize_measured(seen, names=F.count("*"))
+    groups = [names]
+    if counted["names"] > size:
+        grouped = numbered(names, "name").withColumn("group", whole_quotient(F.col("place") - 1, size))
+        groups = materialize_parts(grouped, "group", -(-counted["names"] // size))
+    return (sorted(row.name for row in group.collect()) for group in groups)
 
 
 def flatten(entries: DataFrame, properties: Sequence[str]) -> DataFrame:
@@ -57,8 +79,12 @@ def flatten(entries: DataFrame, properties: Sequence[str]) -> DataFrame:
     return entries.select(*ENTRY_KEY, *columns)
 
 
-def filled_cells(wide: DataFrame) -> DataFrame:
-    """The non-null cells of a ``flatten`` table as ``column_name`` (the exact name) and ``value``."""
+def filled_cells(*groups: DataFrame) -> DataFrame:
+    """The non-null cells of ``flatten`` tables as ``column_name`` (the exact name) and ``value``."""
+    return stack(*map(_filled_cells, groups))
+
+
+def _filled_cells(wide: DataFrame) -> DataFrame:
     cells = []
     for field in wide.schema:
         if "property" in field.metadata:

@@ -55,9 +55,7 @@ def flatten_fixed_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_all_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table with a column for every CRM property seen, and return its filled cells."""
     entries = crm_pages.read_entries(Dataset(spark, data_dir)["crm_pages"], allow_partial=True)
-    wide = new_folder(spark, "crm_wide")
-    flatten.flatten(entries, flatten.property_names(entries)).write.parquet(wide)
-    return flatten.filled_cells(spark.read.parquet(wide))
+    return flatten.filled_cells(*flatten.write_wide(entries, new_folder(spark, "crm_wide")))
 
 
 def parse_organizations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from leadflow.operators.components import connected_components
 from leadflow.operators.dedupe import first_per_key, last_per_key, nulls_last, top_per_key
 from leadflow.operators.graph import BipartiteGraph, personalized_rank, propagate_labels
 from leadflow.operators.joins import absent_from, lookup, match_many, present_in
-from leadflow.operators.sequences import collapse_runs, fill_forward, with_neighbours, with_running_total
+from leadflow.operators.sequences import collapse_runs, fill_forward, numbered, with_neighbours, with_running_total
 from leadflow.operators.similarity import shared_neighbours, similar_sets, within_one_edit
 from leadflow.schemas import INT, LONG, TEXT, struct
 from tests.helpers import frame, rows, settings, values
@@ -32,9 +32,14 @@ def test_the_chosen_row_does_not_depend_on_partitioning(spark, partitions):
     assert values(first_per_key(spread, ["key"], nulls_last("value")), "value") == ["b", "c", "d"]
 
 
-def test_a_limit_that_spark_cannot_push_down_is_refused(spark):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        top_per_key(spark.range(3), ["id"], ["id"], 5000)
+def test_a_limit_that_spark_cannot_push_down_gives_the_full_result(spark):
+    top = top_per_key(spark.range(30_000).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")], 1500)
+    assert rows(top.where("key = 1"), "place", "id") == [(place, 30_001 - 2 * place) for place in range(1, 1501)]
+
+
+def test_rows_are_numbered_across_partitions(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows(numbered(spark.range(500), F.desc("id"))) == [(number, 500 - number) for number in range(500)]
 
 
 def test_null_keys_match_only_on_request(spark):
