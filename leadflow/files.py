@@ -35,6 +35,14 @@ def count_behind(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def paths_behind(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark listed for ``rows``, as a URL. Unlike a scan, this shows empty files too."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    paths = jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
     file_system, target = _resolve(spark, path)

@@ -18,6 +18,8 @@ _BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+# The same, for a part of a file: a quote that opens a cell must be closed within the part.
+_CLOSED_CELL = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
 _SOUND_CELL = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 _SOUND_RECORD = rf"\A{_SOUND_CELL}(?:,{_SOUND_CELL})*+\z"
 
@@ -26,7 +28,28 @@ def records(content: ColumnOrName) -> Column:
     """The raw text of each record in a file. A leading byte-order mark and empty lines mean nothing."""
     text = or_blank(content)
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
+    return records_in_part(unmarked)
+
+
+def records_in_part(text: ColumnOrName) -> Column:
+    """``records`` for a part of a file that begins and ends between records."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def ends_inside_cell(text: ColumnOrName) -> Column:
+    """Whether a part of a file that begins between records ends inside a quoted cell."""
+    return as_column(text).contains('"') & ~as_column(text).rlike(rf"\A{_CLOSED_CELL}(?:[,\r\n]{_CLOSED_CELL})*+\z")
+
+
+def closes_cell(text: ColumnOrName) -> Column:
+    """Whether a part of a file that begins inside a quoted cell holds its closing quote."""
+    return F.concat(F.lit('"'), text).rlike(rf"\A{_QUOTED}")
+
+
+def rest_of_record_length(text: ColumnOrName) -> Column:
+    """How many characters of a part that begins inside a quoted cell belong to that cell's record."""
+    rest = F.regexp_substr(F.concat(F.lit('"'), text), F.lit(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+(?=[\r\n])"))
+    return F.coalesce(F.length(rest) - 1, F.length(text))
 
 
 def cells(record: ColumnOrName) -> Column:

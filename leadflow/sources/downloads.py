@@ -96,8 +96,7 @@ def _records(downloads: DataFrame) -> DataFrame:
 
     A file that has a ``file_fault`` gives its header as its only row.
     """
-    before = F.col("records_before") if "records_before" in downloads.columns else F.lit(None).cast("bigint")
-    fault = F.when(F.size("records") == 0, "empty_file").when(F.size(_missing_fields()) > 0, "missing_fields")
+    fault = F.when(F.size("header") == 0, "empty_file").when(F.size(_missing_fields()) > 0, "missing_fields")
     files = _split_files(downloads).withColumns(
         {
             "file_fault": fault,
@@ -105,24 +104,27 @@ def _records(downloads: DataFrame) -> DataFrame:
             "places": F.transform(_field_headers(), lambda name: F.array_position("header", name).cast("int") - 1),
         }
     )
-    is_sound = F.isnull("file_fault")
+    is_sound, before = F.isnull("file_fault"), F.col("records_before")
     texts = F.when(is_sound, _after_header()).otherwise(F.array(F.get("records", 0)))
     return (
-        files.where(is_sound | before.isNull())
+        files.where(is_sound | (before == 0))
         .select("*", F.posexplode(texts).alias("at", "text"))
-        .withColumn("record_no", F.when(is_sound, F.zeroifnull(before) + F.col("at") + 1).cast("bigint"))
+        .withColumn("record_no", F.when(is_sound, F.greatest(before, F.lit(1)) + F.col("at")).cast("bigint"))
     )
 
 
 def _split_files(downloads: DataFrame) -> DataFrame:
-    """Add ``records``, the raw text of each record with the header first, and the ``header`` cells."""
-    files = spread(downloads, *downloads.drop("content").columns)
-    split = files.withColumn("records", computed_once(csv.records("content")))
-    return split.withColumn("header", computed_once(F.coalesce(csv.cells(F.get("records", 0)), F.array())))
+    """Pieces with the cells of their file's ``header``. A whole file in ``content`` is one piece."""
+    if "content" in downloads.columns:
+        files = spread(downloads, *downloads.drop("content").columns)
+        split = files.withColumn("records", computed_once(csv.records("content")))
+        downloads = split.withColumns({"first_record": F.get("records", 0), "records_before": F.lit(0)})
+    header = computed_once(F.coalesce(csv.cells("first_record"), F.array()))
+    return downloads.na.fill(0, ["records_before"]).withColumn("header", header)
 
 
 def _after_header() -> Column:
-    return F.slice("records", 2, F.size("records"))
+    return F.when(F.col("records_before") == 0, F.slice("records", 2, F.size("records"))).otherwise(F.col("records"))
 
 
 def _field_headers() -> Column:

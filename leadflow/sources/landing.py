@@ -1,57 +1,43 @@
-"""The folder in which the scraper's CSV files land.
-
-A line break may lie inside a quoted cell, so a CSV file cannot be cut just anywhere. Small files are
-read whole. A large one is read as lines by many tasks and regrouped into pieces of whole records,
-each under a copy of the header, so that no file has to fit into one task. That relies on quotes
-occurring only in quoted cells, as a CSV writer ensures.
-"""
+"""The folder in which the scraper's CSV files land."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions import csv
-from leadflow.functions.dates import whole_quotient
+from leadflow import files
 from leadflow.functions.rules import DEFAULT_PLATFORM
-from leadflow.functions.text import or_blank
-from leadflow.operators.joins import lookup, stack
-from leadflow.operators.sequences import fill_forward, with_running_total
-from leadflow.scratch import materialize
-from leadflow.session import shuffle_partitions
-
-WHOLE_FILE_BYTES = 32 << 20
+from leadflow.functions.text import blank_to_null
+from leadflow.operators.joins import absent_from, stack
+from leadflow.session import apply_defaults, shuffle_partitions
+from leadflow.sources.csv_files import scan_lines, split_records
 
-# A prime, so that chunks do not keep ending at the same line of equally long records.
-LINES_PER_CHUNK = 499
-
-_FILE = ["file_id", "platform"]
+# How Spark names the folder of a blank partition value.
+_BLANK_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_download_folder(
-    spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM, *, only_platform: bool = False
 ) -> DataFrame:
-    """The landed UTF-8 files as ``file_id``, ``platform`` and ``content``.
+    """The landed files, as the pieces of ``split_records`` with their ``file_id`` and ``platform``.
 
     Ids give the order of arrival. A file's id is the number in its ``file_id=<n>`` folder, or else
     the digits of its name, as in ``export-2025-01-06.csv``. A ``platform=<name>`` folder overrides
-    ``platform``. Spark does not read files of zero bytes. A file over ``whole_file_bytes`` gives
-    several rows; in all but its first, ``records_before`` says where the piece begins.
+    ``platform``; with ``only_platform``, other platforms' files are not read. A file without any
+    record, even one of zero bytes, gives one piece with no ``records``.
     """
-    files = _identified(spark.read.format("binaryFile").load(folder), platform)
-    # Spark would start a task for every few dozen files, however small they are.
-    files = files.coalesce(shuffle_partitions(spark))
-    unordered = F.when(F.isnull("file_id") | (F.count("*") > 1), F.min("path"))
-    per_id = files.groupBy("file_id").agg(unordered.alias("unordered"), F.max("bytes").alias("bytes"))
-    unordered_path, largest = per_id.select(F.min("unordered"), F.max("bytes")).first()
-    if unordered_path:
-        raise ValueError(f"{unordered_path} has no number of its own to order it by")
-
-    is_small = F.col("bytes") <= whole_file_bytes
-    whole = files.where(is_small).select(*_FILE, F.col("content").cast("string"))
-    if largest is None or largest <= whole_file_bytes:
-        return whole
-    return stack(whole, _pieces(_identified(spark.read.text(folder, lineSep="\n"), platform).where(~is_small)))
+    lines = scan_lines(apply_defaults(spark), folder)
+    identity = _identity(platform)
+    listed = files.paths_behind(lines).withColumns(identity)
+    unordered = listed.groupBy("file_id").agg(F.min("path").alias("path"), F.count("*").alias("files"))
+    for row in unordered.where("file_id IS NULL OR files > 1").take(1):
+        raise ValueError(f"{row.path} has no number of its own to order it by")
+    if only_platform:
+        lines, listed = (rows.where(identity["platform"] == platform) for rows in (lines, listed))
+
+    split = split_records(lines)
+    blank = absent_from(listed, split.paths.withColumns(identity), "file_id")
+    return stack(split.pieces.withColumns(identity), blank.withColumn("records", F.array())).drop("path")
 
 
 def restore_downloads(downloads: DataFrame, folder: str) -> None:
@@ -61,43 +47,19 @@ def restore_downloads(downloads: DataFrame, folder: str) -> None:
     archived.write.partitionBy("platform", "file_id").text(folder)
 
 
-def _identified(scan: DataFrame, platform: str) -> DataFrame:
-    name_digits = F.regexp_replace(F.url_decode("_metadata.file_name"), "[^0-9]", "")
-    return scan.withColumns(
-        {
-            "file_id": (F.col("file_id") if "file_id" in scan.columns else name_digits).try_cast("bigint"),
-            "platform": or_blank(F.col("platform").cast("string")) if "platform" in scan.columns else F.lit(platform),
-            "bytes": F.col("_metadata.file_size"),
-            "block": F.col("_metadata.file_block_start"),
-        }
-    )
-
-
-def _pieces(scan: DataFrame) -> DataFrame:
-    """Lines regrouped into pieces of whole records, as rows of ``read_download_folder``."""
-    # A task reads a block from top to bottom, so these ids rise within it.
-    lines = scan.select(*_FILE, "block", F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"))
-    chunk = F.struct("block", whole_quotient(F.col("line"), LINES_PER_CHUNK).alias("number"))
-    chunks = _joined(lines.withColumn("chunk", chunk), "chunk", "line", quotes=F.regexp_count("text", F.lit('"')))
-
-    # After an odd number of quotes a chunk begins inside a cell, and so belongs to the piece before.
-    quoted = with_running_total(chunks.select("file_id", "chunk", "quotes"), ["file_id"], ["chunk"], "quotes")
-    opens_piece = (F.col("running_total") - F.col("quotes")) % 2 == 0
-    openers = quoted.select("file_id", "chunk", F.when(opens_piece, F.col("chunk")).alias("piece"))
-    assigned = lookup(chunks, fill_forward(openers, ["file_id"], ["chunk"], "piece"), ["file_id", "chunk"])
-    return _under_header(_joined(assigned, "piece", "chunk", records=F.size(csv.records("text"))).where("records > 0"))
-
-
-def _joined(parts: DataFrame, group: str, order: str, **counts: Column) -> DataFrame:
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n")
-    return materialize(parts.groupBy(*_FILE, group).agg(text.alias("text")).withColumns(counts))
-
-
-def _under_header(pieces: DataFrame) -> DataFrame:
-    counted = with_running_total(pieces.select("file_id", "piece", "records"), ["file_id"], ["piece"], "records")
-    earlier = F.col("running_total") - F.col("records")
-    starts = materialize(counted.select("file_id", "piece", F.when(earlier > 0, earlier - 1).alias("records_before")))
-    placed, is_first = lookup(pieces, starts, ["file_id", "piece"]), F.isnull("records_before")
-    headers = materialize(placed.where(is_first).select("file_id", F.get(csv.records("text"), 0).alias("header")))
-    content = F.concat_ws("\n", F.when(~is_first, F.col("header")), "text")
-    return lookup(placed, headers, "file_id").select(*_FILE, content.alias("content"), "records_before")
+def _identity(platform: str) -> dict[str, Column]:
+    """``file_id`` and ``platform`` from the ``path``. Spark would guess types, and read the platform 007 as 7."""
+    path = _unescaped(F.col("path"))
+
+    def folder_value(name: str) -> Column:
+        return _unescaped(blank_to_null(F.regexp_extract(path, f"(?s)\\A.*/{name}=([^/]+)/", 1)))
+
+    name_digits = F.regexp_replace(F.substring_index(path, "/", -1), "[^0-9]", "")
+    return {
+        "file_id": F.coalesce(folder_value("file_id"), name_digits).try_cast("bigint"),
+        "platform": F.coalesce(F.replace(folder_value("platform"), F.lit(_BLANK_FOLDER)), F.lit(platform)),
+    }
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -9,6 +9,8 @@ from leadflow import schemas
 from leadflow.functions import computed_once, csv
 from leadflow.functions.text import or_blank
 from leadflow.operators.dedupe import first_per_key
+from leadflow.sinks.table import read_current
+from leadflow.sources.csv_files import scan_lines, split_records
 
 _CELLS = ["link", "post", "id"]
 
@@ -17,7 +19,7 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The sheet at ``path``: a text grid if the name ends in ``.csv``, else a Parquet table."""
     if path.rstrip("/").endswith(".csv"):
         return read_sheet_grid(spark, path)
-    sheet = spark.read.parquet(path)
+    sheet = read_current(spark, path)
     schemas.require_columns(sheet, schemas.POST_LINKS.names, f"the sheet {path}")
     return sheet
 
@@ -27,10 +29,9 @@ def read_sheet_grid(spark: SparkSession, path: str) -> DataFrame:
 
     ``link_seq`` orders the rows by file name, then by their place in the file.
     """
-    files = spark.read.format("binaryFile").load(path)
-    rows = files.select("path", F.posexplode(csv.records(F.col("content").cast("string"))).alias("row", "text"))
+    rows = split_records(scan_lines(spark, path)).pieces.select("*", F.posexplode("records").alias("at", "text"))
     return rows.withColumn("cells", computed_once(csv.cells("text"))).select(
-        F.struct("path", "row").alias("link_seq"),
+        F.struct("path", (F.col("records_before") + F.col("at")).alias("row")).alias("link_seq"),
         *[or_blank(F.get("cells", at)).alias(name) for at, name in enumerate(_CELLS)],
     )
 
