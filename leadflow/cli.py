@@ -11,15 +11,16 @@ from collections.abc import Callable, Sequence
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadflow import schemas
 from leadflow.catalog import named_queries
 from leadflow.functions.rules import DEFAULT_PLATFORM, LEAD_LIST
-from leadflow.plans import daily, enrich, ingest, lookups, sync
+from leadflow.plans import daily, enrich, erasure, ingest, lookups, sync
 from leadflow.session import active_or_new_session
 from leadflow.sinks.outbox import Outbox
-from leadflow.sinks.table import Table
-from leadflow.sinks.warehouse import Warehouse
+from leadflow.sinks.table import Table, read_current
+from leadflow.sinks.warehouse import TableFolder, Warehouse
 from leadflow.sources.crm_pages import IncompleteFetch
 from leadflow.sources.sheet import read_sheet
 from leadflow.streaming.feeds import read_feed
@@ -48,7 +49,10 @@ _OPTIONS = {
     "--tasks": {"type": int, "help": "tasks that call the service at once (default: one per core)"},
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
     "--output": {"help": "new folder to write the result to; without it, the first rows are shown"},
-    "text": {"help": "Spark SQL query that names the warehouse's tables"},
+    "--enrich-from": {"help": "Parquet table of enrichment replies; without it, nothing is enriched"},
+    "--dataset": {"help": "a name by which the text may also address the tables, as <dataset>.<table>"},
+    "tables": {"nargs": "+", "metavar": "name=path", "help": "a table's name and the Parquet rows to append to it"},
+    "text": {"help": "Spark SQL statement that names the warehouse's tables"},
     "name": {"help": "one of the names that the command 'queries' lists"},
 }
 
@@ -85,8 +89,15 @@ def _parser() -> ArgumentParser:
     command("lookup", _lookup, "--crm-contacts --responses --queue --lookup --tasks")
     command("enrich", _enrich, "--pages --responses --outbox --list-id --allow-partial --quota --lookup --fallbacks")
     command("daily", _daily, "--data --warehouse --outbox --list-id --allow-partial")
+    command(
+        "daily-csv",
+        _daily_csv,
+        "--downloads --sheet --warehouse --pages --outbox --platform --list-id --allow-partial --enrich-from",
+    )
     command("deliver", _deliver, "--outbox --transport --tasks")
-    command("sql", _sql, "text --warehouse --output")
+    command("erase", _erase, "--crm-contacts --export --warehouse --outbox --delivery-log")
+    command("load", _load, "tables --warehouse")
+    command("sql", _sql, "text --warehouse --dataset --output")
     command("query", _query, "name --data --output")
     command("queries", _queries)
     return parser
@@ -161,15 +172,40 @@ def _daily(options: Namespace) -> dict:
     return daily.run_daily(*job, allow_partial=options.allow_partial)
 
 
+def _daily_csv(options: Namespace) -> dict:
+    """Load every platform's raw CSV downloads, then sync and, if asked, enrich."""
+    paths = options.downloads, options.sheet, options.warehouse, options.pages, options.outbox
+    settings = {"allow_partial": options.allow_partial, "responses": options.enrich_from, "platform": options.platform}
+    return daily.run_from_files(active_or_new_session(), *paths, options.list_id, **settings).counts
+
+
 def _deliver(options: Namespace) -> dict:
     """Send the outbox's pending requests and store every outcome."""
     outbox = Outbox(active_or_new_session(), options.outbox)
     return {"sent": outbox.deliver(options.transport, options.tasks), "pending": outbox.pending().count()}
 
 
+def _erase(options: Namespace) -> dict:
+    """Erase people who opted out, for good, from the export, the warehouse, the outbox and a delivery log."""
+    spark = active_or_new_session()
+    outbox, export = Outbox(spark, options.outbox), Table(spark, options.export, read_current(spark, options.export).schema)
+    log = Table(spark, options.delivery_log, schemas.DELIVERY_LOG) if options.delivery_log else outbox.results
+    crm_contacts, warehouse = read_current(spark, options.crm_contacts), Warehouse(spark, options.warehouse)
+    deleted = erasure.erase_opted_out(crm_contacts, export, warehouse, log, outbox).drop("canonical_link")
+    return deleted.select(*[F.zeroifnull(F.sum(name)).alias(name) for name in deleted.columns]).first().asDict()
+
+
+def _load(options: Namespace) -> dict:
+    """Append Parquet rows to tables of any names, creating missing ones with the schema of their rows."""
+    spark, named = active_or_new_session(), [pair.partition("=") for pair in options.tables]
+    if not all(path for _, _, path in named):
+        raise ValueError("give each table as name=path")
+    return TableFolder(spark, options.warehouse).append({name: read_current(spark, path) for name, _, path in named})
+
+
 def _sql(options: Namespace) -> None:
     """Run SQL on the warehouse's tables."""
-    _emit(Warehouse(active_or_new_session(), options.warehouse).sql(options.text), options.output)
+    _emit(Warehouse(active_or_new_session(), options.warehouse).sql(options.text, options.dataset), options.output)
 
 
 def _query(options: Namespace) -> None:

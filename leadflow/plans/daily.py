@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
-from leadflow.functions.rules import LEAD_LIST
+from leadflow.functions.rules import DEFAULT_PLATFORM, LEAD_LIST
 from leadflow.plans.enrich import enrich
-from leadflow.plans.ingest import ingest
+from leadflow.plans.ingest import Load, ingest, ingest_all_platforms
 from leadflow.plans.sync import sync
 from leadflow.sinks.outbox import Outbox
+from leadflow.sinks.table import read_current
 from leadflow.sinks.warehouse import Warehouse
+from leadflow.sources.crm_pages import read_listing
 from leadflow.sources.dataset import Dataset
 
 
+@dataclass(frozen=True)
+class Run:
+    """What a scheduled run loaded, and the counts of all its steps."""
+
+    load: Load
+    counts: dict[str, int]
+
+
 def run_daily(
     spark: SparkSession,
     data_dir: str,
@@ -24,8 +36,47 @@ def run_daily(
 ) -> dict[str, int]:
     """Run the three jobs on the landed tables of a dataset folder, and return all their counts."""
     data = Dataset(spark, data_dir)
-    pages = data.path("crm_pages")
-    loaded = ingest(spark, data.path("engagements"), data.path("post_links"), warehouse)
-    synced = sync(spark, warehouse, pages, outbox, list_id, allow_partial=allow_partial)
-    enriched = enrich(spark, pages, data.path("org_responses"), outbox, list_id, allow_partial=allow_partial)
-    return {f"{table}_loaded": rows for table, rows in loaded.counts.items()} | synced.counts | enriched.counts
+    load = ingest(spark, data.path("engagements"), data.path("post_links"), warehouse)
+    pages, responses = data.path("crm_pages"), data.path("org_responses")
+    return _after_load(spark, load, warehouse, pages, responses, outbox, list_id, allow_partial).counts
+
+
+def run_from_files(
+    spark: SparkSession,
+    downloads: str,
+    sheet: str,
+    warehouse: Warehouse | str,
+    pages: str,
+    outbox: Outbox | str,
+    list_id: str = LEAD_LIST,
+    *,
+    allow_partial: bool = False,
+    responses: str | None = None,
+    platform: str = DEFAULT_PLATFORM,
+) -> Run:
+    """Load every platform's raw CSV ``downloads`` and sync the written warehouse. With ``responses``, enrich too.
+
+    A second run on the same input appends and queues nothing.
+    """
+    load = ingest_all_platforms(spark, downloads, sheet, warehouse, platform)
+    return _after_load(spark, load, warehouse, pages, responses, outbox, list_id, allow_partial)
+
+
+def _after_load(
+    spark: SparkSession,
+    load: Load,
+    warehouse: Warehouse | str,
+    pages: str,
+    responses: str | None,
+    outbox: Outbox | str,
+    list_id: str,
+    allow_partial: bool,
+) -> Run:
+    """Sync and enrich from one parse of the CRM's pages."""
+    properties = ["hs_linkedin_url", "email"] if responses else ["hs_linkedin_url"]
+    listing = read_listing(read_current(spark, pages), list_id, properties, allow_partial=allow_partial)
+    counts = {f"{table}_loaded": rows for table, rows in load.counts.items()}
+    counts |= sync(spark, warehouse, listing, outbox).counts
+    if responses:
+        counts |= enrich(spark, listing, responses, outbox).counts
+    return Run(load, counts)

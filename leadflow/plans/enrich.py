@@ -15,11 +15,12 @@ from leadflow.functions.rules import LEAD_LIST
 from leadflow.functions.text import amount_text, blank_to_null, email_domain
 from leadflow.operators.dedupe import last_per_key
 from leadflow.operators.joins import lookup, match
+from leadflow.operators.sequences import numbered
 from leadflow.plans.lookups import Lookup, ask, due_lookups
 from leadflow.scratch import materialize
 from leadflow.sinks.outbox import Outbox, update_request
-from leadflow.sinks.table import Table
-from leadflow.sources.crm_pages import ENTRY_KEY, entry_property, read_entries
+from leadflow.sinks.table import Table, read_current
+from leadflow.sources.crm_pages import ENTRY_KEY, Listing, entry_property, read_listing
 from leadflow.sources.organizations import latest_organizations
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,9 @@ FALLBACK_TEXTS = {
     "state": "",
 }
 
+# Up to this quota the first contacts are picked without a sort, and numbered in one task.
+_SMALL_QUOTA = 1000
+
 
 @dataclass(frozen=True)
 class Enrichment:
@@ -46,7 +50,7 @@ class Enrichment:
 
 def enrich(
     spark: SparkSession,
-    pages: str,
+    pages: Listing | str,
     responses: str,
     outbox: Outbox | str,
     list_id: str = LEAD_LIST,
@@ -58,12 +62,16 @@ def enrich(
 ) -> Enrichment:
     """Queue a partial update for each contact on a CRM list whose organization is known.
 
+    ``pages`` is the path of the landed pages, or the list already read with its ``email``.
+
     A contact that was fetched several times counts as last seen. ``quota`` restricts the run to
     the first so many entries with an email. With a ``service``, their domains that have no fresh
     answer in ``responses`` are asked for first. See ``domain_patches`` for ``fallbacks``.
     """
     outbox = Outbox.at(spark, outbox)
-    contacts = listed_contacts(spark.read.parquet(pages), list_id, allow_partial=allow_partial)
+    if isinstance(pages, str):
+        pages = read_listing(read_current(spark, pages), list_id, ["email"], allow_partial=allow_partial)
+    contacts = _with_domain(pages)
     if quota is not None:
         contacts = within_quota(contacts, quota)
     if service is not None:
@@ -71,7 +79,7 @@ def enrich(
         ask(service, due_lookups(contacts, replies.read()), replies)
     identified = contacts.where(F.isnotnull("vid")).select("vid", "domain", *ENTRY_KEY)
     current = last_per_key(identified, ["vid"], F.struct(*ENTRY_KEY)).select("vid", "domain")
-    patches = materialize(with_patch(current, domain_patches(spark.read.parquet(responses), fallbacks)))
+    patches = materialize(with_patch(current, domain_patches(read_current(spark, responses), fallbacks)))
     queued = outbox.enqueue(patches.select(*update_request("vid", patch_properties())))
     log.info("queued %d updates", queued)
     return Enrichment(patches, {"updates_queued": queued})
@@ -79,14 +87,20 @@ def enrich(
 
 def listed_contacts(pages: DataFrame, list_id: str = LEAD_LIST, *, allow_partial: bool = False) -> DataFrame:
     """The entries of a CRM list with their ``vid``, ``email`` and its ``domain``."""
-    entries = read_entries(pages, list_id, ["email"], allow_partial=allow_partial)
-    return entries.select(*ENTRY_KEY, "vid", entry_property("email")).withColumn("domain", email_domain("email"))
+    return _with_domain(read_listing(pages, list_id, ["email"], allow_partial=allow_partial))
+
+
+def _with_domain(listing: Listing) -> DataFrame:
+    contacts = listing.entries.select(*ENTRY_KEY, "vid", entry_property("email"))
+    return contacts.withColumn("domain", email_domain("email"))
 
 
 def within_quota(contacts: DataFrame, quota: int) -> DataFrame:
     """The first ``quota`` listed contacts that have an email, in fetch order, numbered in ``place``."""
-    first = contacts.where(F.isnotnull("email")).orderBy(*ENTRY_KEY).limit(quota)
-    # The window sees only the rows that the limit has left.
+    eligible = contacts.where(F.isnotnull("email"))
+    if quota > _SMALL_QUOTA:
+        return numbered(eligible, *ENTRY_KEY).where(F.col("place") <= quota)
+    first = eligible.orderBy(*ENTRY_KEY).limit(quota)
     return first.withColumn("place", F.row_number().over(Window.orderBy(*ENTRY_KEY)))
 
 

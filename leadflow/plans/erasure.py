@@ -1,11 +1,12 @@
 """Erasing the scraped data of people who opted out.
 
+The warehouse remembers their links in its table ``erased``, and no load takes them in again.
 Superseded snapshots still hold the erased rows; an erasure is final once their owner has expired them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions import ColumnOrName, as_column, computed_once
@@ -13,17 +14,32 @@ from leadflow.functions.rules import CREATE
 from leadflow.functions.text import canonical_link
 from leadflow.operators.joins import absent_from, present_in, stack
 from leadflow.scratch import materialize
+from leadflow.sinks.outbox import Outbox
 from leadflow.sinks.table import Table
+from leadflow.sinks.warehouse import Warehouse
 
 
-def erase_opted_out(crm_contacts: DataFrame, engagements: Table, contacts: Table, delivery_log: Table) -> DataFrame:
-    """Rewrite the three tables without opted-out people, and count per erased link what each one lost."""
+def erase_opted_out(
+    crm_contacts: DataFrame, engagements: Table, warehouse: Warehouse, delivery_log: Table, outbox: Outbox | None = None
+) -> DataFrame:
+    """Rewrite the tables without opted-out people, and count per erased link what the three main ones lost.
+
+    The warehouse's ``people`` and ``reactions`` are rewritten too, and so is an ``outbox``, whose
+    unsent creates would otherwise put a person back into the CRM.
+    """
     links = opted_out_links(crm_contacts)
+    warehouse["erased"].append_new(links, "canonical_link")
     deleted = {
         "engagements_deleted": erase(engagements, "profile_link", links),
-        "contacts_deleted": erase(contacts, "profile_link", links),
-        "attempts_deleted": erase(delivery_log, F.when(F.col("op") == CREATE, F.col("record_key")), links),
+        "contacts_deleted": erase(warehouse["contacts"], "profile_link", links),
+        "attempts_deleted": erase(delivery_log, _created_link("record_key"), links),
     }
+    derived = [(warehouse[name], "profile_link") for name in ("people", "reactions")]
+    if outbox is not None:
+        derived += [(outbox.requests, _created_link("key")), (outbox.results, _created_link("record_key"))]
+    for table, link in derived:
+        if table.is_written:
+            erase(table, link, links)
     return (
         stack(links, *[counts.withColumnRenamed("count", name) for name, counts in deleted.items()])
         .groupBy("canonical_link")
@@ -46,3 +62,7 @@ def erase(table: Table, link: ColumnOrName, links: DataFrame) -> DataFrame:
     canonical = computed_once(canonical_link("spelling")).alias("canonical_link")
     table.replace(absent_from(rows.select("*", canonical), links, "canonical_link"))
     return present_in(rows.groupBy("spelling").count().select(canonical, "count"), links, "canonical_link")
+
+
+def _created_link(key: str) -> Column:
+    return F.when(F.col("op") == CREATE, F.col(key))

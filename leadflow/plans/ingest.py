@@ -19,6 +19,7 @@ from leadflow.operators.dedupe import first_per_key
 from leadflow.operators.joins import absent_from, present_in, stack, stack_named
 from leadflow.plans.normalize import build_companies, build_contacts, build_posts, with_stored_columns
 from leadflow.scratch import materialize
+from leadflow.sinks.table import read_current
 from leadflow.sinks.warehouse import LOAD_KEYS, Warehouse
 from leadflow.sources.downloads import scan_downloads
 from leadflow.sources.landing import read_download_folder
@@ -62,11 +63,30 @@ def ingest_downloads(
 ) -> Load:
     """Load one platform's landed CSV files. Bad input goes to the warehouse's ``quarantine`` table."""
     warehouse = Warehouse.at(spark, warehouse)
-    downloads = read_download_folder(spark, folder, platform).where(F.col("platform") == platform)
+    downloads = read_download_folder(spark, folder, platform, only_platform=True)
     reactions = scan_downloads(downloads, warehouse["quarantine"])
     return append_rows(delta(reactions, warehouse), read_sheet(spark, sheet), warehouse, platform)
 
 
+def ingest_all_platforms(
+    spark: SparkSession, folder: str, sheet: str, warehouse: Warehouse | str, platform: str = DEFAULT_PLATFORM
+) -> Load:
+    """Load every platform's landed CSV files at once. ``platform`` is that of files outside a platform's folder.
+
+    Each platform's tables are built from its own files. So a key that is new on two platforms is
+    loaded for both, while one that was stored before is loaded for neither.
+    """
+    warehouse, within = Warehouse.at(spark, warehouse), ["platform"]
+    reactions = scan_downloads(read_download_folder(spark, folder, platform), warehouse["quarantine"])
+    companies = materialize(build_companies(reactions, within))
+    tables = {
+        "contacts": build_contacts(reactions, within, companies=companies),
+        "companies": companies,
+        "posts": build_posts(reactions, within),
+    }
+    return append_rows(unseen(tables, warehouse), read_sheet(spark, sheet), warehouse, platform)
+
+
 def replay_daily_loads(
     spark: SparkSession, export: str, sheet: str, warehouse: Warehouse | str, platform: str = DEFAULT_PLATFORM
 ) -> DataFrame:
@@ -76,11 +96,12 @@ def replay_daily_loads(
     """
     warehouse = Warehouse.at(spark, warehouse)
     reactions, daily = read_export(spark, export, "export_date"), ["export_date"]
-    companies = build_companies(reactions, daily)
+    companies = materialize(build_companies(reactions, daily))
+    contacts = build_contacts(reactions, daily, companies=companies)
     # Several pages may bring the same company id on its first day, and then all of them are loaded.
     first_days = companies.groupBy("company_id").agg(F.min("export_date").alias("export_date"))
     tables = {
-        "contacts": first_per_key(build_contacts(reactions, daily), ["profile_link"], "export_date"),
+        "contacts": first_per_key(contacts, ["profile_link"], "export_date"),
         "companies": present_in(companies, first_days, ["company_id", "export_date"]),
         "posts": first_per_key(build_posts(reactions, daily), ["post_url"], "export_date"),
     }
@@ -97,15 +118,16 @@ def replay_daily_loads(
 
 def read_export(spark: SparkSession, path: str, *also: str) -> DataFrame:
     """A Parquet export. Raises ``ValueError`` unless it has ``seq``, the scraped fields and ``also``."""
-    reactions = spark.read.parquet(path)
+    reactions = read_current(spark, path)
     schemas.require_columns(reactions, ["seq", *schemas.SCRAPED_FIELDS, *also], f"the export {path}")
     return reactions
 
 
 def delta(reactions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The rows that a load would append, stacked under ``table_name``. Nothing is written."""
-    contacts = build_contacts(reactions, stored=warehouse["contacts"].read())
-    others = {"companies": build_companies(reactions), "posts": build_posts(reactions)}
+    """The rows that a load would append, stacked under ``table_name``. The warehouse is left as it is."""
+    companies = materialize(build_companies(reactions))
+    contacts = build_contacts(reactions, stored=warehouse["contacts"].read(), companies=companies)
+    others = {"companies": companies, "posts": build_posts(reactions)}
     return stack(contacts.withColumn("table_name", F.lit("contacts")), unseen(others, warehouse))
 
 
@@ -120,8 +142,12 @@ def unseen(tables: Mapping[str, DataFrame], warehouse: Warehouse, keys: Mapping[
 def append_rows(
     new: DataFrame, sheet: DataFrame, warehouse: Warehouse, platform: str, progress: Progress = log_progress
 ) -> Load:
-    """Work out the new rows of all three tables first, then append them one table after the other."""
-    rows = materialize(with_stored_columns(new, sheet, platform))
+    """Work out the new rows of all three tables first, then append them one table after the other.
+
+    A person who was erased from the warehouse is not loaded again.
+    """
+    allowed = warehouse.without_erased(new, by_table(contacts="profile_link"))
+    rows = materialize(with_stored_columns(allowed, sheet, platform))
     counts = {}
     for name in LOAD_KEYS:
         counts[name] = warehouse[name].append(rows.where(F.col("table_name") == name))

@@ -25,7 +25,8 @@ def rebuild_contacts(
     warehouse: Warehouse, reactions: DataFrame, sheet: DataFrame, platform: str = DEFAULT_PLATFORM
 ) -> DataFrame:
     """Replace ``contacts`` by what the whole export yields, and return the new table."""
-    return warehouse["contacts"].replace(with_stored_columns(build_contacts(reactions), sheet, platform))
+    contacts = warehouse.without_erased(build_contacts(reactions))
+    return warehouse["contacts"].replace(with_stored_columns(contacts, sheet, platform))
 
 
 def rebuild_posts(
@@ -45,7 +46,7 @@ def rebuild_reactions(warehouse: Warehouse, reactions: DataFrame, sheet: DataFra
         first_scraped_at=F.min("scraped_at"),
         last_scraped_at=F.max("scraped_at"),
     )
-    return warehouse["reactions"].replace(lookup(facts, listed_posts(sheet), "post_url"))
+    return warehouse["reactions"].replace(lookup(warehouse.without_erased(facts), listed_posts(sheet), "post_url"))
 
 
 def compact_contacts(warehouse: Warehouse) -> DataFrame:
@@ -114,4 +115,5 @@ def upsert_people(warehouse: Warehouse, reactions: DataFrame) -> DataFrame:
         .when(F.array(*merged.values()) != F.col("old"), "update")
         .otherwise("keep")
     )
-    return warehouse["people"].replace(versions.withColumns({**merged, "action": action}), notes=["action"])
+    people = warehouse.without_erased(versions).withColumns({**merged, "action": action})
+    return warehouse["people"].replace(people, notes=["action"])

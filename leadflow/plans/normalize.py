@@ -47,18 +47,20 @@ def build_companies(reactions: DataFrame, within: Sequence[str] = ()) -> DataFra
     return firsts.withColumn("company_id", company_key("company_name"))
 
 
-def build_contacts(reactions: DataFrame, within: Sequence[str] = (), stored: DataFrame | None = None) -> DataFrame:
+def build_contacts(
+    reactions: DataFrame, within: Sequence[str] = (), stored: DataFrame | None = None, companies: DataFrame | None = None
+) -> DataFrame:
     """The first reaction of each profile link, unless that very reaction became a company.
 
     A company's repeated or incomplete reaction can therefore become a contact. Links that are in
-    ``stored`` are left out.
+    ``stored`` are left out. ``companies`` are those of ``build_companies``, if already at hand.
     """
     keys = [*within, "profile_link"]
     # Whatever rules a link out competes for first place too, which saves two joins. Nulls sort
     # first, so a company row beats its own reaction, and a stored link beats everything.
     contenders = [
         reactions.select(*within, "seq", *CONTACT_FIELDS, F.lit(True).alias("eligible")),
-        build_companies(reactions, within).select(*keys, "seq"),
+        (build_companies(reactions, within) if companies is None else companies).select(*keys, "seq"),
     ]
     if stored is not None:
         contenders.append(stored.select(*keys))
@@ -71,7 +73,7 @@ def build_posts(reactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def with_stored_columns(rows: DataFrame, sheet: DataFrame, platform: str = DEFAULT_PLATFORM) -> DataFrame:
-    """Add the sheet's post id and name, the platform, and a null ``company_id`` if there is none."""
-    if "company_id" not in rows.columns:
-        rows = rows.withColumn("company_id", F.lit(None).cast("string"))
-    return lookup(rows, listed_posts(sheet), "post_url").withColumn("platform", F.lit(platform))
+    """Add the sheet's post id and name, and where the rows lack them, the platform and a null ``company_id``."""
+    defaults = {"company_id": F.lit(None).cast("string"), "platform": F.lit(platform)}
+    missing = {name: value for name, value in defaults.items() if name not in rows.columns}
+    return lookup(rows, listed_posts(sheet), "post_url").withColumns(missing)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow import schemas
 from leadflow.functions.rules import DEFAULT_PLATFORM
-from leadflow.operators.joins import stack
+from leadflow.operators.joins import stack, stack_named
 from leadflow.plans import crm_copy, daily, delivery, enrich, erasure, ingest, lookups, maintenance, normalize, sync
+from leadflow.quality.columns import column_profile
 from leadflow.scratch import materialize, new_folder
 from leadflow.sinks.outbox import Outbox
 from leadflow.sinks.table import Table
-from leadflow.sinks.warehouse import LOAD_KEYS
+from leadflow.sinks.warehouse import LOAD_KEYS, TableFolder, query_datasets
 from leadflow.sources import downloads
 from leadflow.sources.dataset import Dataset
 from leadflow.sources.landing import restore_downloads
@@ -29,7 +31,7 @@ def attach_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a load: list the contacts, companies and posts that it would append, writing nothing."""
+    """Preview a load: list the contacts, companies and posts that it would append, changing no table."""
     data = Dataset(spark, data_dir)
     new = ingest.delta(data["engagements"], data.working_warehouse())
     rows = normalize.with_stored_columns(new, data["post_links"])
@@ -160,6 +162,48 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts.items(), "metric string, n bigint")
 
 
+def daily_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the scheduled run from every platform's raw CSV files, and list the rows appended and the leads queued."""
+    data = Dataset(spark, data_dir)
+    landing, outbox = new_folder(spark, "landing"), Outbox(spark, new_folder(spark, "outbox"))
+    restore_downloads(data["export_files"], landing)
+    inputs = landing, data.path("post_links"), data.working_warehouse(), data.path("crm_pages")
+    loaded = daily.run_from_files(spark, *inputs, outbox, allow_partial=True).load.rows
+    return stack(
+        loaded.select(F.col("table_name").alias("target"), ingest.row_url(), "platform", "seq.file_id"),
+        outbox.requests.read().select(F.lit("outbox").alias("target"), F.col("key").alias("url")),
+    )
+
+
+def load_named_tables(spark: SparkSession, data_dir: str, second_load_from: date = date(2025, 4, 7)) -> DataFrame:
+    """Append four tables to two datasets in two loads, with detected schemas, and profile them through SQL."""
+    data = Dataset(spark, data_dir)
+    datasets = {name: TableFolder(spark, new_folder(spark, name)) for name in ("leads", "crm")}
+    reactions, is_early = data["engagements"], F.col("export_date") < second_load_from
+    loads = {
+        "loaded_first": {
+            "leads": {"contacts": data["stored_contacts"], "reactions": reactions.where(is_early)},
+            "crm": {"contacts": data["crm_contacts"]},
+        },
+        "loaded_second": {
+            "leads": {"reactions": reactions.where(~is_early).select(reactions.columns[::-1])},
+            "crm": {"requests": data["delivery_log"]},
+        },
+    }
+    counts: dict[str, dict[str, int]] = {}
+    for load, batch in loads.items():
+        for dataset, tables in batch.items():
+            for name, appended in datasets[dataset].append(tables).items():
+                counts.setdefault(f"{dataset}.{name}", dict.fromkeys(loads, 0))[load] = appended
+
+    def profile(table: str) -> DataFrame:
+        loaded = [F.lit(appended).cast("bigint").alias(load) for load, appended in counts[table].items()]
+        columns = column_profile(query_datasets(spark, f"SELECT * FROM {table};", datasets))
+        return columns.select("column_name", "position", "data_type", *loaded, "filled", "distinct_values")
+
+    return stack_named("table_name", {table: profile(table) for table in counts})
+
+
 def delivery_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CRM requests that are still failing, and whether another try is worthwhile."""
     return delivery.retry_queue(Dataset(spark, data_dir)["delivery_log"])
@@ -271,5 +315,5 @@ def crm_placeholder_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_opted_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase people who opted out from the export, the stored contacts and the delivery log."""
     data = Dataset(spark, data_dir)
-    tables = [data.working_copy(name) for name in ("engagements", "stored_contacts", "delivery_log")]
-    return erasure.erase_opted_out(data["crm_contacts"], *tables)
+    export, log = data.working_copy("engagements"), data.working_copy("delivery_log")
+    return erasure.erase_opted_out(data["crm_contacts"], export, data.working_warehouse(), log)

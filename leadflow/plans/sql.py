@@ -14,6 +14,7 @@ from leadflow.functions.sql import (
     strip,
 )
 from leadflow.plans.enrich import PATCH_PROPERTIES
+from leadflow.sources.dataset import TABLES
 from leadflow.sources.sql import WITH_ENTRIES, WITH_LISTED_POSTS, WITH_ORGANIZATIONS, WITH_RECORDS, entry_property
 
 _CONTACT_COLUMNS = (
@@ -131,6 +132,36 @@ WITH {_WITH_ORDERED_RECORDS}, {with_built_tables("ordered", within="platform")}
 SELECT platform, profile_link, file_id, name, occupation, degree, post_url, reaction_type FROM contacts
 """
 
+DAILY_RUN_FROM_FILES = f"""
+WITH {_WITH_ORDERED_RECORDS}, {with_built_tables("ordered", within="platform")}, {_WITH_NEW_LEADS},
+appended AS (
+    SELECT 'contacts' AS target, profile_link AS url, platform, file_id
+    FROM contacts WHERE {_lacks("contacts", "profile_link")}
+    UNION ALL SELECT 'companies', company_url, platform, file_id FROM companies WHERE {_lacks("companies", "company_id")}
+    UNION ALL SELECT 'posts', post_url, platform, file_id FROM posts WHERE {_lacks("posts", "post_url")}
+)
+SELECT * FROM appended
+UNION ALL
+SELECT 'outbox', profile_link, NULL, NULL
+FROM (SELECT profile_link FROM stored_contacts UNION SELECT url FROM appended WHERE target = 'contacts')
+ANTI JOIN known USING (profile_link)
+"""
+
+LOAD_NAMED_TABLES = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, '{field.name}' AS column_name, {position} AS position,
+        '{field.dataType.simpleString()}' AS data_type,
+        count(*) FILTER ({in_first}) AS loaded_first, count(*) FILTER (NOT ({in_first})) AS loaded_second,
+        count("{field.name}") AS filled, count(DISTINCT "{field.name}") AS distinct_values
+    FROM {source}"""
+    for name, source, in_first in [
+        ("leads.contacts", "stored_contacts", "true"),
+        ("leads.reactions", "engagements", "export_date < DATE '2025-04-07'"),
+        ("crm.contacts", "crm_contacts", "true"),
+        ("crm.requests", "delivery_log", "false"),
+    ]
+    for position, field in enumerate(TABLES[source], 1)
+)
+
 WAREHOUSE_SQL_LEADS = f"WITH {_WITH_LEADS} SELECT * FROM leads"
 
 SYNC_NEW_LEADS = f"""

@@ -18,8 +18,9 @@ from leadflow.plans.delivery import attempt_history
 from leadflow.plans.ingest import ingest
 from leadflow.scratch import materialize_measured
 from leadflow.sinks.outbox import Outbox, create_request
+from leadflow.sinks.table import read_current
 from leadflow.sinks.warehouse import Warehouse
-from leadflow.sources.crm_pages import entry_link, read_entries
+from leadflow.sources.crm_pages import Listing, entry_link, read_listing
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ class Sync:
 def sync(
     spark: SparkSession,
     warehouse: Warehouse | str,
-    pages: str,
+    pages: Listing | str,
     outbox: Outbox | str,
     list_id: str = LEAD_LIST,
     *,
@@ -64,15 +65,18 @@ def sync(
 ) -> Sync:
     """Queue a create for each warehouse lead that is not on the landed pages of a CRM list.
 
+    ``pages`` is their path, or the list already read with its ``hs_linkedin_url``.
+
     With ``delivery_log``, a table of requests sent earlier, the sync resumes: a lead that was
     created is skipped even if the list does not show it yet, and the others get their history.
     """
-    entries = read_entries(spark.read.parquet(pages), list_id, ["hs_linkedin_url"], allow_partial=allow_partial)
-    known = entries.select(entry_link().alias("profile_link"))
+    if isinstance(pages, str):
+        pages = read_listing(read_current(spark, pages), list_id, ["hs_linkedin_url"], allow_partial=allow_partial)
+    known = pages.entries.select(entry_link().alias("profile_link"))
     leads = leads_not_in_crm(Warehouse.at(spark, warehouse), known)
     if delivery_log is not None:
-        leads = not_yet_created(leads, spark.read.parquet(delivery_log))
-    return _queue(leads, known, Outbox.at(spark, outbox))
+        leads = not_yet_created(leads, read_current(spark, delivery_log))
+    return _queue(leads, pages.count(), Outbox.at(spark, outbox))
 
 
 def load_and_sync(
@@ -87,8 +91,8 @@ def load_and_sync(
     """Load an export, then sync the written warehouse against a table copy of the CRM."""
     warehouse = Warehouse.at(spark, warehouse)
     ingest(spark, export, sheet, warehouse, platform)
-    known = known_links(spark.read.parquet(crm_contacts))
-    return _queue(leads_not_in_crm(warehouse, known), known, Outbox.at(spark, outbox))
+    known = known_links(read_current(spark, crm_contacts))
+    return _queue(leads_not_in_crm(warehouse, known), known.count(), Outbox.at(spark, outbox))
 
 
 def known_links(crm_contacts: DataFrame) -> DataFrame:
@@ -150,8 +154,8 @@ def with_create_request(leads: DataFrame) -> DataFrame:
     return leads.select("*", *create_request("profile_link", property_map(create_properties(leads))))
 
 
-def _queue(leads: DataFrame, known: DataFrame, outbox: Outbox) -> Sync:
+def _queue(leads: DataFrame, contacts_retrieved: int, outbox: Outbox) -> Sync:
     leads, found = materialize_measured(leads, leads_to_push=F.count("*"))
-    counts = {"contacts_retrieved": known.count(), **found}
+    counts = {"contacts_retrieved": contacts_retrieved, **found}
     log.info("retrieved %(contacts_retrieved)d contacts; %(leads_to_push)d leads to push", counts)
     return Sync(leads, {**counts, "creates_queued": outbox.enqueue(with_create_request(leads))})

@@ -10,7 +10,7 @@ from leadflow.functions.rules import LEAD_LIST, crm_profile_link, is_creation
 from leadflow.functions.text import blank_to_null, canonical_link, email_domain
 from leadflow.operators.joins import absent_from, lookup, stack, stack_named
 from leadflow.scratch import materialize
-from leadflow.sources.crm_pages import ENTRY_KEY, entries_on, entry_link, usable_pages
+from leadflow.sources.crm_pages import ENTRY_KEY, entry_link, read_listing
 from leadflow.sources.organizations import parse_replies
 
 
@@ -66,12 +66,12 @@ def reconcile(contacts: DataFrame, crm_contacts: DataFrame) -> DataFrame:
 
 def list_changes(pages: DataFrame) -> DataFrame:
     """The contacts ``added``, ``missing`` or ``changed`` between successive daily fetches of each list."""
-    usable = usable_pages(pages, allow_partial=True)
+    listing = read_listing(pages, allow_partial=True)
     day = utc_date("fetched_at").alias("day")
     # This window sees one row per day of a list.
     by_day = Window.partitionBy("list_id").orderBy("day")
     comparisons = materialize(
-        usable.select("list_id", day)
+        listing.pages.select("list_id", day)
         .distinct()
         .select(
             "list_id",
@@ -81,7 +81,7 @@ def list_changes(pages: DataFrame) -> DataFrame:
     )
     # An entry is the older side (0) of the next day's comparison and the newer side (1) of its own.
     sides = (
-        lookup(entries_on(usable).where(F.isnotnull("vid")).select("*", day), comparisons, ["list_id", "day"])
+        lookup(listing.entries.where(F.isnotnull("vid")).select("*", day), comparisons, ["list_id", "day"])
         .select("*", F.posexplode("dates").alias("side", "snapshot_date"))
         .where(F.isnotnull("snapshot_date"))
     )
@@ -111,9 +111,9 @@ def creation_faults(delivery_log: DataFrame, pages: DataFrame, list_id: str = LE
         .groupBy(F.col("record_key").alias("profile_link"))
         .agg(F.count_distinct("attempt_id").alias("creations"), F.min("sent_at").alias("first_created_at"))
     )
-    usable = usable_pages(pages, list_id, ["hs_linkedin_url"], allow_partial=True)
-    due = created.where(F.col("first_created_at") < usable.select(F.max("fetched_at")).scalar())
-    unlisted = absent_from(due, entries_on(usable).select(entry_link().alias("profile_link")), "profile_link")
+    listing = read_listing(pages, list_id, ["hs_linkedin_url"], allow_partial=True)
+    due = created.where(F.col("first_created_at") < listing.pages.select(F.max("fetched_at")).scalar())
+    unlisted = absent_from(due, listing.entries.select(entry_link().alias("profile_link")), "profile_link")
     return stack_named("issue", {"created_twice": created.where("creations > 1"), "not_listed": unlisted})
 
 

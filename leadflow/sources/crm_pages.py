@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from leadflow.functions import quoted
 from leadflow.functions.documents import json_is_true, parse_object, property_map
 from leadflow.functions.text import or_blank, strip
-from leadflow.operators.joins import lookup, present_in
+from leadflow.operators.joins import lookup, present_in, stack
 from leadflow.operators.partitioning import spread
 from leadflow.scratch import materialize, materialize_measured
 
@@ -30,6 +31,26 @@ class IncompleteFetch(RuntimeError):
     """A CRM list has not landed, or some walk over it did not reach its end."""
 
 
+@dataclass(frozen=True)
+class Listing:
+    """A CRM list's usable ``pages``, each parsed once, with an array of ``contacts``. Several jobs can share it."""
+
+    pages: DataFrame
+    counted_entries: int | None
+
+    @property
+    def entries(self) -> DataFrame:
+        """The entries on the pages, as ``read_entries`` describes them."""
+        entries = self.pages.select("*", F.posexplode("contacts").alias("position", "entry"))
+        return entries.select(*ENTRY_KEY, "list_id", "fetched_at", "entry.vid", "entry.properties")
+
+    def count(self) -> int:
+        """The number of entries. It is known from parsing, unless a broken fetch hides some."""
+        if self.counted_entries is not None:
+            return self.counted_entries
+        return self.pages.select(F.zeroifnull(F.sum("n_entries"))).first()[0]
+
+
 def read_entries(
     pages: DataFrame,
     list_id: str | None = None,
@@ -43,25 +64,33 @@ def read_entries(
     from name to value. ``list_id`` and ``properties`` narrow the scan; by default nothing is left
     out. Raises ``IncompleteFetch`` unless every fetch is complete or ``allow_partial`` is set.
     """
-    return entries_on(usable_pages(pages, list_id, properties, allow_partial=allow_partial))
-
-
-def entries_on(usable: DataFrame) -> DataFrame:
-    """The entries of ``usable_pages``, as ``read_entries`` returns them."""
-    entries = usable.select("*", F.posexplode("contacts").alias("position", "entry"))
-    return entries.select(*ENTRY_KEY, "list_id", "fetched_at", "entry.vid", "entry.properties")
+    return read_listing(pages, list_id, properties, allow_partial=allow_partial).entries
 
 
-def usable_pages(
+def read_listing(
     pages: DataFrame,
     list_id: str | None = None,
     properties: Sequence[str] | None = None,
     *,
     allow_partial: bool = False,
-) -> DataFrame:
-    """The usable pages, each parsed once, with an array of ``contacts``. See ``read_entries``."""
-    wanted = pages if list_id is None else _fetches_of(pages, list_id)
-    parsed, landed = materialize_measured(_parse(wanted, properties), pages=F.count("*"))
+) -> Listing:
+    """Parse and check the pages of a list. See ``read_entries``.
+
+    A fetch may have filed some pages under another list, and they still belong to its run. They are
+    looked for by their ids alone, so other lists' bodies are read only if there are such pages.
+    """
+    on_list = F.lit(True) if list_id is None else F.col("list_id") == str(list_id)
+    listed, others = pages.where(on_list), pages.where(~on_list)
+    strays = present_in(others.select("fetch_id", "list_id"), listed, "fetch_id")
+    parsed, landed = materialize_measured(
+        stack(_parse(listed, properties), strays).withColumn("n_entries", F.array_size("contacts")),
+        pages=F.count("*"),
+        strays=F.count_if(~on_list),
+        entries=F.zeroifnull(F.sum("n_entries")),
+    )
+    if landed["strays"]:
+        misfiled = present_in(others, materialize(parsed.where(~on_list).select("fetch_id")), "fetch_id")
+        parsed = stack(parsed.where(on_list), _parse(misfiled, []).drop("contacts"))
     broken, found = materialize_measured(
         _fetch_verdicts(parsed).where(F.col("verdict") != "complete"),
         fetches=F.count("*"),
@@ -69,11 +98,10 @@ def usable_pages(
     )
     if not landed["pages"]:
         _report_partial("no page of the CRM list has landed", allow_partial)
-    if found["fetches"]:
-        _report_partial(f"{found['fetches']} CRM fetches are incomplete, such as {found['example']}", allow_partial)
-    if list_id is not None:
-        parsed = parsed.where(F.col("list_id") == str(list_id))
-    return _usable(parsed, broken).select("fetch_id", "page_no", "list_id", "fetched_at", "contacts")
+    if not found["fetches"]:
+        return Listing(parsed.where(on_list), landed["entries"])
+    _report_partial(f"{found['fetches']} CRM fetches are incomplete, such as {found['example']}", allow_partial)
+    return Listing(_usable(parsed.where(on_list), broken), None)
 
 
 def audit_fetches(pages: DataFrame) -> DataFrame:
@@ -105,13 +133,6 @@ def _report_partial(problem: str, allowed: bool) -> None:
     log.warning(problem)
 
 
-def _fetches_of(pages: DataFrame, list_id: str) -> DataFrame:
-    """The list's pages, and any page that one of their fetches filed under another list."""
-    on_list = F.col("list_id") == str(list_id)
-    listed = pages.where(on_list)
-    return listed.unionByName(present_in(pages.where(~on_list), listed, "fetch_id"))
-
-
 def _body_fields(properties: Sequence[str] | None) -> str:
     # Picking named properties out as a struct takes less than half the time of converting them all.
     if properties is None:

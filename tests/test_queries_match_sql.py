@@ -1,6 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
 import re
+import shutil
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -61,6 +62,24 @@ def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("rebuild_companies", "engagements"),
+        ("rebuild_contacts", "engagements post_links"),
+        ("compact_contacts", "stored_contacts"),
+        ("upsert_contacts", "engagements stored_contacts"),
+        ("warehouse_sql_leads", "stored_contacts stored_posts"),
+        ("sync_new_leads", "stored_contacts stored_posts crm_pages"),
+        ("erase_opted_out", "crm_contacts engagements stored_contacts delivery_log"),
+    ],
+)
+def test_a_query_opens_only_the_tables_that_it_needs(spark, awkward_dir, tmp_path, name, tables):
+    for table in tables.split():
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path)
+    assert not QUERIES[name](spark, str(tmp_path)).isEmpty()
+
+
 def test_only_estimates_and_models_lack_sql():
     inexact = {name for name, query in QUERIES.items() if name.startswith("approx_") or ".models." in query.__module__}
     assert set(QUERIES) - set(EXACT) == inexact

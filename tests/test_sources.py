@@ -1,14 +1,19 @@
 import csv
 import io
+import random
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from leadflow import schemas
+from leadflow.functions import csv as csv_text
 from leadflow.sinks.table import Table
-from leadflow.sources import crm_pages, downloads, flatten, landing, organizations, sheet
+from leadflow.sources import crm_pages, csv_files, downloads, flatten, landing, organizations, sheet
 from tests import scenario
-from tests.helpers import frame, rows, settings, values
+from tests.helpers import frame, plan_of, rows, settings, values
 from tests.scenario import entry, page, response
 
 HEADER = ",".join(schemas.SCRAPED_FIELDS.values())
@@ -59,21 +64,70 @@ def test_files_in_a_flat_folder_are_ordered_by_the_number_in_their_name(spark, t
     (tmp_path / "export-10.csv").write_text("later")
     (tmp_path / "export-9.csv").write_text("earlier é", encoding="utf-8")
     found = landing.read_download_folder(spark, str(tmp_path), platform="Other")
-    assert rows(found) == [(9, "Other", "earlier é"), (10, "Other", "later")]
+    assert rows(found, "file_id", "platform", "records") == [(9, "Other", ["earlier é"]), (10, "Other", ["later"])]
+
+
+def test_an_empty_file_is_quarantined_and_a_platform_keeps_its_exact_name(spark, tmp_path):
+    for file_id, (platform, content) in enumerate([("007", ""), ("007", f"{HEADER}\n1,Ada"), ("a%2Fb+c d", "\r\n")]):
+        folder = tmp_path / f"platform={platform}/file_id={file_id}"
+        folder.mkdir(parents=True)
+        (folder / "export.csv").write_text(content)
+    parsed = downloads.parse_downloads(landing.read_download_folder(spark, str(tmp_path)))
+    assert rows(parsed, "file_id", "platform", "reason") == [
+        (0, "007", "empty_file"),
+        (1, "007", None),
+        (2, "a/b+c d", "empty_file"),
+    ]
+    assert values(landing.read_download_folder(spark, str(tmp_path), "007", only_platform=True), "file_id") == [0, 1]
+
+
+@pytest.fixture
+def cut_finely(spark, monkeypatch, tmp_path):
+    """Splits the given file contents with chunks of three lines and blocks of 700 bytes."""
+    monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", 3)
+
+    def split(*contents):
+        for number, content in enumerate(contents):
+            (tmp_path / f"export {number}.csv").write_bytes(content.encode())
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
+            return landing.read_download_folder(spark, str(tmp_path))
+
+    return split
 
 
-def test_files_cut_into_pieces_give_the_same_records_as_whole_ones(spark, awkward_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "LINES_PER_CHUNK", 3)
-    for number, file in enumerate(awkward_tables["export_files"]):
-        if file["content"].strip("\ufeff\n"):
-            (tmp_path / f"export {number}.csv").write_bytes(file["content"].encode())
-    whole = landing.read_download_folder(spark, str(tmp_path))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        cut = landing.read_download_folder(spark, str(tmp_path), whole_file_bytes=0).checkpoint()
+def numbered_records(pieces):
+    each = pieces.select("*", F.posexplode("records").alias("at", "text"))
+    return each.select("file_id", F.expr("records_before + at").alias("number"), "text")
+
+
+def test_files_cut_into_pieces_give_the_same_records_as_whole_ones(spark, awkward_tables, cut_finely):
+    contents = [file["content"] for file in awkward_tables["export_files"]]
+    whole, cut = landed(spark, *contents), cut_finely(*contents)
     assert cut.count() > whole.count()
     assert rows(downloads.parse_downloads(cut)) == rows(downloads.parse_downloads(whole))
 
 
+def test_bare_quotes_among_quoted_line_breaks_are_read_as_pythons_csv_module_reads_them(cut_finely):
+    rng = random.Random(1)
+    choices = ['Sells 27" screens', '"two\nlines"', '"a ""b"",\r\n\n""c"""', '"' + "long\n" * 9 + '"', '""', "plain", "😀"]
+    content = "".join(",".join(rng.choices(choices, k=3)) + rng.choice(["\n", "\r\n"]) for _ in range(150))
+    pieces = cut_finely(content)
+    expected = list(enumerate(csv.reader(io.StringIO(content, newline=""))))
+    assert rows(numbered_records(pieces), "number", csv_text.cells("text")) == expected
+    assert max(map(len, values(pieces, "records"))) <= 3
+
+
+def test_any_text_splits_alike_whole_and_cut_and_a_stray_quote_makes_no_giant_piece(spark, cut_finely):
+    # Deliberately damaged files, made up for this test.
+    rng = random.Random(2)
+    contents = ["".join(rng.choices(['"', '""', ",", "\n", "\n", "\n", "\r", "a"], k=50)) for _ in range(120)]
+    contents += [stray + "plain,line\n" * 200 for stray in ('a 27" screen\n', 'x,"never closed\n')]
+    pieces = cut_finely(*contents)
+    whole = rows(landed(spark, *contents), "file_id", F.posexplode(csv_text.records("content")))
+    assert rows(numbered_records(pieces)) == whole
+    assert max(map(len, values(pieces.where("file_id >= 120"), "records"))) <= 3
+
+
 @pytest.mark.parametrize("names", [["export.csv"], ["a-1.csv", "b-01.csv"]])
 def test_files_that_cannot_be_ordered_are_refused(spark, tmp_path, names):
     for name in names:
@@ -132,6 +186,23 @@ def test_an_incomplete_fetch_is_refused_unless_allowed(spark, later_pages, verdi
     assert values(crm_pages.read_entries(pages, "246", allow_partial=True), "vid") == [1, 2]
 
 
+def test_other_lists_bodies_are_read_only_if_a_fetch_is_mixed(dataset, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.append(plan_of(self._df)) or write(self, path))
+
+    def read(*pages):
+        data = dataset(crm_pages=pages)
+        with settings(data.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            listing = crm_pages.read_listing(data["crm_pages"], "246", [], allow_partial=True)
+        foreign_bodies = re.search(r"Not\(EqualTo\(list_id,246\)\).*body:string", "".join(plans))
+        return values(listing.entries, "vid"), listing.count(), bool(foreign_bodies)
+
+    first, last = page(0, entry(1), more=True), page(2, entry(3))
+    assert read(first, page(1, entry(2)), page(0, entry(9), fetch_id=2, list_id="57")) == ([1, 2], 2, False)
+    assert read(first, page(1, entry(2), list_id="57"), last) == ([1, 3], 2, True)
+    assert read(first, page(1, body="<html>", list_id="57"), last) == ([1], 1, True)
+
+
 def test_a_list_that_has_not_landed_is_refused(spark):
     with pytest.raises(crm_pages.IncompleteFetch, match="no page"):
         crm_pages.read_entries(frame(spark, schemas.CRM_PAGES, scenario.CRM_PAGES), "2460")
@@ -141,11 +212,16 @@ def test_property_names_that_clash_as_columns_keep_their_cells(spark, tmp_path):
     names = ["Email", "email", "email_", "position", "a.b `c`", "", "VID"]
     pages = frame(spark, schemas.CRM_PAGES, [page(0, {**entry(7, **{name: f"<{name}>" for name in names})})])
     entries = crm_pages.read_entries(pages)
-    flatten.flatten(entries, flatten.property_names(entries)).write.parquet(f"{tmp_path}/wide")
-    cells = flatten.filled_cells(spark.read.parquet(f"{tmp_path}/wide"))
-    assert dict(rows(cells, "column_name", "value")) == {"vid": "7", **{name: f"<{name}>" for name in names}}
-    with pytest.raises(ValueError, match="more than 3 property names"):
-        flatten.property_names(entries, max_columns=3)
+    for width, n_groups in [(1000, 1), (3, 3)]:
+        groups = flatten.write_wide(entries, f"{tmp_path}/wide-{width}", width)
+        found = rows(flatten.filled_cells(*groups), "column_name", "value")
+        assert len(groups) == n_groups and found == sorted([("vid", "7"), *[(name, f"<{name}>") for name in names]])
+
+
+def test_any_number_of_property_names_is_dealt_into_groups(spark):
+    entries = spark.range(10_500).selectExpr("map(format_string('p%05d', id), 'x') AS properties")
+    groups = list(flatten.name_groups(entries, 4000))
+    assert list(map(len, groups)) == [4000, 4000, 2500] and sum(groups, []) == [f"p{at:05d}" for at in range(10_500)]
 
 
 def test_the_newest_reply_with_an_organization_wins(spark):

@@ -1,11 +1,15 @@
 """What the rewriting jobs leave in their tables, and that running them again changes nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow import schemas
-from leadflow.plans import crm_copy, enrich, erasure, maintenance
+from leadflow.plans import crm_copy, enrich, erasure, ingest, maintenance, sync
 from leadflow.sinks.outbox import Outbox
+from leadflow.sinks.table import Table
+from leadflow.sinks.warehouse import Warehouse
 from leadflow.sources.dataset import Dataset
+from tests import scenario
 from tests.helpers import frame, rows, values
 
 
@@ -96,9 +100,41 @@ def test_erasure_removes_every_spelling_and_nothing_else(dataset):
         stored_contacts=[{"profile_link": link} for link in links * 2],
         delivery_log=[{"op": op, "record_key": "in/ada"} for op in ("create", "update")],
     )
-    tables = [data.working_copy(name) for name in ("engagements", "stored_contacts", "delivery_log")]
+    tables = [data.working_copy("engagements"), data.working_warehouse(), data.working_copy("delivery_log")]
     assert rows(erasure.erase_opted_out(data["crm_contacts"], *tables)) == [("in/ada", 2, 4, 1)]
     assert rows(erasure.erase_opted_out(data["crm_contacts"], *tables)) == [("in/ada", 0, 0, 0)]
     assert values(tables[0].read(), "profile_link") == [None, "", "in/adam"]
-    assert values(tables[1].read(), "profile_link") == [None, None, "", "", "in/adam", "in/adam"]
+    assert values(tables[1]["contacts"].read(), "profile_link") == [None, None, "", "", "in/adam", "in/adam"]
     assert values(tables[2].read(), "op") == ["update"]
+
+
+def test_an_erased_person_returns_neither_with_a_reload_nor_with_a_fresh_scrape(spark, dataset, tmp_path):
+    data = dataset(**scenario.TABLES, crm_contacts=[{"vid": 1, "hs_linkedin_url": "IN/cy/", "social_stage": "Opted out"}])
+    warehouse, outbox = Warehouse(spark, f"{tmp_path}/warehouse"), Outbox(spark, f"{tmp_path}/outbox")
+    export, log = (Table(spark, data.path(name), data[name].schema) for name in ("engagements", "delivery_log"))
+
+    def places_that_know_cy() -> int:
+        ingest.ingest(spark, export.path, data.path("post_links"), warehouse.path)
+        sync.sync(spark, warehouse.path, data.path("crm_pages"), outbox)
+        maintenance.upsert_people(warehouse, data["engagements"])
+        links = [warehouse[name].read().select("profile_link") for name in ("contacts", "people")]
+        return sum("cy" in str(rows(table)).lower() for table in [*links, outbox.requests.read().select("key")])
+
+    assert places_that_know_cy() == 3
+    erasure.erase_opted_out(data["crm_contacts"], export, warehouse, log, outbox)
+    assert "in/cy" not in values(data["engagements"], "profile_link")
+    assert places_that_know_cy() == 0
+    scrape = [{"seq": 90 + at, "profile_link": link} for at, link in enumerate(["in/cy", "in/Cy?x=1", "in/flo"])]
+    export.append(frame(spark, schemas.ENGAGEMENTS, scrape))
+    assert places_that_know_cy() == 0 and "in/flo" in values(outbox.pending(), "key")
+    rebuilt = maintenance.rebuild_contacts(warehouse, data["engagements"], data["post_links"])
+    assert "cy" not in str(values(rebuilt, "profile_link")).lower()
+
+
+def test_the_sync_sees_a_rewritten_crm_copy(spark, dataset, tmp_path):
+    data = dataset(**scenario.TABLES, crm_contacts=[{"vid": 1, "hs_linkedin_url": "in/ada"}])
+    copy = Table(spark, data.path("crm_contacts"), schemas.CRM_CONTACTS)
+    copy.replace(copy.read().withColumn("hs_linkedin_url", F.lit("in/bo")))
+    inputs = data.path("engagements"), data.path("post_links"), copy.path
+    leads = values(sync.load_and_sync(spark, *inputs, f"{tmp_path}/warehouse", f"{tmp_path}/outbox").leads, "profile_link")
+    assert "in/ada" in leads and "in/bo" not in leads
