@@ -2,6 +2,7 @@
 
 Each call works through what has arrived since the last one and returns; run it on a schedule. A job
 keeps its checkpoint in its own folder, so it resumes after any stop without losing or repeating
-results. No row is ever too late to count, so nothing can be forgotten: the state store remembers
-keys, and whole rows that may be needed again lie in a Parquet journal.
+results. No row is ever too late to count and nothing depends on the clock, so nothing can be
+forgotten: the state store remembers keys, and whole rows that may be needed again lie in a Parquet
+journal. A run in which nothing has arrived writes no table.
 """

@@ -1,16 +1,23 @@
-"""Live counts. Each job keeps its table of current values under ``current`` in its folder."""
+"""Live counts.
+
+Each job keeps its current values in a ``PartitionedTable`` under ``current`` in its folder, and
+rewrites only the days or buckets in which something has arrived.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.dates import utc_date
+from leadflow.functions.dates import time_slot, utc_date
 from leadflow.functions.rules import THROTTLED, is_contact_request, is_late, is_stage_edit, succeeded
 from leadflow.operators.dedupe import last_per_key
 from leadflow.operators.joins import stack
 from leadflow.schemas import DATE, LONG, TEXT, TIME, struct
-from leadflow.sinks.table import Table
+from leadflow.sinks.partitioned import PartitionedTable, bucket_of
 from leadflow.streaming.dedupe import without_repeats
 from leadflow.streaming.journal import catch_up
 
@@ -28,16 +35,19 @@ def post_daily_counts(reactions: DataFrame, folder: str) -> DataFrame:
         seen.select(*keys, F.lit(1).alias("sightings"), is_late().cast("int").alias("late_rows")),
         newcomers.select(*keys, F.lit(1).alias("reactors")),
     )
-    table = Table(reactions.sparkSession, f"{folder}/current", POST_DAYS)
-    return _add(table, catch_up(increments, folder, table).new, keys)
+    table = PartitionedTable(reactions.sparkSession, f"{folder}/current", POST_DAYS, F.unix_date("day"))
+    return _merge_arrivals(increments, folder, table, partial(_sums, keys=keys))
+
 
+def stage_counts(changes: DataFrame, folder: str, buckets: int = 32) -> DataFrame:
+    """The leads in each sales stage, from a table of each lead's deciding edit. Arrival order is irrelevant.
 
-def stage_counts(changes: DataFrame, folder: str) -> DataFrame:
-    """The leads in each sales stage, from a table of each lead's deciding edit. Arrival order is irrelevant."""
+    The table is split into ``buckets``, a number that must stay the same for a folder.
+    """
     edits = changes.where(is_stage_edit()).withColumnRenamed("new_value", "stage").select(*LEAD_STAGES.names)
-    table = Table(changes.sparkSession, f"{folder}/current", LEAD_STAGES)
-    candidates = stack(catch_up(edits, folder, table).new, table.read())
-    stages = table.replace(last_per_key(candidates, ["vid"], F.struct("changed_at", "change_id")))
+    table = PartitionedTable(changes.sparkSession, f"{folder}/current", LEAD_STAGES, bucket_of("vid", buckets))
+    deciding = partial(last_per_key, keys=["vid"], order=F.struct("changed_at", "change_id"))
+    stages = _merge_arrivals(edits, folder, table, deciding)
     return stages.groupBy("stage").agg(F.count("*").alias("leads"), F.max("changed_at").alias("last_changed_at"))
 
 
@@ -51,11 +61,19 @@ def delivery_health(log: DataFrame, folder: str, period: str = "24 hours", slide
         (~succeeded()).cast("int").alias("failures"),
         (F.col("status") == THROTTLED).cast("int").alias("throttled"),
     )
-    table = Table(log.sparkSession, f"{folder}/current", DELIVERY_PERIODS)
-    periods = _add(table, catch_up(increments, folder, table).new, ["op", "period_start"])
+    table = PartitionedTable(log.sparkSession, f"{folder}/current", DELIVERY_PERIODS, time_slot("period_start", 7 * 24))
+    periods = _merge_arrivals(increments, folder, table, partial(_sums, keys=["op", "period_start"]))
     return periods.withColumn("failure_share", F.col("failures") / F.col("attempts"))
 
 
-def _add(table: Table, increments: DataFrame, keys: list[str]) -> DataFrame:
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in table.schema.names if name not in keys]
-    return table.replace(stack(table.read(), increments).groupBy(*keys).agg(*sums))
+def _merge_arrivals(
+    stream: DataFrame, folder: str, table: PartitionedTable, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``combine`` the stream's new rows with the stored rows of their partitions, and return the whole table."""
+    new = catch_up(stream, folder, table).new
+    parts = table.parts_of(new)
+    return table.update(parts, lambda stored: combine(stack(stored, new))) if parts else table.read()
+
+
+def _sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in rows.drop(*keys).columns])

@@ -1,14 +1,11 @@
-"""Letting each row or key of a stream through once, however much later it returns."""
+"""Letting each row of a stream through once, however much later it returns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from leadflow.operators.dedupe import first_per_key
 
 
 def without_repeats(stream: DataFrame) -> DataFrame:
@@ -23,14 +20,3 @@ def without_repeats(stream: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     return stream.mapInArrow(combine, stream.schema).dropDuplicates()
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key once: its row of least ``order`` in the first micro-batch that has the key.
-
-    ``dropDuplicates`` alone would take any row of that batch, so each batch is first reduced by an
-    aggregation. Its watermark runs on the batch's own start time, not on the rows' event time. The
-    aggregation thus closes when the batch ends, and no row is late as long as the clock goes forward.
-    """
-    stamped = stream.withColumn("_batch_at", F.current_timestamp()).withWatermark("_batch_at", "0 seconds")
-    return first_per_key(stamped, [*keys, "_batch_at"], order).drop("_batch_at").dropDuplicates(list(keys))

@@ -3,46 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from leadflow.functions.rules import COMPANY_FIELDS, DEFAULT_PLATFORM, is_complete_company
-from leadflow.functions.text import company_key
-from leadflow.operators.joins import absent_from, stack_named
-from leadflow.plans.ingest import Load, append_rows, row_url, unseen
-from leadflow.plans.normalize import CONTACT_FIELDS
+from leadflow import schemas
+from leadflow.functions.rules import DEFAULT_PLATFORM
+from leadflow.plans.ingest import Load, append_rows, unseen
+from leadflow.plans.normalize import build_companies, build_contacts, build_posts, with_stored_columns
+from leadflow.sinks.table import Table
 from leadflow.sinks.warehouse import Warehouse
-from leadflow.streaming.dedupe import first_arrivals
 from leadflow.streaming.journal import Bookmark, catch_up
 
 # A batch load skips a company whose id is stored. Here that would make the result depend on where
 # the stream is cut, so companies go by URL.
 _KEYS = {"contacts": "profile_link", "companies": "company_url", "posts": "post_url"}
 
+# The reactions that became companies. Their links must not become contacts in a later run either.
+_PAGES = schemas.struct(company_url=schemas.TEXT, seq=schemas.LONG, profile_link=schemas.TEXT)
+
 
 def ingest_stream(
     reactions: DataFrame, sheet: DataFrame, warehouse: Warehouse, folder: str, platform: str = DEFAULT_PLATFORM
 ) -> Load:
     """Append the contacts, companies and posts in newly arrived reactions to the warehouse.
 
-    The stream journals the first reaction for each URL, and the ordinary load then appends those,
-    so batch loads can share the warehouse. If reactions arrive in ``seq`` order, the tables do not
-    depend on the batches.
+    The stream only journals the reactions. The ordinary load then appends what is new, so batch
+    loads can share the warehouse. If reactions arrive in ``seq`` order, the tables do not depend on
+    the batches.
     """
-    claims = {
-        "contacts": reactions.select("seq", *CONTACT_FIELDS),
-        "companies": reactions.where(is_complete_company()).select("seq", *COMPANY_FIELDS),
-        "posts": reactions.select("seq", "post_url"),
-    }
-    firsts = first_arrivals(stack_named("table_name", claims).select("*", row_url()), ["table_name", "url"], "seq")
-    bookmark = Bookmark(warehouse.spark, folder)
-    new = catch_up(firsts.drop("url"), folder, bookmark).new
-
-    contacts, companies, posts = (new.where(F.col("table_name") == name).drop("table_name") for name in _KEYS)
-    tables = {
-        "contacts": absent_from(contacts, companies, "seq"),
-        "companies": companies.withColumn("company_id", company_key("company_name")),
-        "posts": posts,
-    }
-    load = append_rows(unseen(tables, warehouse, _KEYS), sheet, warehouse, platform)
+    bookmark, pages = Bookmark(warehouse.spark, folder), Table(warehouse.spark, f"{folder}/pages", _PAGES)
+    arrivals = catch_up(reactions.select("seq", *schemas.SCRAPED_FIELDS), folder, bookmark)
+    companies = build_companies(arrivals.new)
+
+    def new_rows() -> DataFrame:
+        contacts = build_contacts(arrivals.new, companies=pages.read())
+        return unseen({"contacts": contacts, "companies": companies, "posts": build_posts(arrivals.new)}, warehouse, _KEYS)
+
+    if not arrivals.any():
+        return Load(with_stored_columns(new_rows(), sheet, platform).limit(0), dict.fromkeys(_KEYS, 0))
+    pages.append_new(companies, "company_url")
+    load = append_rows(new_rows(), sheet, warehouse, platform)
     bookmark.advance()
     return load

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from leadflow import files, schemas
 from leadflow.session import apply_defaults
+from leadflow.sinks.partitioned import PartitionedTable
 from leadflow.sinks.table import Table
-from leadflow.streaming.feeds import read_feed
 
 
-def drain(stream: DataFrame, folder: str, output: str, partition_by: str | None = None) -> DataFrame:
+def drain(stream: DataFrame, folder: str, output: str, partition_by: list[str] | None = None) -> DataFrame:
     """Append what has arrived to ``output``, with the checkpoint in ``folder``; return all ever appended."""
     spark = apply_defaults(stream.sparkSession)
     if not files.is_stream_output(spark, output) and files.matching(spark, output, "*.parquet"):
@@ -28,20 +28,9 @@ def drain(stream: DataFrame, folder: str, output: str, partition_by: str | None
         query.awaitTermination()
     finally:
         query.stop()
-    if any(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators):
-        raise RuntimeError(f"the clock went back and rows were skipped; start over in another folder than {folder}")
     return spark.read.schema(stream.schema).parquet(output)
 
 
-def relay(stream: DataFrame, folder: str) -> DataFrame:
-    """Drain a stateful stream, and go on from its output with a stateless one.
-
-    Spark runs only stateless streams adaptively, so a join on a hot key belongs after this step.
-    """
-    drain(stream, f"{folder}/relay", f"{folder}/relay/journal")
-    return read_feed(stream.sparkSession, f"{folder}/relay/journal", stream.schema)
-
-
 @dataclass(frozen=True)
 class Arrivals:
     """A stream's rows: the ``new`` ones that a table does not reflect yet, and the ``earlier`` ones."""
@@ -49,15 +38,20 @@ class Arrivals:
     new: DataFrame
     earlier: DataFrame
 
+    def any(self) -> bool:
+        """Whether there is a new row."""
+        return not self.new.isEmpty()
+
 
-def catch_up(stream: DataFrame, folder: str, table: Table) -> Arrivals:
-    """Journal what has arrived. The rows stay new until ``table`` is next replaced.
+def catch_up(stream: DataFrame, folder: str, table: Table | PartitionedTable, *partition_by: str) -> Arrivals:
+    """Journal what has arrived, split by the given columns. The rows stay new until ``table`` is next written.
 
     They are filed under the table's current snapshot number. Writing the next snapshot therefore
     stores the results and marks their input as done in one step, wherever a run may stop.
     """
     snapshot = table.snapshot
-    journal = drain(stream.withColumn("after_snapshot", F.lit(snapshot)), folder, f"{folder}/journal", "after_snapshot")
+    filed = stream.withColumn("after_snapshot", F.lit(snapshot))
+    journal = drain(filed, folder, f"{folder}/journal", ["after_snapshot", *partition_by])
     is_new = F.col("after_snapshot") == snapshot
     return Arrivals(*(journal.where(part).drop("after_snapshot") for part in (is_new, ~is_new)))
 

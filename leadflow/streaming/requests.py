@@ -1,23 +1,32 @@
 """Queueing CRM requests as the events that call for them arrive.
 
-A stream needs an outbox of its own, because a file sink shows only the files that it wrote itself.
-``Outbox.deliver`` works on it as on any other.
+The streams journal their events and append to the outbox as a batch job does, so they can share one
+outbox with the sync and the enrichment, one writer at a time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from leadflow import schemas
 from leadflow.functions.rules import DEFAULT_PLATFORM, is_person
 from leadflow.functions.text import email_domain
+from leadflow.operators.dedupe import first_per_key
 from leadflow.operators.joins import absent_from
-from leadflow.plans.enrich import domain_patches, patch_properties, with_patch
+from leadflow.plans.enrich import PATCH_PROPERTIES, domain_patches, patch_properties, with_patch
 from leadflow.plans.normalize import CONTACT_FIELDS, with_stored_columns
 from leadflow.plans.sync import known_links, with_create_request
+from leadflow.scratch import materialize
 from leadflow.sinks.outbox import Outbox, request_version, update_request
-from leadflow.streaming.dedupe import first_arrivals, without_repeats
-from leadflow.streaming.journal import drain, relay
+from leadflow.sinks.table import Table
+from leadflow.streaming.journal import Bookmark, catch_up
+
+_LEADS = StructType([*schemas.struct(key=schemas.TEXT, seq=schemas.LONG), *schemas.CONTACTS])
+_PATCHES = schemas.struct(
+    change_id=schemas.LONG, vid=schemas.LONG, domain=schemas.TEXT, **dict.fromkeys(PATCH_PROPERTIES, schemas.TEXT)
+)
 
 
 def queue_new_leads(
@@ -30,22 +39,37 @@ def queue_new_leads(
 ) -> DataFrame:
     """Queue a create at the first reaction of each person whom the CRM lacks, and never again.
 
-    Returns all requests so far, each with the columns of its lead.
+    Returns all leads that this stream has found so far, each with its request's ``key``.
     """
-    firsts = first_arrivals(reactions.where(is_person()).select("seq", *CONTACT_FIELDS), ["profile_link"], "seq")
-    unknown = absent_from(relay(firsts, folder), known_links(crm_contacts), "profile_link")
-    return drain(with_create_request(with_stored_columns(unknown, sheet, platform)), folder, outbox.requests.path)
+    bookmark, leads = Bookmark(outbox.spark, folder), Table(outbox.spark, f"{folder}/leads", _LEADS)
+    arrivals = catch_up(reactions.where(is_person()).select("seq", *CONTACT_FIELDS), folder, bookmark)
+    if arrivals.any():
+        firsts = first_per_key(arrivals.new, ["profile_link"], "seq")
+        settled = known_links(crm_contacts).union(leads.read().select("profile_link"))
+        unknown = with_stored_columns(absent_from(firsts, settled, "profile_link"), sheet, platform)
+        found = materialize(with_create_request(unknown))
+        outbox.enqueue(found)
+        leads.append(found)
+        bookmark.advance()
+    return leads.read()
 
 
 def queue_email_enrichments(changes: DataFrame, responses: DataFrame, outbox: Outbox, folder: str) -> DataFrame:
     """Queue an update for each edit that gives a contact an email at a known organization.
 
     A request's version is its edit's, so a late edit does not outrank a newer one. Returns all
-    requests so far, each with its ``change_id``, ``vid``, ``domain`` and patch.
+    patches so far, each with its ``change_id``, ``vid`` and ``domain``.
     """
     emails = changes.where(F.col("property_name") == "email").select(
         "change_id", "vid", "changed_at", email_domain("new_value").alias("domain")
     )
-    patched = with_patch(relay(without_repeats(emails), folder), domain_patches(responses))
-    request = update_request("vid", patch_properties(), request_version("changed_at", "change_id"))
-    return drain(patched.select("*", *request), folder, outbox.requests.path)
+    bookmark, patches = Bookmark(outbox.spark, folder), Table(outbox.spark, f"{folder}/patches", _PATCHES)
+    arrivals = catch_up(emails, folder, bookmark)
+    if arrivals.any():
+        fresh = absent_from(arrivals.new.distinct(), patches.read(), "change_id")
+        request = update_request("vid", patch_properties(), request_version("changed_at", "change_id"))
+        found = materialize(with_patch(fresh, domain_patches(responses)).select("*", *request))
+        outbox.requests.append_new(found, ["op", "key", "version"])
+        patches.append(found)
+        bookmark.advance()
+    return patches.read()

@@ -1,4 +1,8 @@
-"""Signs of interest that are worth a call. Each job keeps its table under ``current`` in its folder."""
+"""Signs of interest that are worth a call.
+
+Each job keeps a ``PartitionedTable`` under ``current`` in its folder. Its journal is split in the same
+way, so a run reads and rewrites only the partitions that its new rows concern.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +11,36 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.dates import MICROS_PER_HOUR, micros_between, time_slot
 from leadflow.functions.rules import is_creation, is_person_on_post
-from leadflow.operators.joins import absent_from, lookup, match, present_in, stack
+from leadflow.operators.joins import absent_from, lookup, match_many, present_in, stack
 from leadflow.schemas import LONG, TEXT, TIME, struct
-from leadflow.sinks.table import Table
+from leadflow.sinks.partitioned import PartitionedTable, bucket_of
 from leadflow.streaming.dedupe import without_repeats
 from leadflow.streaming.journal import Bookmark, catch_up
 
 BURSTS = struct(profile_link=TEXT, started_at=TIME, ended_at=TIME, posts=LONG)
 ALERTS = struct(attempt_id=LONG, seq=LONG, profile_link=TEXT, post_url=TEXT, sent_at=TIME, scraped_at=TIME)
 
+_WEEK_HOURS = 7 * 24
+
 
-def engager_bursts(reactions: DataFrame, folder: str, gap_hours: int = 72, min_posts: int = 3) -> DataFrame:
+def engager_bursts(
+    reactions: DataFrame, folder: str, gap_hours: int = 72, min_posts: int = 3, buckets: int = 32
+) -> DataFrame:
     """Runs of one person's reactions, each under ``gap_hours`` after the last, on ``min_posts`` or more posts.
 
     A late reaction can extend a burst or join two, so the bursts of everyone with a new reaction
-    are worked out again from the journal.
+    are worked out again from the journal. People are split into ``buckets``, a number that must stay
+    the same for a folder.
     """
     sightings = reactions.where(is_person_on_post() & F.isnotnull("scraped_at"))
-    table = Table(reactions.sparkSession, f"{folder}/current", BURSTS)
-    arrivals = catch_up(sightings.select("profile_link", "post_url", "scraped_at"), folder, table)
-    affected = stack(arrivals.new, present_in(arrivals.earlier, arrivals.new, "profile_link"))
-    redone = _bursts(affected, gap_hours).where(F.col("posts") >= min_posts)
-    return table.replace(stack(absent_from(table.read(), arrivals.new, "profile_link"), redone))
+    table = PartitionedTable(reactions.sparkSession, f"{folder}/current", BURSTS, bucket_of("profile_link", buckets))
+    filed = sightings.select("profile_link", "post_url", "scraped_at", table.part.alias("bucket"))
+    arrivals = catch_up(filed, folder, table, "bucket")
+    if not (parts := table.parts_of(arrivals.new)):
+        return table.read()
+    earlier = present_in(arrivals.earlier.where(F.col("bucket").isin(parts)), arrivals.new, "profile_link")
+    redone = _bursts(stack(arrivals.new, earlier), gap_hours).where(F.col("posts") >= min_posts)
+    return table.update(parts, lambda stored: stack(absent_from(stored, arrivals.new, "profile_link"), redone))
 
 
 def _bursts(sightings: DataFrame, gap_hours: int) -> DataFrame:
@@ -63,30 +75,30 @@ def reactions_after_create(log: DataFrame, reactions: DataFrame, folder: str, wi
     reaction in the state store for good, so both go to the journal and only new pairs are formed.
     """
     created = log.where(is_creation()).select("attempt_id", F.col("record_key").alias("profile_link"), "sent_at")
-    seen = reactions.na.drop(subset=["profile_link", "scraped_at"]).select(
-        "seq", "profile_link", "post_url", "scraped_at", time_slot("scraped_at", 24).alias("day")
-    )
-    bookmark = Bookmark(log.sparkSession, folder)
-    arrivals = catch_up(stack(without_repeats(created), seen), folder, bookmark)
+    seen = reactions.na.drop(subset=["profile_link", "scraped_at"]).select("seq", "profile_link", "post_url", "scraped_at")
+    events = stack(without_repeats(created), seen)
+    alerts = PartitionedTable(log.sparkSession, f"{folder}/current", ALERTS, time_slot("scraped_at", _WEEK_HOURS))
+    week = time_slot(F.coalesce("sent_at", "scraped_at"), _WEEK_HOURS)
+    arrivals = catch_up(events.withColumn("week", week), folder, alerts, "week")
+    if not (weeks := [row.week for row in arrivals.new.select("week").distinct().collect()]):
+        return alerts.read()
 
-    # Reactions from before the earliest new creation are skipped by their files' statistics.
-    earliest = arrivals.new.select(F.min(time_slot("sent_at", 24))).first()[0]
+    reach = range(-(-within_days // 7) + 1)
+    before, after = (sorted({week + direction * step for week in weeks for step in reach}) for direction in (-1, 1))
+    creations = stack(arrivals.new, arrivals.earlier.where(F.col("week").isin(before)))
     pairs = stack(
-        _pairs(arrivals.new, stack(arrivals.new, arrivals.earlier), within_days),
-        _pairs(arrivals.earlier.where(F.col("day") >= F.lit(earliest)), arrivals.new, within_days),
+        _pairs(arrivals.new, creations, within_days),
+        _pairs(arrivals.earlier.where(F.col("week").isin(after)), arrivals.new, within_days),
     )
-    alerts = Table(log.sparkSession, f"{folder}/current", ALERTS)
-    alerts.append_new(pairs, ["attempt_id", "seq"])
-    bookmark.advance()
-    return alerts.read()
+    return alerts.update(after, lambda stored: stored.unionByName(pairs).distinct())
 
 
 def _pairs(with_reactions: DataFrame, with_creations: DataFrame, within_days: int) -> DataFrame:
-    """Join two parts of the journal by link and day, which splits a busy link's history."""
-    first_day = time_slot("sent_at", 24)
-    creations = with_creations.where(F.isnotnull("attempt_id")).select(
-        "attempt_id", "profile_link", "sent_at", F.explode(F.sequence(first_day, first_day + within_days)).alias("day")
-    )
-    sightings = with_reactions.drop("attempt_id", "sent_at")
+    """Join two parts of the journal by link and day, in tiles where a link is busy on both sides."""
+    first_day, key = time_slot("sent_at", 24), F.struct("profile_link", "day").alias("key")
+    days = F.explode(F.sequence(first_day, first_day + within_days))
+    creations = with_creations.where(F.isnotnull("attempt_id")).withColumn("day", days).select(key, "attempt_id", "sent_at")
+    sightings = with_reactions.where(F.isnotnull("scraped_at")).withColumn("day", time_slot("scraped_at", 24))
     in_time = micros_between("sent_at", "scraped_at").between(1, within_days * 24 * MICROS_PER_HOUR)
-    return match(sightings, creations, ["profile_link", "day"]).where(in_time)
+    paired = match_many(sightings.select(key, "seq", "profile_link", "post_url", "scraped_at"), creations, "key")
+    return paired.where(in_time).select(*ALERTS.names)

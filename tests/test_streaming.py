@@ -2,17 +2,19 @@
 
 import json
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadflow import schemas
 from leadflow.plans.ingest import ingest
+from leadflow.plans.sync import sync
 from leadflow.sinks.outbox import Outbox
 from leadflow.sinks.table import Table
-from leadflow.sinks.warehouse import LOAD_KEYS
+from leadflow.sinks.warehouse import LOAD_KEYS, Warehouse
 from leadflow.streaming import counters, requests, signals
-from leadflow.streaming.dedupe import first_arrivals
 from leadflow.streaming.feeds import read_feed
 from leadflow.streaming.ingest import ingest_stream
 from leadflow.streaming.journal import drain
@@ -106,12 +108,58 @@ def test_a_stream_and_batch_appends_never_share_a_table(spark, feed, folder, tmp
         drain(feed(numbers), f"{tmp_path}/other job", appended.path)
 
 
-def test_rows_skipped_because_the_clock_went_back_are_not_lost_silently(feed, folder, monkeypatch):
-    # Each batch's time is taken from its one row, so that the test can turn the clock back.
-    monkeypatch.setattr(F, "current_timestamp", lambda: F.col("scraped_at"))
-    stream = feed(schemas.ENGAGEMENTS, *[[reaction(seq, f"in/{seq}", at=at)] for seq, at in enumerate([5, 6, 1])])
-    with pytest.raises(RuntimeError, match="clock went back"):
-        drain(first_arrivals(stream, ["profile_link"], "seq"), folder, f"{folder}/output")
+def test_no_row_is_lost_if_the_clock_goes_back_or_batches_without_data_are_off(spark, dataset, feed, folder, monkeypatch):
+    data, outbox = dataset(**scenario.TABLES), Outbox(spark, f"{folder}/outbox")
+    warehouse, sheet = data.empty_warehouse(), data["post_links"]
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        for seq, at in enumerate([6, 1]):
+            monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(hour(at)))
+            stream = feed(schemas.ENGAGEMENTS, [reaction(seq, f"in/{seq}", at=at)])
+            ingest_stream(stream, sheet, warehouse, f"{folder}/ingest")
+            requests.queue_new_leads(stream, data["crm_contacts"], sheet, outbox, f"{folder}/leads")
+    assert values(warehouse["contacts"].read(), "profile_link") == values(outbox.pending(), "key") == ["in/0", "in/1"]
+
+
+def test_a_stream_and_the_sync_share_an_outbox_without_creating_a_lead_twice(spark, dataset, feed, folder):
+    data = dataset(**scenario.TABLES, stored_contacts=[{"profile_link": link} for link in "ab"])
+    outbox = Outbox(spark, f"{folder}/outbox")
+
+    def stream(*batch):
+        requests.queue_new_leads(feed(schemas.ENGAGEMENTS, batch), data["crm_contacts"], data["post_links"], outbox, folder)
+
+    stream(reaction(1, "a"))
+    assert sync(spark, data.working_warehouse(), data.path("crm_pages"), outbox).counts["creates_queued"] == 1
+    stream(reaction(2, "b"), reaction(3, "c"))
+    assert values(outbox.requests.read(), "key") == ["a", "b", "c"]
+
+
+def stored_files(folder) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def test_a_delivery_rewrites_only_its_own_days(feed, folder):
+    counters.post_daily_counts(feed(schemas.ENGAGEMENTS, [reaction(day, "a", at=24 * day) for day in range(5)]), folder)
+    before = stored_files(f"{folder}/current")
+    counts = counters.post_daily_counts(feed(schemas.ENGAGEMENTS, [reaction(9, "b", at=25)]), folder)
+    written = {file.parent.name for file in stored_files(f"{folder}/current") - before if "manifest" not in file.parts}
+    assert len(written) == 1 and [n for _, n in rows(counts, "day", "reactors")] == [1, 2, 1, 1, 1]
+
+
+@pytest.mark.parametrize("job", ["counts", "stages", "bursts", "alerts", "ingest"])
+def test_an_idle_run_writes_no_table(spark, dataset, feed, folder, job):
+    reactions = feed(schemas.ENGAGEMENTS, [reaction(1, "a")])
+    sheet, warehouse = dataset()["post_links"], Warehouse(spark, f"{folder}/warehouse")
+    run = {
+        "counts": partial(counters.post_daily_counts, reactions),
+        "stages": partial(counters.stage_counts, feed(schemas.CRM_CHANGES, [edit(1, "social_stage", "New", at=1)])),
+        "bursts": partial(signals.engager_bursts, reactions),
+        "alerts": partial(signals.reactions_after_create, feed(schemas.DELIVERY_LOG), reactions),
+        "ingest": partial(ingest_stream, reactions, sheet, warehouse),
+    }[job]
+    run(folder)
+    before = stored_files(folder)
+    run(folder)
+    assert before and stored_files(folder) == before
 
 
 def test_a_late_email_edit_does_not_outrank_a_newer_one(spark, dataset, feed, folder):
