@@ -1,14 +1,16 @@
 """Matching reactions that lack a profile link to known people.
 
 The load collapses all such reactions into one contact. Here each yields a few clues, such as its
-name, or its headline on this post. A clue that fits exactly one known person makes that person a
-candidate; one that fits several cannot tell them apart, and the finer clues decide. So no reaction
-is compared with all bearers of a common name. A model learns how far each combination of clues can
-be trusted, from linked reactions whose link is withheld.
+name, or its headline on this post. Every clue puts forward one candidate: the known person who was
+seen with it most often. So no reaction is compared with all bearers of a common name. A model learns
+how far to trust each clue, given the candidate's share of it and its number of bearers, from linked
+reactions whose link is withheld.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -33,25 +35,39 @@ _CLUES = {
     "by_initials_and_headline": ["initials", "headline"],
 }
 
-# The shares of reactions whose link is withheld, of people who are withheld altogether so that the
-# model meets strangers, and of people whose withheld reactions are kept for the test.
-_WITHHELD, _STRANGERS, _TESTED = 0.1, 0.1, 0.3
+_FEATURES = [f"{clue}_{measure}" for clue in _CLUES for measure in ("share", "rarity")]
+
+
+@dataclass(frozen=True)
+class Holdout:
+    """How linked reactions are turned into examples. Reactions without a link are matched with everyone regardless.
+
+    The link is withheld from the share ``withheld`` of reactions. It is withheld from all reactions
+    of the share ``strangers`` of people, so that the model also meets people it cannot know. The
+    share ``tested`` of people is kept from learning, for measuring the quality.
+    """
+
+    withheld: float = 0.1
+    strangers: float = 0.1
+    tested: float = 0.3
 
 
-def identify_linkless(reactions: DataFrame, contacts: DataFrame, folder: str, min_chance: float = 0.5) -> Learned:
+def identify_linkless(
+    reactions: DataFrame, contacts: DataFrame, folder: str, min_chance: float = 0.5, holdout: Holdout = Holdout()
+) -> Learned:
     """One row per reaction of a person without a link, with the matched ``profile_link`` and its ``chance``.
 
-    Both are null if no candidate reaches ``min_chance``. ``engager`` tells people apart either way:
+    Both are null if no candidate passes ``min_chance``. ``engager`` tells people apart either way:
     it is the canonical link, else a key made from name and headline, else null. Quality is the
     precision and recall on withheld links of people that the model did not learn from.
     """
     sightings, counted = materialize_measured(
-        _sightings(reactions, contacts), findable=F.count_if((F.col("role") == "test") & ~F.col("stranger"))
+        _sightings(reactions, contacts, holdout), findable=F.count_if((F.col("role") == "test") & ~F.col("stranger"))
     )
     candidates = materialize(_candidates(sightings))
     in_train = F.col("role") == "train"
     rated = candidates.where(~in_train).withColumn("chance", _learn_chance(candidates.where(in_train)))
-    likely = rated.where(F.col("chance") >= min_chance).select("seq", "role", "label", "candidate", "chance")
+    likely = rated.where(F.col("chance") > min_chance).select("seq", "role", "label", "candidate", "chance")
     matches, tested = materialize_measured(
         last_per_key(likely, ["seq"], F.struct("chance", "candidate")),
         made=F.count_if(F.col("role") == "test"),
@@ -81,12 +97,15 @@ def identify_linkless(reactions: DataFrame, contacts: DataFrame, folder: str, mi
 
 
 def _learn_chance(examples: DataFrame) -> Column:
-    """Fit a logistic regression on the clue flags, and return it as an expression over them."""
-    assembler = VectorAssembler(inputCols=list(_CLUES), outputCol="features")
+    """Fit a logistic regression on the features, and return it as an expression over them.
+
+    A candidate is never likelier than their greatest share of a clue, so true namesakes stay unmatched.
+    """
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     learner = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
     model = learner.fit(assembler.transform(with_both_labels(examples).na.fill(0)))
-    odds = sum(float(weight) * F.col(clue) for clue, weight in zip(_CLUES, model.coefficients)) + model.intercept
-    return 1 / (1 + F.exp(-odds))
+    odds = sum(float(weight) * F.col(name) for name, weight in zip(_FEATURES, model.coefficients)) + model.intercept
+    return F.least(1 / (1 + F.exp(-odds)), F.greatest(*[f"{clue}_share" for clue in _CLUES]))
 
 
 def _is_no_company() -> Column:
@@ -107,17 +126,17 @@ def _drawn(share: float, lot: str, column: str) -> Column:
     return F.xxhash64(F.lit(lot), column) / 2.0**64 + 0.5 < share
 
 
-def _sightings(reactions: DataFrame, contacts: DataFrame) -> DataFrame:
+def _sightings(reactions: DataFrame, contacts: DataFrame, holdout: Holdout) -> DataFrame:
     """People as scraped or stored, with hashed ``clues`` and a ``role``: open, known, train or test."""
     seen = stack(spread(reactions, "seq"), contacts).where(_is_no_company())
     seen = seen.withColumns({**_traits(), "link": canonical_link("profile_link")})
     seen = seen.withColumn("person", F.when(F.isnotnull("link"), F.xxhash64("link")))
-    stranger = _drawn(_STRANGERS, "stranger", "person")
-    withheld = stranger | (F.isnotnull("seq") & _drawn(_WITHHELD, "withheld", "seq"))
+    stranger = _drawn(holdout.strangers, "stranger", "person")
+    withheld = stranger | (F.isnotnull("seq") & _drawn(holdout.withheld, "withheld", "seq"))
     role = (
         F.when(F.isnull("person"), "open")
         .when(~withheld, "known")
-        .when(_drawn(_TESTED, "tested", "person"), "test")
+        .when(_drawn(holdout.tested, "tested", "person"), "test")
         .otherwise("train")
     )
     clues = [
@@ -129,21 +148,30 @@ def _sightings(reactions: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def _candidates(sightings: DataFrame) -> DataFrame:
-    """Per reaction to be matched and ``candidate``: a flag for each clue, and the ``label`` if it is known."""
+    """Per reaction to be matched and ``candidate``: the ``_FEATURES``, and the ``label`` if it is known."""
     clues = sightings.select("seq", "person", "role", F.posexplode("clues").alias("kind", "clue"))
     clues = clues.where(F.isnotnull("clue"))
-
-    def only(person: Column) -> Column:
-        return F.when(F.min(person) == F.max(person), F.min(person))
-
-    bearers = clues.groupBy("clue").agg(
-        only(F.col("person")).alias("among_all"),
-        only(F.when(F.col("role") == "known", F.col("person"))).alias("among_known"),
-    )
-    candidate = F.when(F.col("role") == "open", F.col("among_all")).otherwise(F.col("among_known"))
+    support = clues.where(F.isnotnull("person")).groupBy("clue", "person")
+    support = support.agg(F.count("*").alias("seen"), F.count_if(F.col("role") == "known").alias("known"))
+
+    def best_bearer(times: Column) -> Column:
+        return F.struct(
+            F.max_by("person", F.when(times > 0, F.struct(times, "person"))).alias("candidate"),
+            F.try_divide(F.max(times), F.sum(times)).alias("share"),
+            F.try_divide(F.lit(1), F.count_if(times > 0)).alias("rarity"),
+        )
+
+    bearers = support.groupBy("clue").agg(*[best_bearer(F.col(times)).alias(times) for times in ("seen", "known")])
+    bearer = F.when(F.col("role") == "open", F.col("seen")).otherwise(F.col("known"))
+    features = [
+        F.sum(F.when(F.col("kind") == kind, bearer[measure]).otherwise(0.0)).alias(f"{clue}_{measure}")
+        for kind, clue in enumerate(_CLUES)
+        for measure in ("share", "rarity")
+    ]
+    candidate = bearer["candidate"]
     return (
         match(clues.where((F.col("role") != "known") & F.isnotnull("seq")), bearers, "clue")
         .where(candidate.isNotNull())
         .groupBy("seq", "role", candidate.alias("candidate"), (candidate == F.col("person")).cast("int").alias("label"))
-        .agg(*[F.count_if(F.col("kind") == kind).alias(clue) for kind, clue in enumerate(_CLUES)])
+        .agg(*features)
     )

@@ -1,8 +1,10 @@
 """Learning from shared reactions which posts to send each person.
 
-Two posts are related if people react to one within two steps of the other. That takes two pairs per
-reaction rather than all pairs of a person's posts. A post's score for a person is its strongest
-relation to any post of theirs, with popularity as the last resort.
+People are put into a few circles by MinHash of their whole history, so that the chance of two
+sharing a circle is the overlap of their posts (Das et al., "Google News Personalization", 2007).
+Every known reaction counts for each of its person's circles. A post's score for a person is its
+greatest share of the reactions in any circle of theirs, with popularity as the last resort.
+Learning and recommending both take a fixed number of rows per reaction, however long a history is.
 """
 
 from __future__ import annotations
@@ -15,23 +17,24 @@ from leadflow.functions.rules import is_person_on_post
 from leadflow.models import Learned, reported
 from leadflow.operators.dedupe import top_per_key
 from leadflow.operators.joins import lookup, match, stack
-from leadflow.operators.sequences import with_neighbours
+from leadflow.operators.sequences import numbered, with_neighbours
 from leadflow.scratch import materialize, materialize_measured
 
 _MIN_POSTS_TO_HIDE = 3
 
-# Added to a post's number of pairs, so that a few chance pairs do not make a strong relation.
+# Added to a circle's number of reactions, so that a few chance ones do not make a strong score.
 _SHRINKAGE = 20
 
-# A post's relations are looked up in pages of this many, strongest first.
+# A circle's posts are looked up in pages of this many, best first.
 _PAGE = 8
 
 
-def recommend_posts(reactions: DataFrame, folder: str, count: int = 10) -> Learned:
+def recommend_posts(reactions: DataFrame, folder: str, count: int = 10, circles: int = 4) -> Learned:
     """For each person, the ``count`` best posts they are not known to have reacted to, by ``place``.
 
-    The last post of each person with three or more is hidden from the model. Quality is how many of
-    those it recommends, beside the hits of offering everyone the most popular posts.
+    A person is in up to ``circles`` circles. The last post of each person with three or more is
+    hidden from the model. Quality is how many of those it recommends, beside the hits of offering
+    everyone the most popular posts.
     """
     pairs = materialize(
         reactions.where(is_person_on_post()).groupBy("profile_link", "post_url").agg(F.min("seq").alias("seq"))
@@ -48,44 +51,44 @@ def recommend_posts(reactions: DataFrame, folder: str, count: int = 10) -> Learn
         hidden=F.count_if("hidden"),
     )
     posts, post_count = _rank_by_popularity(history.where("NOT hidden"))
-    numbered = materialize(match(history, posts, "post_url").select("person", "post", "seq", "depth", "hidden"))
-    known = numbered.where("NOT hidden")
+    coded = materialize(match(history, posts, "post_url").select("person", "post", "seq", "depth", "hidden"))
+    known = coded.where("NOT hidden")
     persons = history.where(F.col("seq") == F.col("person"))
 
     # A person has ``depth - count`` posts, so their best ``count`` lie in the first ``depth`` of any list.
     last_popular = F.least("depth", F.lit(post_count))
     popular = persons.select("person", F.explode(F.sequence(F.lit(1), last_popular)).alias("post"))
-    best = materialize(_best_unknown(stack(_related_posts(known), popular), known, count))
+    best = materialize(_best_unknown(stack(circle_favourites(known, circles), popular), known, count))
 
     named = lookup(lookup(best, persons.select("person", "profile_link"), "person"), posts, "post")
     rows = named.select("profile_link", "place", "post_url")
-    return reported(rows, folder, hidden=counted["hidden"], **_hits(numbered, best, count))
+    return reported(rows, folder, hidden=counted["hidden"], **_hits(coded, best, count))
+
+
+def circle_favourites(known: DataFrame, circles: int) -> DataFrame:
+    """From ``person``, ``post`` and ``depth``: about the first ``depth`` posts of each person's circles, with a ``score``."""
+    # A circle is named after the post that hashes lowest among its members' posts.
+    lowest = [F.min_by("post", F.xxhash64(F.concat_ws(":", F.lit(draw), "post"))) for draw in range(circles)]
+    chosen = known.groupBy("person", "depth").agg(F.array_distinct(F.array(*lowest)).alias("circles"))
+    members = materialize(chosen.select("person", "depth", F.explode("circles").alias("circle")))
+    tastes = match(known.select("person", "post"), members, "person").groupBy("circle", "post")
+    tastes = materialize(tastes.agg((-F.count("*")).alias("rarity")))
+    totals = tastes.groupBy("circle").agg(F.count("*").alias("posts"), (-F.sum("rarity")).alias("reactions"))
+    pages = with_neighbours(tastes, ["circle"], ["rarity", "post"], ["post"]).select(
+        "circle", whole_quotient(F.col("position") - 1, _PAGE).alias("page"), "post", "rarity"
+    )
+    last_page = whole_quotient(F.least("depth", "posts") - 1, _PAGE)
+    wanted = match(members, totals, "circle").withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+    score = -F.col("rarity") / (F.col("reactions") + _SHRINKAGE)
+    return match(wanted, pages, ["circle", "page"]).select("person", "post", score.alias("score"))
 
 
 def _rank_by_popularity(known: DataFrame) -> tuple[DataFrame, int]:
-    audiences = known.groupBy("post_url").agg((-F.count("*")).alias("rarity"))
-    ranked = with_neighbours(audiences, [], ["rarity", "post_url"], ["rarity"])
-    posts, counted = materialize_measured(ranked.select("post_url", F.col("position").alias("post")), n=F.count("*"))
+    ranked = numbered(known.groupBy("post_url").count(), F.desc("count"), "post_url")
+    posts, counted = materialize_measured(ranked.select("post_url", F.col("place").alias("post")), n=F.count("*"))
     return posts, counted["n"]
 
 
-def _related_posts(known: DataFrame) -> DataFrame:
-    """Each ``person`` with the strongest relations of each of their posts: ``post`` and ``score``."""
-    steps = with_neighbours(known.select("person", "post", "seq"), ["person"], ["seq"], ["post"])
-    close = steps.select(F.col("previous.post").alias("a"), F.explode(F.array("post", "following.post")).alias("b"))
-    both_ways = close.na.drop().select(F.stack(F.lit(2), "a", "b", "b", "a").alias("post", "related"))
-    relations = materialize(both_ways.groupBy("post", "related").agg((-F.count("*")).alias("weakness")))
-    totals = relations.groupBy("post").agg(F.count("*").alias("relations"), (-F.sum("weakness")).alias("pairs"))
-    pages = with_neighbours(relations, ["post"], ["weakness", "related"], ["related"]).select(
-        "post", whole_quotient(F.col("position") - 1, _PAGE).alias("page"), "related", "weakness"
-    )
-    last_page = whole_quotient(F.least("depth", "relations") - 1, _PAGE)
-    wanted = match(known, totals, "post").withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-    return match(wanted, pages, ["post", "page"]).select(
-        "person", F.col("related").alias("post"), (-F.col("weakness") / (F.col("pairs") + _SHRINKAGE)).alias("score")
-    )
-
-
 def _best_unknown(candidates: DataFrame, known: DataFrame, count: int) -> DataFrame:
     unknown = (
         stack(candidates, known.select("person", "post", "seq"))
@@ -96,12 +99,12 @@ def _best_unknown(candidates: DataFrame, known: DataFrame, count: int) -> DataFr
     return top_per_key(unknown, ["person"], [F.desc("score"), "post"], count).select("person", "post", "place")
 
 
-def _hits(numbered: DataFrame, best: DataFrame, count: int) -> dict[str, int]:
+def _hits(coded: DataFrame, best: DataFrame, count: int) -> dict[str, int]:
     """A hidden post is among the most popular ones if fewer than ``count`` eligible posts outrank it."""
-    targets = numbered.where("hidden").select("person", F.col("post").alias("target"))
+    targets = coded.where("hidden").select("person", F.col("post").alias("target"))
     is_known = F.isnull("place")
     outcomes = (
-        match(stack(numbered.where("NOT hidden").select("person", "post"), best), targets, "person")
+        match(stack(coded.where("NOT hidden").select("person", "post"), best), targets, "person")
         .groupBy("person", "target")
         .agg(
             F.bool_or(F.col("post") == F.col("target")).alias("hit"),

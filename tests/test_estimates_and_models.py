@@ -8,6 +8,7 @@ from statistics import fmean, median
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from leadflow.catalog import named_queries
 from leadflow.functions.sql import IS_PERSON, utc_date, utc_week
@@ -156,17 +157,23 @@ def test_recommendations_are_complete_unknown_and_counted_honestly(spark, any_di
     hidden = {person: posts.pop() for person, posts in known.items() if len(posts) >= 3}
     audience = Counter(post for posts in known.values() for post in posts)
     popular = sorted(audience, key=lambda post: (-audience[post], post))
-    close = defaultdict(Counter)
-    for posts in known.values():
-        for one, other in [*zip(posts, posts[1:]), *zip(posts, posts[2:])]:
-            close[one][other] += 1
-            close[other][one] += 1
+    rank = {post: place for place, post in enumerate(popular, 1)}
+
+    def lowest(posts, draw):
+        return min(posts, key=lambda post: xxh64_intdigest(f"{draw}:{rank[post]}".encode(), 42) ^ 2**63)
+
+    circles = {person: {lowest(posts, draw) for draw in range(4)} for person, posts in known.items()}
+    tastes = defaultdict(Counter)
+    for person, posts in known.items():
+        for circle in circles[person]:
+            tastes[circle].update(posts)
 
     expected, hits, popularity_hits = [], 0, 0
     for person, posts in known.items():
         score = Counter()
-        for post in posts:
-            score |= {other: pairs / (close[post].total() + 20) for other, pairs in close[post].items()}
+        for taste in map(tastes.get, circles[person]):
+            total = taste.total()
+            score |= {post: members / (total + 20) for post, members in taste.items()}
         eligible = [post for post in popular if post not in posts]
         best = sorted(eligible, key=score.__getitem__, reverse=True)[:10]
         expected += [(person, place, post) for place, post in enumerate(best, 1)]
@@ -179,6 +186,14 @@ def test_recommendations_are_complete_unknown_and_counted_honestly(spark, any_di
     assert any_dir != sample_dir or hits >= 1.5 * popularity_hits
 
 
+@pytest.mark.parametrize("history", [100, 400])
+def test_candidates_grow_in_proportion_to_known_pairs(spark, history):
+    known = spark.range(50 * history).selectExpr(
+        "id % 50 AS person", "(id % 50 * 37 + id div 50) % 2000 AS post", f"{history + 10} AS depth"
+    )
+    assert recommendations.circle_favourites(known, 4).count() <= 5 * known.count()
+
+
 def test_links_that_are_blanked_out_are_found_again(sample, tmp_path):
     reactions = sample["engagements"]
     blanked = F.expr(f"{IS_PERSON} AND pmod(hash(seq), 20) = 0")
@@ -211,6 +226,12 @@ def test_namesakes_are_told_apart_by_headline_or_not_at_all(sample, dataset, tmp
     assert len(set(values(result, "engager"))) == 3
 
 
+def test_a_clue_that_several_people_share_puts_forward_its_commonest_bearer(spark):
+    seen = [(1, 7, "known"), (2, 7, "known"), (3, 7, "known"), (4, 8, "known"), (5, None, "open")]
+    sightings = spark.createDataFrame(seen, "seq long, person long, role string").withColumn("clues", F.array(F.lit(1)))
+    assert rows(linkless._candidates(sightings), "seq", "candidate", "by_name_share", "by_name_rarity") == [(5, 7, 0.75, 0.5)]
+
+
 @pytest.mark.parametrize("name", [name for name, query in named_queries().items() if ".models." in query.__module__])
 def test_models_cope_with_empty_tables(spark, empty_dir, name):
     assert named_queries()[name](spark, empty_dir).isEmpty()
