@@ -15,7 +15,7 @@ from leadflow.scratch import materialize
 # Sales stages from weakest to strongest claim on a merged contact. An opt-out must never be lost.
 STAGE_PRECEDENCE = ["New", "Contacted", "Replied", "Unqualified", "Qualified", "Won", "Opted out"]
 
-_MERGED_PROPERTIES = ["email", "hs_linkedin_url", "jobtitle"]
+_MERGED_PROPERTIES = ["firstname", "lastname", "email", "hs_linkedin_url", "jobtitle"]
 
 
 def duplicate_contacts(crm_contacts: DataFrame, max_holders: int = 20) -> DataFrame:
@@ -33,7 +33,8 @@ def merge_plan(crm_contacts: DataFrame) -> DataFrame:
     """What to keep when each cluster of duplicates is merged into its least vid.
 
     A property takes its most recently modified value that is not blank. The stage is the strongest
-    by ``STAGE_PRECEDENCE``, and the post is the one that brought the person first.
+    by ``STAGE_PRECEDENCE``, the person was approached if any of the contacts was, and the post is the
+    one that brought them first.
     """
     duplicates = duplicate_contacts(crm_contacts).where("cluster_size > 1")
     members = crm_contacts.join(duplicates, "vid").withColumns(
@@ -45,6 +46,7 @@ def merge_plan(crm_contacts: DataFrame) -> DataFrame:
         F.count("*").alias("contacts"),
         *[last_filled(name, newest).alias(name) for name in _MERGED_PROPERTIES],
         last_filled("social_stage", strongest).alias("social_stage"),
+        last_filled("social_outreached", F.struct(F.col("social_outreached") == "true", newest)).alias("social_outreached"),
         F.min_by("post_id", F.when(F.isnotnull("post_id"), F.struct("created_at", "vid"))).alias("post_id"),
     )
 

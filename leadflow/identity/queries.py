@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.identity import companies, people
+from leadflow.identity import companies, employers, people
 from leadflow.operators import bloom
 from leadflow.scratch import new_folder
 from leadflow.sinks.table import Table
@@ -27,6 +27,12 @@ def match_unlinked_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.profiles_for_unlinked(data["crm_contacts"], data["stored_contacts"])
 
 
+def match_headline_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link stored leads to organizations and their funding by the employer named in their headline."""
+    data = Dataset(spark, data_dir)
+    return employers.headline_employers(data["stored_contacts"], data["org_responses"])
+
+
 def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow company pages through renames and new URLs."""
     data = Dataset(spark, data_dir)

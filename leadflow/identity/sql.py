@@ -2,12 +2,18 @@
 
 from leadflow.functions.sql import CRM_LINK, canonical_link, company_key, strip
 from leadflow.identity.people import STAGE_PRECEDENCE
+from leadflow.sources.sql import WITH_ORGANIZATIONS
 
 
 def _name_key(name: str) -> str:
     return rf"regexp_replace(lower(split_part({name}, ',', 1)), '\PL', '', 'g')"
 
 
+def _spaced_words(text: str) -> str:
+    """The words of a text, with one space between them and one at either end."""
+    return rf"lower(regexp_replace(' ' || replace({text}, '@', ' at ') || ' ', '[^\pL\p{{Nd}}]+', ' ', 'g'))"
+
+
 # Follows the table expression ``held(member, key)`` through chains of shared keys.
 _WITH_CLUSTERS = """
 reached(member, other) AS (
@@ -30,12 +36,17 @@ SELECT member AS vid, cluster AS cluster_vid, size AS cluster_size FROM clusters
 
 CRM_MERGE_PLAN = f"""
 SELECT cluster_vid AS kept_vid, count(*) AS contacts,
+    any_value(nullif({strip("firstname")}, '') ORDER BY modified_at DESC, vid DESC) AS firstname,
+    any_value(nullif({strip("lastname")}, '') ORDER BY modified_at DESC, vid DESC) AS lastname,
     any_value(nullif({strip("email")}, '') ORDER BY modified_at DESC, vid DESC) AS email,
     any_value(nullif({CRM_LINK}, '') ORDER BY modified_at DESC, vid DESC) AS hs_linkedin_url,
     any_value(nullif({strip("jobtitle")}, '') ORDER BY modified_at DESC, vid DESC) AS jobtitle,
     any_value(
         social_stage ORDER BY list_position({STAGE_PRECEDENCE}, social_stage) DESC, modified_at DESC, vid DESC
     ) AS social_stage,
+    any_value(
+        social_outreached ORDER BY social_outreached = 'true' DESC, modified_at DESC, vid DESC
+    ) AS social_outreached,
     any_value(nullif({strip("post_id")}, '') ORDER BY created_at, vid) AS post_id
 FROM crm_contacts JOIN ({CRM_IDENTITY_CLUSTERS}) USING (vid) GROUP BY cluster_vid HAVING contacts > 1
 """
@@ -75,3 +86,25 @@ SELECT a.id AS id_a, b.id AS id_b, count(*) / (a.size + b.size - count(*)) AS si
 FROM grams a JOIN grams b ON a.gram = b.gram AND a.id < b.id
 GROUP BY id_a, id_b, a.size, b.size HAVING similarity >= 0.6
 """
+
+MATCH_HEADLINE_EMPLOYERS = f"""
+WITH {WITH_ORGANIZATIONS},
+labelled AS (
+    SELECT lower(domain) AS domain, response_id, company_name, latest_funding_stage, total_funding,
+        regexp_replace({_spaced_words("company_name")}, ' (inc|llc|ltd|gmbh|co|s à r l) $', ' ') AS label
+    FROM replies WHERE outcome = 'found' AND replies.domain <> ''
+    QUALIFY row_number() OVER (PARTITION BY lower(replies.domain) ORDER BY response_id DESC) = 1
+),
+people AS (
+    SELECT profile_link, {_spaced_words("occupation")} AS headline
+    FROM stored_contacts WHERE profile_link IS NOT NULL AND company_url IS NULL
+),
+named AS (
+    SELECT DISTINCT profile_link, labelled.*
+    FROM people LEFT JOIN labelled ON label <> ' ' AND contains(headline, ' at' || label)
+)
+SELECT profile_link, count(domain) OVER (PARTITION BY profile_link) AS candidates,
+    domain, company_name, latest_funding_stage, total_funding
+FROM named
+QUALIFY row_number() OVER (PARTITION BY profile_link ORDER BY len(string_split(label, ' ')) DESC, response_id DESC) = 1
+"""
