@@ -1,49 +1,47 @@
 """Byte-pair encoding and decoding with a ready vocabulary in the ``tokenizer.json`` format.
 
-A word is merged on two flat lists, the boundaries between its parts and the rank of joining each
-adjacent pair: scan for the least rank, delete that boundary, refresh the two ranks beside it.
-Merging and decoding are done here. The file's normaliser and word splitter are run by the
-``tokenizers`` package, because their results depend on its Unicode tables. Each worker remembers
-the words that it has met, so most are encoded by one lookup.
+A batch of texts is cut at white space, which no token reaches across. Only the distinct pieces that
+the worker has not met lately are split into words and merged; see ``merges``. The ``tokenizers``
+package neither merges nor decodes here. It serves only where a result depends on its Unicode tables:
+it normalises, and it splits the rare pieces that hold unassigned or invisible characters.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-import sys
-from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions import ColumnOrName, as_column
+from leadflow.llm.merges import GONE, Merges
 from leadflow.llm.text import map_texts, stretches
 from leadflow.session import apply_defaults
 
-Ranks = Mapping[tuple[str, str], int]
-
-_NO_MERGE = sys.maxsize
-# Scanning is quadratic in a word's length. Longer words get the same parts from a heap.
-_SHORT_WORD = 128
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_PIECES = 500_000
+_REMEMBERED_BYTES = 32 << 20
 _MAX_FILE_BYTES = 64 << 20
 _WORD_END = re.compile(rb"(?<=[!-~])(?=\s)")
+# How a byte-level vocabulary finds words unless its file gives a pattern.
+_DEFAULT_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Tokenizer:
     """Column functions for the byte-level BPE vocabulary in the file at ``path``.
 
     The file, of at most 64 MiB, is read here and broadcast, so executors need not see it. Each row
-    is treated alone and whole, with no truncation, padding or added special tokens.
+    is treated alone and whole, with no truncation, padding or added special tokens. Ids, other
+    columns and repeated rows therefore play no part, and no rows give no rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,14 +53,14 @@ class Tokenizer:
     def encode(self, text: ColumnOrName) -> Column:
         """The text's token ids. Null and empty texts have none, and a special token's string becomes its id."""
         shared = self._vocabulary
-        return map_texts(lambda texts: _id_lists(list(map(shared.value.encode, texts))), "array<int>", text)
+        return map_texts(lambda texts: shared.value.encode(texts), "array<int>", text)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of token ids, special ones included. Null and unknown ids are skipped, and null gives ``''``."""
         shared = self._vocabulary
 
         def on_batch(rows: pa.Array) -> pa.Array:
-            return pa.array([shared.value.decode(row.values.drop_null().to_numpy()) for row in rows], pa.string())
+            return shared.value.decode(rows)
 
         return F.arrow_udf(on_batch, "string")(F.coalesce(as_column(ids), F.array()).cast("array<long>"))
 
@@ -71,9 +69,8 @@ class Tokenizer:
         shared = self._vocabulary
 
         def on_batch(texts: list[bytes]) -> pa.Array:
-            encoded = list(map(shared.value.encode, texts))
-            decoded = pa.array(list(map(shared.value.decode, encoded)), pa.string())
-            return pa.StructArray.from_arrays([_id_lists(encoded), decoded], ["ids", "decoded"])
+            ids = shared.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
         return map_texts(on_batch, "ids array<int>, decoded string", text)
 
@@ -84,129 +81,102 @@ class Vocabulary:
     def __init__(self, spec: dict):
         _check_supported(spec)
         model = spec["model"]
+        ids, suffix, spelled = model["vocab"], model.get("end_of_word_suffix") or "", _byte_spellings()
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._ids = model["vocab"]
-        self._suffix = model.get("end_of_word_suffix") or ""
+        self._merges = Merges({(ids[left], ids[right]): ids[left + right] for left, right in pairs})
+        self._inner_ids, self._last_ids = (np.array([ids[one + end] for one in spelled], np.int32) for end in ("", suffix))
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._normalizer = spec["normalizer"]
+        self._word = _splitting_steps(spec)[0].get("pattern", {}).get("Regex", _DEFAULT_WORD)
         self._restores_bytes = spec["decoder"] is not None
-        self._text_steps = {name: spec[name] for name in ("normalizer", "pre_tokenizer")}
-
-    def encode(self, data: bytes) -> np.ndarray:
-        """The ids of a UTF-8 text. It is cut at white space, which no token reaches across."""
-        if self._drops_space:
-            pieces = map(bytes.split, stretches(data))
-        else:
-            pieces = map(_WORD_END.split, stretches(data, _WORD_END))
-        return np.frombuffer(b"".join([b"".join(map(self._known.__getitem__, some)) for some in pieces]), np.int32)
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The ids' bytes if the file has a decoder, and otherwise their tokens joined by spaces."""
-        tokens = self._tokens[ids[(ids >= 0) & (ids < len(self._tokens))]].tolist()
-        return (b"" if self._restores_bytes else b" ").join(filter(None, tokens)).decode(errors="replace")
-
-    def _encode_piece(self, piece: bytes) -> bytes:
-        ids = array("i")
-        for place, text in enumerate(self._special_pattern.split(piece.decode(errors="replace"))):
-            if place % 2:
-                ids.append(self._special[text])
-                continue
-            for word in self._split(text):
-                merge = merge_by_scan if len(word) <= _SHORT_WORD else merge_by_heap
-                ids.extend(map(self._ids.__getitem__, merge(word, self._suffix, self._ranks)))
-        return ids.tobytes()
 
-    @cached_property
-    def _split(self) -> Callable[[str], list[str]]:
-        """From text to its normalised words, each byte spelled as one character."""
-        no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        steps = tokenizers.Tokenizer.from_str(json.dumps({**self._text_steps, "model": no_model}))
-        normalise = steps.normalizer.normalize_str if self._text_steps["normalizer"] else str
-        split = steps.pre_tokenizer.pre_tokenize_str
-        return lambda text: [word for word, _ in split(normalise(text))]
+        def decoded(token: str) -> bytes:
+            is_spelled = self._restores_bytes and token not in self._special
+            return bytes(map(spelled.__getitem__, token)) if is_spelled else token.encode()
+
+        tokens = {number: decoded(token) for token, number in (ids | self._special).items()}
+        self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.binary())
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
+
+    def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each UTF-8 text."""
+        pieces = [pa.chunked_array(map(self._cut, stretches(data, _WORD_END)), pa.binary()) for data in texts]
+        coded = pa.chunked_array([one for text in pieces for one in text.chunks], pa.binary())
+        coded = coded.combine_chunks().dictionary_encode()
+        packed = self._packed_ids(coded.dictionary.to_pylist())
+        distinct = pa.ListArray.from_arrays(_offsets(packed) // 4, np.frombuffer(b"".join(packed), np.int32))
+        ids = distinct.take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(_offsets(pieces)), ids.values)
+
+    def decode(self, rows: pa.ListArray) -> pa.StringArray:
+        """Each row's bytes as text if the file has a decoder, and otherwise its tokens joined by spaces."""
+        ids = rows.flatten().fill_null(-1).to_numpy()
+        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        known_before = np.cumulative_sum(tokens.is_valid().to_numpy(zero_copy_only=False), include_initial=True)
+        offsets = rows.offsets.to_numpy()
+        per_row = pa.ListArray.from_arrays(known_before[offsets - offsets[0]], tokens.drop_null())
+        joined = pc.binary_join(per_row, b"" if self._restores_bytes else b" ")
+        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+
+    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """Each distinct piece's ids as packed 32-bit integers. The memory of earlier ones is wiped when it is full."""
+        if len(self._known) > _REMEMBERED_PIECES or self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        if new := [piece for piece in pieces if piece not in self._known]:
+            self._known.update(zip(new, self._encode_pieces(new)))
+            self._known_bytes += sum(map(len, new))
+        return list(map(self._known.__getitem__, pieces))
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        split = [self._words(piece.decode(errors="replace")) for piece in pieces]
+        words = list(chain.from_iterable(split))
+        # A special token takes part as a word of one symbol.
+        special = {at: word for at, word in enumerate(words) if isinstance(word, int)}
+        for at in special:
+            words[at] = " "
+        spelled = list(map(str.encode, words))
+        data, bounds = np.frombuffer(b"".join(spelled), np.uint8), _offsets(spelled)
+        symbols = self._inner_ids[data]
+        symbols[bounds[1:] - 1] = self._last_ids[data[bounds[1:] - 1]]
+        symbols[bounds[list(special)]] = list(special.values())
+
+        tokens = self._merges.apply(symbols, np.diff(bounds))
+        packed = tokens[tokens != GONE].tobytes()
+        cuts = 4 * np.cumulative_sum(tokens != GONE, include_initial=True)[bounds[_offsets(split)]]
+        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
 
     @cached_property
-    def _drops_space(self) -> bool:
-        return self._split("a \t\n\v\f\rb") == ["a", "b"]
+    def _cut(self) -> Callable[[bytes], list[bytes]]:
+        """From text to pieces, which keep their white space unless the vocabulary drops it."""
+        return bytes.split if self._words("a \t\n\v\f\rb") == ("a", "b") else _WORD_END.split
 
     @cached_property
-    def _known(self) -> _Memo:
-        return _Memo(self._encode_piece)
+    def _words(self) -> Callable[[str], tuple[str | int, ...]]:
+        """From text to its normalised words, with the ids of special tokens between them."""
+        steps = {"normalizer": self._normalizer, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        normalise = tokenizers.Tokenizer.from_str(json.dumps(steps)).normalizer.normalize_str if self._normalizer else str
+        unusual = tokenizers.pre_tokenizers.Split(tokenizers.Regex(self._word), "removed", invert=True)
+        find_words = regex.compile(self._word).findall
+        special = re.compile(f"({'|'.join(map(re.escape, sorted(self._special, key=len, reverse=True))) or '(?!)'})")
 
-    @cached_property
-    def _tokens(self) -> np.ndarray:
-        spelled = _byte_spellings()
-        tokens = np.full(max([*self._ids.values(), *self._special.values()]) + 1, b"", object)
-        for token, number in self._ids.items():
-            tokens[number] = bytes(map(spelled.__getitem__, token)) if self._restores_bytes else token.encode()
-        for token, number in self._special.items():
-            tokens[number] = token.encode()
-        return tokens
-
-
-def merge_by_scan(word: str, suffix: str, ranks: Ranks) -> list[str]:
-    """The tokens of a word whose last character carries ``suffix``. Of equal ranks, the leftmost merges first."""
-    text = word + suffix
-    bounds = [*range(len(word)), len(text)]
-
-    def rank_at(part: int) -> int:
-        start, middle, end = bounds[part : part + 3]
-        return ranks.get((text[start:middle], text[middle:end]), _NO_MERGE)
-
-    adjacent = [rank_at(part) for part in range(len(word) - 1)]
-    while (least := min(adjacent, default=_NO_MERGE)) != _NO_MERGE:
-        part = adjacent.index(least)
-        del bounds[part + 1], adjacent[part]
-        if part < len(adjacent):
-            adjacent[part] = rank_at(part)
-        if part:
-            adjacent[part - 1] = rank_at(part - 1)
-    return [text[start:end] for start, end in pairwise(bounds)]
-
-
-def merge_by_heap(word: str, suffix: str, ranks: Ranks) -> list[str]:
-    """``merge_by_scan`` in n log n steps. A part is known by its start, and a merged-away one ends at 0."""
-    text, size = word + suffix, len(word)
-    ends, previous = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
-    ends[-1] = len(text)
-
-    def entry(start: int) -> int | None:
-        if start < 0 or not 0 < (middle := ends[start]) < size:
-            return None
-        rank = ranks.get((text[start:middle], text[middle : ends[middle]]))
-        return None if rank is None else rank * size + start
-
-    heap = sorted(found for found in map(entry, range(size)) if found is not None)
-    while heap:
-        best = heapq.heappop(heap)
-        if entry(start := best % size) != best:
-            continue
-        middle = ends[start]
-        ends[start], ends[middle] = ends[middle], 0
-        if ends[start] < size:
-            previous[ends[start]] = start
-        for found in (entry(previous[start]), entry(start)):
-            if found is not None:
-                heapq.heappush(heap, found)
-    return [text[start:end] for start, end in enumerate(ends) if end]
-
-
-class _Memo(dict):
-    """A function's results for short arguments. It starts afresh when it is full."""
-
-    def __init__(self, function: Callable[[bytes], bytes]):
-        super().__init__()
-        self._function = function
-
-    def __missing__(self, piece: bytes) -> bytes:
-        result = self._function(piece)
-        if len(piece) <= _SHORT_WORD:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[piece] = result
-        return result
+        def plain(text: str) -> list[str]:
+            if text.isprintable():
+                return find_words(normalise(text))
+            return [word for word, _ in unusual.pre_tokenize_str(normalise(text))]
+
+        def words(text: str) -> tuple[str | int, ...]:
+            if not special.search(text):
+                return tuple(plain(text))
+            parts = enumerate(special.split(text))
+            return tuple(chain.from_iterable([self._special[part]] if at % 2 else plain(part) for at, part in parts))
+
+        return words
+
+
+def _offsets(items: Sequence[Sequence]) -> np.ndarray:
+    """Where each item would begin, and the last one end, if they were laid end to end."""
+    return np.cumulative_sum(np.fromiter(map(len, items), np.int64, len(items)), include_initial=True)
 
 
 def _byte_spellings() -> dict[str, int]:
@@ -215,21 +185,24 @@ def _byte_spellings() -> dict[str, int]:
     return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
 
 
-def _id_lists(encoded: list[np.ndarray]) -> pa.Array:
-    return pa.array(encoded, pa.list_(pa.int32()))
+def _splitting_steps(spec: dict) -> list[dict]:
+    splitter = spec["pre_tokenizer"] or {}
+    return splitter.get("pretokenizers", [splitter])
 
 
 def _check_supported(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
+    model, (*splits, spelling) = spec["model"], _splitting_steps(spec)
+    own_pattern = [(step.get("behavior"), step.get("invert"), *step.get("pattern", ())) for step in splits]
+    expected = [] if spelling.get("use_regex") else [("Removed", True, "Regex")]
     options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
     faults = {
         "a model other than BPE": model["type"] != "BPE",
         **{option: model.get(option) for option in options},
-        "words that are not spelled as bytes": last_step.get("type") != "ByteLevel",
-        "an added first space": last_step.get("add_prefix_space"),
-        "tokens that may span words": not (model.get("end_of_word_suffix") or last_step.get("use_regex")),
+        "words that are not spelled as bytes": spelling.get("type") != "ByteLevel",
+        "an added first space": spelling.get("add_prefix_space"),
+        "words that are not the matches of one pattern": own_pattern != expected,
+        "a pattern of its own without word ends": splits and not model.get("end_of_word_suffix"),
         "a decoder other than ByteLevel": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
         "added tokens that depend on white space or normalisation": any(
             re.search(r"\s", token["content"]) or any(map(token.get, token_options)) for token in spec["added_tokens"]
