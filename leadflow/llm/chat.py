@@ -11,17 +11,16 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.batches import map_rows
 from leadflow.llm.templates import Template
 from leadflow.llm.text import text_or_empty
-from leadflow.operators.joins import lookup
-from leadflow.scratch import materialize
+from leadflow.operators.sequences import with_neighbours
 from leadflow.session import apply_defaults
 
 _PART = "first_turn long, n_turns long, conv_turns long, text string, loss_spans array<struct<start: long, end: long>>"
@@ -88,23 +87,26 @@ def format_conversations(
     A conversation of up to ``part_turns`` turns gives one row. A longer one gives several, with
     nothing left out: each holds ``n_turns`` of the ``conv_turns``, from index ``first_turn`` on.
 
-    A null role or text is empty. Turns are ordered by their integer ``turn``, null last, and ties
-    by role and text. Repeated rows are turns like any other, and all null ids form one
-    conversation. Other columns are ignored, and no rows give no rows.
+    A null role or text is empty. Turns are ordered by ``turn``, null last, and ties
+    by role, then by the text's first 32 characters and its hash. Repeated rows are turns like any
+    other, and all null ids form one conversation. Other columns are ignored, and no rows give no rows.
     """
     apply_defaults(turns.sparkSession)
     rows = turns.select(
         F.col(id_col).alias("conv_id"),
-        F.col(turn_col).cast("long").alias("turn"),
-        *[F.make_valid_utf8(text_or_empty(column)).alias(name) for name, column in [("role", role_col), ("text", text_col)]],
+        F.col(turn_col).alias("turn"),
+        F.make_valid_utf8(text_or_empty(role_col)).alias("role"),
+        F.make_valid_utf8(text_or_empty(text_col)).alias("text"),
     )
-    numbered = _numbered(rows, part_turns).select("conv_id", "start", "index", "conv_turns", "role", "text")
+    order = F.struct(F.isnull("turn"), "turn", "role", F.left("text", F.lit(32)), F.xxhash64("text"))
+    numbered = with_neighbours(rows.withColumn("order", order), ["conv_id"], ["order"], ["turn"], hot_rows=part_turns)
+    numbered = numbered.select("conv_id", (F.col("position") - 1).alias("index"), "total", "role", "text")
 
     def render(ordered: Iterator[tuple]) -> Iterator[tuple]:
-        for _, stretch in groupby(ordered, itemgetter(0, 1)):
-            for part in batched(stretch, part_turns):
-                conv_id, _, first, length, *_ = part[0]
-                yield conv_id, first, len(part), length, *chat_format.template.render(map(itemgetter(4, 5), part), first, length)
+        for part in _parts(ordered, part_turns):
+            conv_id, first, total, *_ = part[0]
+            text, spans = chat_format.template.render([(role, said) for *_, role, said in part], first, total)
+            yield conv_id, first, len(part), total, text, spans
 
     return map_rows(numbered, render, f"conv_id {_id_type(rows)}, {_PART}")
 
@@ -128,7 +130,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     streamed in order, because SHA-256 cannot be computed in pieces.
     """
     id_field = f"conv_id {_id_type(formatted)}"
-    parts = formatted.select("conv_id", "first_turn", F.expr("n_turns = conv_turns").alias("whole"), "text", "loss_spans")
+    parts = formatted.selectExpr("conv_id", "first_turn", "n_turns = conv_turns AS whole", "text", "loss_spans")
 
     def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, first, whole, *part in rows:
@@ -141,34 +143,23 @@ def read_back(formatted: DataFrame) -> DataFrame:
             yield conv_id, *(done.values() if done else _digests(map(itemgetter(2, 3), chain([first], group))))
 
     spans = parts.schema["loss_spans"].dataType.simpleString()
-    begun = map_rows(parts, digest_whole, f"{id_field}, first long, text string, spans {spans}, done struct<{_DIGESTS}>")
+    begun = map_rows(
+        parts, digest_whole, f"{id_field}, first long, text string, spans {spans}, done struct<{_DIGESTS}>"
+    )
     ordered = begun.repartition("conv_id").sortWithinPartitions("conv_id", "first")
     return map_rows(ordered, digest_rest, f"{id_field}, {_DIGESTS}")
 
 
-def _numbered(rows: DataFrame, part_turns: int) -> DataFrame:
-    """``rows``, grouped and sorted by stretch, with its ``start``, their ``index`` and their ``conv_turns``.
-
-    A short conversation is one stretch. A long one has a stretch for each range of turn numbers,
-    and the counts of the ranges give their starts.
-    """
-    ranged = rows.withColumn("range", F.shiftright("turn", part_turns.bit_length() - 1))
-    conversation = Window.partitionBy("conv_id")
-    starts = ranged.groupBy("conv_id", "range").count().select(
-        "conv_id",
-        "range",
-        (F.sum("count").over(conversation.orderBy(F.asc_nulls_last("range"))) - F.col("count")).alias("start"),
-        F.sum("count").over(conversation).alias("conv_turns"),
-    )
-    long_starts = materialize(starts.where(F.col("conv_turns") > part_turns))
-    stretch = Window.partitionBy("conv_id", "start").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    in_stretch = F.count("*").over(stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return lookup(ranged, long_starts, ["conv_id", "range"], null_is_key=True).withColumns(
-        {
-            "index": F.zeroifnull("start") + F.row_number().over(stretch) - 1,
-            "conv_turns": F.coalesce("conv_turns", in_stretch),
-        }
-    )
+def _parts(ordered: Iterator[tuple], most: int) -> Iterator[list[tuple]]:
+    """Runs of at most ``most`` rows that begin with the same conversation and consecutive indexes."""
+    part = []
+    for row in ordered:
+        if part and (len(part) == most or row[:2] != (part[-1][0], part[-1][1] + 1)):
+            yield part
+            part = []
+        part.append(row)
+    if part:
+        yield part
 
 
 def _digests(parts: Iterable[Sequence]) -> tuple:
