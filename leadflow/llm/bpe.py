@@ -84,7 +84,8 @@ class Vocabulary:
         ids, suffix, spelled = model["vocab"], model.get("end_of_word_suffix") or "", _byte_spellings()
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges({(ids[left], ids[right]): ids[left + right] for left, right in pairs})
-        self._inner_ids, self._last_ids = (np.array([ids[one + end] for one in spelled], np.int32) for end in ("", suffix))
+        self._inner_ids = np.array([ids[byte] for byte in spelled], np.int32)
+        self._last_ids = np.array([ids[byte + suffix] for byte in spelled], np.int32)
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._normalizer = spec["normalizer"]
         self._word = _splitting_steps(spec)[0].get("pattern", {}).get("Regex", _DEFAULT_WORD)
@@ -155,7 +156,8 @@ class Vocabulary:
     def _words(self) -> Callable[[str], tuple[str | int, ...]]:
         """From text to its normalised words, with the ids of special tokens between them."""
         steps = {"normalizer": self._normalizer, "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        normalise = tokenizers.Tokenizer.from_str(json.dumps(steps)).normalizer.normalize_str if self._normalizer else str
+        normalizer = tokenizers.Tokenizer.from_str(json.dumps(steps)).normalizer
+        normalise = str if normalizer is None else normalizer.normalize_str
         unusual = tokenizers.pre_tokenizers.Split(tokenizers.Regex(self._word), "removed", invert=True)
         find_words = regex.compile(self._word).findall
         special = re.compile(f"({'|'.join(map(re.escape, sorted(self._special, key=len, reverse=True))) or '(?!)'})")

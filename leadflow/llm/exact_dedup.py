@@ -46,11 +46,8 @@ def find_exact_copies(
     """
     apply_defaults(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    survivors = materialize(
-        rows.select("doc_id", normalised("text").alias("text")).select(
-            "doc_id", F.octet_length("text").alias("length"), F.xxhash64(F.left("text", F.lit(prefix_chars))).alias("prefix")
-        )
-    )
+    signs = F.octet_length("text").alias("length"), F.xxhash64(F.left("text", F.lit(prefix_chars))).alias("prefix")
+    survivors = materialize(rows.withColumn("text", normalised("text")).select("doc_id", *signs))
     for keys in (["length"], ["length", "prefix"]):
         survivors = present_in(survivors, survivors.groupBy(keys).count().where("count > 1"), keys)
 

@@ -53,7 +53,9 @@ class _Page:
             path.append(inner)
         region = path[-1]
         slots = list(self._slots(region, self._threads(region)))
-        blocks = [(at, block, slot) for slot in slots for at, block in slot.texts if not self._is_menu_item(block, slot)]
+        blocks = [
+            (at, block, slot) for slot in slots for at, block in slot.texts if not self._is_menu_item(block, slot)
+        ]
         varying = [(at, block.text) for at, block, slot in blocks if not self._is_constant(block, slot)]
         if 2 * sum(len(text) for _, text in varying) < sum(len(block.text) for _, block, _ in blocks):
             varying = [(at, block.text) for at, block, _ in blocks]
@@ -159,7 +161,7 @@ class _Page:
 
     def _is_constant(self, block: Text, slot: Term) -> bool:
         site = self._site[slot]
-        return site.n_articles >= _ARTICLES_FOR_CONSTANT and bool(site.constants) and text_hash(block.text) in site.constants
+        return site.n_articles >= _ARTICLES_FOR_CONSTANT and text_hash(block.text) in site.constants
 
 
 def _children(term: Term) -> list[Term]:

@@ -42,7 +42,9 @@ class Close(NamedTuple):
     pass
 
 
-_PROSE = frozenset("p h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption address details summary".split())
+_PROSE = frozenset(
+    "p h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption address details summary".split()
+)
 _BOXES = frozenset("div section center hgroup table caption thead tbody tfoot tr td th".split())
 _ROLES = {
     **dict.fromkeys(_PROSE, Role.PROSE),

@@ -16,7 +16,6 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,7 @@ _GAP = ord(" ")
 # Every letter of Unicode lies below 2 ** 18, so a trigram fits in one integer.
 _LETTER_BITS = 18
 _TEXTS_AT_ONCE = 64
+_BYTES_AT_ONCE = 1 << 19
 _TRIGRAMS_AT_ONCE = 512
 _PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
@@ -60,7 +60,7 @@ class LanguageProfiles:
         """
 
         def on_batch(texts: list[bytes]) -> pa.Array:
-            return pa.array([row for some in batched(texts, _TEXTS_AT_ONCE) for row in self._nearest(some)], _PREDICTION)
+            return pa.array([row for some in _handfuls(texts) for row in self._nearest(some)], _PREDICTION)
 
         return map_texts(on_batch, "lang string, score double", text)
 
@@ -179,18 +179,30 @@ def _alphabet() -> np.ndarray:
     return table
 
 
+def _handfuls(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Groups small enough that a table of their trigrams by text stays small."""
+    held, size = [], 0
+    for data in texts:
+        if held and (len(held) == _TEXTS_AT_ONCE or size + len(data) > _BYTES_AT_ONCE):
+            yield held
+            held, size = [], 0
+        held.append(data)
+        size += len(data)
+    if held:
+        yield held
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
 def _task_prototypes(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(lambda: np.zeros(dimensions, np.int64))
-    for batch in batches:
-        for some in batched(zip(batch["lang"].to_pylist(), batch["text"].to_pylist()), 8 * _TEXTS_AT_ONCE):
-            rows = {}
-            owners = [rows.setdefault(language, len(rows)) for language, _ in some]
-            for language, vector in zip(rows, profiles([text for _, text in some], dimensions, owners)):
-                if vector.any():
-                    sums[language] += vector.astype(np.int64)
+    for batch in filter(len, batches):
+        coded = batch["lang"].dictionary_encode()
+        vectors = profiles(batch["text"].to_pylist(), dimensions, coded.indices.to_numpy())
+        for language, vector in zip(coded.dictionary.to_pylist(), vectors):
+            if vector.any():
+                sums[language] += vector.astype(np.int64)
     if sums:
         yield pa.record_batch({"lang": list(sums), "vector": list(sums.values())})

@@ -18,7 +18,13 @@ _NOTICES = [
         f"{subject}{verb} under {article}{{}}{noun}"
         for subject in ("", "This work is ", "This project is ", "This software is ", "Content is ", "Text is ")
         for verb in ("licensed", "released", "distributed", "available")
-        for article, noun in [("", ""), ("the ", ""), ("the ", " License"), ("a ", " License"), ("the terms of the ", "")]
+        for article, noun in [
+            ("", ""),
+            ("the ", ""),
+            ("the ", " License"),
+            ("a ", " License"),
+            ("the terms of the ", ""),
+        ]
     ],
 ]
 
@@ -129,7 +135,12 @@ def known_licenses() -> Iterator[dict]:
     for license_id, (category, names) in _SOFTWARE.items():
         texts = [_PARAGRAPHS[license_id]] if license_id in _PARAGRAPHS else []
         if body := _FULL_TEXTS.get(license_id):
-            titles = ["", f"{license_id} License", f"The {license_id} License", f"The {license_id} License ({license_id})"]
+            titles = [
+                "",
+                f"{license_id} License",
+                f"The {license_id} License",
+                f"The {license_id} License ({license_id})",
+            ]
             texts += ["\n".join(lines) for lines in product(titles, ["", _RESERVED], [body])]
         yield _entry(license_id, category, names, texts)
     for family, (name, versions) in _GNU.items():

@@ -93,7 +93,9 @@ def scan_licenses(
     is_whole, is_hit = F.col("scope") == "text", F.isnotnull("license")
     hit = F.when(is_hit, F.struct(is_whole.alias("whole"), "strictness", "license", "category", "scope"))
     found = lookup(units, known, "digest").where(is_whole | is_hit).groupBy(document)
-    found = found.agg(F.count_if(is_whole).alias("rows"), F.max(hit).alias("best"), F.collect_set("license").alias("all"))
+    found = found.agg(
+        F.count_if(is_whole).alias("rows"), F.max(hit).alias("best"), F.collect_set("license").alias("all")
+    )
     licenses = F.when(F.col("best.whole"), F.col("best.license")).otherwise(F.array_join(F.sort_array("all"), ","))
     return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows"))).select(
         "doc_id", "best.license", "best.category", "best.scope", licenses.alias("licenses"), "canonical_sha256"

@@ -31,9 +31,10 @@ class Merges:
         self._merged = np.array(list(merged.values()), np.int32)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray, short_word: int = _SHORT_WORD) -> np.ndarray:
-        """Merge the words of these ``lengths`` that lie end to end in ``symbols``. Of equal ranks the leftmost goes first.
+        """Merge the words of these ``lengths`` that lie end to end in ``symbols``.
 
-        Each word's tokens are returned within its own places, in order, and the rest are ``GONE``.
+        Of equal ranks the leftmost goes first. Each word's tokens are returned within its own
+        places, in order, and the rest are ``GONE``.
         """
         starts, is_short = np.cumsum(lengths) - lengths, lengths <= short_word
         tokens = self._scan(symbols, starts[is_short], lengths[is_short])
@@ -72,7 +73,8 @@ class Merges:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair. A pair that the index lacks gets -1, which as unsigned is ``_NO_MERGE``."""
-        return self._index.get_indexer((left.astype(np.int64) << 32 | right).ravel()).astype(np.uint32).reshape(left.shape)
+        pairs = left.astype(np.int64) << 32 | right
+        return self._index.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
 
     @cached_property
     def _index(self) -> pd.Index:

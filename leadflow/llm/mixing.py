@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.text import NOT_SPACE, SPACE, words
 from leadflow.operators.joins import match
+from leadflow.operators.sequences import numbered
 from leadflow.scratch import materialize, materialize_measured
 from leadflow.session import apply_defaults, shuffle_partitions
 
@@ -90,7 +91,9 @@ def mix_sources(
     spaced_words = F.split(text, f"(?<={NOT_SPACE})(?={SPACE})")
     beginning = F.array_join(F.slice(spaced_words, 1, F.col("last_words").cast("int")), "")
     copied_text = F.when(F.col("copy") < F.col("whole"), text).otherwise(beginning)
-    return copies.select(*[(copied_text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns])
+    return copies.select(
+        *[(copied_text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns]
+    )
 
 
 def _order(recipe: Recipe, id_col: str, text_col: str, source_col: str) -> list[Column]:
@@ -165,13 +168,5 @@ def _weigh(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[fl
         named = [F.when(F.col("source.name").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     cycle = F.lit([float(weight) for weight in weights])
-    return _ranked(sources).select(*sources.columns, cycle[F.col("rank") % len(weights)].alias("weight"))
-
-
-def _ranked(sources: DataFrame) -> DataFrame:
-    """``sources`` with their ``rank`` by name from 0. Only one count per partition meets in a single task."""
-    ordered = sources.orderBy(F.col("source.name").asc_nulls_last())
-    numbered = materialize(ordered.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
-    parts = numbered.groupBy("part").agg(F.count("*").alias("rows"), F.max("row").alias("last_row"))
-    ends = parts.withColumn("last_rank", F.sum("rows").over(Window.orderBy("part")) - 1)
-    return numbered.join(ends, "part").withColumn("rank", F.expr("last_rank - (last_row - row)"))
+    ranked = numbered(sources, F.col("source.name").asc_nulls_last())
+    return ranked.select(*sources.columns, cycle[(F.col("place") - 1) % len(weights)].alias("weight"))

@@ -97,7 +97,9 @@ def train_classifier(
 
     shards = max(-(-found["rows"] // training.shard_examples), 1)
     dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
-    trained = dealt.sortWithinPartitions("draw", "label").mapInArrow(partial(_train_shard, training), "parameters binary")
+    trained = dealt.sortWithinPartitions("draw", "label").mapInArrow(
+        partial(_train_shard, training), "parameters binary"
+    )
     models = [_layers(np.frombuffer(row.parameters, np.float32), training) for row in trained.collect()]
     return _side_by_side(models or [_layers(_initial_parameters(training), training)])
 

@@ -76,9 +76,10 @@ def drop_near_copies(
 
 
 def connect_fingerprints(prints: DataFrame, max_distance: int, bucket_rows: int = 4096) -> DataFrame:
-    """Each ``fingerprint`` that reaches a lesser one by steps of at most ``max_distance`` bits, with the least, ``root``.
+    """Each ``fingerprint`` that reaches a lesser one by steps of at most ``max_distance`` bits.
 
-    A bucket of more than ``bucket_rows`` fingerprints is split, which affects only the cost.
+    The least that it reaches is its ``root``. A bucket of more than ``bucket_rows`` fingerprints is
+    split, which affects only the cost.
     """
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be from 0 to 15")

@@ -74,7 +74,9 @@ class Term:
             text = SLOT if max(self.n_contents, len(self.contents)) > 1 else "#fixed"
         else:
             text = f"({inner})" if self.label == GROUP else f"<{self.label}>{inner}</>"
-        return text + {(True, True): "*", (True, False): "?", (False, True): "+"}.get((self.optional, self.repeated), "")
+        if self.repeated:
+            return text + ("*" if self.optional else "+")
+        return text + "?" if self.optional else text
 
 
 _STORED = [item.name for item in fields(Term) if item.name not in ("body", "texts")]
@@ -86,7 +88,9 @@ def page_wrapper(html: str) -> Term:
     for position, token in enumerate(tokens(html)):
         match token:
             case Text(text, link_chars):
-                path[-1].body.append(Term(SLOT, Role.PROSE, chars=len(text), link_chars=link_chars, texts=[(position, token)]))
+                path[-1].body.append(
+                    Term(SLOT, Role.PROSE, chars=len(text), link_chars=link_chars, texts=[(position, token)])
+                )
             case Open(label, role):
                 path.append(Term(label, role))
             case Close():

@@ -14,7 +14,9 @@ from tests.helpers import frame, rows
 from tests.llm.corpus import stored, with_clashing_columns
 
 TURNS = schemas.struct(conv_id=schemas.LONG, turn=schemas.LONG, role=schemas.TEXT, text=schemas.TEXT)
-TRICKY = st.lists(st.sampled_from(["</s>", "<s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]", *"\\\n[</s>é"])).map("".join)
+TRICKY = st.lists(
+    st.sampled_from(["</s>", "<s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]", *"\\\n[</s>é"])
+).map("".join)
 
 
 def turns(spark, records):
@@ -54,7 +56,9 @@ def test_the_template_language(body, expected):
 
 
 def test_constants_are_folded_and_dead_branches_removed():
-    template = in_loop("<{{ tag | upper ~ 1 + 1 if false else tag }}{% if not debug %}>{% endif %}{{ m.role }}", tag="t", debug=0)
+    template = in_loop(
+        "<{{ tag | upper ~ 1 + 1 if false else tag }}{% if not debug %}>{% endif %}{{ m.role }}", tag="t", debug=0
+    )
     assert template.trees[1] == Block((Emit(Constant("<t>")), Emit(Variable("role"))))
 
 
@@ -83,7 +87,9 @@ def test_a_template_can_reach_nothing_else(body):
 def test_no_text_can_forge_a_turn_or_a_loss_span(said):
     text, spans = INSTRUCT.template.render(said, 0, len(said))
     assert list(read_turns(text)) == said
-    assert [INSTRUCT.unescape(text[start:end]) for start, end in spans] == [t for role, t in said if role == "assistant"]
+    assert [INSTRUCT.unescape(text[start:end]) for start, end in spans] == [
+        t for role, t in said if role == "assistant"
+    ]
 
 
 def test_the_exact_layout(spark):
@@ -102,7 +108,9 @@ def test_sample_and_odd_conversations_are_read_back_exactly(spark, sample_dir, l
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
-    numbered = ChatFormat("<<{% for m in messages %}{{ loop.index }}/{{ loop.length }}{{ m.content }}{% endfor %}>>", ["<<"])
+    numbered = ChatFormat(
+        "<<{% for m in messages %}{{ loop.index }}/{{ loop.length }}{{ m.content }}{% endfor %}>>", ["<<"]
+    )
     numbers = [*range(-5, 20), *[7] * 9, 1000, *[None] * 6]
     table = turns(spark, [(1, turn, "user", f"({at})") for at, turn in enumerate(numbers)])
     parts = rows(format_conversations(table, numbered, part_turns=4), "first_turn", "n_turns", "text")

@@ -99,7 +99,10 @@ def test_copies_of_an_article_do_not_make_it_template():
         ('<title>T</title><script>x="</p>"</script><style>p{}</style><!-- <p>no --><P title="a>b">yes', "yes"),
         ("<p>a<span hidden>x<span>y</span>z</span><button>Buy</button>b<div style='display: none'>c", "ab"),
         ("<article><h2>H</h3><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></b></div><p>e", "H\na\nb\nc\nd\ne"),
-        ("<article><h1><a href=/self>Linked title</a></h1><p>See <a href=/x>this</a> too.", "Linked title\nSee this too."),
+        (
+            "<article><h1><a href=/self>Linked title</a></h1><p>See <a href=/x>this</a> too.",
+            "Linked title\nSee this too.",
+        ),
         ("<main><h1>T</h1><section><p>one</section><section><p>two two two</section></main>", "T\none\ntwo two two"),
         ("<p>cut off <a href=", "cut off"),
     ],
@@ -144,7 +147,9 @@ def test_partial_wrappers_of_many_tasks_make_one_per_host(spark):
     pages = pages_table(spark, [(at, urls[at % 2], page) for at, (page, _) in enumerate(made)]).repartition(6)
     wrappers = infer_wrappers(pages)
     assert rows(wrappers, "host", "pages") == [("shop.example", 12)]
-    assert rows(extract_articles(pages, wrappers), "page_id", "text") == [(at, text) for at, (_, text) in enumerate(made)]
+    assert rows(extract_articles(pages, wrappers), "page_id", "text") == [
+        (at, text) for at, (_, text) in enumerate(made)
+    ]
 
 
 def test_every_row_gets_a_result(spark, long_text):

@@ -32,7 +32,9 @@ def plain_profile(text: str, dimensions: int) -> np.ndarray:
 
 def test_a_profile_is_the_bundle_of_bound_and_rotated_letter_vectors(long_text):
     texts = ["", "a", "Ab, ab... AB 12 abé", "日本語 ΟΔΟ", long_text]
-    assert np.array_equal(profiles([text.encode() for text in texts], 256), [plain_profile(text, 256) for text in texts])
+    assert np.array_equal(
+        profiles([text.encode() for text in texts], 256), [plain_profile(text, 256) for text in texts]
+    )
 
 
 def test_held_out_documents_get_their_language(spark, corpus_dir):

@@ -16,7 +16,10 @@ NOTICES = {
 
 def test_every_notice_in_the_sample_is_found_and_nothing_else(spark, corpus_dir):
     expected = [
-        (doc["doc_id"], ",".join(sorted({NOTICES[line] for line in (doc["text"] or "").split("\n") if line in NOTICES})))
+        (
+            doc["doc_id"],
+            ",".join(sorted({NOTICES[line] for line in (doc["text"] or "").split("\n") if line in NOTICES})),
+        )
         for doc in stored(corpus_dir, "documents")
     ]
     scanned = queries.document_licenses(spark, corpus_dir)
@@ -60,7 +63,9 @@ def test_every_catalogue_text_identifies_its_own_licence(spark):
 
 
 def test_a_catalogue_of_ones_own(spark):
-    own = spark.sql("VALUES ('House', 'internal', 'For staff only.'), ('Blank', null, null) AS t(license, category, text)")
+    own = spark.sql(
+        "VALUES ('House', 'internal', 'For staff only.'), ('Blank', null, null) AS t(license, category, text)"
+    )
     docs = documents(spark, [(1, "FOR STAFF\nONLY"), (2, "")])
     assert rows(scan_licenses(docs, own), "doc_id", "license") == [(1, "House"), (2, None)]
     assert rows(scan_licenses(docs.limit(0), own)) == []

@@ -32,7 +32,9 @@ def test_every_source_gets_its_exact_target_in_one_unbroken_order(spark, corpus_
         sizes[doc["source"]] += size_of(doc["text"])
     targets, by_source = exact_targets(sizes, Fraction(3, 2), 2), defaultdict(list)
     plan = queries.source_mix(spark, corpus_dir).collect()
-    assert sorted((row.doc_id, row.size) for row in plan) == sorted((doc["doc_id"], size_of(doc["text"])) for doc in docs)
+    assert sorted((row.doc_id, row.size) for row in plan) == sorted(
+        (doc["doc_id"], size_of(doc["text"])) for doc in docs
+    )
     for row in sorted(plan, key=lambda row: (row.offset, row.size)):
         by_source[row.source].append(row)
     for source, ordered in by_source.items():
@@ -48,7 +50,9 @@ def test_the_mix_holds_what_the_plan_takes_however_rows_are_partitioned(spark):
     docs = documents(spark, [(at, prose(at, 5 + at % 30), None, names[at % 6]) for at in range(120)])
     recipe = Recipe((5, 2, 1), total_share=1.3, max_epochs=2.5)
     taken = {doc_id: words for doc_id, words in rows(plan_mix(docs, recipe), "doc_id", "taken") if words}
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         mixed = rows(mix_sources(docs.repartition(5), recipe), "doc_id", "text")
     found = Counter()
     for doc_id, text in mixed:

@@ -10,7 +10,9 @@ from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns,
 
 @pytest.fixture(scope="module")
 def records(long_text):
-    clean = [(at, prose(at, 2000, language), language, f"s{at % 3}") for at, language in enumerate(["north", "south"] * 6, 1)]
+    clean = [
+        (at, prose(at, 2000, language), language, f"s{at % 3}") for at, language in enumerate(["north", "south"] * 6, 1)
+    ]
     rejected = [(20, None), (21, ""), (22, "404 !!!"), (23, "Совсем другой язык и другое письмо")]
     copies = [clean[0], (30, clean[1][1].replace(" ", " \n")), (31, clean[2][1].upper() + " ka")]
     return [*clean, *rejected, *copies, (None, long_text)]
@@ -35,7 +37,9 @@ def test_each_filter_removes_its_own_cases_and_nothing_else(outputs):
 
 def test_the_mix_is_half_as_large_again_and_all_of_it_is_encoded(outputs):
     before, after = (values(outputs[name], "text") for name in ("simhash_near_dedup", "source_mixing"))
-    assert sum(len(text.split()) for text in after) == pytest.approx(1.5 * sum(len(text.split()) for text in before), abs=2)
+    assert sum(len(text.split()) for text in after) == pytest.approx(
+        1.5 * sum(len(text.split()) for text in before), abs=2
+    )
     assert outputs["source_mixing"].where("NOT n_chars <=> length(text)").isEmpty()
     assert values(outputs["bpe_encoding"].where("n_tokens > 0"), "doc_id") == values(outputs["source_mixing"], "doc_id")
 

@@ -35,7 +35,9 @@ def test_measurements_match_sql_and_verdicts_match_the_labels(spark, corpus_dir,
     assert_same_rows(verdicts.select(expected.column_names).toArrow(), expected)
     assert verdicts.where("base_failed AND kept").isEmpty()
     kept = dict(rows(verdicts.where("NOT base_failed"), "doc_id", "kept"))
-    agree = [kept[label["doc_id"]] == label["quality"] for label in stored(sample_dir, "labels") if label["doc_id"] in kept]
+    agree = [
+        kept[label["doc_id"]] == label["quality"] for label in stored(sample_dir, "labels") if label["doc_id"] in kept
+    ]
     assert sum(agree) > 0.98 * len(agree)
 
 
