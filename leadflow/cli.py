@@ -188,7 +188,8 @@ def _deliver(options: Namespace) -> dict:
 def _erase(options: Namespace) -> dict:
     """Erase people who opted out, for good, from the export, the warehouse, the outbox and a delivery log."""
     spark = active_or_new_session()
-    outbox, export = Outbox(spark, options.outbox), Table(spark, options.export, read_current(spark, options.export).schema)
+    outbox = Outbox(spark, options.outbox)
+    export = Table(spark, options.export, read_current(spark, options.export).schema)
     log = Table(spark, options.delivery_log, schemas.DELIVERY_LOG) if options.delivery_log else outbox.results
     crm_contacts, warehouse = read_current(spark, options.crm_contacts), Warehouse(spark, options.warehouse)
     deleted = erasure.erase_opted_out(crm_contacts, export, warehouse, log, outbox).drop("canonical_link")

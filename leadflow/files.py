@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, target = _resolve(spark, path)
+    return file_system.isFile(target)
+
+
 def is_stream_output(spark: SparkSession, folder: str) -> bool:
     """Whether a stream's file sink owns the folder. Readers then see only the files that it wrote."""
     return exists(spark, f"{folder}/_spark_metadata")
@@ -35,6 +41,11 @@ def count_behind(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def bytes_behind(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, from the sizes of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def paths_behind(rows: DataFrame) -> DataFrame:
     """The ``path`` of each file that Spark listed for ``rows``, as a URL. Unlike a scan, this shows empty files too."""
     spark, jvm = rows.sparkSession, rows.sparkSession._jvm

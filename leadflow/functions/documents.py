@@ -24,7 +24,9 @@ def parse_object(body: ColumnOrName, fields: str) -> Column:
     # a body that is exactly one value leaves the mark in second place.
     marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":true}}]')))
     values = F.try_variant_get(marked, "$", f"array<struct<{fields}, {_END_MARK}: boolean>>")
-    checked = F.transform(F.array(values), lambda pair: F.when(F.get(pair, 1)[_END_MARK], pair[0].dropFields(_END_MARK)))
+    checked = F.transform(
+        F.array(values), lambda pair: F.when(F.get(pair, 1)[_END_MARK], pair[0].dropFields(_END_MARK))
+    )
     return computed_once(checked[0])
 
 

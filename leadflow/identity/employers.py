@@ -55,7 +55,7 @@ def _words(text: ColumnOrName) -> Column:
 
 
 def _labels(responses: DataFrame) -> DataFrame:
-    """Per ``label``, a name's words without its legal form: its ``length``, its ``domains`` and their newest organization."""
+    """Per ``label``, a name's words without its legal form: its ``length``, ``domains`` and newest organization."""
     asked = responses.withColumn("domain", F.lower("domain")).where(F.col("domain") != "")
     found = parse_replies(asked, _DETAILS).where(F.col("outcome") == "found").select("domain", "response_id", *_DETAILS)
     label = F.regexp_replace(F.array_join(_words("company_name"), " "), rf"(?:\A| )(?:{'|'.join(LEGAL_FORMS)})\z", "")

@@ -42,11 +42,12 @@ def merge_plan(crm_contacts: DataFrame) -> DataFrame:
     )
     newest = F.struct("modified_at", "vid")
     strongest = F.struct(F.array_position(F.lit(STAGE_PRECEDENCE), F.col("social_stage")), newest)
+    approached = F.struct(F.col("social_outreached") == "true", newest)
     return members.groupBy(F.col("cluster_vid").alias("kept_vid")).agg(
         F.count("*").alias("contacts"),
         *[last_filled(name, newest).alias(name) for name in _MERGED_PROPERTIES],
         last_filled("social_stage", strongest).alias("social_stage"),
-        last_filled("social_outreached", F.struct(F.col("social_outreached") == "true", newest)).alias("social_outreached"),
+        last_filled("social_outreached", approached).alias("social_outreached"),
         F.min_by("post_id", F.when(F.isnotnull("post_id"), F.struct("created_at", "vid"))).alias("post_id"),
     )
 

@@ -66,7 +66,7 @@ def recommend_posts(reactions: DataFrame, folder: str, count: int = 10, circles:
 
 
 def circle_favourites(known: DataFrame, circles: int) -> DataFrame:
-    """From ``person``, ``post`` and ``depth``: about the first ``depth`` posts of each person's circles, with a ``score``."""
+    """Each ``person`` with about the first ``depth`` posts of each of their circles: ``post`` and ``score``."""
     # A circle is named after the post that hashes lowest among its members' posts.
     lowest = [F.min_by("post", F.xxhash64(F.concat_ws(":", F.lit(draw), "post"))) for draw in range(circles)]
     chosen = known.groupBy("person", "depth").agg(F.array_distinct(F.array(*lowest)).alias("circles"))

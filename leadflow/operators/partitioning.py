@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 
 from leadflow import files
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by ``keys`` before costly parsing, if they come from fewer files than there are cores.
+    """Deal rows out by ``keys`` before costly parsing, if their scan would leave cores idle.
 
-    A Parquet row group is read by one task, however much compressed text it holds. A large table
-    has many files and is not shuffled.
+    A Parquet row group is read by one task, however much compressed text it holds. A table with a
+    file or a full row group for every core is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 0 < files.count_behind(rows) < cores else rows
+    is_small = 0 < files.count_behind(rows) < cores and files.bytes_behind(rows) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, *keys) if is_small else rows

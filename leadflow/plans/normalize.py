@@ -48,7 +48,10 @@ def build_companies(reactions: DataFrame, within: Sequence[str] = ()) -> DataFra
 
 
 def build_contacts(
-    reactions: DataFrame, within: Sequence[str] = (), stored: DataFrame | None = None, companies: DataFrame | None = None
+    reactions: DataFrame,
+    within: Sequence[str] = (),
+    stored: DataFrame | None = None,
+    companies: DataFrame | None = None,
 ) -> DataFrame:
     """The first reaction of each profile link, unless that very reaction became a company.
 

@@ -137,7 +137,8 @@ WITH {_WITH_ORDERED_RECORDS}, {with_built_tables("ordered", within="platform")},
 appended AS (
     SELECT 'contacts' AS target, profile_link AS url, platform, file_id
     FROM contacts WHERE {_lacks("contacts", "profile_link")}
-    UNION ALL SELECT 'companies', company_url, platform, file_id FROM companies WHERE {_lacks("companies", "company_id")}
+    UNION ALL SELECT 'companies', company_url, platform, file_id
+    FROM companies WHERE {_lacks("companies", "company_id")}
     UNION ALL SELECT 'posts', post_url, platform, file_id FROM posts WHERE {_lacks("posts", "post_url")}
 )
 SELECT * FROM appended

@@ -45,7 +45,9 @@ class PartitionedTable:
         """Replace the rows of ``parts`` by what ``change`` makes of them, and return the whole table."""
         folders, name = self._folders(), f"rows-{uuid.uuid4().hex}"
         changed = change(self._read([folders.pop(part) for part in parts if part in folders]))
-        rows = changed.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], self.part.alias("part"))
+        rows = changed.select(
+            *[F.col(field.name).cast(field.dataType) for field in self.schema], self.part.alias("part")
+        )
         rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{name}")
         written = _by_part(f"{name}/{part}" for part in files.matching(self.spark, f"{self.path}/{name}", "part=*"))
         if not written.keys() <= set(parts):

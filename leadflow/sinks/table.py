@@ -98,6 +98,8 @@ class Table:
         ``notes`` are further columns that say what the rewrite did to each row. They are stored in
         the snapshot and returned here, but ``read`` leaves them out.
         """
+        if files.is_file(self.spark, self.path):
+            raise ValueError(f"{self.path} is a single file; a table that is rewritten must be a folder")
         folder = self._folder(max(self._snapshots(), default=0) + 1)
         rows = self._conform(rows, notes)
         _write(rows, folder)

@@ -35,7 +35,9 @@ def ingest_stream(
 
     def new_rows() -> DataFrame:
         contacts = build_contacts(arrivals.new, companies=pages.read())
-        return unseen({"contacts": contacts, "companies": companies, "posts": build_posts(arrivals.new)}, warehouse, _KEYS)
+        return unseen(
+            {"contacts": contacts, "companies": companies, "posts": build_posts(arrivals.new)}, warehouse, _KEYS
+        )
 
     if not arrivals.any():
         return Load(with_stored_columns(new_rows(), sheet, platform).limit(0), dict.fromkeys(_KEYS, 0))

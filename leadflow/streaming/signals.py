@@ -15,7 +15,7 @@ from leadflow.operators.joins import absent_from, lookup, match_many, present_in
 from leadflow.schemas import LONG, TEXT, TIME, struct
 from leadflow.sinks.partitioned import PartitionedTable, bucket_of
 from leadflow.streaming.dedupe import without_repeats
-from leadflow.streaming.journal import Bookmark, catch_up
+from leadflow.streaming.journal import catch_up
 
 BURSTS = struct(profile_link=TEXT, started_at=TIME, ended_at=TIME, posts=LONG)
 ALERTS = struct(attempt_id=LONG, seq=LONG, profile_link=TEXT, post_url=TEXT, sent_at=TIME, scraped_at=TIME)
@@ -75,7 +75,9 @@ def reactions_after_create(log: DataFrame, reactions: DataFrame, folder: str, wi
     reaction in the state store for good, so both go to the journal and only new pairs are formed.
     """
     created = log.where(is_creation()).select("attempt_id", F.col("record_key").alias("profile_link"), "sent_at")
-    seen = reactions.na.drop(subset=["profile_link", "scraped_at"]).select("seq", "profile_link", "post_url", "scraped_at")
+    seen = reactions.na.drop(subset=["profile_link", "scraped_at"]).select(
+        "seq", "profile_link", "post_url", "scraped_at"
+    )
     events = stack(without_repeats(created), seen)
     alerts = PartitionedTable(log.sparkSession, f"{folder}/current", ALERTS, time_slot("scraped_at", _WEEK_HOURS))
     week = time_slot(F.coalesce("sent_at", "scraped_at"), _WEEK_HOURS)
@@ -97,8 +99,9 @@ def _pairs(with_reactions: DataFrame, with_creations: DataFrame, within_days: in
     """Join two parts of the journal by link and day, in tiles where a link is busy on both sides."""
     first_day, key = time_slot("sent_at", 24), F.struct("profile_link", "day").alias("key")
     days = F.explode(F.sequence(first_day, first_day + within_days))
-    creations = with_creations.where(F.isnotnull("attempt_id")).withColumn("day", days).select(key, "attempt_id", "sent_at")
+    creations = with_creations.where(F.isnotnull("attempt_id")).withColumn("day", days)
     sightings = with_reactions.where(F.isnotnull("scraped_at")).withColumn("day", time_slot("scraped_at", 24))
     in_time = micros_between("sent_at", "scraped_at").between(1, within_days * 24 * MICROS_PER_HOUR)
-    paired = match_many(sightings.select(key, "seq", "profile_link", "post_url", "scraped_at"), creations, "key")
+    sightings = sightings.select(key, "seq", "profile_link", "post_url", "scraped_at")
+    paired = match_many(sightings, creations.select(key, "attempt_id", "sent_at"), "key")
     return paired.where(in_time).select(*ALERTS.names)

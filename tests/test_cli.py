@@ -52,9 +52,14 @@ def test_csv_files_and_a_stream_load_into_one_warehouse(spark, run, tmp_path):
 def test_the_scheduled_run_from_every_platforms_csv_files_can_be_repeated(run, tmp_path):
     for number, platform in enumerate(["Here", "There"]):
         (tmp_path / f"landing/platform={platform}").mkdir(parents=True)
-        lines = [",".join(schemas.SCRAPED_FIELDS.values()), "1,Flo,,in/flo,,,,,p/1,like", "1,,,co/a,,A,co/a,Follow,p/1,like"]
+        lines = [
+            ",".join(schemas.SCRAPED_FIELDS.values()),
+            "1,Flo,,in/flo,,,,,p/1,like",
+            "1,,,co/a,,A,co/a,Follow,p/1,like",
+        ]
         (tmp_path / f"landing/platform={platform}/{number}.csv").write_text("\n".join(lines))
-    line = "daily-csv --downloads {out}/landing --sheet {post_links} --warehouse {out}/w --pages {crm_pages} --outbox {out}/o"
+    line = "daily-csv --downloads {out}/landing --sheet {post_links} --warehouse {out}/w"
+    line += " --pages {crm_pages} --outbox {out}/o"
     assert list(json.loads(run(line + " --enrich-from {org_responses}")).values()) == [2, 2, 2, 4, 1, 1, 2]
     assert list(json.loads(run(line)).values()) == [0, 0, 0, 4, 1, 0]
 
@@ -62,8 +67,9 @@ def test_the_scheduled_run_from_every_platforms_csv_files_can_be_repeated(run, t
 def test_named_tables_are_loaded_and_queried_and_nobody_is_erased_without_an_opt_out(run):
     assert json.loads(run("load --warehouse {out}/w sheet={post_links} raw={engagements}")) == {"sheet": 6, "raw": 10}
     assert "Launch" in run("sql --warehouse {out}/w --dataset mine", "SELECT post FROM mine.sheet")
-    erased = run("erase --crm-contacts {crm_contacts} --export {engagements} --warehouse {out}/w --outbox {out}/o")
-    assert set(json.loads(erased).values()) == {0}
+    erase = "erase --crm-contacts {crm_contacts} --warehouse {out}/w --outbox {out}/o --export "
+    assert set(json.loads(run(erase + "{out}/w/raw")).values()) == {0}
+    assert "must be a folder" in run(erase + "{engagements}", status=1)
 
 
 def test_named_queries_are_listed_and_shown(run):

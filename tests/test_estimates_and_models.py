@@ -229,7 +229,9 @@ def test_namesakes_are_told_apart_by_headline_or_not_at_all(sample, dataset, tmp
 def test_a_clue_that_several_people_share_puts_forward_its_commonest_bearer(spark):
     seen = [(1, 7, "known"), (2, 7, "known"), (3, 7, "known"), (4, 8, "known"), (5, None, "open")]
     sightings = spark.createDataFrame(seen, "seq long, person long, role string").withColumn("clues", F.array(F.lit(1)))
-    assert rows(linkless._candidates(sightings), "seq", "candidate", "by_name_share", "by_name_rarity") == [(5, 7, 0.75, 0.5)]
+    assert rows(
+        linkless._candidates(sightings), "seq", "candidate", "by_name_share", "by_name_rarity"
+    ) == [(5, 7, 0.75, 0.5)]
 
 
 @pytest.mark.parametrize("name", [name for name, query in named_queries().items() if ".models." in query.__module__])

@@ -109,7 +109,15 @@ def test_files_cut_into_pieces_give_the_same_records_as_whole_ones(spark, awkwar
 
 def test_bare_quotes_among_quoted_line_breaks_are_read_as_pythons_csv_module_reads_them(cut_finely):
     rng = random.Random(1)
-    choices = ['Sells 27" screens', '"two\nlines"', '"a ""b"",\r\n\n""c"""', '"' + "long\n" * 9 + '"', '""', "plain", "😀"]
+    choices = [
+        'Sells 27" screens',
+        '"two\nlines"',
+        '"a ""b"",\r\n\n""c"""',
+        '"' + "long\n" * 9 + '"',
+        '""',
+        "plain",
+        "😀",
+    ]
     content = "".join(",".join(rng.choices(choices, k=3)) + rng.choice(["\n", "\r\n"]) for _ in range(150))
     pieces = cut_finely(content)
     expected = list(enumerate(csv.reader(io.StringIO(content, newline=""))))
@@ -188,7 +196,9 @@ def test_an_incomplete_fetch_is_refused_unless_allowed(spark, later_pages, verdi
 
 def test_other_lists_bodies_are_read_only_if_a_fetch_is_mixed(dataset, monkeypatch):
     write, plans = DataFrameWriter.parquet, []
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.append(plan_of(self._df)) or write(self, path))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda self, path: plans.append(plan_of(self._df)) or write(self, path)
+    )
 
     def read(*pages):
         data = dataset(crm_pages=pages)

@@ -108,7 +108,9 @@ def test_a_stream_and_batch_appends_never_share_a_table(spark, feed, folder, tmp
         drain(feed(numbers), f"{tmp_path}/other job", appended.path)
 
 
-def test_no_row_is_lost_if_the_clock_goes_back_or_batches_without_data_are_off(spark, dataset, feed, folder, monkeypatch):
+def test_no_row_is_lost_if_the_clock_goes_back_or_batches_without_data_are_off(
+    spark, dataset, feed, folder, monkeypatch
+):
     data, outbox = dataset(**scenario.TABLES), Outbox(spark, f"{folder}/outbox")
     warehouse, sheet = data.empty_warehouse(), data["post_links"]
     with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
@@ -125,7 +127,9 @@ def test_a_stream_and_the_sync_share_an_outbox_without_creating_a_lead_twice(spa
     outbox = Outbox(spark, f"{folder}/outbox")
 
     def stream(*batch):
-        requests.queue_new_leads(feed(schemas.ENGAGEMENTS, batch), data["crm_contacts"], data["post_links"], outbox, folder)
+        requests.queue_new_leads(
+            feed(schemas.ENGAGEMENTS, batch), data["crm_contacts"], data["post_links"], outbox, folder
+        )
 
     stream(reaction(1, "a"))
     assert sync(spark, data.working_warehouse(), data.path("crm_pages"), outbox).counts["creates_queued"] == 1

@@ -8,7 +8,7 @@ from leadflow.plans import crm_copy, enrich, erasure, ingest, maintenance, sync
 from leadflow.sinks.outbox import Outbox
 from leadflow.sinks.table import Table
 from leadflow.sinks.warehouse import Warehouse
-from leadflow.sources.dataset import Dataset
+from leadflow.sources.dataset import TABLES, Dataset
 from tests import scenario
 from tests.helpers import frame, rows, values
 
@@ -108,8 +108,16 @@ def test_erasure_removes_every_spelling_and_nothing_else(dataset):
     assert values(tables[2].read(), "op") == ["update"]
 
 
-def test_an_erased_person_returns_neither_with_a_reload_nor_with_a_fresh_scrape(spark, dataset, tmp_path):
-    data = dataset(**scenario.TABLES, crm_contacts=[{"vid": 1, "hs_linkedin_url": "IN/cy/", "social_stage": "Opted out"}])
+def writable_dataset(spark, folder, **crm_contact) -> Dataset:
+    """The scenario with one CRM contact, each table in a folder of its own."""
+    data = Dataset(spark, f"{folder}/data")
+    for name, records in {**scenario.TABLES, "crm_contacts": [crm_contact], "delivery_log": []}.items():
+        frame(spark, TABLES[name], records).coalesce(1).write.parquet(data.path(name))
+    return data
+
+
+def test_an_erased_person_returns_neither_with_a_reload_nor_with_a_fresh_scrape(spark, tmp_path):
+    data = writable_dataset(spark, tmp_path, hs_linkedin_url="IN/cy/", social_stage="Opted out")
     warehouse, outbox = Warehouse(spark, f"{tmp_path}/warehouse"), Outbox(spark, f"{tmp_path}/outbox")
     export, log = (Table(spark, data.path(name), data[name].schema) for name in ("engagements", "delivery_log"))
 
@@ -131,10 +139,12 @@ def test_an_erased_person_returns_neither_with_a_reload_nor_with_a_fresh_scrape(
     assert "cy" not in str(values(rebuilt, "profile_link")).lower()
 
 
-def test_the_sync_sees_a_rewritten_crm_copy(spark, dataset, tmp_path):
-    data = dataset(**scenario.TABLES, crm_contacts=[{"vid": 1, "hs_linkedin_url": "in/ada"}])
+def test_the_sync_sees_a_rewritten_crm_copy(spark, tmp_path):
+    data = writable_dataset(spark, tmp_path, hs_linkedin_url="in/ada")
     copy = Table(spark, data.path("crm_contacts"), schemas.CRM_CONTACTS)
     copy.replace(copy.read().withColumn("hs_linkedin_url", F.lit("in/bo")))
     inputs = data.path("engagements"), data.path("post_links"), copy.path
-    leads = values(sync.load_and_sync(spark, *inputs, f"{tmp_path}/warehouse", f"{tmp_path}/outbox").leads, "profile_link")
+    leads = values(
+        sync.load_and_sync(spark, *inputs, f"{tmp_path}/warehouse", f"{tmp_path}/outbox").leads, "profile_link"
+    )
     assert "in/ada" in leads and "in/bo" not in leads

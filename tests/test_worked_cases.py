@@ -57,7 +57,13 @@ def run(spark, dataset):
 def test_export_file_audit(run):
     header = ",".join(schemas.SCRAPED_FIELDS.values())
     all_missing = ",".join(sorted(schemas.SCRAPED_FIELDS.values()))
-    contents = ["\n", header.replace("name", "Name,x,x") + "\n1", header, f"{header}\n1\n{',' * 10}", f'{header}\n"a\nb"{"," * 9}\n\n']
+    contents = [
+        "\n",
+        header.replace("name", "Name,x,x") + "\n1",
+        header,
+        f"{header}\n1\n{',' * 10}",
+        f'{header}\n"a\nb"{"," * 9}\n\n',
+    ]
     assert run("export_file_audit", export_files=table("content", *zip(contents), numbered="file_id")) == [
         (1, "empty", all_missing, "", 0, 0, 0),
         (2, "missing_fields", "name", "Name,x", 1, 1, 0),
@@ -97,9 +103,13 @@ def test_post_sheet_audit(run):
 def test_warehouse_integrity(run):
     assert run(
         "warehouse_integrity",
-        stored_contacts=table("profile_link post_id company_url", (None, "9"), (None, "9"), ("a", None, "co"), ("b", "1")),
+        stored_contacts=table(
+            "profile_link post_id company_url", (None, "9"), (None, "9"), ("a", None, "co"), ("b", "1")
+        ),
         stored_companies=table("company_id company_url", ("x", "u"), ("x", "u"), ("x", "v")),
-        stored_posts=table("post_url post_id", ("p", "1"), ("q", "1"), ("q", "2"), (None, "2"), ("r", None), ("s", None)),
+        stored_posts=table(
+            "post_url post_id", ("p", "1"), ("q", "1"), ("q", "2"), (None, "2"), ("r", None), ("s", None)
+        ),
     ) == [
         ("company_as_contact", "co", 1),
         ("orphan_post_id", "9", 2),
@@ -186,21 +196,32 @@ def test_post_funnel(run):
         "post_funnel",
         stored_contacts=table("profile_link post_id", ("a", "2"), ("a", "10"), ("b", "10"), ("c", None), (None, "3")),
         stored_posts=table("post_id post_name", ("10", "Z"), ("10", "A"), ("10", None), (None, "No id")),
-        crm_contacts=crm("hs_linkedin_url social_stage social_outreached", (" a", "Won"), ("a", "New", "true"), ("B", "Won"), ("c",)),
+        crm_contacts=crm(
+            "hs_linkedin_url social_stage social_outreached", (" a", "Won"), ("a", "New", "true"), ("B", "Won"), ("c",)
+        ),
     ) == [(None, None, 1, 1, 0, 0, 0, 0.0), ("10", "A", 2, 1, 1, 1, 1, 0.5)]
 
 
 def test_lead_attribution(run):
     scraped = reactions("profile_link post_url", "ap", "aq", "ap", ("a", None), "bq", "cp")
-    contacts = crm("hs_linkedin_url social_stage", ("a ", "Won"), ("a", "Qualified"), ("b", "Qualified"), ("c", "Replied"))
-    assert run("lead_attribution", engagements=scraped, crm_contacts=contacts) == [("p", 1, 1, 0, 0.5), ("q", 2, 1, 2, 1.5)]
+    contacts = crm(
+        "hs_linkedin_url social_stage", ("a ", "Won"), ("a", "Qualified"), ("b", "Qualified"), ("c", "Replied")
+    )
+    assert run("lead_attribution", engagements=scraped, crm_contacts=contacts) == [
+        ("p", 1, 1, 0, 0.5),
+        ("q", 2, 1, 2, 1.5),
+    ]
 
 
 def test_account_rollup(run):
     assert run(
         "account_rollup",
-        crm_contacts=crm("email hs_linkedin_url social_stage", ("1@x", "a", "Won"), ("2@x", " a"), ("3@y",), ("4@X", "a")),
-        engagements=reactions("profile_link post_url scraped_at", ("a", "p", at(1)), ("a", "p", at(2)), ("a", None, at(9))),
+        crm_contacts=crm(
+            "email hs_linkedin_url social_stage", ("1@x", "a", "Won"), ("2@x", " a"), ("3@y",), ("4@X", "a")
+        ),
+        engagements=reactions(
+            "profile_link post_url scraped_at", ("a", "p", at(1)), ("a", "p", at(2)), ("a", None, at(9))
+        ),
         org_responses=[
             organization(1, "x", name="Old"),
             organization(2, "x", name="New", total_funding=0.125),
@@ -211,13 +232,33 @@ def test_account_rollup(run):
 
 
 def test_outreach_shortlist(run):
-    seen = [("old", "p", 0), ("two", "p", 1), ("two", "q", 1), ("b", "p", 28), ("a", "p", 28), ("c", "p", 2), ("c", "p", 3)]
+    seen = [
+        ("old", "p", 0),
+        ("two", "p", 1),
+        ("two", "q", 1),
+        ("b", "p", 28),
+        ("a", "p", 28),
+        ("c", "p", 2),
+        ("c", "p", 3),
+    ]
     seen += [("approached", "p", 28), ("replied", "p", 28)]
     crowd = [(2, f"{number:03d}", "p", day(5)) for number in range(101)]
-    scraped = reactions("source_user_id profile_link post_url export_date", *[(1, a, b, day(c)) for a, b, c in seen], *crowd)
-    contacts = crm("hs_linkedin_url social_stage social_outreached", ("a", "New"), ("approached ", None, "true"), ("replied", "Replied"))
+    scraped = reactions(
+        "source_user_id profile_link post_url export_date", *[(1, a, b, day(c)) for a, b, c in seen], *crowd
+    )
+    contacts = crm(
+        "hs_linkedin_url social_stage social_outreached",
+        ("a", "New"),
+        ("approached ", None, "true"),
+        ("replied", "Replied"),
+    )
     found = run("outreach_shortlist", engagements=scraped, crm_contacts=contacts)
-    assert found[:4] == [(1, 1, "two", 2, day(1)), (1, 2, "a", 1, day(28)), (1, 3, "b", 1, day(28)), (1, 4, "c", 1, day(3))]
+    assert found[:4] == [
+        (1, 1, "two", 2, day(1)),
+        (1, 2, "a", 1, day(28)),
+        (1, 3, "b", 1, day(28)),
+        (1, 4, "c", 1, day(3)),
+    ]
     assert len(found) == 104 and found[-1] == (2, 100, "099", 1, day(5))
 
 
@@ -232,7 +273,9 @@ def test_reactions_by_stage(run):
         ("stranger", "p", at(1)),
     )
     edits = stage_edits((1, "New", at(5)), (1, "Won", at(5)), (1, None, at(168)), (2, "Replied", at(-1)))
-    assert run("reactions_by_stage", engagements=scraped, crm_changes=edits, crm_contacts=crm("hs_linkedin_url", "a", "a")) == [
+    assert run(
+        "reactions_by_stage", engagements=scraped, crm_changes=edits, crm_contacts=crm("hs_linkedin_url", "a", "a")
+    ) == [
         (WEEKS[0], None, 1, 1),
         (WEEKS[0], "Won", 2, 1),
         (WEEKS[1], None, 1, 1),
@@ -250,7 +293,10 @@ def test_crm_stage_history(run):
 
 def test_occupation_history(run):
     seen = [("Chef", at(3)), (" CHEF ", at(0)), ("chef", at(1)), ("Pilot", at(1)), (" ", at(2)), ("Baker", None)]
-    assert run("occupation_history", engagements=reactions("profile_link occupation scraped_at", *[("a", *row) for row in seen])) == [
+    assert run(
+        "occupation_history",
+        engagements=reactions("profile_link occupation scraped_at", *[("a", *row) for row in seen]),
+    ) == [
         ("a", 1, "CHEF", at(0), at(1), 2),
         ("a", 2, "Pilot", at(1), at(3), 1),
         ("a", 3, "Chef", at(3), None, 1),
@@ -259,7 +305,9 @@ def test_occupation_history(run):
 
 def test_funding_round_changes(run):
     stages = [("Seed", 1), ("Seed", 2.005), (None, 9), ("A", 5), ("a", "much")]
-    replies = [organization(n, "x", latest_funding_stage=stage, total_funding=sum_) for n, (stage, sum_) in enumerate(stages)]
+    replies = [
+        organization(n, "x", latest_funding_stage=stage, total_funding=sum_) for n, (stage, sum_) in enumerate(stages)
+    ]
     assert run("funding_round_changes", org_responses=replies, crm_contacts=crm("email", ("a@x",), ("a@X",))) == [
         (3, "x", utc("2025-03-01"), "Seed", "A", Decimal("2.99"), 1),
         (4, "x", utc("2025-03-01"), "A", "a", None, 1),
@@ -300,7 +348,9 @@ def test_lookalike_rank(run):
     # After an even number of steps, a walk from the seed is at either person of the shared post with equal chance.
     each = (0.15 * (0.85**2 + 0.85**4 + 0.85**6 + 0.85**8) + 0.85**10) / 2
     contacts = crm("hs_linkedin_url social_stage", (" a", "Won"), ("a", "Won"), ("c", "Qualified"), ("absent", "Won"))
-    found = run("lookalike_rank", engagements=reactions("profile_link post_url", "ap", "ap", "bp", "cq"), crm_contacts=contacts)
+    found = run(
+        "lookalike_rank", engagements=reactions("profile_link post_url", "ap", "ap", "bp", "cq"), crm_contacts=contacts
+    )
     assert found == [("a", True, pytest.approx(0.15 + each)), ("b", False, pytest.approx(each)), ("c", False, 0.0)]
 
 
@@ -330,19 +380,32 @@ def test_a_merge_keeps_an_opt_out_and_the_fact_that_the_person_was_approached(ru
         ("A@x", at(0), at(2), "A.", "Quill", "Opted out", "true", "early"),
         ("single@x", at(0), at(0)),
     )
-    assert run("crm_merge_plan", crm_contacts=contacts) == [(1, 2, "Ada", "Quill", "a@x", None, None, "Opted out", "true", "early")]
+    assert run("crm_merge_plan", crm_contacts=contacts) == [
+        (1, 2, "Ada", "Quill", "a@x", None, None, "Opted out", "true", "early")
+    ]
 
 
 def test_match_unlinked_contacts(run):
     typed = crm("firstname lastname hs_linkedin_url", ("Ada", "Quill", " "), ("Ada", "Quill", "in/x"), (None, "Bo Lee"))
-    names = [("same", "ADA quill, MBA"), ("same", "Ada Quil"), ("accent", "Adá Quill"), ("swap", "Ada Qiull"), ("short", "Bo Lee")]
+    names = [
+        ("same", "ADA quill, MBA"),
+        ("same", "Ada Quil"),
+        ("accent", "Adá Quill"),
+        ("swap", "Ada Qiull"),
+        ("short", "Bo Lee"),
+    ]
     stored = table("profile_link name", *names)
-    assert run("match_unlinked_contacts", crm_contacts=typed, stored_contacts=stored) == [(1, "accent", 1), (1, "same", 0)]
+    assert run("match_unlinked_contacts", crm_contacts=typed, stored_contacts=stored) == [
+        (1, "accent", 1),
+        (1, "same", 0),
+    ]
 
 
 def test_company_identity_clusters(run):
     stored = table("company_id company_url", ("acmeinc", "u2"), ("beta", "u3"))
-    scraped = reactions("company_name company_url", ("Acme, Inc.", "u1"), ("Beta", "u2"), (" . ", "u4"), (",", "u5"), (None, "u6"))
+    scraped = reactions(
+        "company_name company_url", ("Acme, Inc.", "u1"), ("Beta", "u2"), (" . ", "u4"), (",", "u5"), (None, "u6")
+    )
     assert run("company_identity_clusters", stored_companies=stored, engagements=scraped) == [
         *[(url, "u1", 3, 2) for url in ("u1", "u2", "u3")],
         *[(url, url, 1, 0) for url in ("u4", "u5", "u6")],
@@ -350,7 +413,9 @@ def test_company_identity_clusters(run):
 
 
 def test_similar_company_names(run):
-    stored, scraped = table("company_id", ("abcde",), ("abcdefghi",), ("ab",)), reactions("company_name", ("ABC defg",), ("A.b",))
+    stored, scraped = table("company_id", ("abcde",), ("abcdefghi",), ("ab",)), reactions(
+        "company_name", ("ABC defg",), ("A.b",)
+    )
     assert run("similar_company_names", stored_companies=stored, engagements=scraped) == [
         ("abcde", "abcdefg", 3 / 5),
         ("abcdefg", "abcdefghi", 5 / 7),
