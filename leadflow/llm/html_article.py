@@ -8,9 +8,9 @@ carries a page whose host has no other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
-from leadflow.llm.html_tokens import Role, Text
+from leadflow.llm.html_tokens import HEADINGS, Role, Text
 from leadflow.llm.wrappers import GROUP, SLOT, Term, match_page, page_wrapper, text_hash
 
 _CONTAINERS = (Role.BOX, Role.ARTICLE, Role.MAIN)
@@ -37,7 +37,6 @@ class _Page:
         terms = root.walk()
         self._root = root
         self._site = {term: term for term in terms} | dict(match_page(wrapper, root) if wrapper else ())
-        self._titles = {slot for term in terms if term.role is Role.HEADLINE for slot in term.walk()}
         chars = {}
         for term in reversed(terms):
             chars[term] = term.chars - term.link_chars + sum(chars[child] for child in term.body)
@@ -52,16 +51,30 @@ class _Page:
         while path[-1].role is not Role.ARTICLE and (inner := self._inner_container(path[-1])):
             path.append(inner)
         region = path[-1]
-        slots = list(self._slots(region, self._threads(region)))
-        blocks = [
-            (at, block, slot) for slot in slots for at, block in slot.texts if not self._is_menu_item(block, slot)
-        ]
-        varying = [(at, block.text) for at, block, slot in blocks if not self._is_constant(block, slot)]
-        if 2 * sum(len(text) for _, text in varying) < sum(len(block.text) for _, block, _ in blocks):
-            varying = [(at, block.text) for at, block, _ in blocks]
-        if varying and Role.HEADLINE not in self._holds[region]:
-            return list({*varying, *self._headline_outside(path, min(varying)[0])})
-        return varying
+        blocks = self._blocks(region)
+        if blocks and Role.HEADLINE not in self._holds[region]:
+            return list({*blocks, *self._headline_outside(path, min(blocks)[0])})
+        return blocks
+
+    def _blocks(self, region: Term) -> list[tuple[int, str]]:
+        """The region's blocks, without menu items and without lines that all of the site's articles repeat.
+
+        A cell or headline may well be a link. A cell may be the same everywhere, and so may a
+        heading, unless nothing follows it.
+        """
+        cells, titles, headings = (_slots_of(region, tags) for tags in ({"td", "th"}, {"h1"}, HEADINGS))
+        blocks, varying = [], []
+        for slot in self._slots(region, self._threads(region)):
+            for at, block in slot.texts:
+                if slot in cells or slot in titles or not self._is_menu_item(block, slot):
+                    blocks.append((at, block.text))
+                    if slot in cells or not self._is_constant(block, slot):
+                        varying.append((at, block.text))
+        if 2 * sum(len(text) for _, text in varying) <= sum(len(text) for _, text in blocks):
+            return blocks
+        end = max(varying)[0]
+        kept = {at for at, _ in varying} | {at for slot in headings for at, _ in slot.texts if at < end}
+        return [block for block in blocks if block[0] in kept]
 
     def _assess(self, term: Term, holds_most: bool) -> None:
         """Note the term's weight, its usual amount of varying text outside links and headlines, and the roles in it."""
@@ -96,7 +109,7 @@ class _Page:
         if own and not is_declared and Role.HEADLINE not in self._holds[best]:
             if best.repeated or any(child.role is Role.HEADLINE for child in children):
                 return None
-        sections = [child for child in children if child.kind == best.kind and child.label.startswith("section")]
+        sections = [child for child in children if child.kind == best.kind and child.tag == "section"]
         if len(sections) > 1 and not is_declared:
             return None
         return best if self._score(best) > _DOMINANCE * own else None
@@ -111,7 +124,7 @@ class _Page:
     def _slots(self, term: Term, skipped: set[Term]) -> Iterator[Term]:
         """The slots below a term, without the parts that are declared or seen to be no part of an article."""
         for child in term.body:
-            is_inset = child.role is Role.BOX and term.label.partition(".")[0] not in _TABLE_PARTS
+            is_inset = child.role is Role.BOX and term.tag not in _TABLE_PARTS
             if child.label == SLOT:
                 yield child
             elif child.role in (Role.FURNITURE, Role.HEADER, Role.HIDDEN) or child in skipped:
@@ -130,7 +143,7 @@ class _Page:
         return {child for child in after if any(map(self._is_record, child.walk()))}
 
     def _is_record(self, term: Term) -> bool:
-        return term.role is Role.ARTICLE or term.label.startswith("div") and self._site[term].repeated
+        return term.role is Role.ARTICLE or term.tag == "div" and self._site[term].repeated
 
     def _headline_outside(self, path: list[Term], start: int) -> list[tuple[int, str]]:
         """The nearest headline before the article, unless it is likely to be the site's name."""
@@ -157,7 +170,7 @@ class _Page:
 
     def _is_menu_item(self, block: Text, slot: Term) -> bool:
         site = self._site[slot]
-        return 2 * block.link_chars > len(block.text) and 2 * site.link_chars > site.chars and slot not in self._titles
+        return 2 * block.link_chars > len(block.text) and 2 * site.link_chars > site.chars
 
     def _is_constant(self, block: Text, slot: Term) -> bool:
         site = self._site[slot]
@@ -169,5 +182,10 @@ def _children(term: Term) -> list[Term]:
     return [member for child in term.body for member in (child.body if child.label == GROUP else [child])]
 
 
+def _slots_of(region: Term, tags: Container[str]) -> set[Term]:
+    """The slots that lie directly in such elements within the region."""
+    return {child for term in region.walk()[1:] if term.tag in tags for child in _children(term) if child.label == SLOT}
+
+
 def _positions(term: Term) -> list[int]:
     return [at for slot in term.walk() for at, _ in slot.texts]

@@ -58,7 +58,8 @@ _RAW_ENDS = {
     name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE)
     for name in "script style title textarea noscript iframe noembed noframes".split()
 }
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ANCHORED = HEADINGS | {"dt"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -66,7 +67,7 @@ _ENDS = {
     **dict.fromkeys(["td", "th"], {"td", "th"}),
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(["tbody", "tfoot"], {"td", "th", "tr", "thead", "tbody"}),
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 # Words in a class, id or role that name an advert, and those that name other things around an article.
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo".split())
@@ -83,6 +84,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_IN_PAGE = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _STATE_CLASS = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
@@ -147,7 +149,9 @@ class _Reader:
         elif self._muting and name == self._muting[-1][0] or _mutes(name, attributes):
             self._muting.append((name, len(self._open)))
         elif name == "a" and "href" in attributes.lower():
-            self._link_depth = len(self._open)
+            # A heading that links to its own place in the page leads nowhere.
+            if not (self._open and self._open[-1] in _ANCHORED and _IN_PAGE.search(attributes)):
+                self._link_depth = len(self._open)
 
     def end(self, name: str) -> None:
         if self._muting and name == self._muting[-1][0]:
@@ -158,7 +162,7 @@ class _Reader:
             while self._open[-1] != name:
                 self.close_to(len(self._open) - 1)
             self.close_to(len(self._open) - 1)
-        elif name in _HEADINGS and self._open and self._open[-1] in _HEADINGS:
+        elif name in HEADINGS and self._open and self._open[-1] in HEADINGS:
             self.close_to(len(self._open) - 1)
         elif name == "p":
             self._end_block()
@@ -191,9 +195,9 @@ def _describe(name: str, attributes: str) -> Open:
     """An element's label, made of its tag and first classes or else its id, and its role."""
     values = _attributes(attributes)
     names = [_SERIAL_NUMBER.sub("", one)[:40] for one in values.get("class", "").split()[:2]]
-    if not names and values.get("id") and name not in _PROSE | _HEADINGS:
+    if not names and values.get("id") and name not in _PROSE | HEADINGS:
         names = [re.sub(r"[-_]\d+$|\d{3,}$", "", values["id"][:40])]
-    words = _name_words(values, ["class", "role"] if name in _HEADINGS else ["class", "role", "id"])
+    words = _name_words(values, ["class", "role"] if name in HEADINGS else ["class", "role", "id"])
     role = _ROLES.get(name, Role.BOX)
     if _is_invisible(values):
         role = Role.HIDDEN

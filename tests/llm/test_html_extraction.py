@@ -82,6 +82,13 @@ def test_one_host_may_use_several_layouts():
     assert tuple(article_text(page, wrapper) for page in pages) == articles
 
 
+def test_recurring_headings_and_linked_headings_and_cells_belong_to_the_article():
+    layout = """<main><h1>{0}</h1><h2>Method</h2><p>{1}<h3><a href="#more">More {0}</a></h3>
+        <table><tr><th>Source<td><a href=/x>Book {0}</a></table><p>End {0}<h2>Read next</h2><ul><li><a href=/y>Other"""
+    pages = [layout.format(number, prose(number)) for number in range(6)]
+    assert article_text(pages[0], wrapper_of(*pages)) == f"0\nMethod\n{prose(0)}\nMore 0\nSource\nBook 0\nEnd 0"
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     page = "<article><h1>Title</h1><p>Body.</p><div class=box>An inset.</div><p>More.</p></article>"
     other = "<article><h1>Other</h1><p>Something else.</p></article>"
