@@ -1,3 +1,3 @@
 """Turn scraped reactions to social posts into sales leads, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
