@@ -51,8 +51,9 @@ class Table:
 
     @property
     def is_written(self) -> bool:
-        """Whether a write to the table has committed."""
-        return files.exists(self.spark, f"{self.location}/_SUCCESS")
+        """Whether anything has been stored in the table, by this library or otherwise."""
+        folder = self.location
+        return files.exists(self.spark, f"{folder}/_SUCCESS") or bool(files.matching(self.spark, folder, "*.parquet"))
 
     @property
     def is_working_copy(self) -> bool:

@@ -228,10 +228,11 @@ def test_property_names_that_clash_as_columns_keep_their_cells(spark, tmp_path):
         assert len(groups) == n_groups and found == sorted([("vid", "7"), *[(name, f"<{name}>") for name in names]])
 
 
-def test_any_number_of_property_names_is_dealt_into_groups(spark):
-    entries = spark.range(10_500).selectExpr("map(format_string('p%05d', id), 'x') AS properties")
-    groups = list(flatten.name_groups(entries, 4000))
-    assert list(map(len, groups)) == [4000, 4000, 2500] and sum(groups, []) == [f"p{at:05d}" for at in range(10_500)]
+def test_more_than_ten_thousand_properties_all_get_their_column(spark, tmp_path):
+    properties = "map_from_entries(transform(sequence(1, 10001), n -> (concat('p', n), string(n)))) AS properties"
+    entries = spark.sql(f"SELECT 1 AS fetch_id, 0 AS page_no, 0 AS position, 7 AS vid, {properties}")
+    cells = flatten.filled_cells(*flatten.write_wide(entries, f"{tmp_path}/wide"))
+    assert dict(rows(cells, "column_name", "value")) == {"vid": "7", **{f"p{n}": str(n) for n in range(1, 10002)}}
 
 
 def test_the_newest_reply_with_an_organization_wins(spark):

@@ -174,3 +174,11 @@ def test_each_due_domain_is_asked_for_once_and_its_reply_kept(spark, dataset, tm
     ]
     assert len(set(values(added, "response_id"))) == len(recorder.calls()) == 4
     assert ["new & odd", "/api/v1/organizations/enrich?domain=new+%26+odd"] in recorder.calls()
+
+
+def test_a_large_quota_takes_the_first_contacts_with_an_email(spark):
+    listed = spark.range(5000).selectExpr(
+        "-id AS fetch_id", "0 AS page_no", "0 AS position", "nullif(id % 2, 0) AS email"
+    )
+    first = enrich.within_quota(listed, 1500)
+    assert rows(first, "place", "fetch_id") == [(place, 2 * place - 5001) for place in range(1, 1501)]
