@@ -33,9 +33,10 @@ def stream_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue a create when a person unknown to the CRM first reacts, and list the queued leads."""
     data = Dataset(spark, data_dir)
     folder = new_folder(spark, "new_leads")
-    outbox = Outbox(spark, f"{folder}/outbox")
+    crm_contacts, sheet = data["crm_contacts"], data["post_links"]
+    warehouse, outbox = data.empty_warehouse(), Outbox(spark, f"{folder}/outbox")
     for reactions in replay(data["engagements"], "seq"):
-        queued = requests.queue_new_leads(reactions, data["crm_contacts"], data["post_links"], outbox, folder)
+        queued = requests.queue_new_leads(reactions, crm_contacts, sheet, warehouse, outbox, folder)
     return queued.select("profile_link", "seq", "name", queued["occupation"].alias("jobtitle"), "post_id")
 
 

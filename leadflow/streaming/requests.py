@@ -21,6 +21,7 @@ from leadflow.plans.sync import known_links, with_create_request
 from leadflow.scratch import materialize
 from leadflow.sinks.outbox import Outbox, request_version, update_request
 from leadflow.sinks.table import Table
+from leadflow.sinks.warehouse import Warehouse
 from leadflow.streaming.journal import Bookmark, catch_up
 
 _LEADS = StructType([*schemas.struct(key=schemas.TEXT, seq=schemas.LONG), *schemas.CONTACTS])
@@ -33,25 +34,27 @@ def queue_new_leads(
     reactions: DataFrame,
     crm_contacts: DataFrame,
     sheet: DataFrame,
+    warehouse: Warehouse,
     outbox: Outbox,
     folder: str,
     platform: str = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """Queue a create at the first reaction of each person whom the CRM lacks, and never again.
 
-    Returns all leads that this stream has found so far, each with its request's ``key``.
+    Returns all leads that this stream has found so far, each with its request's ``key``. People who
+    were erased from ``warehouse`` are neither queued nor returned, however their link is spelled.
     """
     bookmark, leads = Bookmark(outbox.spark, folder), Table(outbox.spark, f"{folder}/leads", _LEADS)
     arrivals = catch_up(reactions.where(is_person()).select("seq", *CONTACT_FIELDS), folder, bookmark)
     if arrivals.any():
-        firsts = first_per_key(arrivals.new, ["profile_link"], "seq")
+        firsts = warehouse.without_erased(first_per_key(arrivals.new, ["profile_link"], "seq"))
         settled = known_links(crm_contacts).union(leads.read().select("profile_link"))
         unknown = with_stored_columns(absent_from(firsts, settled, "profile_link"), sheet, platform)
         found = materialize(with_create_request(unknown))
         outbox.enqueue(found)
         leads.append(found)
         bookmark.advance()
-    return leads.read()
+    return warehouse.without_erased(leads.read())
 
 
 def queue_email_enrichments(changes: DataFrame, responses: DataFrame, outbox: Outbox, folder: str) -> DataFrame:

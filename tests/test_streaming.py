@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow import schemas
+from leadflow.plans.erasure import erase_opted_out
 from leadflow.plans.ingest import ingest
 from leadflow.plans.sync import sync
 from leadflow.sinks.outbox import Outbox
@@ -84,11 +85,11 @@ def test_a_stream_that_crashes_and_repeats_ends_like_one_batch_load(spark, datas
 
 def test_a_lead_is_queued_once_and_its_request_can_be_delivered(spark, dataset, feed, folder):
     data = dataset(post_links=scenario.POST_LINKS, crm_contacts=[{"vid": 1, "hs_linkedin_url": " known "}])
-    outbox = Outbox(spark, f"{folder}/outbox")
+    warehouse, outbox = data.empty_warehouse(), Outbox(spark, f"{folder}/outbox")
 
     def run(*batch):
         stream = feed(schemas.ENGAGEMENTS, batch)
-        queued = requests.queue_new_leads(stream, data["crm_contacts"], data["post_links"], outbox, folder)
+        queued = requests.queue_new_leads(stream, data["crm_contacts"], data["post_links"], warehouse, outbox, folder)
         return rows(queued, "key", "seq", "post_id")
 
     assert run(reaction(3, "a", "p/1"), reaction(2, "a", "p/2"), reaction(1, "known")) == [("a", 2, "102")]
@@ -97,6 +98,22 @@ def test_a_lead_is_queued_once_and_its_request_can_be_delivered(spark, dataset,
     assert values(outbox.pending(), "key") == ["b"]
 
 
+def test_an_erased_person_is_not_queued_again_under_another_spelling(spark, dataset, feed, folder):
+    opted_out = {"vid": 1, "hs_linkedin_url": "IN/cy/", "social_stage": "Opted out"}
+    data = dataset(post_links=scenario.POST_LINKS, crm_contacts=[opted_out], engagements=[])
+    crm_contacts, sheet = data["crm_contacts"], data["post_links"]
+    warehouse, outbox = data.empty_warehouse(), Outbox(spark, f"{folder}/outbox")
+
+    def run(*batch):
+        stream = feed(schemas.ENGAGEMENTS, batch)
+        return values(requests.queue_new_leads(stream, crm_contacts, sheet, warehouse, outbox, folder), "key")
+
+    assert run(reaction(1, "in/cy")) == ["in/cy"]
+    erase_opted_out(crm_contacts, data.working_copy("engagements"), warehouse, outbox.results, outbox)
+    assert run(reaction(2, "in/Cy?x=1"), reaction(3, "in/cy"), reaction(4, "in/flo")) == ["in/flo"]
+    assert values(outbox.requests.read(), "key") == ["in/flo"]
+
+
 def test_a_stream_and_batch_appends_never_share_a_table(spark, feed, folder, tmp_path):
     numbers = schemas.struct(id=schemas.LONG)
     streamed, appended = (Table(spark, f"{tmp_path}/{name}", numbers) for name in ("streamed", "appended"))
@@ -118,21 +135,21 @@ def test_no_row_is_lost_if_the_clock_goes_back_or_batches_without_data_are_off(
             monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(hour(at)))
             stream = feed(schemas.ENGAGEMENTS, [reaction(seq, f"in/{seq}", at=at)])
             ingest_stream(stream, sheet, warehouse, f"{folder}/ingest")
-            requests.queue_new_leads(stream, data["crm_contacts"], sheet, outbox, f"{folder}/leads")
+            requests.queue_new_leads(stream, data["crm_contacts"], sheet, warehouse, outbox, f"{folder}/leads")
     assert values(warehouse["contacts"].read(), "profile_link") == values(outbox.pending(), "key") == ["in/0", "in/1"]
 
 
 def test_a_stream_and_the_sync_share_an_outbox_without_creating_a_lead_twice(spark, dataset, feed, folder):
     data = dataset(**scenario.TABLES, stored_contacts=[{"profile_link": link} for link in "ab"])
-    outbox = Outbox(spark, f"{folder}/outbox")
+    warehouse, outbox = data.working_warehouse(), Outbox(spark, f"{folder}/outbox")
 
     def stream(*batch):
         requests.queue_new_leads(
-            feed(schemas.ENGAGEMENTS, batch), data["crm_contacts"], data["post_links"], outbox, folder
+            feed(schemas.ENGAGEMENTS, batch), data["crm_contacts"], data["post_links"], warehouse, outbox, folder
         )
 
     stream(reaction(1, "a"))
-    assert sync(spark, data.working_warehouse(), data.path("crm_pages"), outbox).counts["creates_queued"] == 1
+    assert sync(spark, warehouse, data.path("crm_pages"), outbox).counts["creates_queued"] == 1
     stream(reaction(2, "b"), reaction(3, "c"))
     assert values(outbox.requests.read(), "key") == ["a", "b", "c"]
 
