@@ -123,6 +123,54 @@ _PARAGRAPHS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The ``canonical_sha256`` of the long licences as their stewards publish them. Where there are three, they are of
+# the whole text, of the text through "END OF TERMS AND CONDITIONS", and of the text before those words.
+_LONG_TEXTS = {
+    ("Apache-2.0", "permissive"): [
+        "03fd76d9d69405ce18cb041999723430c6bbf9b01ca6e7a545a7d4e0e67b14ed",
+        "847ae0b61b16b5e3e732eceb27d6422fe2216674a86f32addb36a2f14a54285e",
+        "9aea7ea0e5eae240506f81bbce5808e403cbb7b7a468ab550d77090acba17080",
+    ],
+    ("Artistic-1.0-Perl", "share_alike"): ["04c6140f678f16939dbbdc33c6b6d2a7c4ef25bdf8f18ef3c7d59759a38508b1"],
+    ("CC0-1.0", "public_domain"): ["2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f"],
+    ("GFDL-1.2", "share_alike"): ["dd6d1819ff4295e7a9946d8b4ee823fb77d4fb177ccff329ad356270c642decc"],
+    ("GFDL-1.3", "share_alike"): ["54cf7852370dfe8e12d1f281289db80c32bb45bd0e9be397d8e0033e9986efbf"],
+    ("GPL-1.0", "share_alike"): [
+        "003130d9753f951ca546f394171108baa19b186ada1556e9033b9fda9701707a",
+        "c3bbeea3564212724ac6e4bddfbaeac44b4c855ebcd00f1011e5f9529020a2ca",
+        "046158f097be66ddf0596b949b22969def48e510f1b6d22e7f130f5795ea070f",
+    ],
+    ("GPL-2.0", "share_alike"): [
+        "956fe74d3ca427336cd7f70623b03218d40bffe315c3e4379b4641c5903ecbf4",
+        "91431aa61e302dc6b6e8f5f1acdb7dc06c8391f137788a3f96107ddfc3d883c6",
+        "613f714e672039365389821ca6ecd2f1b977216b455f0129a93fc2f904eec943",
+    ],
+    ("GPL-3.0", "share_alike"): [
+        "6f961faa177a811d8c3ff8190aedd28d07ce8ed1105ff14950f7c482cf951783",
+        "34a50beef3338a828353ac47c830bd7d9f660980d4dd340bedcc3a23a243484a",
+        "bb79114d522e00505b2d91dfe9329de090f5280fe33d698e8654f37fbbebee03",
+    ],
+    ("LGPL-2.0", "share_alike"): [
+        "b060b0b01ef14146a1fd17e0fe7a45bbed379a23f49d71b5ef9a799bf3699bee",
+        "0904b25c8ebc9af567ed958ea8e01b58aecd1341558877e316853b04b2677076",
+        "339adb51796b6b2b89ac45601a8513f61d8ec163cec659560d989e6f7a6ea665",
+    ],
+    ("LGPL-2.1", "share_alike"): [
+        "77510436e56ea5665502441451c0b966db23eb2324d75bdad4521ede9dfc44b8",
+        "03c338dde85ef92c234e24f98d607975e0f9472a7c04a0371ebde1634d90c2e6",
+        "1bedc5f3e2d9b7ae038727eec6da031ec4c848381becd115c07d39ad9a213337",
+    ],
+    ("LGPL-3.0", "share_alike"): ["a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"],
+    ("MPL-1.1", "share_alike"): ["53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"],
+    ("MPL-2.0", "share_alike"): ["e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363"],
+}
+
+
+def known_digests() -> Iterator[dict]:
+    """The ``license`` id, ``category`` and ``digest`` of each text that is too long to be kept here."""
+    for (license_id, category), digests in _LONG_TEXTS.items():
+        yield from ({"license": license_id, "category": category, "digest": digest} for digest in digests)
+
 
 def notice_patterns() -> list[str]:
     """One-line notices, with ``{}`` where a licence's name goes."""

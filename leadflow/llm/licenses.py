@@ -1,23 +1,26 @@
 """Licence detection by canonical digests.
 
-A text is reduced to what matters legally: no case, punctuation, layout, list markers or copyright
-lines, and one spelling for words that have several. The SHA-256 of the rest is joined to the
-digests of known licence texts. The whole document is looked up first. Since a licence is more often
-quoted in a document than the whole of it, so is each whole paragraph and each whole line. A match
-is exact: a reworded licence, or one mentioned inside a sentence, is not reported.
+A text is reduced to what matters legally: no case, punctuation, layout, list markers, copyright
+lines or owner's name, and one spelling for words that have several. The SHA-256 of the rest is joined
+to the digests of known licence texts. The whole document is looked up first. Since a licence is more
+often quoted in a document than the whole of it, so is each whole paragraph and each whole line. A
+match is exact: a reworded licence, or one mentioned inside a sentence, is not reported.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions import ColumnOrName
-from leadflow.llm.license_texts import CATEGORIES, known_licenses, notice_patterns
+from leadflow.llm.license_texts import CATEGORIES, known_digests, known_licenses, notice_patterns
 from leadflow.llm.text import text_or_empty
-from leadflow.operators.joins import lookup
+from leadflow.operators.joins import lookup, stack
 from leadflow.scratch import materialize_measured
 from leadflow.session import apply_defaults
 
@@ -41,6 +44,13 @@ _COPYRIGHT = r"(?:copyright:?\h*+(?:©|\(c\)|\d{4}|[<\[{])|©|c\)\h*+\d{4})"
 _GRANT_BEGINS = r"all rights reserved|licen[sc]ed |released |distributed |permission |redistribution |this |$"
 # At the start of a line, after any comment marks: a copyright statement, or the marker of a list item.
 _LINE_PREFIX = rf"\n[^\p{{L}}\p{{N}}\n©]*+(?:{_COPYRIGHT}.*?(?={_GRANT_BEGINS})|(?:\d\d?|[a-z])[.)]\h)"
+# The canonical words between which the BSD, MIT and ISC licences let their owner put a name.
+_NAME_SLOTS = [
+    ("neitherthename", "maybeusedtoendorse"),
+    ("softwareisprovidedby", "asisandany"),
+    ("innoeventshall", "beliableforany"),
+]
+_OWNER_NAME = "|".join(f"(?<={before}).{{1,120}}?(?={after})" for before, after in _NAME_SLOTS)
 _MAX_BROADCAST_DIGESTS = 500_000
 
 
@@ -54,12 +64,12 @@ def canonical_lines(text: ColumnOrName) -> Column:
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """``license``, ``category`` and ``text`` of the common open licences and of the notices that name them."""
-    schema = "array<struct<license: string, category: string, names: array<string>, texts: array<string>>>"
-    licenses = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(list(known_licenses()))), schema)))
+    """The common open licences and the notices that name them: ``license``, ``category``, ``text`` or ``digest``."""
+    licenses = _table(spark, known_licenses(), "names: array<string>, texts: array<string>")
     patterns = F.split(F.lit("\n".join(notice_patterns())), "\n")
     notices = F.transform("names", lambda name: F.transform(patterns, lambda one: F.replace(one, F.lit("{}"), name)))
-    return licenses.select("license", "category", F.explode(F.concat("texts", F.flatten(notices))).alias("text"))
+    texts = licenses.select("license", "category", F.explode(F.concat("texts", F.flatten(notices))).alias("text"))
+    return stack(texts, _table(spark, known_digests(), "digest: string"))
 
 
 def scan_licenses(
@@ -72,8 +82,9 @@ def scan_licenses(
     none. ``licenses`` lists all that were found, with commas. If the whole text is a licence, its
     parts are not reported. ``canonical_sha256`` is the whole text's digest.
 
-    ``catalogue`` has the columns of ``builtin_catalogue``, the default. A category outside
-    ``CATEGORIES`` counts as the most restrictive.
+    ``catalogue`` is like ``builtin_catalogue``, the default. An entry gives its ``text``, or that
+    text's ``canonical_sha256`` as ``digest``, and an unused one of these columns may be left out. A
+    category outside ``CATEGORIES`` counts as the most restrictive.
 
     Null and empty texts state nothing. Each row is scanned alone and whole, so ids may be null or
     repeat. Other columns are ignored, and no rows give no rows.
@@ -102,8 +113,19 @@ def scan_licenses(
     )
 
 
+def _table(spark: SparkSession, entries: Iterable[dict], further_fields: str) -> DataFrame:
+    schema = f"array<struct<license: string, category: string, {further_fields}>>"
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(list(entries))), schema)))
+
+
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    return _line_digest(F.replace(lines, F.lit("\n")))
+
+
+def _line_digest(line: Column) -> Column:
+    """The SHA-256 of a canonical line without the owner's name. A plain search spares most lines the pattern."""
+    has_slot = reduce(or_, [line.contains(before) for before, _ in _NAME_SLOTS])
+    return F.sha2(F.when(has_slot, F.regexp_replace(line, _OWNER_NAME, "")).otherwise(line), 256)
 
 
 def _unit(scope: str, digest: Column) -> Column:
@@ -116,14 +138,16 @@ def _parts(lines: Column) -> Column:
     single = F.array_remove(F.array_distinct(F.split(lines, "\n")), "")
     return F.concat(
         F.transform(paragraphs, lambda paragraph: _unit("paragraph", _digest(paragraph))),
-        F.transform(single, lambda line: _unit("line", F.sha2(line, 256))),
+        F.transform(single, lambda line: _unit("line", _line_digest(line))),
     )
 
 
 def _digests(catalogue: DataFrame) -> DataFrame:
     """The catalogue by ``digest``, to be broadcast if it has been counted as small."""
     place = F.array_position(F.lit(CATEGORIES), F.col("category"))
-    entries = catalogue.select("license", "category", _digest(canonical_lines("text")).alias("digest")).distinct()
+    missing = {name: F.lit(None).cast("string") for name in ("text", "digest") if name not in catalogue.columns}
+    digest = F.coalesce(F.lower("digest"), _digest(canonical_lines("text")))
+    entries = catalogue.withColumns(missing).select("license", "category", digest.alias("digest")).distinct()
     entries = entries.withColumn("strictness", F.when(place > 0, place).otherwise(len(CATEGORIES) + 1))
     entries, found = materialize_measured(entries, rows=F.count("*"))
     entries = entries.where(F.col("digest") != _digest(F.lit("")))

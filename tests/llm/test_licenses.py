@@ -1,4 +1,7 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from leadflow.llm import license_texts, queries
 from leadflow.llm.licenses import builtin_catalogue, scan_licenses
@@ -13,6 +16,15 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
 }
 
+# Where Debian and its descendants keep the published licences, and each file's SPDX identifier.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_IDS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+}
+
 
 def test_every_notice_in_the_sample_is_found_and_nothing_else(spark, corpus_dir):
     expected = [
@@ -47,6 +59,36 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_wording_does(spar
     assert [row[1:] for row in found] == [case[1:] for case in cases]
 
 
+@pytest.mark.skipif(not all((PUBLISHED / name).exists() for name in PUBLISHED_IDS), reason="no published texts here")
+def test_the_published_texts_match_as_a_whole_with_or_without_their_appendix(spark):
+    texts = []
+    for name, license_id in PUBLISHED_IDS.items():
+        terms, end, appendix = (PUBLISHED / name).read_text().partition("END OF TERMS AND CONDITIONS")
+        commented = textwrap.indent(terms.replace("License", "LICENCE"), "# ").replace("\n", "\r\n")
+        texts += [(license_id, text) for text in (terms + end + appendix, terms + end, terms, commented)]
+    scanned = scan_licenses(spark.createDataFrame(texts, "doc_id string, text string"))
+    assert rows(scanned, "doc_id", "licenses", "scope") == sorted((name, name, "text") for name, _ in texts)
+
+
+def test_the_owner_may_be_named_inside_a_licence_but_add_no_condition(spark):
+    # The owner is made up.
+    named = (
+        license_texts.BSD_3_CLAUSE.replace("the copyright holder", "Example Widgets,\nInc.")
+        .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE WIDGETS")
+        .replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "EXAMPLE WIDGETS")
+    )
+    texts = [
+        f"Copyright (c) 2009 Example Widgets\nAll rights reserved.\n\n{named}",
+        f"{prose(1)}\n\n{named}",
+        license_texts.BSD_2_CLAUSE.replace("THIS SOFTWARE IS", "3. It may not be sold.\n\nTHIS SOFTWARE IS"),
+    ]
+    assert rows(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "category", "scope") == [
+        (0, "permissive", "text"),
+        (1, "permissive", "paragraph"),
+        (2, None, None),
+    ]
+
+
 def test_the_strictest_licence_decides_and_every_row_is_reported(spark):
     mixed = "Released under the MIT License.\ntext\nLicensed under CC BY-NC 4.0.\nLicense: MIT"
     docs = with_clashing_columns(documents(spark, [(1, mixed), (1, mixed), (1, ""), (None, None)]))
@@ -58,7 +100,7 @@ def test_the_strictest_licence_decides_and_every_row_is_reported(spark):
 
 
 def test_every_catalogue_text_identifies_its_own_licence(spark):
-    scanned = scan_licenses(builtin_catalogue(spark), id_col="license")
+    scanned = scan_licenses(builtin_catalogue(spark).where("text IS NOT NULL"), id_col="license")
     assert rows(scanned.where("doc_id != licenses OR scope != 'text'")) == []
 
 
@@ -69,3 +111,5 @@ def test_a_catalogue_of_ones_own(spark):
     docs = documents(spark, [(1, "FOR STAFF\nONLY"), (2, "")])
     assert rows(scan_licenses(docs, own), "doc_id", "license") == [(1, "House"), (2, None)]
     assert rows(scan_licenses(docs.limit(0), own)) == []
+    reviewed = scan_licenses(docs, own).selectExpr("'Seen' AS license", "category", "canonical_sha256 AS digest")
+    assert rows(scan_licenses(docs, reviewed), "doc_id", "license") == [(1, "Seen"), (2, None)]
