@@ -12,7 +12,7 @@ import json
 import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +30,9 @@ from leadflow.session import apply_defaults
 
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_BYTES = 32 << 20
+_NOTHING_KNOWN = pa.record_batch({"piece": pa.array([], pa.binary()), "ids": pa.array([], pa.list_(pa.int32()))})
+# Only this many pieces are Python objects at a time, which take about ten times the room of their Arrow form.
+_PIECES_AT_ONCE = 8192
 _MAX_FILE_BYTES = 64 << 20
 _WORD_END = re.compile(rb"(?<=[!-~])(?=\s)")
 # How a byte-level vocabulary finds words unless its file gives a pattern.
@@ -97,17 +100,14 @@ class Vocabulary:
 
         tokens = {number: decoded(token) for token, number in (ids | self._special).items()}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.binary())
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = _NOTHING_KNOWN
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
         pieces = [pa.chunked_array(map(self._cut, stretches(data, _WORD_END)), pa.binary()) for data in texts]
         coded = pa.chunked_array([one for text in pieces for one in text.chunks], pa.binary())
         coded = coded.combine_chunks().dictionary_encode()
-        packed = self._packed_ids(coded.dictionary.to_pylist())
-        distinct = pa.ListArray.from_arrays(_offsets(packed) // 4, np.frombuffer(b"".join(packed), np.int32))
-        ids = distinct.take(coded.indices)
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(_offsets(pieces)), ids.values)
 
     def decode(self, rows: pa.ListArray) -> pa.StringArray:
@@ -120,17 +120,20 @@ class Vocabulary:
         joined = pc.binary_join(per_row, b"" if self._restores_bytes else b" ")
         return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """Each distinct piece's ids as packed 32-bit integers. The memory of earlier ones is wiped when it is full."""
-        if len(self._known) > _REMEMBERED_PIECES or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if new := [piece for piece in pieces if piece not in self._known]:
-            self._known.update(zip(new, self._encode_pieces(new)))
-            self._known_bytes += sum(map(len, new))
-        return list(map(self._known.__getitem__, pieces))
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        split = [self._words(piece.decode(errors="replace")) for piece in pieces]
+    def _ids_of(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """Each distinct piece's ids. The memory of earlier ones is wiped when it is full."""
+        if len(self._known) > _REMEMBERED_PIECES or self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = _NOTHING_KNOWN
+        places = pc.index_in(pieces, self._known["piece"])
+        new = pieces.filter(places.is_null())
+        new_places = np.arange(len(self._known), len(self._known) + len(new), dtype=np.int32)
+        groups = (new.slice(start, _PIECES_AT_ONCE) for start in range(0, len(new), _PIECES_AT_ONCE))
+        learned = [pa.record_batch([some, self._encode_pieces(some)], self._known.schema) for some in groups]
+        self._known = pa.concat_batches([self._known, *learned])
+        return self._known["ids"].take(pc.replace_with_mask(places, places.is_null(), new_places))
+
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        split = [self._words(piece.decode(errors="replace")) for piece in pieces.to_pylist()]
         words = list(chain.from_iterable(split))
         # A special token takes part as a word of one symbol.
         special = {at: word for at, word in enumerate(words) if isinstance(word, int)}
@@ -143,9 +146,8 @@ class Vocabulary:
         symbols[bounds[list(special)]] = list(special.values())
 
         tokens = self._merges.apply(symbols, np.diff(bounds))
-        packed = tokens[tokens != GONE].tobytes()
-        cuts = 4 * np.cumulative_sum(tokens != GONE, include_initial=True)[bounds[_offsets(split)]]
-        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+        cuts = np.cumulative_sum(tokens != GONE, include_initial=True)[bounds[_offsets(split)]]
+        return pa.ListArray.from_arrays(cuts, tokens[tokens != GONE])
 
     @cached_property
     def _cut(self) -> Callable[[bytes], list[bytes]]:

@@ -64,6 +64,12 @@ def test_forgetting_words_changes_nothing(monkeypatch, long_text):
     assert_same_as_library(WORDS, long_text[:2000].title())
 
 
+def test_remembered_and_new_words_mix_across_groups(monkeypatch, long_text):
+    monkeypatch.setattr(bpe, "_PIECES_AT_ONCE", 3)
+    for end in (300, 900, 900):
+        assert_same_as_library(WORDS, long_text[:end].swapcase())
+
+
 def test_digests_match_the_tokenizers_package_on_sample_odd_and_long_texts(spark, corpus_dir):
     library, expected = both(WORDS)[1], []
     for doc in stored(corpus_dir, "documents"):
