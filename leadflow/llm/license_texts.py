@@ -8,6 +8,7 @@ from itertools import product
 # What a licence allows, from least to most restrictive.
 CATEGORIES = ["public_domain", "permissive", "share_alike", "non_commercial", "no_derivatives", "reserved"]
 
+RESERVED_ID = "LicenseRef-All-Rights-Reserved"
 _RESERVED = "All rights reserved."
 
 _NOTICES = [
@@ -179,7 +180,7 @@ def notice_patterns() -> list[str]:
 
 def known_licenses() -> Iterator[dict]:
     """Each licence's ``license`` id, ``category``, the ``names`` it goes by and the ``texts`` that identify it."""
-    yield _entry("LicenseRef-All-Rights-Reserved", "reserved", [], [_RESERVED])
+    yield _entry(RESERVED_ID, "reserved", [], [_RESERVED])
     for license_id, (category, names) in _SOFTWARE.items():
         texts = [_PARAGRAPHS[license_id]] if license_id in _PARAGRAPHS else []
         if body := _FULL_TEXTS.get(license_id):

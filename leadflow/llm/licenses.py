@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions import ColumnOrName
-from leadflow.llm.license_texts import CATEGORIES, known_digests, known_licenses, notice_patterns
+from leadflow.llm.license_texts import CATEGORIES, RESERVED_ID, known_digests, known_licenses, notice_patterns
 from leadflow.llm.text import text_or_empty
 from leadflow.operators.joins import lookup, stack
 from leadflow.scratch import materialize_measured
@@ -80,7 +80,8 @@ def scan_licenses(
     ``license`` is the most restrictive one found, the greatest by name if several tie, with its
     ``category`` and ``scope``: ``text``, ``paragraph`` or ``line``. All three are null if there is
     none. ``licenses`` lists all that were found, with commas. If the whole text is a licence, its
-    parts are not reported. ``canonical_sha256`` is the whole text's digest.
+    parts are not reported. "All rights reserved" heads many open licences, so it does not decide
+    where a paragraph of one is found. ``canonical_sha256`` is the whole text's digest.
 
     ``catalogue`` is like ``builtin_catalogue``, the default. An entry gives its ``text``, or that
     text's ``canonical_sha256`` as ``digest``, and an unused one of these columns may be left out. A
@@ -104,9 +105,10 @@ def scan_licenses(
     is_whole, is_hit = F.col("scope") == "text", F.isnotnull("license")
     hit = F.when(is_hit, F.struct(is_whole.alias("whole"), "strictness", "license", "category", "scope"))
     found = lookup(units, known, "digest").where(is_whole | is_hit).groupBy(document)
-    found = found.agg(
-        F.count_if(is_whole).alias("rows"), F.max(hit).alias("best"), F.collect_set("license").alias("all")
-    )
+    is_grant = F.col("license") != RESERVED_ID
+    has_terms = F.bool_or(is_grant & (F.col("scope") == "paragraph"))
+    best = F.when(has_terms, F.max(F.when(is_grant, hit))).otherwise(F.max(hit))
+    found = found.agg(F.count_if(is_whole).alias("rows"), best.alias("best"), F.collect_set("license").alias("all"))
     licenses = F.when(F.col("best.whole"), F.col("best.license")).otherwise(F.array_join(F.sort_array("all"), ","))
     return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows"))).select(
         "doc_id", "best.license", "best.category", "best.scope", licenses.alias("licenses"), "canonical_sha256"

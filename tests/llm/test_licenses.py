@@ -89,6 +89,14 @@ def test_the_owner_may_be_named_inside_a_licence_but_add_no_condition(spark):
     ]
 
 
+def test_reserved_rights_give_way_to_a_licences_terms_but_not_to_a_mere_notice(spark):
+    texts = [f"All rights reserved.\n\n{grant}\n\n{prose(1)}" for grant in (license_texts.BSD_3_CLAUSE, "License: MIT")]
+    assert rows(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license", "licenses") == [
+        (0, "BSD-3-Clause", "BSD-3-Clause,LicenseRef-All-Rights-Reserved"),
+        (1, "LicenseRef-All-Rights-Reserved", "LicenseRef-All-Rights-Reserved,MIT"),
+    ]
+
+
 def test_the_strictest_licence_decides_and_every_row_is_reported(spark):
     mixed = "Released under the MIT License.\ntext\nLicensed under CC BY-NC 4.0.\nLicense: MIT"
     docs = with_clashing_columns(documents(spark, [(1, mixed), (1, mixed), (1, ""), (None, None)]))
