@@ -135,35 +135,35 @@ _LONG_TEXTS = {
     ("Artistic-1.0-Perl", "share_alike"): ["04c6140f678f16939dbbdc33c6b6d2a7c4ef25bdf8f18ef3c7d59759a38508b1"],
     ("CC0-1.0", "public_domain"): ["2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f"],
     ("GFDL-1.2", "share_alike"): ["dd6d1819ff4295e7a9946d8b4ee823fb77d4fb177ccff329ad356270c642decc"],
-    ("GFDL-1.3", "share_alike"): ["54cf7852370dfe8e12d1f281289db80c32bb45bd0e9be397d8e0033e9986efbf"],
+    ("GFDL-1.3", "share_alike"): ["c021a0e3bfc005db33ca5c8a89ce76f06d32a408d8ab6d921a2db425a54cb5bd"],
     ("GPL-1.0", "share_alike"): [
-        "003130d9753f951ca546f394171108baa19b186ada1556e9033b9fda9701707a",
-        "c3bbeea3564212724ac6e4bddfbaeac44b4c855ebcd00f1011e5f9529020a2ca",
-        "046158f097be66ddf0596b949b22969def48e510f1b6d22e7f130f5795ea070f",
+        "dbbc50e43faa0b03eb38009c9647cd459e10a1487e8de1bc119f67ad0cc49a84",
+        "c459c505aaee035e95f796839851e837d6a6aa1b8ce16066b1d3b9d5549c88ac",
+        "e18b90ff942214d3af1d3605c10996c20a3788ef228e3c504fc6b62cdd8484a7",
     ],
     ("GPL-2.0", "share_alike"): [
-        "956fe74d3ca427336cd7f70623b03218d40bffe315c3e4379b4641c5903ecbf4",
-        "91431aa61e302dc6b6e8f5f1acdb7dc06c8391f137788a3f96107ddfc3d883c6",
-        "613f714e672039365389821ca6ecd2f1b977216b455f0129a93fc2f904eec943",
+        "f023f08ba60d104d28c284ead697ec117531343ae2c4150923ea547590a40839",
+        "d3fa282444ddfdfbb19e00867d9961734ea0a6aabfbc8b7b7b94265553eef733",
+        "d15a1ef8e994aa0ca60ec3e83877cebe4187d7cce4c85ad31dd641970b5b808e",
     ],
     ("GPL-3.0", "share_alike"): [
-        "6f961faa177a811d8c3ff8190aedd28d07ce8ed1105ff14950f7c482cf951783",
-        "34a50beef3338a828353ac47c830bd7d9f660980d4dd340bedcc3a23a243484a",
-        "bb79114d522e00505b2d91dfe9329de090f5280fe33d698e8654f37fbbebee03",
+        "a4a722bef5731f998469cfeb654df346513a2d964b1ac79d1d42605741b18978",
+        "d050d0bb115a1fe14acf401a8fdfed3aa0c4ea50c877ec77cf4aee8213c9c215",
+        "e8851998ede64b6085697363cacd884a4efd98352f8f772fe7efbef01ba8899a",
     ],
     ("LGPL-2.0", "share_alike"): [
-        "b060b0b01ef14146a1fd17e0fe7a45bbed379a23f49d71b5ef9a799bf3699bee",
-        "0904b25c8ebc9af567ed958ea8e01b58aecd1341558877e316853b04b2677076",
-        "339adb51796b6b2b89ac45601a8513f61d8ec163cec659560d989e6f7a6ea665",
+        "347e98920a8ad4af8d53ed8d382f7b7fee33a39e8e8b129d74437d18ef8e456b",
+        "2b255e4f0a1cd9e2eb60df7480288fdd75e5192bd3e7918b31dd3538c0fb9d37",
+        "3240601e282717f45156adcd3628f182f9223116167f112dfc898e9cc6ad27e7",
     ],
     ("LGPL-2.1", "share_alike"): [
-        "77510436e56ea5665502441451c0b966db23eb2324d75bdad4521ede9dfc44b8",
-        "03c338dde85ef92c234e24f98d607975e0f9472a7c04a0371ebde1634d90c2e6",
-        "1bedc5f3e2d9b7ae038727eec6da031ec4c848381becd115c07d39ad9a213337",
+        "b8baec2a56f9b30c16db863d42bf413b6be866702400eff77df477f49a3c30fb",
+        "ce0998676270507480d2bd560cb8683be3a8e2620be64291a1e2480651c7e719",
+        "13a7862c689a66975aeeb7495b483f1833eb443ac2b23227cb3386f13bb950dd",
     ],
     ("LGPL-3.0", "share_alike"): ["a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"],
-    ("MPL-1.1", "share_alike"): ["53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"],
-    ("MPL-2.0", "share_alike"): ["e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363"],
+    ("MPL-1.1", "share_alike"): ["4e0e9e0de5caa0e45e3213fafb9cef5d7f37a7a80b4661681fb8641052e7eb5b"],
+    ("MPL-2.0", "share_alike"): ["a6c9694e00f8ba67e0de8a963004406d9a8521db9ecad41d8d728695e6e52a38"],
 }
 
 

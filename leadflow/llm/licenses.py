@@ -42,8 +42,13 @@ SPELLINGS = {
 
 _COPYRIGHT = r"(?:copyright:?\h*+(?:©|\(c\)|\d{4}|[<\[{])|©|c\)\h*+\d{4})"
 _GRANT_BEGINS = r"all rights reserved|licen[sc]ed |released |distributed |permission |redistribution |this |$"
-# At the start of a line, after any comment marks: a copyright statement, or the marker of a list item.
-_LINE_PREFIX = rf"\n[^\p{{L}}\p{{N}}\n©]*+(?:{_COPYRIGHT}.*?(?={_GRANT_BEGINS})|(?:\d\d?|[a-z])[.)]\h)"
+# The start of a line, with any comment marks.
+_LINE_START = r"\n[^\p{L}\p{N}\n©]*+"
+_COPYRIGHT_LINE = rf"{_LINE_START}{_COPYRIGHT}.*?(?={_GRANT_BEGINS})"
+_GAP = r"[^\p{L}\p{N}]*+"
+_MARKER = r"(?:\d\d?|[a-z])(?=[.)](?!\S))"
+# A list marker is known by the end of a clause before it, since rewrapping moves the starts of lines.
+_LIST_ITEM = rf"((?:[.:;](?<!\bv\.)|{_LINE_START}\n){_GAP}(?:(?:and|or)\b{_GAP})?)(?<!\.){_MARKER}"
 # The canonical words between which the BSD, MIT and ISC licences let their owner put a name.
 _NAME_SLOTS = [
     ("neitherthename", "maybeusedtoendorse"),
@@ -55,9 +60,15 @@ _MAX_BROADCAST_DIGESTS = 500_000
 
 
 def canonical_lines(text: ColumnOrName) -> Column:
-    """The text's letters and digits in canonical spelling, still in their lines. Null is empty."""
-    lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text_or_empty(text))), "\r\n?", "\n")
-    lines = F.regexp_replace(lines, "(?m)" + _LINE_PREFIX, "\n")
+    """The text's letters and digits in canonical spelling, still in their lines. Null is empty.
+
+    A number that begins a line in mid-clause may be a list marker, or the end of "see section 2."
+    It gets a line of its own, and so counts in the whole text but not in the line that it began.
+    So does a copyright statement that continues a sentence after a comma.
+    """
+    lines = F.regexp_replace(F.concat(F.lit("\n\n"), F.lower(text_or_empty(text))), "\r\n?", "\n")
+    lines = F.regexp_replace(lines, f"(?m)(,{_COPYRIGHT_LINE})|{_COPYRIGHT_LINE}", "$1\n")
+    lines = F.regexp_replace(F.regexp_replace(lines, _LIST_ITEM, "$1"), _LINE_START + _MARKER + r"(?=.\h++\S)", "$0\n")
     for variant, usual in SPELLINGS.items():
         lines = F.replace(lines, F.lit(variant), F.lit(usual))
     return F.regexp_replace(F.replace(lines, F.lit(" ")), r"[^\p{L}\p{N}\n]++", "")

@@ -1,3 +1,4 @@
+import re
 import textwrap
 from pathlib import Path
 
@@ -24,6 +25,19 @@ PUBLISHED_IDS = {
     "Artistic": "Artistic-1.0-Perl",
     "BSD": "BSD-3-Clause",
 }
+needs_published = pytest.mark.skipif(
+    not all((PUBLISHED / name).exists() for name in PUBLISHED_IDS), reason="no published texts here"
+)
+
+
+def rewrapped(text: str, width: int) -> str:
+    """The text with every paragraph filled to ``width``, apart from those that hold a copyright line."""
+    return "\n\n".join(
+        paragraph
+        if re.search(r"(?im)^\W*copyright [(\[]", paragraph)
+        else textwrap.fill(" ".join(paragraph.split()), width, break_long_words=False)
+        for paragraph in re.split(r"\n\s*\n", text)
+    )
 
 
 def test_every_notice_in_the_sample_is_found_and_nothing_else(spark, corpus_dir):
@@ -59,7 +73,7 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_wording_does(spar
     assert [row[1:] for row in found] == [case[1:] for case in cases]
 
 
-@pytest.mark.skipif(not all((PUBLISHED / name).exists() for name in PUBLISHED_IDS), reason="no published texts here")
+@needs_published
 def test_the_published_texts_match_as_a_whole_with_or_without_their_appendix(spark):
     texts = []
     for name, license_id in PUBLISHED_IDS.items():
@@ -70,6 +84,34 @@ def test_the_published_texts_match_as_a_whole_with_or_without_their_appendix(spa
     assert rows(scanned, "doc_id", "licenses", "scope") == sorted((name, name, "text") for name, _ in texts)
 
 
+@needs_published
+def test_the_published_texts_match_at_any_line_width(spark):
+    texts = [
+        (license_id, rewrapped((PUBLISHED / name).read_text(), width))
+        for name, license_id in PUBLISHED_IDS.items()
+        for width in (1, 23, 40, 57, 72, 100, 10_000)
+    ]
+    scanned = scan_licenses(spark.createDataFrame(texts, "doc_id string, text string"))
+    assert rows(scanned, "doc_id", "licenses", "scope") == sorted((name, name, "text") for name, _ in texts)
+
+
+def test_list_markers_and_copyright_lines_go_but_version_numbers_stay(spark):
+    # The copyright holders are made up.
+    cases = [
+        (" ".join(license_texts.BSD_3_CLAUSE.split()), "BSD-3-Clause", "text"),
+        ("\n".join(license_texts.BSD_2_CLAUSE.split()), "BSD-2-Clause", "text"),
+        ("1. Released under the MIT License.", "MIT", "text"),
+        (f"Copyright 2019 Acme,\nCopyright 2020 Bo Sample\n{license_texts.MIT}", "MIT", "text"),
+        ("A widget,\nCopyright 2020 Acme. Released under the MIT License.", "MIT", "line"),
+        ("Terms\n1. Released under the MIT License.", "MIT", "line"),
+        ("This work is licensed under the GNU General Public License, version\n3. ", "GPL-3.0", "text"),
+        (f"Licensed under the GPL v. 2.\n{prose(1)}", "GPL-2.0", "line"),
+        (f"Licensed under the LGPL 2.1.\n{prose(1)}", "LGPL-2.1", "line"),
+    ]
+    found = rows(scan_licenses(documents(spark, enumerate(text for text, *_ in cases))), "doc_id", "license", "scope")
+    assert [row[1:] for row in found] == [case[1:] for case in cases]
+
+
 def test_the_owner_may_be_named_inside_a_licence_but_add_no_condition(spark):
     # The owner is made up.
     named = (
