@@ -44,6 +44,7 @@ _OPTIONS = {
     "--list-id": {"default": LEAD_LIST, "help": "CRM list (default: %(default)s)"},
     "--allow-partial": {"action": "store_true", "help": "go on although a CRM fetch is incomplete"},
     "--delivery-log": {"help": "Parquet log of earlier requests; leads that it shows as created are skipped"},
+    "--others": {"nargs": "+", "default": [], "metavar": "path", "help": "further tables with a profile_link"},
     "--quota": {"type": int, "help": "enrich only the first so many contacts"},
     "--fallbacks": {"action": "store_true", "help": "send fallback texts for details that are not listed"},
     "--tasks": {"type": int, "help": "tasks that call the service at once (default: one per core)"},
@@ -95,7 +96,7 @@ def _parser() -> ArgumentParser:
         "--downloads --sheet --warehouse --pages --outbox --platform --list-id --allow-partial --enrich-from",
     )
     command("deliver", _deliver, "--outbox --transport --tasks")
-    command("erase", _erase, "--crm-contacts --export --warehouse --outbox --delivery-log")
+    command("erase", _erase, "--crm-contacts --export --warehouse --outbox --delivery-log --others")
     command("load", _load, "tables --warehouse")
     command("sql", _sql, "text --warehouse --dataset --output")
     command("query", _query, "name --data --output")
@@ -186,13 +187,14 @@ def _deliver(options: Namespace) -> dict:
 
 
 def _erase(options: Namespace) -> dict:
-    """Erase people who opted out, for good, from the export, the warehouse, the outbox and a delivery log."""
+    """Erase people who opted out, for good, from the export, the warehouse, the outbox and further tables."""
     spark = active_or_new_session()
     outbox = Outbox(spark, options.outbox)
-    export = Table(spark, options.export, read_current(spark, options.export).schema)
+    paths = [options.export, *options.others]
+    export, *others = (Table(spark, path, read_current(spark, path).schema) for path in paths)
     log = Table(spark, options.delivery_log, schemas.DELIVERY_LOG) if options.delivery_log else outbox.results
     crm_contacts, warehouse = read_current(spark, options.crm_contacts), Warehouse(spark, options.warehouse)
-    deleted = erasure.erase_opted_out(crm_contacts, export, warehouse, log, outbox).drop("canonical_link")
+    deleted = erasure.erase_opted_out(crm_contacts, export, warehouse, log, outbox, others).drop("canonical_link")
     return deleted.select(*[F.zeroifnull(F.sum(name)).alias(name) for name in deleted.columns]).first().asDict()
 
 

@@ -1,14 +1,18 @@
 """Erasing the scraped data of people who opted out.
 
 The warehouse remembers their links in its table ``erased``, and no load takes them in again.
-Superseded snapshots still hold the erased rows; an erasure is final once their owner has expired them.
+Superseded snapshots and stream journals still hold the erased rows; an erasure is final once their
+owner has expired them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow import files
 from leadflow.functions import ColumnOrName, as_column, computed_once
 from leadflow.functions.rules import CREATE
 from leadflow.functions.text import canonical_link
@@ -20,12 +24,18 @@ from leadflow.sinks.warehouse import Warehouse
 
 
 def erase_opted_out(
-    crm_contacts: DataFrame, engagements: Table, warehouse: Warehouse, delivery_log: Table, outbox: Outbox | None = None
+    crm_contacts: DataFrame,
+    engagements: Table,
+    warehouse: Warehouse,
+    delivery_log: Table,
+    outbox: Outbox | None = None,
+    others: Sequence[Table] = (),
 ) -> DataFrame:
     """Rewrite the tables without opted-out people, and count per erased link what the three main ones lost.
 
     The warehouse's ``people`` and ``reactions`` are rewritten too, and so is an ``outbox``, whose
-    unsent creates would otherwise put a person back into the CRM.
+    unsent creates would otherwise put a person back into the CRM. So are ``others``: any further
+    tables with a ``profile_link``, such as the lead stream's.
     """
     links = opted_out_links(crm_contacts)
     warehouse["erased"].append_new(links, "canonical_link")
@@ -34,11 +44,11 @@ def erase_opted_out(
         "contacts_deleted": erase(warehouse["contacts"], "profile_link", links),
         "attempts_deleted": erase(delivery_log, _created_link("record_key"), links),
     }
-    derived = [(warehouse[name], "profile_link") for name in ("people", "reactions")]
+    derived = [(table, "profile_link") for table in (warehouse["people"], warehouse["reactions"], *others)]
     if outbox is not None:
         derived += [(outbox.requests, _created_link("key")), (outbox.results, _created_link("record_key"))]
     for table, link in derived:
-        if table.is_written:
+        if table.is_written or files.is_file(table.spark, table.path):
             erase(table, link, links)
     return (
         stack(links, *[counts.withColumnRenamed("count", name) for name, counts in deleted.items()])
@@ -58,9 +68,9 @@ def erase(table: Table, link: ColumnOrName, links: DataFrame) -> DataFrame:
 
     Returns the ``canonical_link`` and the ``count`` of deleted rows for each spelling.
     """
-    rows = table.read().withColumn("spelling", as_column(link))
+    rows = table.read().select(F.struct("*").alias("row"), as_column(link).alias("spelling"))
     canonical = computed_once(canonical_link("spelling")).alias("canonical_link")
-    table.replace(absent_from(rows.select("*", canonical), links, "canonical_link"))
+    table.replace(absent_from(rows.select("*", canonical), links, "canonical_link").select("row.*"))
     return present_in(rows.groupBy("spelling").count().select(canonical, "count"), links, "canonical_link")
 
 

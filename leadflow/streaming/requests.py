@@ -6,7 +6,7 @@ outbox with the sync and the enrichment, one writer at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,11 @@ _PATCHES = schemas.struct(
 )
 
 
+def lead_table(spark: SparkSession, folder: str) -> Table:
+    """The leads that ``queue_new_leads`` keeps in its ``folder``. An erasure takes it as one of its ``others``."""
+    return Table(spark, f"{folder}/leads", _LEADS)
+
+
 def queue_new_leads(
     reactions: DataFrame,
     crm_contacts: DataFrame,
@@ -44,7 +49,7 @@ def queue_new_leads(
     Returns all leads that this stream has found so far, each with its request's ``key``. People who
     were erased from ``warehouse`` are neither queued nor returned, however their link is spelled.
     """
-    bookmark, leads = Bookmark(outbox.spark, folder), Table(outbox.spark, f"{folder}/leads", _LEADS)
+    bookmark, leads = Bookmark(outbox.spark, folder), lead_table(outbox.spark, folder)
     arrivals = catch_up(reactions.where(is_person()).select("seq", *CONTACT_FIELDS), folder, bookmark)
     if arrivals.any():
         firsts = warehouse.without_erased(first_per_key(arrivals.new, ["profile_link"], "seq"))

@@ -70,6 +70,7 @@ def test_named_tables_are_loaded_and_queried_and_nobody_is_erased_without_an_opt
     erase = "erase --crm-contacts {crm_contacts} --warehouse {out}/w --outbox {out}/o --export "
     assert set(json.loads(run(erase + "{out}/w/raw")).values()) == {0}
     assert "must be a folder" in run(erase + "{engagements}", status=1)
+    assert "must be a folder" in run(erase + "{out}/w/raw --others {engagements}", status=1)
 
 
 def test_named_queries_are_listed_and_shown(run):

@@ -109,7 +109,9 @@ def test_an_erased_person_is_not_queued_again_under_another_spelling(spark, data
         return values(requests.queue_new_leads(stream, crm_contacts, sheet, warehouse, outbox, folder), "key")
 
     assert run(reaction(1, "in/cy")) == ["in/cy"]
-    erase_opted_out(crm_contacts, data.working_copy("engagements"), warehouse, outbox.results, outbox)
+    leads = requests.lead_table(spark, folder)
+    erase_opted_out(crm_contacts, data.working_copy("engagements"), warehouse, outbox.results, outbox, [leads])
+    assert leads.read().isEmpty()
     assert run(reaction(2, "in/Cy?x=1"), reaction(3, "in/cy"), reaction(4, "in/flo")) == ["in/flo"]
     assert values(outbox.requests.read(), "key") == ["in/flo"]
 

@@ -108,6 +108,16 @@ def test_erasure_removes_every_spelling_and_nothing_else(dataset):
     assert values(tables[2].read(), "op") == ["update"]
 
 
+def test_erasure_reaches_further_tables_whatever_their_columns_are_named(spark, dataset):
+    opted_out = {"vid": 1, "hs_linkedin_url": "in/ada", "social_stage": "Opted out"}
+    data = dataset(crm_contacts=[opted_out])
+    warehouse, names = data.empty_warehouse(), ["profile_link", "spelling", "canonical_link", "row"]
+    warehouse["visits"].append(spark.createDataFrame([(link, "a", "b", "c") for link in ("IN/Ada/", "in/bo")], names))
+    tables = [data.working_copy("engagements"), warehouse, data.working_copy("delivery_log")]
+    erasure.erase_opted_out(data["crm_contacts"], *tables, others=[warehouse["visits"], warehouse["unwritten"]])
+    assert rows(warehouse["visits"].read()) == [("in/bo", "a", "b", "c")]
+
+
 def writable_dataset(spark, folder, **crm_contact) -> Dataset:
     """The scenario with one CRM contact, each table in a folder of its own."""
     data = Dataset(spark, f"{folder}/data")
