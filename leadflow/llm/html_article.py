@@ -8,12 +8,16 @@ carries a page whose host has no other.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Container, Iterator
 
 from leadflow.llm.html_tokens import HEADINGS, Role, Text
 from leadflow.llm.wrappers import GROUP, SLOT, Term, match_page, page_wrapper, text_hash
 
 _CONTAINERS = (Role.BOX, Role.ARTICLE, Role.MAIN)
+_AROUND = (Role.FURNITURE, Role.HEADER, Role.HIDDEN)
+# The labels of furniture in which some sites wrap their articles.
+_FRAME = re.compile(r"form\b|(?:div|section)\.(?!.*comment).*(?:widget|sidebar)", re.IGNORECASE)
 _TABLE_PARTS = ("table", "thead", "tbody", "tfoot", "tr")
 # How much more a container weighs if it holds the headline, or is declared to be the article or the main part.
 _HEADLINE_BONUS = 3
@@ -22,6 +26,8 @@ _LANDMARK_BONUS = 20
 _DOMINANCE = 5
 # So many different articles must all hold a block of running text before it counts as template.
 _ARTICLES_FOR_CONSTANT = 5
+# A box beside the article's body that usually holds less varying text is a byline or a date.
+_PARAGRAPH_CHARS = 100
 
 
 def article_text(html: str, wrapper: Term | None = None) -> str:
@@ -52,9 +58,25 @@ class _Page:
             path.append(inner)
         region = path[-1]
         blocks = self._blocks(region)
-        if blocks and Role.HEADLINE not in self._holds[region]:
-            return list({*blocks, *self._headline_outside(path, min(blocks)[0])})
-        return blocks
+        if not blocks or Role.HEADLINE in self._holds[region]:
+            return blocks
+        start = min(blocks)[0]
+        title = self._headline_outside(path, start) or self._lesser_title(path, start)
+        if title and len(path) > 1 and region.role is Role.BOX:
+            for part in self._other_parts(region, path[-2], range(title[-1][0] + 1, start)):
+                blocks += self._blocks(part)
+        return list({*title, *blocks})
+
+    def _other_parts(self, body: Term, parent: Term, after_title: range) -> Iterator[Term]:
+        """Boxes of text like the body's: a lead between the title and the body, and later parts of the same name."""
+        labels = {term.label for term in body.walk()}
+        for box in _children(parent):
+            if box is body or box.role is not Role.BOX or self._weight[box] < _PARAGRAPH_CHARS:
+                continue
+            start = min(_positions(box))
+            continues = start >= after_title.stop and box.kind == body.kind and "." in box.label
+            if (continues or start in after_title) and all(term.label in labels for term in box.walk()[1:]):
+                yield box
 
     def _blocks(self, region: Term) -> list[tuple[int, str]]:
         """The region's blocks, without menu items and without lines that all of the site's articles repeat.
@@ -85,19 +107,30 @@ class _Page:
             has_body = any(self._weight[child] for child in term.body)
             if Role.MAIN in holds or term.role is Role.FURNITURE and Role.HEADLINE in holds and holds_most and has_body:
                 term.role = Role.BOX
-        if term.role in (Role.FURNITURE, Role.HEADER, Role.HIDDEN):
+            elif has_body and self._frames_articles(term):
+                term.role = Role.BOX
+        if term.role in _AROUND:
             self._weight[term], self._holds[term] = 0, set()
         elif term.role is Role.HEADLINE:
             self._weight[term], self._holds[term] = 0, set() if self._is_template(term) else {Role.HEADLINE}
         elif term.label == SLOT:
-            variety = min(site.n_contents / site.n_articles, 1)
-            self._weight[term], self._holds[term] = (site.chars - site.link_chars) / site.pages * variety**2, set()
+            self._weight[term], self._holds[term] = _varying_chars(site) / site.pages, set()
         else:
             is_list = term.role in _CONTAINERS and site.repeated
             weight = sum(self._weight[child] for child in term.body)
             self._weight[term] = weight * (site.pages / site.times) ** 0.5 if is_list else weight
             self._holds[term] = holds if is_list else holds | {term.role}
 
+    def _frames_articles(self, term: Term) -> bool:
+        """Whether a form or widget holds nearly all of the text that varies over the site's pages."""
+        site = self._site[term]
+        if site.pages < 2 or not _FRAME.match(term.label) or self._is_template(term):
+            return False
+        wrapper, inside = self._site[self._root], set(site.walk())
+        frames = [other for other in wrapper.walk() if other.role is Role.FURNITURE and _FRAME.match(other.label)]
+        own = sum(_varying_chars(frame) for frame in frames if frame in inside)
+        return own > _DOMINANCE * (sum(map(_varying_chars, [wrapper, *frames])) - own)
+
     def _inner_container(self, term: Term) -> Term | None:
         """The child that holds all of the article, if one does."""
         children = _children(term)
@@ -127,7 +160,7 @@ class _Page:
             is_inset = child.role is Role.BOX and term.tag not in _TABLE_PARTS
             if child.label == SLOT:
                 yield child
-            elif child.role in (Role.FURNITURE, Role.HEADER, Role.HIDDEN) or child in skipped:
+            elif child.role in _AROUND or child in skipped:
                 continue
             elif not ((is_inset or child.role is Role.PROSE and "." in child.label) and self._is_template(child)):
                 yield from self._slots(child, skipped)
@@ -154,6 +187,19 @@ class _Page:
                 return max(found)
         return []
 
+    def _lesser_title(self, path: list[Term], start: int) -> list[tuple[int, str]]:
+        """Failing a headline: the heading in the article's own header, or else a varying one just before its body."""
+        is_declared = path[-1].role is Role.ARTICLE
+        if is_declared:
+            near = [term for child in _children(path[-1]) if child.role is Role.HEADER for term in child.walk()]
+        else:
+            near = [child for parent in path[-2:-1] for child in _children(parent)]
+        headings = [term for term in near if term.tag in ("h2", "h3") and term.role is Role.PROSE]
+        slots = [slot for term in headings if not self._is_template(term) for slot in term.walk()]
+        likely = [slot for slot in slots if is_declared or self._site[slot].n_contents > 1]
+        found = sorted((at, block.text) for slot in likely for at, block in slot.texts if at < start)
+        return found[:1] if is_declared else found[-1:]
+
     def _headlines(self, term: Term, in_article: bool, in_header: bool) -> Iterator[list[tuple[int, str]]]:
         for child in term.body:
             if child.role is Role.HEADLINE:
@@ -177,6 +223,13 @@ class _Page:
         return site.n_articles >= _ARTICLES_FOR_CONSTANT and text_hash(block.text) in site.constants
 
 
+def _varying_chars(term: Term) -> float:
+    """The text below a term on all of its pages, outside links and furniture, discounted where it repeats."""
+    if term.label == SLOT:
+        return (term.chars - term.link_chars) * min(term.n_contents / term.n_articles, 1) ** 2
+    return sum(_varying_chars(child) for child in term.body if child.role not in _AROUND)
+
+
 def _children(term: Term) -> list[Term]:
     """A term's body, with the members of groups in place of the groups."""
     return [member for child in term.body for member in (child.body if child.label == GROUP else [child])]

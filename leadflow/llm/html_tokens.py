@@ -87,7 +87,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _IN_PAGE = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-_STATE_CLASS = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
+_STATE_CLASS = re.compile(r"(?:has|with|no|is|tag|category)[-_]|.+[-_](?:open|closed|enabled|disabled|free)$")
 _SERIAL_NUMBER = re.compile(r"[-_]\d{3,}$")
 
 

@@ -170,7 +170,7 @@ def loads(text: str) -> Term:
 
 def _article_hash(terms: list[Term]) -> int:
     """Tells articles apart by their main headings and longest block, so that copies of one count once."""
-    headings = [inner for term in terms if term.tag in ("h1", "h2") for inner in term.walk()]
+    headings = [inner for term in terms if term.tag in ("h1", "h2", "h3") for inner in term.walk()]
     longest = max((block.text for term in terms for _, block in term.texts), key=len, default="")
     return text_hash("\n".join([longest, *[block.text for term in headings for _, block in term.texts]]))
 

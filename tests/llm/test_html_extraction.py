@@ -34,6 +34,20 @@ LAYOUTS = {
     "headline apart": """<form><div class="page with-sidebar"><div class=a><h1>{title}</h1></div>
         <div class=b>{first}{rest}</div><div class=c>{comments}</div></div></form>""",
     "comments inside": "<article><h1>{title}</h1>{first}{rest}<div class=z><h3>Voices</h3>{comments}</div></article>",
+    "state in class names": """<article class="post comments-open"><h1>{title}</h1><div class="text share-enabled">
+        {first}{rest}</div></article><div id=comments>{comments}</div><footer>{legal}</footer>""",
+    "in a widget": """<div class="widget blog"><div class=post><h3>{title}</h3><div class=body>{first}{rest}</div></div>
+        <div class=comments>{comments}</div></div><div class="widget text">{legal}</div>""",
+    "in a form": """<form><div class=m>{menu}</div><div class=c><h2>{title}</h2>{first}<div class=widget>{teaser}</div>
+        {rest}</div><div class=l>{legal}</div></form>""",
+    "lesser title in a header": """<header><h2>Site</h2></header><article><header><h2>{title}</h2><p>{byline}</header>
+        {first}{rest}</article>""",
+    "lesser title apart": "<div class=b><h2>{title}</h2><div class=c>{first}{rest}</div></div><div>{legal}</div>",
+    "lead in a box": """<div class=b><h1>{title}</h1><div class=w>{byline}</div><div class=c>{first}</div>
+        <div class=x>{advert}</div><div class=d>{rest}</div><div class=t><p>{teaser}</div></div>
+        <div class=z>{comments}</div>""",
+    "body in parts": """<div class=b><h1>{title}</h1><div class=c>{first}</div><div class=x>{advert}</div>
+        <div class=c>{rest}</div></div><div class=sidebar>{teaser}</div>""",
 }
 
 
@@ -49,6 +63,8 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
         legal=LEGAL,
         advert=f"Buy thing {number % 2}",
         comments="".join(comments),
+        byline=f"By writer {number}",
+        teaser=prose(5000 + number, 30),
     )
     return page, "\n".join([title, *paragraphs])
 
@@ -89,6 +105,19 @@ def test_recurring_headings_and_linked_headings_and_cells_belong_to_the_article(
     assert article_text(pages[0], wrapper_of(*pages)) == f"0\nMethod\n{prose(0)}\nMore 0\nSource\nBook 0\nEnd 0"
 
 
+def test_a_body_goes_on_in_a_later_box_of_the_same_name():
+    layout = "<h1>{}</h1><div class=c><p>{}</div><div class=x>Buy now</div><div class=c><p>{}</div>"
+    articles = [(f"Title {at}", prose(at, 200), prose(50 + at, 40)) for at in range(6)]
+    pages = [layout.format(*article) for article in articles]
+    assert article_text(pages[0], wrapper_of(*pages)) == "\n".join(articles[0])
+
+
+def test_a_sidebar_does_not_stand_in_for_a_missing_article():
+    pages = [site_page("body in parts", number)[0] for number in range(6)]
+    bare = f"<div class=sidebar>{prose(1)}</div>"
+    assert article_text(bare, wrapper_of(*pages, bare)) == ""
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     page = "<article><h1>Title</h1><p>Body.</p><div class=box>An inset.</div><p>More.</p></article>"
     other = "<article><h1>Other</h1><p>Something else.</p></article>"
