@@ -9,7 +9,8 @@ carries a page whose host has no other.
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Callable, Container, Iterator
+from functools import cached_property
 
 from leadflow.llm.html_tokens import HEADINGS, Role, Text
 from leadflow.llm.wrappers import GROUP, SLOT, Term, match_page, page_wrapper, text_hash
@@ -43,9 +44,7 @@ class _Page:
         terms = root.walk()
         self._root = root
         self._site = {term: term for term in terms} | dict(match_page(wrapper, root) if wrapper else ())
-        chars = {}
-        for term in reversed(terms):
-            chars[term] = term.chars - term.link_chars + sum(chars[child] for child in term.body)
+        chars = root.totals(lambda slot: slot.chars - slot.link_chars)
         self._weight: dict[Term, float] = {}
         self._holds: dict[Term, set[Role]] = {}
         for term in reversed(terms):
@@ -122,14 +121,27 @@ class _Page:
             self._holds[term] = holds if is_list else holds | {term.role}
 
     def _frames_articles(self, term: Term) -> bool:
-        """Whether a form or widget holds nearly all of the text that varies over the site's pages."""
-        site = self._site[term]
-        if site.pages < 2 or not _FRAME.match(term.label) or self._is_template(term):
+        """Whether a form or widget holds nearly all of the text that varies over the site, or over its own pages."""
+        site, root = self._site[term], self._root
+        if site.pages < 2 or not _is_frame(term) or self._is_template(term):
             return False
-        wrapper, inside = self._site[self._root], set(site.walk())
-        frames = [other for other in wrapper.walk() if other.role is Role.FURNITURE and _FRAME.match(other.label)]
-        own = sum(_varying_chars(frame) for frame in frames if frame in inside)
-        return own > _DOMINANCE * (sum(map(_varying_chars, [wrapper, *frames])) - own)
+        on_site, on_page, usual, differing = self._frame_evidence
+        if on_site[site] > _DOMINANCE * (on_site[self._site[root]] - on_site[site]):
+            return True
+        # What stands beside the frame on its other pages, but has no place on this one, may be their articles.
+        missing = max(site.beside / site.pages - (usual[root] - usual[term]), 0)
+        return differing[term] > 0 and on_page[term] > _DOMINANCE * (on_page[root] - on_page[term] + missing)
+
+    @cached_property
+    def _frame_evidence(self) -> tuple[dict[Term, float], ...]:
+        """The varying text of the site's terms. Of the page's: usual varying text, usual text and slots that differ."""
+        site, root = self._site, self._root
+        return (
+            _framed_totals(site[root], _varying_chars),
+            _framed_totals(root, lambda slot: _varying_chars(site[slot]) / site[slot].pages),
+            root.totals(lambda slot: (site[slot].chars - site[slot].link_chars) / site[slot].pages),
+            root.totals(lambda slot: site[slot].n_contents > 1),
+        )
 
     def _inner_container(self, term: Term) -> Term | None:
         """The child that holds all of the article, if one does."""
@@ -223,11 +235,22 @@ class _Page:
         return site.n_articles >= _ARTICLES_FOR_CONSTANT and text_hash(block.text) in site.constants
 
 
-def _varying_chars(term: Term) -> float:
-    """The text below a term on all of its pages, outside links and furniture, discounted where it repeats."""
-    if term.label == SLOT:
-        return (term.chars - term.link_chars) * min(term.n_contents / term.n_articles, 1) ** 2
-    return sum(_varying_chars(child) for child in term.body if child.role not in _AROUND)
+def _varying_chars(slot: Term) -> float:
+    """A slot's text on all of its pages, outside links, discounted where it repeats."""
+    return (slot.chars - slot.link_chars) * min(slot.n_contents / slot.n_articles, 1) ** 2
+
+
+def _is_frame(term: Term) -> bool:
+    return term.role is Role.FURNITURE and bool(_FRAME.match(term.label))
+
+
+def _framed_totals(root: Term, amount: Callable[[Term], float]) -> dict[Term, float]:
+    """``Term.totals`` over the slots that lie in no furniture, or whose nearest furniture is a form or widget."""
+    left_out = set()
+    for term in root.walk():
+        if not _is_frame(term) and (term.role in _AROUND or term in left_out):
+            left_out.update(term.body)
+    return root.totals(lambda slot: 0 if slot in left_out else amount(slot))
 
 
 def _children(term: Term) -> list[Term]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, fields
 
 from xxhash import xxh32_intdigest
@@ -24,7 +24,6 @@ GROUP = "()"
 _FLOWING = (Role.PROSE, Role.HEADLINE)
 _SKETCH_SIZE = 32
 _MAX_CONSTANTS = 64
-_MAX_TERMS = 1000
 _MAX_ALIGNMENT_CELLS = 2500
 # So many like siblings without a name are a list. Fewer may be the columns or bands of a layout.
 _ANONYMOUS_LIST = 6
@@ -37,6 +36,7 @@ class Term:
     It occurred ``times`` times on ``pages`` pages. A slot also knows its ``chars`` and ``link_chars``,
     the hashes of the ``constants`` that it held on every page, and sketches of its distinct
     ``contents`` and of the distinct ``articles`` around it, which ``settle`` turns into counts.
+    Furniture knows how many characters outside links stood ``beside`` it on its pages.
     A single page's slots hold their ``texts``, each with its position.
     """
 
@@ -48,6 +48,7 @@ class Term:
     times: int = 1
     chars: int = 0
     link_chars: int = 0
+    beside: int = 0
     n_contents: int = 1
     n_articles: int = 1
     constants: list[int] = field(default_factory=list)
@@ -73,6 +74,13 @@ class Term:
             found.extend(term.body)
         return found
 
+    def totals(self, amount: Callable[[Term], float]) -> dict[Term, float]:
+        """For this term and all below it, the sum of ``amount`` over its slots."""
+        found = {}
+        for term in reversed(self.walk()):
+            found[term] = amount(term) if term.label == SLOT else sum(map(found.get, term.body))
+        return found
+
     def __str__(self) -> str:
         inner = " ".join(map(str, self.body))
         if self.label == SLOT:
@@ -107,8 +115,11 @@ def page_wrapper(html: str) -> Term:
     root.body = _folded(root.body)
     terms = root.walk()
     article = _article_hash(terms)
+    chars = root.totals(lambda slot: slot.chars - slot.link_chars)
     for term in terms:
         term.pages = 1
+        if term.role is Role.FURNITURE:
+            term.beside = chars[root] - chars[term]
         if texts := [block.text for _, block in term.texts]:
             term.constants = sorted({text_hash(text) for text in sorted(texts, key=len)[:_MAX_CONSTANTS]})
             term.contents, term.articles = [text_hash("\n".join(texts))], [article]
@@ -118,17 +129,12 @@ def page_wrapper(html: str) -> Term:
 def generalise(wrapper: Term | None, other: Term) -> Term:
     """A wrapper for the pages of both, without their texts. It reuses the terms of its arguments.
 
-    Beyond a thousand terms the rarest are forgotten. No text is lost by that: a part of a page that
-    the wrapper does not know is judged on that page's own evidence.
+    Every term is kept, since any may recur on a later page. So a wrapper grows with the distinct
+    structure of its pages, while further pages of a known layout add only to its counts.
     """
     for term in other.walk():
         term.texts = []
-    merged = other if wrapper is None else _merge(wrapper, other)
-    if len(terms := merged.walk()) > _MAX_TERMS:
-        common = set(sorted(terms, key=lambda term: -term.pages)[:_MAX_TERMS])
-        for term in terms:
-            term.body = [child for child in term.body if child in common]
-    return merged
+    return other if wrapper is None else _merge(wrapper, other)
 
 
 def settle(wrapper: Term) -> Term:
@@ -180,6 +186,7 @@ def _merge(ours: Term, theirs: Term) -> Term:
     ours.repeated |= theirs.repeated
     ours.pages += theirs.pages
     ours.times += theirs.times
+    ours.beside += theirs.beside
     if ours.label == SLOT:
         ours.chars += theirs.chars
         ours.link_chars += theirs.link_chars

@@ -153,7 +153,26 @@ def test_very_deep_and_very_wide_pages_are_read_whole():
     wide = "<article>" + "".join(f"<div class=c{at}x>{line}</div>" for at, line in enumerate(lines))
     for page in (deep, wide):
         wrapper = wrapper_of(page, page)
-        assert len(wrapper.walk()) <= 1000 and article_text(page, wrapper) == "\n".join(lines)
+        assert len(wrapper.walk()) == len(page_wrapper(page).walk())
+        assert article_text(page, wrapper) == "\n".join(lines)
+
+
+@pytest.mark.parametrize("layout", ["in a widget", "in a form"])
+def test_a_late_layout_is_learned_however_rich_the_earlier_ones(layout):
+    rich = "".join(f"<div class=c{at}x>Label {at}</div>" for at in range(400))
+    pages, articles = zip(*[site_page(layout, number) for number in range(12)])
+    for wrapper in (wrapper_of(rich, rich, *pages), wrapper_of(*pages, rich, rich)):
+        assert tuple(article_text(page, wrapper) for page in pages) == articles
+        assert len(wrapper.walk()) > 1200
+
+
+def test_a_widget_is_judged_by_its_own_pages_on_a_host_of_several_layouts():
+    layouts = ("declared", "in a widget", "in a form", "body in parts")
+    pages, articles = zip(*[site_page(layout, number) for layout in layouts for number in range(8)])
+    bare, login = f"<div class=sidebar>{prose(1)}</div>", f"<form class=entry>{prose(2)}</form>"
+    wrapper = wrapper_of(*pages, bare, login, login)
+    assert tuple(article_text(page, wrapper) for page in pages) == articles
+    assert article_text(bare, wrapper) == article_text(login, wrapper) == ""
 
 
 TAGS = "div p h1 article main header nav li td tr a section form script".split()
