@@ -13,7 +13,7 @@ from collections.abc import Callable, Container, Iterator
 from functools import cached_property
 
 from leadflow.llm.html_tokens import HEADINGS, Role, Text
-from leadflow.llm.wrappers import GROUP, SLOT, Term, match_page, page_wrapper, text_hash
+from leadflow.llm.wrappers import GROUP, SLOT, Term, match_page, page_wrapper
 
 _CONTAINERS = (Role.BOX, Role.ARTICLE, Role.MAIN)
 _AROUND = (Role.FURNITURE, Role.HEADER, Role.HIDDEN)
@@ -232,7 +232,7 @@ class _Page:
 
     def _is_constant(self, block: Text, slot: Term) -> bool:
         site = self._site[slot]
-        return site.n_articles >= _ARTICLES_FOR_CONSTANT and text_hash(block.text) in site.constants
+        return site.n_articles >= _ARTICLES_FOR_CONSTANT and site.always_held(block.text)
 
 
 def _varying_chars(slot: Term) -> float:

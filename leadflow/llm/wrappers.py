@@ -23,7 +23,6 @@ GROUP = "()"
 
 _FLOWING = (Role.PROSE, Role.HEADLINE)
 _SKETCH_SIZE = 32
-_MAX_CONSTANTS = 64
 _MAX_ALIGNMENT_CELLS = 2500
 # So many like siblings without a name are a list. Fewer may be the columns or bands of a layout.
 _ANONYMOUS_LIST = 6
@@ -81,6 +80,11 @@ class Term:
             found[term] = amount(term) if term.label == SLOT else sum(map(found.get, term.body))
         return found
 
+    def always_held(self, text: str) -> bool:
+        """Whether the text is among the slot's ``constants``."""
+        at = bisect_left(self.constants, wanted := text_hash(text))
+        return wanted in self.constants[at : at + 1]
+
     def __str__(self) -> str:
         inner = " ".join(map(str, self.body))
         if self.label == SLOT:
@@ -121,7 +125,7 @@ def page_wrapper(html: str) -> Term:
         if term.role is Role.FURNITURE:
             term.beside = chars[root] - chars[term]
         if texts := [block.text for _, block in term.texts]:
-            term.constants = sorted({text_hash(text) for text in sorted(texts, key=len)[:_MAX_CONSTANTS]})
+            term.constants = sorted(set(map(text_hash, texts)))
             term.contents, term.articles = [text_hash("\n".join(texts))], [article]
     return root
 

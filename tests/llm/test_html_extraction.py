@@ -175,6 +175,15 @@ def test_a_widget_is_judged_by_its_own_pages_on_a_host_of_several_layouts():
     assert article_text(bare, wrapper) == article_text(login, wrapper) == ""
 
 
+def test_a_long_notice_is_template_even_among_many_shorter_paragraphs():
+    articles = [[f"Title {at}", prose(at, 100), prose(50 + at, 100)] for at in range(6)]
+    articles.append(["Long title", *[prose(100 + at, 8) for at in range(200)]])
+    notice = prose(999, 40)
+    pages = [f"<h1>{title}</h1><p>" + "<p>".join([first, notice, *rest]) for title, first, *rest in articles]
+    wrapper = wrapper_of(*pages)
+    assert [article_text(page, wrapper).split("\n") for page in pages] == articles
+
+
 TAGS = "div p h1 article main header nav li td tr a section form script".split()
 SOUP = st.lists(st.sampled_from([*[f"<{s}{tag}>" for tag in TAGS for s in ("", "/")], "<div class=x>", "a ", "b", "<"]))
 
