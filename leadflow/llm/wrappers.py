@@ -13,7 +13,10 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, fields
+from functools import reduce
+from itertools import accumulate, pairwise
 
+import numpy as np
 from xxhash import xxh32_intdigest
 
 from leadflow.llm.html_tokens import Close, Open, Role, Text, tokens
@@ -23,7 +26,8 @@ GROUP = "()"
 
 _FLOWING = (Role.PROSE, Role.HEADLINE)
 _SKETCH_SIZE = 32
-_MAX_ALIGNMENT_CELLS = 2500
+# An alignment holds so many rows of its table at once, and computes the others again when it needs them.
+_ROWS_AT_ONCE = 128
 # So many like siblings without a name are a list. Fewer may be the columns or bands of a layout.
 _ANONYMOUS_LIST = 6
 
@@ -296,47 +300,75 @@ def _pairs(ours: Term, theirs: Term) -> list[tuple[Term | None, Term | None]]:
     if ours.label == GROUP:
         unmatched = {term.kind: term for term in right}
         return [(term, unmatched.pop(term.kind, None)) for term in left] + [(None, term) for term in unmatched.values()]
-    align = _best_alignment if len(left) * len(right) <= _MAX_ALIGNMENT_CELLS else _first_alignment
     pairs, i, j = [], 0, 0
-    for next_i, next_j in align(left, right):
+    for next_i, next_j in _alignment(left, right):
         pairs += [(term, None) for term in left[i:next_i]] + [(None, term) for term in right[j:next_j]]
         pairs.append((left[next_i], right[next_j]))
         i, j = next_i + 1, next_j + 1
     return pairs + [(term, None) for term in left[i:]] + [(None, term) for term in right[j:]]
 
 
-def _best_alignment(left: list[Term], right: list[Term]) -> Iterator[tuple[int, int]]:
+def _alignment(left: list[Term], right: list[Term]) -> Iterator[tuple[int, int]]:
     """The order-keeping pairs of like kind with the greatest total likeness. Of equal ones, the earliest."""
-    shapes = {term: _shape(term) for term in left + right}
-    best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    paired = {}
-    for i in reversed(range(len(left))):
-        for j in reversed(range(len(right))):
-            if left[i].kind == right[j].kind:
-                paired[i, j] = 0.1 + _likeness(shapes[left[i]], shapes[right[j]]) ** 2 + best[i + 1][j + 1]
-            best[i][j] = max(paired.get((i, j), 0), best[i + 1][j], best[i][j + 1])
-    i = j = 0
-    while i < len(left) and j < len(right):
-        if paired.get((i, j)) == best[i][j]:
-            yield i, j
-            i, j = i + 1, j + 1
-        elif best[i + 1][j] == best[i][j]:
-            i += 1
-        else:
-            j += 1
-
-
-def _first_alignment(left: list[Term], right: list[Term]) -> Iterator[tuple[int, int]]:
-    """For very long bodies: each term with the next one of its kind."""
-    places = defaultdict(list)
-    for j, term in enumerate(right):
-        places[term.kind].append(j)
+    # No pair scores more than one of equal shapes, so a common start needs no table.
     start = 0
-    for i, term in enumerate(left):
-        options = places[term.kind]
-        if (at := bisect_left(options, start)) < len(options):
-            yield i, options[at]
-            start = options[at] + 1
+    for one, other in zip(left, right):
+        if one.kind != other.kind or _likeness(_shape(one), _shape(other)) < 1:
+            break
+        yield start, start
+        start += 1
+    kinds = {term.kind for term in right[start:]}
+    candidates = [i for i in range(start, len(left)) if left[i].kind in kinds]
+    if candidates:
+        for i, j in _ScoreTable(right[start:]).best_pairs([left[i] for i in candidates]):
+            yield candidates[i], start + j
+
+
+class _ScoreTable:
+    """The cell in row ``i`` and column ``j`` is the best total for ``left[i:]`` against ``right[j:]``."""
+
+    def __init__(self, right: list[Term]):
+        self._width = len(right)
+        columns = defaultdict(list)
+        for j, term in enumerate(right):
+            columns[term.kind].append(j)
+        # Per kind: its columns, its distinct shapes, and which of them each column has.
+        self._kinds = {}
+        for kind, places in columns.items():
+            shapes: dict[frozenset[str], int] = {}
+            numbers = [shapes.setdefault(frozenset(_shape(right[j])), len(shapes)) for j in places]
+            self._kinds[kind] = np.array(places), list(shapes), np.array(numbers)
+
+    def best_pairs(self, left: list[Term]) -> Iterator[tuple[int, int]]:
+        """The best way through the table. Every kind in ``left`` must occur on the right."""
+        j = 0
+        for i, (row, below) in enumerate(self._rows(left, np.zeros(self._width + 1))):
+            paired = self._paired(left[i], below)
+            while row[j] > max(paired[j], below[j]):
+                j += 1
+            if paired[j] == row[j] > 0:
+                yield i, j
+                j += 1
+
+    def _rows(self, terms: list[Term], below: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each term's row and the next, from the top. Rows follow from the bottom, so long tables are halved."""
+        if len(terms) <= _ROWS_AT_ONCE:
+            yield from pairwise(list(accumulate(reversed(terms), self._row_above, initial=below))[::-1])
+        else:
+            half = len(terms) // 2
+            yield from self._rows(terms[:half], reduce(self._row_above, reversed(terms[half:]), below))
+            yield from self._rows(terms[half:], below)
+
+    def _row_above(self, below: np.ndarray, term: Term) -> np.ndarray:
+        return np.maximum.accumulate(np.maximum(self._paired(term, below), below)[::-1])[::-1]
+
+    def _paired(self, term: Term, below: np.ndarray) -> np.ndarray:
+        """The best total if the term is paired with each column, or 0 where their kinds differ."""
+        (places, shapes, numbers), own = self._kinds[term.kind], _shape(term)
+        gains = np.array([0.1 + _likeness(own, shape) ** 2 for shape in shapes])
+        totals = np.zeros(len(below))
+        totals[places] = gains[numbers] + below[1:][places]
+        return totals
 
 
 def text_hash(text: str) -> int:

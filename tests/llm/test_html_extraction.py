@@ -184,6 +184,19 @@ def test_a_long_notice_is_template_even_among_many_shorter_paragraphs():
     assert [article_text(page, wrapper).split("\n") for page in pages] == articles
 
 
+@pytest.mark.parametrize("boxes", [5, 60, 300])
+def test_an_optional_first_box_does_not_upset_a_layout_of_any_width(boxes):
+    fixed = "".join(f"<div class=c{at}x>Label {at}</div>" for at in range(boxes)) + f"<div class=l>{LEGAL}</div>"
+    articles = [f"Title {at}\n{prose(at)}" for at in range(8)]
+    pages = [
+        f"<div>{MENU}</div>" * (at < 7) + f"{fixed}<div class=b><h1>Title {at}</h1><p>{prose(at)}</div><div>Imprint"
+        for at in range(8)
+    ]
+    wrapper = wrapper_of(*pages)
+    assert [article_text(page, wrapper) for page in pages] == articles
+    assert [term.pages for term in wrapper.body] == [7] + [8] * (boxes + 3)
+
+
 TAGS = "div p h1 article main header nav li td tr a section form script".split()
 SOUP = st.lists(st.sampled_from([*[f"<{s}{tag}>" for tag in TAGS for s in ("", "/")], "<div class=x>", "a ", "b", "<"]))
 
