@@ -17,6 +17,7 @@ from leadflow.llm.wrappers import GROUP, SLOT, Term, match_page, page_wrapper
 
 _CONTAINERS = (Role.BOX, Role.ARTICLE, Role.MAIN)
 _AROUND = (Role.FURNITURE, Role.HEADER, Role.HIDDEN)
+_DECLARING = {Role.HEADLINE, Role.ARTICLE, Role.MAIN}
 # The labels of furniture in which some sites wrap their articles.
 _FRAME = re.compile(r"form\b|(?:div|section)\.(?!.*comment).*(?:widget|sidebar)", re.IGNORECASE)
 _TABLE_PARTS = ("table", "thead", "tbody", "tfoot", "tr")
@@ -45,6 +46,7 @@ class _Page:
         self._root = root
         self._site = {term: term for term in terms} | dict(match_page(wrapper, root) if wrapper else ())
         chars = root.totals(lambda slot: slot.chars - slot.link_chars)
+        self._varying_slots = root.totals(self._varies)
         self._weight: dict[Term, float] = {}
         self._holds: dict[Term, set[Role]] = {}
         for term in reversed(terms):
@@ -52,9 +54,7 @@ class _Page:
 
     def article(self) -> list[tuple[int, str]]:
         """The article's blocks, each with its position."""
-        path = [self._root]
-        while path[-1].role is not Role.ARTICLE and (inner := self._inner_container(path[-1])):
-            path.append(inner)
+        path = self._path()
         region = path[-1]
         blocks = self._blocks(region)
         if not blocks or Role.HEADLINE in self._holds[region]:
@@ -66,6 +66,21 @@ class _Page:
                 blocks += self._blocks(part)
         return list({*title, *blocks})
 
+    def _path(self) -> list[Term]:
+        """The containers from the root down to the one that holds the article."""
+        path = [self._root]
+        while path[-1].role is not Role.ARTICLE and (inner := self._inner_container(path[-1])):
+            path.append(inner)
+        # Unclosed boxes nest with a paragraph in each. No one step down loses much, but all of them together do.
+        declared = [depth for depth, term in enumerate(path) if _DECLARING & {term.role, *self._holds[term]}]
+        passed = {depth: self._own_weight(path[depth]) for depth in range(max(declared, default=0), len(path) - 1)}
+        if sum(passed.values()) > self._weight[path[-1]]:
+            del path[min(filter(passed.get, passed)) + 1 :]
+        return path
+
+    def _own_weight(self, container: Term) -> float:
+        return sum(self._weight[child] for child in _children(container) if child.role is Role.PROSE)
+
     def _other_parts(self, body: Term, parent: Term, after_title: range) -> Iterator[Term]:
         """Boxes of text like the body's: a lead between the title and the body, and later parts of the same name."""
         labels = {term.label for term in body.walk()}
@@ -149,7 +164,7 @@ class _Page:
         best = max((child for child in children if child.role in _CONTAINERS), key=self._score, default=None)
         if best is None:
             return None
-        own = sum(self._weight[child] for child in children if child.role is Role.PROSE)
+        own = self._own_weight(term)
         is_declared = bool(self._holds[best] & {Role.ARTICLE, Role.MAIN})
         if own and not is_declared and Role.HEADLINE not in self._holds[best]:
             if best.repeated or any(child.role is Role.HEADLINE for child in children):
@@ -168,14 +183,16 @@ class _Page:
 
     def _slots(self, term: Term, skipped: set[Term]) -> Iterator[Term]:
         """The slots below a term, without the parts that are declared or seen to be no part of an article."""
-        for child in term.body:
-            is_inset = child.role is Role.BOX and term.tag not in _TABLE_PARTS
-            if child.label == SLOT:
-                yield child
-            elif child.role in _AROUND or child in skipped:
-                continue
-            elif not ((is_inset or child.role is Role.PROSE and "." in child.label) and self._is_template(child)):
-                yield from self._slots(child, skipped)
+        parents = [term]
+        for parent in parents:
+            for child in parent.body:
+                is_inset = child.role is Role.BOX and parent.tag not in _TABLE_PARTS
+                if child.label == SLOT:
+                    yield child
+                elif child.role in _AROUND or child in skipped:
+                    continue
+                elif not ((is_inset or child.role is Role.PROSE and "." in child.label) and self._is_template(child)):
+                    parents.append(child)
 
     def _threads(self, region: Term) -> set[Term]:
         """Undeclared reader comments: articles within the article, and lists of boxes after its last paragraph."""
@@ -185,17 +202,30 @@ class _Page:
             return set()
         end = max(at for child in prose for at in _positions(child))
         after = [child for child in children if child.role in _CONTAINERS and min(_positions(child)) > end]
-        return {child for child in after if any(map(self._is_record, child.walk()))}
+        own = self._own_weight(region)
+        return {child for child in after if self._is_thread(child, own)}
+
+    def _is_thread(self, box: Term, article_weight: float) -> bool:
+        """Whether a box holds records, and not, as an unclosed one may, most of the article beside them."""
+        beside_records: dict[Term, float] = {}
+        for term in reversed(box.walk()):
+            if self._is_record(term):
+                beside_records[term] = 0
+            elif any(child in beside_records for child in term.body):
+                parts = _children(term) if term.role in _CONTAINERS else []
+                beside_records[term] = sum(beside_records.get(part, self._weight[part]) for part in parts)
+        return box in beside_records and beside_records[box] <= article_weight
 
     def _is_record(self, term: Term) -> bool:
         return term.role is Role.ARTICLE or term.tag == "div" and self._site[term].repeated
 
     def _headline_outside(self, path: list[Term], start: int) -> list[tuple[int, str]]:
         """The nearest headline before the article, unless it is likely to be the site's name."""
+        landmark = next((at for at, term in enumerate(path) if term.role in (Role.ARTICLE, Role.MAIN)), len(path))
+        searched = set(path)
         for depth in reversed(range(len(path))):
-            in_article = any(term.role in (Role.ARTICLE, Role.MAIN) for term in path[: depth + 1])
-            found = [blocks for blocks in self._headlines(path[depth], in_article, False) if blocks[0][0] < start]
-            if found:
+            headlines = self._headlines(path[depth], searched, in_article=depth >= landmark)
+            if found := [blocks for blocks in headlines if blocks[0][0] < start]:
                 return max(found)
         return []
 
@@ -212,19 +242,24 @@ class _Page:
         found = sorted((at, block.text) for slot in likely for at, block in slot.texts if at < start)
         return found[:1] if is_declared else found[-1:]
 
-    def _headlines(self, term: Term, in_article: bool, in_header: bool) -> Iterator[list[tuple[int, str]]]:
-        for child in term.body:
-            if child.role is Role.HEADLINE:
-                varies = any(self._site[slot].n_contents > 1 for slot in child.walk())
-                if in_article or not self._is_template(child) and (varies or not in_header):
-                    yield sorted((at, block.text) for slot in child.walk() for at, block in slot.texts)
-            elif child.role not in (Role.FURNITURE, Role.HIDDEN):
-                yield from self._headlines(child, in_article, in_header or child.role is Role.HEADER)
+    def _headlines(self, term: Term, skipped: set[Term], in_article: bool) -> Iterator[list[tuple[int, str]]]:
+        parents = [(term, False)]
+        for parent, in_header in parents:
+            for child in parent.body:
+                if child.role is Role.HEADLINE:
+                    varies = any(self._site[slot].n_contents > 1 for slot in child.walk())
+                    if in_article or not self._is_template(child) and (varies or not in_header):
+                        yield sorted((at, block.text) for slot in child.walk() for at, block in slot.texts)
+                elif child.role not in (Role.FURNITURE, Role.HIDDEN) and child not in skipped:
+                    parents.append((child, in_header or child.role is Role.HEADER))
 
     def _is_template(self, term: Term) -> bool:
-        """Whether every slot below has held at most a third as many different texts as there were articles."""
-        slots = [self._site[inner] for inner in term.walk() if inner.label == SLOT]
-        return all(3 * slot.n_contents <= slot.n_articles + 1 for slot in slots)
+        return not self._varying_slots[term]
+
+    def _varies(self, slot: Term) -> bool:
+        """Whether a slot has held more than a third as many different texts as there were articles."""
+        site = self._site[slot]
+        return 3 * site.n_contents > site.n_articles + 1
 
     def _is_menu_item(self, block: Text, slot: Term) -> bool:
         site = self._site[slot]

@@ -76,7 +76,6 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     contentinfo sidebar aside complementary widget related recommended share sharing social cookie cookies consent
     gdpr notice alert popup modal dialog newsletter subscribe signup login comment comments reply replies""".split()
 )
-_MAX_DEPTH = 60
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -117,7 +116,7 @@ def tokens(html: str) -> Iterator[Open | Text | Close]:
 
 
 class _Reader:
-    """The open block elements and the text of the current block. Elements nested too deep only break the text."""
+    """The open block elements and the text of the current block."""
 
     def __init__(self):
         self.ready: list[Open | Text | Close] = []
@@ -144,8 +143,7 @@ class _Reader:
                 self.close_to(len(self._open) - 1)
             self._open.append(name)
             self._open_counts[name] += 1
-            if len(self._open) <= _MAX_DEPTH:
-                self.ready.append(_describe(name, attributes))
+            self.ready.append(_describe(name, attributes))
         elif self._muting and name == self._muting[-1][0] or _mutes(name, attributes):
             self._muting.append((name, len(self._open)))
         elif name == "a" and "href" in attributes.lower():
@@ -170,8 +168,7 @@ class _Reader:
     def close_to(self, depth: int) -> None:
         self._end_block()
         while len(self._open) > depth:
-            if len(self._open) <= _MAX_DEPTH:
-                self.ready.append(Close())
+            self.ready.append(Close())
             self._open_counts[self._open.pop()] -= 1
         while self._muting and self._muting[-1][1] > depth:
             self._muting.pop()

@@ -4,6 +4,8 @@ The method follows Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). One page
 Each further page is aligned with it, and every mismatch generalises it: differing texts become a
 slot, a surplus element that looks like the one before it becomes a repetition, and any other becomes
 optional. Two wrappers are merged in the same way, which lets many tasks work on one host.
+
+Unclosed elements nest without limit, so nothing here recurses through the whole depth of a page.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, fields
 from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
+from operator import attrgetter
 
 import numpy as np
 from xxhash import xxh32_intdigest
@@ -90,17 +93,24 @@ class Term:
         return wanted in self.constants[at : at + 1]
 
     def __str__(self) -> str:
-        inner = " ".join(map(str, self.body))
-        if self.label == SLOT:
-            text = SLOT if max(self.n_contents, len(self.contents)) > 1 else "#fixed"
-        else:
-            text = f"({inner})" if self.label == GROUP else f"<{self.label}>{inner}</>"
-        if self.repeated:
-            return text + ("*" if self.optional else "+")
-        return text + "?" if self.optional else text
-
-
-_STORED = [item.name for item in fields(Term) if item.name not in ("body", "texts")]
+        pieces: list[str] = []
+        pending: list[Term | str] = [self]
+        while pending:
+            if isinstance(term := pending.pop(), str):
+                pieces.append(term)
+                continue
+            mark = ("*" if term.optional else "+") if term.repeated else "?" * term.optional
+            if term.label == SLOT:
+                pieces += [SLOT if max(term.n_contents, len(term.contents)) > 1 else "#fixed", mark]
+            else:
+                opening, closing = "()" if term.label == GROUP else (f"<{term.label}>", "</>")
+                inner = [piece for child in reversed(term.body) for piece in (" ", child)]
+                pending += [closing + mark, *inner[1:], opening]
+        return "".join(pieces)
+
+
+_evidence = attrgetter(*[item.name for item in fields(Term) if item.name not in ("body", "texts")])
+type _Steps = Iterator[_Steps]
 
 
 def page_wrapper(html: str) -> Term:
@@ -142,7 +152,10 @@ def generalise(wrapper: Term | None, other: Term) -> Term:
     """
     for term in other.walk():
         term.texts = []
-    return other if wrapper is None else _merge(wrapper, other)
+    if wrapper is None:
+        return other
+    _run(_merge(wrapper, other))
+    return wrapper
 
 
 def settle(wrapper: Term) -> Term:
@@ -157,39 +170,56 @@ def settle(wrapper: Term) -> Term:
 
 def match_page(wrapper: Term, page: Term) -> Iterator[tuple[Term, Term]]:
     """Each term of a page that the site's wrapper knows, with its term there."""
-    yield page, wrapper
-    for known, own in _pairs(wrapper, page):
-        if known and own:
-            yield from match_page(known, own)
-        elif own and (twin := next((one for one in wrapper.body if one.repeated and one.kind == own.kind), None)):
-            yield from match_page(twin, own)
+    pending = [(page, wrapper)]
+    while pending:
+        part, site = pending.pop()
+        yield part, site
+        twins = None
+        for known, own in _pairs(site, part) if part.body else ():
+            if own and not known:
+                if twins is None:
+                    twins = {one.kind: one for one in reversed(site.body) if one.repeated}
+                known = twins.get(own.kind)
+            if known and own:
+                pending.append((own, known))
 
 
 def dumps(wrapper: Term) -> str:
-    """The wrapper as JSON."""
-    return json.dumps(
-        wrapper, separators=(",", ":"), default=lambda term: [*[getattr(term, name) for name in _STORED], term.body]
-    )
+    """The wrapper as JSON: a flat list of its terms, parents first, each with its number of children."""
+    return json.dumps([[*_evidence(term), len(term.body)] for term in wrapper.walk()], separators=(",", ":"))
 
 
 def loads(text: str) -> Term:
     """The wrapper that ``dumps`` wrote."""
-
-    def build(stored: list) -> Term:
-        label, role, *evidence, body = stored
-        return Term(label, Role(role), *evidence, list(map(build, body)))
-
-    return build(json.loads(text))
+    stored = json.loads(text)
+    terms = [Term(label, Role(role), *evidence) for label, role, *evidence, _ in stored]
+    children = islice(terms, 1, None)
+    for term, row in zip(terms, stored):
+        term.body = list(islice(children, row[-1]))
+    return terms[0]
 
 
 def _article_hash(terms: list[Term]) -> int:
     """Tells articles apart by their main headings and longest block, so that copies of one count once."""
-    headings = [inner for term in terms if term.tag in ("h1", "h2", "h3") for inner in term.walk()]
+    headings: dict[Term, None] = {}
+    for term in terms:
+        if term.tag in ("h1", "h2", "h3") and term not in headings:
+            headings |= dict.fromkeys(term.walk())
     longest = max((block.text for term in terms for _, block in term.texts), key=len, default="")
     return text_hash("\n".join([longest, *[block.text for term in headings for _, block in term.texts]]))
 
 
-def _merge(ours: Term, theirs: Term) -> Term:
+def _run(steps: _Steps) -> None:
+    """Carry out steps and the steps that they yield, on a stack that may be deeper than Python's."""
+    stack = [steps]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+
+
+def _merge(ours: Term, theirs: Term) -> _Steps:
     ours.optional |= theirs.optional
     ours.repeated |= theirs.repeated
     ours.pages += theirs.pages
@@ -203,25 +233,25 @@ def _merge(ours: Term, theirs: Term) -> Term:
             ours.constants = sorted({*ours.constants} & {*theirs.constants})
             ours.contents = sorted({*ours.contents, *theirs.contents})[:_SKETCH_SIZE]
             ours.articles = sorted({*ours.articles, *theirs.articles})[:_SKETCH_SIZE]
-        return ours
+        return
     body = []
     for one, other in _pairs(ours, theirs):
         if one and other:
-            body.append(_merge(one, other))
+            yield _merge(one, other)
+            body.append(one)
         elif body and _alike(body[-1], one or other):
-            _repeat(body[-1], one or other)
+            yield _repeat(body[-1], one or other)
         else:
             body.append(one or other)
             body[-1].optional = True
     ours.body = body
-    return ours
 
 
-def _repeat(term: Term, again: Term) -> None:
+def _repeat(term: Term, again: Term) -> _Steps:
     """Take ``again`` as a further occurrence of ``term`` on the same pages."""
     pages = max(term.pages, again.pages)
-    _merge(term, again).repeated = True
-    term.pages = pages
+    yield from _merge(term, again)
+    term.repeated, term.pages = True, pages
     if pages > 1:
         for inner in term.walk():
             inner.pages = min(inner.pages, pages)
@@ -250,7 +280,7 @@ def _group(members: list[Term]) -> Term:
     distinct: dict[tuple, Term] = {}
     for member in members:
         if distinct.setdefault(member.kind, member) is not member:
-            _repeat(distinct[member.kind], member)
+            _run(_repeat(distinct[member.kind], member))
     for member in distinct.values():
         member.optional = len(distinct) > 1
     return Term(GROUP, Role.PROSE, repeated=len(members) > 1, body=list(distinct.values()))
@@ -266,7 +296,7 @@ def _with_lists(siblings: list[Term]) -> list[Term]:
     for run in runs:
         if len(run) >= _ANONYMOUS_LIST or not _is_anonymous(run[0]):
             for again in run[1:]:
-                _repeat(run[0], again)
+                _run(_repeat(run[0], again))
             del run[1:]
     return [term for run in runs for term in run]
 

@@ -197,6 +197,24 @@ def test_an_optional_first_box_does_not_upset_a_layout_of_any_width(boxes):
     assert [term.pages for term in wrapper.body] == [7] + [8] * (boxes + 3)
 
 
+@pytest.mark.parametrize("depth", [5, 70, 1500])
+def test_markup_is_honoured_below_any_number_of_unclosed_boxes(depth):
+    for layout in ("declared", "meaningless names", "in a widget"):
+        pages, articles = zip(*[site_page(layout, number) for number in range(6)])
+        pages = ["<div>" * depth + page + "<div style='display:none'>Unseen</div>" for page in pages]
+        wrapper = wrapper_of(*pages)
+        assert tuple(article_text(page, wrapper) for page in pages) == articles
+        assert str(wrapper).startswith("<html>" + "<div>" * depth)
+
+
+@pytest.mark.parametrize("start", ["", "<article>"])
+def test_an_article_in_unclosed_boxes_is_whole_and_ends_before_its_comments(start):
+    lines = [prose(at, 20) for at in range(100)]
+    comments = "<div class=comments><div class=q>First!</div><div class=q>Second.</div></div>"
+    page = f"{start}<h1>Title</h1>" + "".join(f"<div>{line}" for line in lines) + f"{comments}<footer>Bye</footer>"
+    assert article_text(page).split("\n") == ["Title", *lines]
+
+
 TAGS = "div p h1 article main header nav li td tr a section form script".split()
 SOUP = st.lists(st.sampled_from([*[f"<{s}{tag}>" for tag in TAGS for s in ("", "/")], "<div class=x>", "a ", "b", "<"]))
 
