@@ -107,22 +107,39 @@ def train_classifier(
 def features(data: bytes, bucket_bits: int) -> Iterator[np.ndarray]:
     """The buckets of a text's runs of one to three words and two to four characters, a stretch at a time.
 
-    Case and punctuation are kept, since they say much about quality.
+    Case and punctuation are kept, since they say much about quality. Where the text is cut affects
+    only the order of the buckets: runs cross the cuts, and a repeat is noticed at any distance.
     """
     yield _END_OF_TEXT
-    for stretch in stretches(data):
-        chars = np.maximum(code_points(b" " + stretch + b" "), _SPACE).astype(np.uint64)
+    chars = np.array([_SPACE], np.uint64)
+    words = new_triples = seen = np.empty(0, np.uint64)
+    for number, stretch in enumerate(stretches(data)):
+        last_chars, last_words = chars[-3:], words[-2:]
+        # The space added after one stretch stands for the white space that begins the next.
+        added = code_points((stretch[1:] if number else stretch) + b" ")
+        chars = np.concatenate([last_chars, np.maximum(added, _SPACE)])
         twos = (chars[:-1] * GOLDEN + chars[1:]) * GOLDEN
         threes = (twos[:-1] + chars[2:]) * GOLDEN
         fours = (threes[:-1] + chars[3:]) * GOLDEN
         # A word's hash adds up the runs of three that are centred on its characters.
-        running = np.cumulative_sum(scramble(threes), include_initial=True)
-        edges = np.flatnonzero(np.diff(chars != _SPACE))
-        words = running[edges[1::2]] - running[edges[::2]]
+        cut = len(last_chars) - 1
+        running = np.cumulative_sum(scramble(threes[cut:]), include_initial=True)
+        edges = np.flatnonzero(np.diff(chars[cut:] != _SPACE))
+        words = np.concatenate([last_words, running[edges[1::2]] - running[edges[::2]]])
         pairs = words[:-1] * GOLDEN + words[1:]
         triples = np.sort(pairs[:-1] * GOLDEN + words[2:])
-        buckets = (np.concatenate([triples, pairs, words, twos, threes, fours]) >> 64 - bucket_bits).view(np.int64)
-        buckets[np.flatnonzero(triples[1:] == triples[:-1])] = _SAID_BEFORE
+        is_repeat = np.zeros(len(triples), bool)
+        is_repeat[:-1] = triples[1:] == triples[:-1]
+        if len(new_triples):
+            seen = np.insert(seen, seen.searchsorted(new_triples), new_triples)
+        if len(seen):
+            is_repeat |= seen.take(seen.searchsorted(triples), mode="clip") == triples
+        new_triples = triples[~is_repeat]
+        # Runs that end before the cut were counted with the stretch before.
+        runs = [triples, pairs[max(len(last_words) - 1, 0) :], words[len(last_words) :]]
+        runs += [run[-len(added) :] for run in (twos, threes, fours)]
+        buckets = (np.concatenate(runs) >> 64 - bucket_bits).view(np.int64)
+        buckets[np.flatnonzero(is_repeat)] = _SAID_BEFORE
         yield buckets
 
 

@@ -58,6 +58,19 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model, long_text):
     assert scores[-1] < 0.1 < 0.9 < scores[-2]
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 100])
+def test_features_do_not_depend_on_where_a_text_is_cut(monkeypatch, stretch_bytes):
+    def buckets(data: bytes) -> list[int]:
+        return sorted(np.concatenate(list(features(data, 30))).tolist())
+
+    # Made up for the test: a recurring passage, runs of white space and invalid UTF-8.
+    texts = [" ".join(map(prose, [1, 2, 1, 3, 1])).encode(), b" a \t\n b   a b a b a ", b"x\xc3 \xa9y \xff z"]
+    texts += [(text or "").encode()[:2000] for text in ODD_TEXTS]
+    uncut = list(map(buckets, texts))
+    monkeypatch.setattr("leadflow.llm.text._STRETCH_BYTES", stretch_bytes)
+    assert list(map(buckets, texts)) == uncut
+
+
 def test_repeats_nulls_clashing_columns_and_partitioning_leave_the_model_as_it_is(spark, model):
     docs = documents(spark, [*EXAMPLES, *EXAMPLES, (None, "x"), (50, "y"), (51, None)]).repartition(3)
     marks = labels(spark, [*LABELS, *LABELS, (None, 1), (50, None), (51, 7), (52, 1)])
