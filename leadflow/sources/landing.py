@@ -41,10 +41,27 @@ def read_download_folder(
 
 
 def restore_downloads(downloads: DataFrame, folder: str) -> None:
-    """Unpack a table of archived downloads into a new landing folder, one file each."""
-    tasks = shuffle_partitions(downloads.sparkSession)
-    archived = downloads.select("platform", "file_id", "content").repartition(tasks, "file_id")
-    archived.write.partitionBy("platform", "file_id").text(folder)
+    """Unpack a table of archived downloads into a new landing folder, one file each.
+
+    Spark's writer cannot name a file, so it needs a subfolder for each, and moves them into place
+    one by one. On a mounted file system it adds a checksum file, and without Hadoop's native library
+    starts a process to set the permissions of each of the three. There the tasks write the files themselves.
+    """
+    spark = downloads.sparkSession
+    archived = downloads.select("platform", "file_id", "content").repartition(shuffle_partitions(spark), "file_id")
+    if mounted := files.mounted_path(spark, folder):
+        files.write_texts(archived.select(_landed_path().alias("path"), F.col("content").alias("text")), mounted)
+    else:
+        archived.write.partitionBy("platform", "file_id").text(folder)
+
+
+def _landed_path() -> Column:
+    """A download's place in the landing folder, as ``_identity`` reads it. Each task fills subfolders of its own."""
+    escaped = F.replace(F.url_encode("platform"), F.lit("+"), F.lit("%20"))
+    platform = F.coalesce(blank_to_null(escaped), F.lit(_BLANK_FOLDER))
+    # The digits of a name cannot stand for a negative or missing id.
+    name = F.when(F.col("file_id") >= 0, "export-%s.csv").otherwise("file_id=%s/export.csv")
+    return F.format_string("platform=%s/part-%s/%s", platform, F.spark_partition_id(), F.printf(name, "file_id"))
 
 
 def _identity(platform: str) -> dict[str, Column]:

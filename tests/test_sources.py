@@ -2,6 +2,7 @@ import csv
 import io
 import random
 import re
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -81,6 +82,48 @@ def test_an_empty_file_is_quarantined_and_a_platform_keeps_its_exact_name(spark,
     assert values(landing.read_download_folder(spark, str(tmp_path), "007", only_platform=True), "file_id") == [0, 1]
 
 
+def test_restoring_a_download_costs_one_file_and_no_folder_of_its_own(spark, tmp_path):
+    contents = [f"name\r\nZoë {number}" for number in range(100)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        landing.restore_downloads(landed(spark, *contents), f"file://{tmp_path}/landing")
+    made = list((tmp_path / "landing").rglob("*"))
+    written = [path.read_bytes() for path in made if path.is_file()]
+    assert sorted(written) == sorted(f"{content}\n".encode() for content in contents)
+    # One folder for the platform, and one in it for each task.
+    assert len(made) - len(written) == 1 + 4
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_restored_downloads_keep_their_ids_and_platforms_in_any_store(spark, tmp_path, mounted):
+    store = f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./shared", tmp_path.as_uri())
+    folder = f"{tmp_path if mounted else f'viewfs://{store}/shared'}/new landing"
+    # Deliberately odd downloads, made up for this test.
+    archive = [
+        (-7, "007", "below zero"),
+        (0, "", None),
+        (1, None, "no platform"),
+        (7, "../a+b %2F*/file_id=3", "é"),
+        (2**63 - 1, "007", "twice"),
+        (2**63 - 1, "007", "twice"),
+    ]
+    records = [dict(zip(["file_id", "platform", "content"], download)) for download in archive]
+    landing.restore_downloads(frame(spark, schemas.EXPORT_FILES, records), folder)
+    assert rows(landing.read_download_folder(spark, folder), "file_id", "platform", "records") == [
+        (-7, "007", ["below zero"]),
+        (0, "", []),
+        (1, "", ["no platform"]),
+        (7, "../a+b %2F*/file_id=3", ["é"]),
+        (2**63 - 1, "007", ["twice", "twice"]),
+    ]
+
+
+def test_downloads_are_not_restored_into_a_folder_that_exists(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        landing.restore_downloads(landed(spark, HEADER), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.fixture
 def cut_finely(spark, monkeypatch, tmp_path):
     """Splits the given file contents with chunks of three lines and blocks of 700 bytes."""
