ingest_daily_replay: choose first rows over all days at once

Symptom: A backfill of a 0.04 GB export wrote and read 290 MB of shuffle.
Evidence: Whole contact rows were shuffled once per day and link (141 MB) and again per link (94 MB), only to keep each link's first day. Posts took the same two steps.
Fix: Pick each person's and each post's first row in one aggregate. Only links that are not always a person's are still built day by day, since only they can lose a day to a company row.
Effect: at 1 GB of input CPU 402 -> 361 s, shuffle 2.80 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.25 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1284 -> 987 s, shuffle 19.91 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 7.48 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 412 -> 337 s, shuffle 2.68 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.23 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow import schemas
-from leadflow.functions.rules import DEFAULT_PLATFORM
+from leadflow.functions.rules import DEFAULT_PLATFORM, is_person
 from leadflow.operators.dedupe import first_per_key
 from leadflow.operators.joins import absent_from, present_in, stack, stack_named
-from leadflow.plans.normalize import build_companies, build_contacts, build_posts, with_stored_columns
+from leadflow.plans.normalize import CONTACT_FIELDS, build_companies, build_contacts, build_posts, with_stored_columns
 from leadflow.scratch import materialize
 from leadflow.sinks.table import read_current
 from leadflow.sinks.warehouse import LOAD_KEYS, Warehouse
@@ -97,13 +97,14 @@ def replay_daily_loads(
     warehouse = Warehouse.at(spark, warehouse)
     reactions, daily = read_export(spark, export, "export_date"), ["export_date"]
     companies = materialize(build_companies(reactions, daily))
-    contacts = build_contacts(reactions, daily, companies=companies)
+    people, undecided = _settle_people(reactions)
+    contacts = build_contacts(undecided, daily, companies=companies)
     # Several pages may bring the same company id on its first day, and then all of them are loaded.
     first_days = companies.groupBy("company_id").agg(F.min("export_date").alias("export_date"))
     tables = {
-        "contacts": first_per_key(contacts, ["profile_link"], "export_date"),
+        "contacts": stack(people, first_per_key(contacts, ["profile_link"], "export_date")),
         "companies": present_in(companies, first_days, ["company_id", "export_date"]),
-        "posts": first_per_key(build_posts(reactions, daily), ["post_url"], "export_date"),
+        "posts": build_posts(reactions, order="export_date"),
     }
     load = append_rows(unseen(tables, warehouse), read_sheet(spark, sheet), warehouse, platform)
     return (
@@ -116,6 +117,23 @@ def replay_daily_loads(
     )
 
 
+def _settle_people(reactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The contacts of the links that only ever reacted as a person, and the reactions of all other links.
+
+    A link misses a day's load only if that day's first reaction became a company. A person's never
+    does, so their contact is their earliest reaction, and their days need not be built one by one.
+    """
+    columns = ["export_date", "seq", *CONTACT_FIELDS]
+    rows = reactions.select(*columns, is_person().alias("person"))
+    earliest = F.when(F.isnotnull("export_date"), F.struct("export_date", "seq"))
+    firsts = first_per_key(rows, ["profile_link"], earliest, ever=F.bool_or("person"), always=F.bool_and("person"))
+    people = materialize(firsts.where("ever"))
+    # Stored apart, so that Spark sees how few links a person shares with a page before it plans the join.
+    shared = materialize(people.where("NOT always").select("profile_link"))
+    undecided = stack(rows.where("NOT person"), present_in(rows.where("person"), shared, "profile_link"))
+    return people.where("always").select(*columns), undecided
+
+
 def read_export(spark: SparkSession, path: str, *also: str) -> DataFrame:
     """A Parquet export. Raises ``ValueError`` unless it has ``seq``, the scraped fields and ``also``."""
     reactions = read_current(spark, path)

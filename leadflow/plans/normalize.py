@@ -70,9 +70,9 @@ def build_contacts(
     return first_per_key(stack(*contenders), keys, F.struct("seq", "eligible")).where("eligible").drop("eligible")
 
 
-def build_posts(reactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The first reaction to each post. A post without reactions never appears."""
-    return reactions.groupBy(*within, "post_url").agg(F.min("seq").alias("seq"))
+def build_posts(reactions: DataFrame, within: Sequence[str] = (), order: str = "seq") -> DataFrame:
+    """The first reaction to each post, as its least ``order``. A post without reactions never appears."""
+    return reactions.groupBy(*within, "post_url").agg(F.min(order).alias(order))
 
 
 def with_stored_columns(rows: DataFrame, sheet: DataFrame, platform: str = DEFAULT_PLATFORM) -> DataFrame:

@@ -1,4 +1,5 @@
 import csv
+from datetime import date
 from itertools import groupby
 
 import pytest
@@ -20,6 +21,10 @@ def load(data, warehouse, **options):
     return ingest.ingest(data.spark, data.path("engagements"), data.path("post_links"), warehouse, **options)
 
 
+def replay(data, warehouse):
+    return ingest.replay_daily_loads(data.spark, data.path("engagements"), data.path("post_links"), warehouse)
+
+
 def contents(warehouse):
     return {name: rows(warehouse[name].read()) for name in LOAD_KEYS}
 
@@ -136,6 +141,72 @@ def test_a_replay_equals_loading_day_by_day(spark, dataset, awkward_tables):
     assert contents(replayed) == contents(stepwise)
 
 
+def test_a_replay_does_not_build_people_and_posts_for_every_day(dataset, monkeypatch):
+    built = {}
+
+    def counting(builder):
+        def counted(*arguments, **options):
+            table = builder(*arguments, **options)
+            built[builder.__name__] = table.count()
+            return table
+
+        monkeypatch.setattr(ingest, builder.__name__, counted)
+
+    counting(normalize.build_contacts)
+    counting(normalize.build_posts)
+    days = [date(2025, 3, day) for day in range(1, 11)]
+    seen = [{"export_date": day, "profile_link": link, "post_url": "p"} for day in days for link in "abc"]
+    data = dataset(engagements=[{"seq": seq, **reaction} for seq, reaction in enumerate(seen)])
+    assert rows(replay(data, data.empty_warehouse())) == [(days[0], 3, 3, 0, 1), *[(d, 3, 0, 0, 0) for d in days[1:]]]
+    assert built == {"build_contacts": 0, "build_posts": 1}
+
+
+def test_a_replay_of_shared_links_missing_values_and_repeated_rows(dataset):
+    def person(link, day, seq):
+        return {"profile_link": link, "export_date": day and date(2025, 3, day), "seq": seq, "name": f"{day}/{seq}"}
+
+    def page(link, day, seq, followers="1 follower"):
+        return person(link, day, seq) | dict(zip(COMPANY_FIELDS, ["Acme", f"co/{link}", followers]))
+
+    # Made up for the test: links that people and pages share, and rows that no sound export has.
+    reactions = [
+        *[person("late", 2, 1), person("late", 1, 3), person("late", 1, 2), person("late", 1, 2)],
+        *[page("behind", 1, 4), person("behind", 1, 5), page("behind", 2, 6), person("behind", 3, 7)],
+        *[person("ahead", 1, 8), page("ahead", 1, 9)],
+        *[person("tied", 1, 10), page("tied", 1, 10), person("tied", 2, 11)],
+        *[page("never", 1, 12), person("never", 1, 13)],
+        *[page("slipped", 1, 14), page("slipped", 2, 15, followers=None)],
+        *[page(None, 1, 16), person(None, 1, 17), person(None, 2, 18)],
+        *[person("", None, 19), person("", 3, 20), person("", 3, None)],
+        person("undated", None, 21),
+    ]
+    data = dataset(engagements=reactions)
+    warehouse = data.empty_warehouse()
+    assert rows(replay(data, warehouse)) == [
+        (None, 2, 1, 0, 0),
+        (date(2025, 3, 1), 14, 2, 6, 1),
+        (date(2025, 3, 2), 5, 3, 0, 0),
+        (date(2025, 3, 3), 3, 2, 0, 0),
+    ]
+    assert rows(warehouse["contacts"].read(), "profile_link", "name") == [
+        (None, "2/18"),
+        ("", "3/None"),
+        ("ahead", "1/8"),
+        ("behind", "3/7"),
+        ("late", "1/2"),
+        ("slipped", "2/15"),
+        ("tied", "2/11"),
+        ("undated", None),
+    ]
+
+
+def test_a_replay_of_an_empty_export_loads_nothing(dataset):
+    data = dataset()
+    warehouse = data.empty_warehouse()
+    assert rows(replay(data, warehouse)) == []
+    assert contents(warehouse) == dict.fromkeys(LOAD_KEYS, [])
+
+
 def test_csv_downloads_load_like_the_parsed_export(spark, dataset, tmp_path):
     fields = list(schemas.SCRAPED_FIELDS)
     files = {9: (fields, scenario.ENGAGEMENTS[:2]), 10: (fields[::-1], scenario.ENGAGEMENTS[2:])}
