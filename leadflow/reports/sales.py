@@ -10,6 +10,7 @@ from leadflow.functions.rules import crm_profile_link, is_creation, is_person_on
 from leadflow.functions.text import email_domain
 from leadflow.operators.dedupe import top_per_key
 from leadflow.operators.joins import absent_from, lookup, match, stack
+from leadflow.operators.keys import compact_key
 from leadflow.operators.sequences import fill_forward
 from leadflow.reports.histories import settled_stage_edits
 from leadflow.sources.organizations import latest_organizations
@@ -22,10 +23,11 @@ def account_rollup(crm_contacts: DataFrame, responses: DataFrame, reactions: Dat
         .agg(F.count("*").alias("contacts"), F.count_if(is_qualified()).alias("qualified"))
         .where(F.col("domain") != "")
     )
+    post = compact_key(reactions, "post_url")
     activity = (
         reactions.na.drop(subset=["profile_link", "post_url"])
         .groupBy("profile_link")
-        .agg(F.count_distinct("post_url").alias("posts"), F.max("scraped_at").alias("scraped_at"))
+        .agg(F.count_distinct(post).alias("posts"), F.max("scraped_at").alias("scraped_at"))
     )
     accounts = (
         lookup(members, activity, "profile_link")

@@ -14,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadflow.sources.dataset import TABLES
 
+# Made up for the tests: two texts with the same ``xxhash64``.
+HASH_TWINS = ("in/made-up-twins", "in/sfuit6ytJ5I8g")
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)

@@ -13,10 +13,11 @@ from leadflow.operators.components import connected_components
 from leadflow.operators.dedupe import first_per_key, last_per_key, nulls_last, top_per_key
 from leadflow.operators.graph import BipartiteGraph, personalized_rank, propagate_labels
 from leadflow.operators.joins import absent_from, lookup, match_many, present_in
+from leadflow.operators.keys import compact_key
 from leadflow.operators.sequences import collapse_runs, fill_forward, numbered, with_neighbours, with_running_total
 from leadflow.operators.similarity import shared_neighbours, similar_sets, within_one_edit
 from leadflow.schemas import INT, LONG, TEXT, struct
-from tests.helpers import frame, rows, settings, values
+from tests.helpers import HASH_TWINS, frame, rows, settings, values
 
 
 def table(spark, records, **fields):
@@ -210,3 +211,13 @@ def test_an_empty_bloom_filter_knows_nothing(spark):
     keys = table(spark, [("",), ("a",)], key=TEXT)
     assert values(bloom.screen(keys, "key", bloom.summarize(keys.limit(0), "key"), "maybe"), "maybe") == [False, False]
     assert values(bloom.screen(keys, "key", bloom.summarize(keys, "key"), "maybe"), "maybe") == [True, True]
+
+
+@pytest.mark.parametrize("texts, kind", [(("a", "A", "a "), "bigint"), (HASH_TWINS, "string")])
+def test_a_compact_key_is_a_hash_only_if_that_tells_all_values_apart(spark, texts, kind):
+    repeated = table(spark, [(text,) for text in [None, "", *texts] * 2], text=TEXT)
+    keyed = repeated.select("text", compact_key(repeated, "text").alias("key")).distinct()
+    assert dict(keyed.dtypes)["key"] == kind
+    missing, *keys = [key for _, key in rows(keyed)]
+    assert missing is None
+    assert len(keys) == len(set(keys) - {None}) == len(texts) + 1

@@ -9,6 +9,7 @@ from leadflow.operators.graph import BipartiteGraph
 from leadflow.operators.joins import absent_from, lookup, match, match_many, present_in
 from leadflow.operators.sequences import with_neighbours
 from leadflow.plans.queries import incremental_delta
+from leadflow.reports.queries import account_rollup
 from leadflow.sources.dataset import Dataset
 from leadflow.sources.downloads import accepted_records, parse_downloads
 from leadflow.sources.organizations import latest_organizations
@@ -41,6 +42,17 @@ def largest_share(result) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_columns(result) -> set[tuple[str, str]]:
+    """The name and type of every column that the plan shuffles."""
+    found, steps = set(), [result._jdf.queryExecution().executedPlan().initialPlan()]
+    while steps:
+        step = steps.pop()
+        steps.extend(step.children().apply(at) for at in range(step.children().size()))
+        if step.nodeName() == "Exchange":
+            found.update((field.name(), field.dataType().simpleString()) for field in step.schema().fields())
+    return found
+
+
 @pytest.mark.parametrize("join", [lookup, match, present_in, absent_from])
 def test_a_hot_key_is_split_although_the_other_side_was_grouped_by_it(lopsided, join):
     joined = join(lopsided, lopsided.groupBy("key").count(), "key")
@@ -85,6 +97,12 @@ def test_a_load_reads_only_the_keys_of_the_warehouse(spark, sample_dir):
         assert f"ReadSchema: struct<{key}:string>" in plan
 
 
+def test_the_account_rollup_does_not_shuffle_a_post_url_for_each_reaction(spark, sample_dir):
+    shuffled = shuffled_columns(account_rollup(spark, sample_dir))
+    assert ("domain", "string") in shuffled
+    assert ("post_url", "string") not in shuffled
+
+
 def test_raw_text_is_parsed_once(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     assert plan_of(latest_organizations(data["org_responses"]).where("state = 'Ohio'")).count("parseJson") == 1

@@ -7,7 +7,7 @@ import pytest
 
 from leadflow import schemas
 from leadflow.catalog import named_queries
-from tests.helpers import rows, utc
+from tests.helpers import HASH_TWINS, rows, utc
 from tests.scenario import entry, page, response
 
 MONDAY = utc("2025-03-03")
@@ -231,6 +231,22 @@ def test_account_rollup(run):
     ) == [("x", "New", None, Decimal("0.13"), 2, 1, 1, at(2)), ("y", None, None, None, 1, 0, 0, None)]
 
 
+@pytest.mark.parametrize("one, other", [("p", ""), HASH_TWINS])
+def test_account_rollup_of_missing_values_and_repeated_rows(run, one, other):
+    contacts = crm("email hs_linkedin_url", ("1@x", "a"), ("2@x", None), ("3@y", "a"), ("4@y", " "), (None, "a"))
+    seen = [("a", one, at(1)), ("a", other, None), ("a", None, at(8)), (None, one, at(9)), ("", one, at(2))]
+    tables = {"crm_contacts": contacts * 2, "org_responses": [organization(1, "x"), organization(2, "y")] * 2}
+    assert run("account_rollup", engagements=reactions("profile_link post_url scraped_at", *seen) * 2, **tables) == [
+        ("x", None, None, None, 4, 0, 2, at(1)),
+        ("y", None, None, None, 4, 0, 3, at(2)),
+    ]
+
+
+def test_account_rollup_without_reactions(run):
+    tables = {"crm_contacts": crm("email hs_linkedin_url", ("1@x", "a")), "org_responses": [organization(1, "x")]}
+    assert run("account_rollup", **tables) == [("x", None, None, None, 1, 0, 0, None)]
+
+
 def test_outreach_shortlist(run):
     seen = [
         ("old", "p", 0),
