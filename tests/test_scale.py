@@ -9,7 +9,7 @@ from leadflow.operators.graph import BipartiteGraph
 from leadflow.operators.joins import absent_from, lookup, match, match_many, present_in
 from leadflow.operators.sequences import with_neighbours
 from leadflow.plans.queries import incremental_delta
-from leadflow.reports.queries import account_rollup
+from leadflow.reports.queries import account_rollup, engager_cohorts
 from leadflow.sources.dataset import Dataset
 from leadflow.sources.downloads import accepted_records, parse_downloads
 from leadflow.sources.organizations import latest_organizations
@@ -103,6 +103,11 @@ def test_the_account_rollup_does_not_shuffle_a_post_url_for_each_reaction(spark,
     assert ("post_url", "string") not in shuffled
 
 
+def test_cohorts_do_not_shuffle_a_post_url_or_an_instant_for_each_reaction(spark, sample_dir):
+    shuffled = shuffled_columns(engager_cohorts(spark, sample_dir))
+    assert {name for name, kind in shuffled if kind in ("string", "timestamp")} == {"profile_link"}
+
+
 def test_raw_text_is_parsed_once(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     assert plan_of(latest_organizations(data["org_responses"]).where("state = 'Ohio'")).count("parseJson") == 1

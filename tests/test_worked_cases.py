@@ -354,6 +354,18 @@ def test_engager_cohorts(run):
     ]
 
 
+@pytest.mark.parametrize("one, other", [("p", ""), HASH_TWINS])
+def test_engager_cohorts_of_missing_values_and_repeated_rows(run, one, other):
+    counted = [("a", one, at(336)), ("a", one, at(0)), ("a", other, at(168)), ("", other, at(167))]
+    ignored = [("a", None, at(336)), ("a", "q", None), (None, one, at(0)), ("page", one, at(0), "Acme")]
+    scraped = reactions("profile_link post_url scraped_at company_name", *counted, *ignored)
+    assert run("engager_cohorts", engagements=scraped * 2) == [(WEEKS[0], 0, 2, 2, 1.0), (WEEKS[0], 1, 1, 2, 0.5)]
+
+
+def test_engager_cohorts_without_reactions(run):
+    assert run("engager_cohorts") == []
+
+
 def test_post_audience_overlap(run):
     audiences = {"p": "abcd", "Q": "abcee", "r": "abbb"}
     scraped = reactions("profile_link post_url", *[(link, post) for post, links in audiences.items() for link in links])
